@@ -136,15 +136,24 @@ SCORE_REQUESTS = {
     "neighbourhood": "string",
     "property_type": "string",
     "room_type": "string",
-    "accommodates": "double",
-    "bedrooms": "double",
-    "bathrooms": "double",
-    "host_response_rate": "double",
+    "accommodates": "int",
+    "bedrooms": "int",
+    "bathrooms": "int",
+    "host_response_rate": "int",
     "price": "double",
     "amenity_count": "int",
     "number_of_reviews": "int",
 }
 
+SCORES = {
+    "request_id": "bigint",
+    "status": "string",
+    "predicted": "string",
+    "classes": "array<string>",
+    "probabilities": "array<double>",
+    **MODEL_FEATURES,
+}
+
 PREDICTIONS = {
     "prediction_id": "bigint",
     "run_id": "bigint",
