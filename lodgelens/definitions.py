@@ -10,6 +10,10 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_sql_definition(name: str) -> bool:
+    return name in _FILES
+
+
 def sql_definition(name: str) -> str:
     """The named definition as one self-contained statement."""
     text = _FILES[name].read_text(encoding="utf-8")

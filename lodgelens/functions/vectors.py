@@ -28,12 +28,12 @@ class Points:
     weights: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table, text_features: int) -> "Points":
-        def values(name: str, *shape: int) -> np.ndarray:
-            flat = table[name].combine_chunks().flatten().to_numpy()
-            return flat.reshape(len(table), -1 if flat.size else 0, *shape)
-
-        return cls(values("scaled"), values("codes", text_features), values("code_weights", text_features))
+    def of(cls, table: pa.Table, numeric_features: int, text_features: int) -> "Points":
+        numbers, codes, weights = (
+            table[name].combine_chunks().flatten().to_numpy() for name in ("scaled", "codes", "code_weights")
+        )
+        shape = len(table), codes.size // max(len(table) * text_features, 1), text_features
+        return cls(numbers.reshape(len(table), numeric_features), codes.reshape(shape), weights.reshape(shape))
 
     def __getitem__(self, rows: np.ndarray) -> "Points":
         return Points(self.numbers[rows], self.codes[rows], self.weights[rows])

@@ -104,6 +104,9 @@ class NeighbourSearch:
         further = _meet(examples, probes, sizes, loads, self._visitor(count), schema, every_shard=True)
         return first.select(further.columns).unionByName(further)
 
+    def _points(self, examples: pa.Table) -> Points:
+        return Points.of(examples, self.numeric_features, self.text_features)
+
     def _rooted(self, examples: DataFrame) -> DataFrame:
         return examples.selectExpr(*_EXAMPLE, f"{'label' if self.classes else 0} AS root")
 
@@ -113,7 +116,7 @@ class NeighbourSearch:
         is_drawn = random_fraction(presets.SEED, "tree", "example_id") * pool.rows < cells * _SAMPLE_PER_CELL
         sample = self._rooted(pool.frame).where(is_drawn).toArrow()
         groups = [np.flatnonzero(sample["root"].to_numpy() == root) for root in range(self.classes or 1)]
-        return Tree(Points.of(sample, self.text_features), groups, 3 * _SAMPLE_PER_CELL // 2)
+        return Tree(self._points(sample), groups, 3 * _SAMPLE_PER_CELL // 2)
 
     def _place(self, examples: DataFrame, tree: Tree) -> DataFrame:
         """Add the ``cell`` that each example falls into, and a cost ``limit`` that is still open."""
@@ -122,7 +125,7 @@ class NeighbourSearch:
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 cells = np.empty(len(batch), dtype=np.int32)
-                points = Points.of(pa.Table.from_batches([batch]), self.text_features)
+                points = self._points(pa.Table.from_batches([batch]))
                 for cell, rows in shared_tree.value.sort(points, batch["root"].to_numpy()):
                     cells[rows] = cell
                 yield batch.append_column("cell", pa.array(cells))
@@ -159,10 +162,10 @@ class NeighbourSearch:
         def visit(meeting: pa.Table) -> pa.Table:
             queries = meeting.filter(meeting["is_query"])
             examples = meeting.filter(pc.invert(meeting["is_query"])).sort_by("example_id")
-            points, limit = Points.of(queries, self.text_features), queries["limit"].to_numpy().copy()
+            points, limit = self._points(queries), queries["limit"].to_numpy().copy()
             query, example, cost = np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0)
             if len(queries) and len(examples):
-                pool = Points.of(examples, self.text_features)
+                pool = self._points(examples)
                 query, example, cost = closest(points, pool, limit, count, self._power, self.reach)
             neighbours = [examples[name].take(example).combine_chunks() for name in ("example_id", "label")]
             neighbours = pa.StructArray.from_arrays([*neighbours, cost], ["neighbour_id", "neighbour_label", "cost"])
