@@ -4,82 +4,94 @@ Pages are stored as a browser serialises them, so pairing each end tag with the
 """
 
 import re
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
-_TOKEN = re.compile(
-    rf"""((?:[^<]++|<(?![a-z/!?]))++)
-       | <(script|style)(?=[\s/>])({_ATTRIBUTES})>(.*?)(?:</\2\s*>|\Z)
-       | <(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?
-       | <!--.*?(?:-->|\Z)
-       | <[^>]*+>?""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+_MARKUP = re.compile(
+    rf"""(<(?: (?i:script)(?=[\s/>]) .*? (?:</(?i:script)\s*>|\Z)
+             | (?i:style)(?=[\s/>]) .*? (?:</(?i:style)\s*>|\Z)
+             | [a-zA-Z] {_ATTRIBUTES} >?
+             | !-- .*? (?:-->|\Z)
+             | [/!?] [^>]*+ >?))""",
+    re.DOTALL | re.VERBOSE | re.ASCII,
 )
+_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>?(.*?)(?:</\w+\s*>)?", re.DOTALL | re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
-# The HTML elements that have no end tag.
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# The HTML elements that have no end tag, and the two whose content is not markup.
+_CHILDLESS = frozenset("area base br col embed hr img input link meta source track wbr script style".split())
 
+# The pages of one site repeat their short tags over and over, so those are read only once.
+_REMEMBERED_LENGTH = 256
 
+
+@dataclass(slots=True)
 class Element:
-    """An element, as a range of its page's elements and a range of its page's text pieces."""
-
-    __slots__ = ("tag", "source", "first_piece", "end_piece", "_attributes", "_page", "_first_child", "_end_child")
-
-    def __init__(self, tag: str, attributes: str, page: tuple[list["Element"], list[str]], source: str = ""):
-        self.tag = tag
-        self.source = source
-        self._attributes = attributes
-        self._page = page
-        page[0].append(self)
-        self._first_child = self._end_child = len(page[0])
-        self.first_piece = self.end_piece = len(page[1])
-
-    def close(self) -> None:
-        self._end_child, self.end_piece = map(len, self._page)
-
-    @property
-    def pieces(self) -> list[str]:
-        """The trimmed, non-empty pieces of text at any depth, outside comments, scripts and styles."""
-        return self._page[1][self.first_piece : self.end_piece]
-
-    @property
-    def text(self) -> str:
-        return "".join(self.pieces)
-
-    def get(self, name: str) -> str:
-        """The value of an attribute, or empty text if there is none."""
-        if name in self._attributes.lower():
-            for found, *values in _ATTRIBUTE.findall(self._attributes):
-                if found.lower() == name:
-                    return unescape("".join(values))
-        return ""
-
-    def find(self, *tags: str) -> list["Element"]:
-        """The descendants with one of the tags, or all of them, in document order."""
-        descendants = self._page[0][self._first_child : self._end_child]
-        return [element for element in descendants if element.tag in tags] if tags else descendants
-
-
-def parse(html: str) -> Element:
-    """The element that holds a whole page. Scripts and styles keep their content in ``source``."""
-    page: tuple[list[Element], list[str]] = ([], [])
-    ancestors = [Element("", "", page)]
-    for text, raw_tag, raw_attributes, source, slash, tag, attributes in _TOKEN.findall(html):
-        tag = tag.lower()
-        if slash:
-            if ancestors[-1].tag == tag or any(element.tag == tag for element in ancestors):
-                while ancestors[-1].tag != tag:
-                    ancestors.pop().close()
-                ancestors.pop().close()
-        elif tag:
-            element = Element(tag, attributes, page)
-            if tag not in _VOID and not attributes.endswith("/"):
-                ancestors.append(element)
-        elif raw_tag:
-            Element(raw_tag.lower(), raw_attributes, page, source)
-        elif piece := unescape(text).strip():
-            page[1].append(piece)
-    for element in ancestors:
-        element.close()
-    return ancestors[0]
+    """A range of a page's text pieces and of its elements. ``source`` is the content of a script or style."""
+
+    tag: str
+    attributes: Mapping[str, str]
+    source: str
+    first_piece: int
+    end_piece: int
+    first_child: int
+    end_child: int
+
+    def get(self, attribute: str) -> str:
+        return self.attributes.get(attribute, "")
+
+
+class Page:
+    """The elements, and the trimmed, non-empty ``pieces`` of text outside comments, scripts and styles."""
+
+    def __init__(self, html: str):
+        self.elements = elements = []
+        self.pieces = pieces = []
+        ancestors: list[Element] = []
+        parts = iter([*_MARKUP.split(html), ""])
+        for text, markup in zip(parts, parts, strict=True):
+            if text and (piece := unescape(text).strip()):
+                pieces.append(piece)
+            read = _read_remembered if len(markup) < _REMEMBERED_LENGTH else _read
+            kind, tag, attributes, source = read(markup)
+            if kind == "end":
+                depth = len(ancestors) - 1
+                while depth >= 0 and ancestors[depth].tag != tag:
+                    depth -= 1
+                while 0 <= depth < len(ancestors):
+                    ended = ancestors.pop()
+                    ended.end_piece, ended.end_child = len(pieces), len(elements)
+            elif kind:
+                at, child = len(pieces), len(elements) + 1
+                elements.append(Element(tag, attributes, source, at, at, child, child))
+                if kind == "start":
+                    ancestors.append(elements[-1])
+        for unclosed in ancestors:
+            unclosed.end_piece, unclosed.end_child = len(pieces), len(elements)
+
+    def find(self, *tags: str, within: Element | None = None) -> list[Element]:
+        """The elements with one of the tags, or all of them, in document order."""
+        elements = self.elements[within.first_child : within.end_child] if within else self.elements
+        return [element for element in elements if element.tag in tags] if tags else elements
+
+    def pieces_of(self, element: Element) -> list[str]:
+        return self.pieces[element.first_piece : element.end_piece]
+
+    def text_of(self, element: Element) -> str:
+        return "".join(self.pieces[element.first_piece : element.end_piece])
+
+
+def _read(markup: str) -> tuple[str | None, str, Mapping[str, str], str]:
+    """Whether markup is a ``start`` tag, an ``end`` tag or a ``whole`` element, then its parts."""
+    if not (match := _TAG.fullmatch(markup)):
+        return None, "", {}, ""
+    slash, tag, listed, source = match.groups()
+    attributes = {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(listed)}
+    is_whole = tag.lower() in _CHILDLESS or listed.endswith("/")
+    return "end" if slash else "whole" if is_whole else "start", tag.lower(), attributes, source
+
+
+_read_remembered = lru_cache(maxsize=4096)(_read)

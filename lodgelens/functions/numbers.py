@@ -60,9 +60,11 @@ def random_fraction(seed: int, purpose: str, *identity: Column | str) -> Column:
 
 
 def correlation(x: Column, y: Column) -> Column:
-    """Aggregate: Pearson's r on the rows that have both values; null, not an error, for a constant."""
-    spread = F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x))
-    return clip(F.try_divide(F.regr_sxy(y, x), spread), -1.0, 1.0)
+    """Aggregate: Pearson's r of rows that all have both values; null, not an error, for a constant."""
+    # Merging partial sums leaves a constant with a variance of rounding noise, so its extremes decide.
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varies, clip(F.nanvl(r, F.lit(None)), -1.0, 1.0))
 
 
 def correlation_p_value(r: Column, n: Column) -> Column:

@@ -15,6 +15,7 @@ WHITE_SPACE = (
 TRUE_SPELLINGS = ("t", "True", "1")
 FALSE_SPELLINGS = ("f", "False", "0")
 
+_BLANK_ITEM = r"(?U:\s*+)(?:,|[{}]*+\z)"
 _DECIMAL = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
 
 
@@ -57,7 +58,11 @@ def flag_text(flag: Column) -> Column:
 
 def count_items(items: Column) -> Column:
     """The non-blank items of ``{a,"b"}`` or ``a, b``. Every comma separates, and null has no items."""
-    return F.coalesce(F.regexp_count(F.btrim(items, F.lit("{}")), F.lit(r"(?U)[^,\s][^,]*")), F.lit(0))
+    # Counting the commas and the rare blank items is several times faster than cutting the items out.
+    commas = F.octet_length(items) - F.octet_length(F.replace(items, F.lit(",")))
+    later_blanks = F.regexp_count(items, F.lit(f",(?={_BLANK_ITEM})"))
+    has_first = ~items.rlike(r"\A[{}]*+" + _BLANK_ITEM)
+    return F.coalesce(commas - later_blanks + has_first.cast("int"), F.lit(0))
 
 
 def count_bracketed_items(items: Column) -> Column:

@@ -27,7 +27,7 @@ def box_statistics(df: DataFrame, measures: Sequence[str], by: Sequence[str]) ->
 
 
 def boxes(tally: Tally) -> DataFrame:
-    """``box_statistics`` from counted values. Groups with a null key are left out."""
+    """``box_statistics`` from counted values."""
     inside = "IF(too_low OR too_high, NULL, value)"
     return (
         tally.against_fences()
@@ -144,14 +144,16 @@ def binned_trend(df: DataFrame, along: str, means: Mapping[str, str], bins: int
     ``means`` maps output names to the columns averaged. A bin holds its upper edge, and the first one also
     its lower edge.
     """
-    complete = df.select(column(along).cast("double").alias("_x"), *map(column, means.values())).dropna()
-    low, high = complete.selectExpr("min(_x)", "max(_x)").first()
+    complete = df.dropna(subset=[quoted(source) for source in means.values()])
+    sums = [F.sum(column(source)).alias(name) for name, source in means.items()]
+    points = complete.groupBy(column(along).cast("double").alias("_x")).agg(F.expr("count(*) AS _n"), *sums)
+    points = stage(points).gathered().where("_x IS NOT NULL")
+    low, high = points.selectExpr("min(_x)", "max(_x)").first()
     listed = 0 if low is None else bins
     low, span = (low or 0.0), (high or 0.0) - (low or 0.0)
     bin_no = F.expr(f"int(least(greatest(ceil(try_divide((_x - {low}D) * {bins}, {span}D)), 1), {bins})) AS bin_no")
-    filled = complete.groupBy(bin_no).agg(
-        F.expr("count(*) AS count"), *(F.avg(column(source)).alias(name) for name, source in means.items())
-    )
+    averages = [F.expr(f"sum({name}) / sum(_n) AS {name}") for name in map(quoted, means)]
+    filled = points.groupBy(bin_no).agg(F.expr("sum(_n) AS count"), *averages)
     return (
         df.sparkSession.range(1, listed + 1, numPartitions=1)
         .selectExpr("int(id) AS bin_no")

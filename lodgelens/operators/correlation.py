@@ -6,7 +6,7 @@ Every function returns one row per pair: ``column_a``, ``column_b``, the row cou
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import combinations
 
@@ -16,15 +16,15 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.concurrency import map_concurrently
+from lodgelens import presets
 from lodgelens.functions.columns import numeric_columns, quoted
 from lodgelens.functions.concordance import concordance
 from lodgelens.functions.numbers import clip, correlation
 from lodgelens.operators.joins import join_lookup
 from lodgelens.operators.ranking import running_totals
-from lodgelens.session import rows_per_task, task_count
+from lodgelens.session import rows_per_task, small_table_rows, task_count
 from lodgelens.sources.tables import literal_table
-from lodgelens.sources.workspace import bounded, ship_package, stage
+from lodgelens.sources.workspace import bounded, checkpoint, ship_package, stage
 
 Pair = tuple[str, str]
 
@@ -32,6 +32,7 @@ _RESULT = {"column_a": "string", "column_b": "string", "n": "bigint", "r": "doub
 _SCORES = "pair bigint, score double"
 _MIN_STRIPES = 32
 _MAX_STRIPES = 2**17
+_PROBE_PER_STRIPE = 200
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None, method: str = "pearson") -> DataFrame:
@@ -58,8 +59,9 @@ def spearman(df: DataFrame, pairs: Sequence[Pair], complete: bool = False) -> Da
     A value's rank depends on which rows have the other column of the pair, so each distinct value is ranked
     once per partner. Set ``complete`` for a table without nulls, where one ranking serves all partners.
     """
+    spark = df.sparkSession
     if not pairs:
-        return literal_table(df.sparkSession, [], _RESULT)
+        return literal_table(spark, [], _RESULT)
     layout = _Layout.of(pairs)
     rows = layout.values(df)
     partners = layout.axes[:1] if complete else layout.axes
@@ -67,15 +69,16 @@ def spearman(df: DataFrame, pairs: Sequence[Pair], complete: bool = False) -> Da
     running = running_totals(layout.partner_counts(rows, partners), ["axis"], ["value"], weights)
     mid_ranks = ", ".join(f"{n}_before + ({n} + 1) / 2" for n in weights)
     ranks = stage(running.selectExpr("axis", "value", f"array({mid_ranks}) AS ranks"))
-
-    def lookup(axis: int):
-        own = ranks.frame.where(f"axis = {axis}").selectExpr(f"value AS v{axis}", f"ranks AS r{axis}")
-        return axis, ranks.reduced_to(own)
-
-    # Large lookups go first, while the rows that they shuffle are still narrow.
-    lookups = map_concurrently(df.sparkSession, lookup, layout.axes)
-    for axis, own in sorted(lookups, key=lambda entry: entry[1].is_small):
-        rows = join_lookup(rows, own, [f"v{axis}"])
+    sizes = {} if ranks.is_small else dict(ranks.frame.groupBy("axis").count().collect())
+    tied = [axis for axis in layout.axes if sizes.get(axis, 0) <= small_table_rows(spark) / len(layout.axes)]
+    short = ranks.reduced_to(ranks.frame.where(F.col("axis").isin(tied)))
+
+    # The long lookups go first, while the rows that they shuffle are still narrow.
+    values = rows
+    for axis in sorted(layout.axes, key=lambda axis: axis in tied):
+        source = short if axis in tied else ranks
+        own = source.frame.where(f"axis = {axis}").selectExpr(f"value AS v{axis}", f"ranks AS r{axis}")
+        rows = join_lookup(rows, replace(source, frame=own), [f"v{axis}"], keys_from=values)
     x, y = ("r[i][0]", "r[j][0]") if complete else ("r[i][j]", "r[j][i]")
     return layout.result(_correlate(layout.per_pair(rows.selectExpr(f"{layout.array('r')} AS r"), x, y)))
 
@@ -93,9 +96,10 @@ def kendall(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     ship_package(spark)
     layout = _Layout.of(pairs)
     rows = layout.values(df)
-    tasks = task_count(spark, rows.count())
+    row_count = rows.count()
+    tasks = task_count(spark, row_count)
     stripes = min(max(tasks, _MIN_STRIPES), _MAX_STRIPES)
-    striped = _with_stripes(rows, layout, stripes)
+    striped = checkpoint(_with_stripes(rows, row_count, layout, stripes))
 
     grid = layout.per_pair(striped.selectExpr(f"{layout.array('s')} AS s"), "s[i]", "s[j]")
     grid = grid.groupBy("pair", "x", "y").agg(F.expr("double(count(*)) AS weight"))
@@ -105,7 +109,7 @@ def kendall(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     sums = ", ".join(
         f"struct(sum(n{j}) AS n, (pow(sum(n{j}), 2) - sum(pow(n{j}, 2))) / 2 AS untied)" for j in layout.axes
     )
-    ties = layout.partner_counts(rows, layout.axes).groupBy("axis").agg(F.expr(f"array({sums}) AS partners"))
+    ties = layout.partner_counts(striped, layout.axes).groupBy("axis").agg(F.expr(f"array({sums}) AS partners"))
     ties = ties.selectExpr("map_from_entries(collect_list(struct(axis, partners))) AS t")
     tau = F.try_divide(F.coalesce("score", F.lit(0.0)), F.sqrt("x.untied") * F.sqrt("y.untied"))
     joined = join_lookup(layout.per_pair(ties, "t[i][j]", "t[j][i]"), bounded(scores, len(pairs)), ["pair"])
@@ -164,10 +168,14 @@ def _correlate(points: DataFrame) -> DataFrame:
     return points.groupBy("pair").agg(F.expr("count(*) AS n"), correlation(F.col("x"), F.col("y")).alias("r"))
 
 
-def _with_stripes(rows: DataFrame, layout: _Layout, stripes: int) -> DataFrame:
-    """Add each value's stripe, ``s<axis>``: odd for a value that is itself a cut, even between two cuts."""
+def _with_stripes(rows: DataFrame, row_count: int, layout: _Layout, stripes: int) -> DataFrame:
+    """Add each value's stripe, ``s<axis>``: odd for a value that is itself a cut, even between two cuts.
+
+    Any cuts give the same result. They only even out the tasks, so they are taken from a sample.
+    """
     inputs = [f"v{axis}" for axis in layout.axes]
-    sketched = rows.approxQuantile(inputs, [step / stripes for step in range(1, stripes)], 0.25 / stripes)
+    probe = rows.sample(fraction=min(1.0, _PROBE_PER_STRIPE * stripes / (row_count + 1)), seed=presets.SEED)
+    sketched = probe.approxQuantile(inputs, [step / stripes for step in range(1, stripes)], 0.25 / stripes)
     all_splits = []
     for cuts in sketched:
         splits = [-math.inf]
@@ -176,7 +184,8 @@ def _with_stripes(rows: DataFrame, layout: _Layout, stripes: int) -> DataFrame:
                 splits += [cut, math.nextafter(cut, math.inf)]
         all_splits.append([*splits, math.inf])
     outputs = [f"s{axis}" for axis in layout.axes]
-    return Bucketizer(splitsArray=all_splits, inputCols=inputs, outputCols=outputs).transform(rows)
+    striped = Bucketizer(splitsArray=all_splits, inputCols=inputs, outputCols=outputs).transform(rows)
+    return striped.selectExpr(*inputs, *(f"int({name}) AS {name}" for name in outputs))
 
 
 def _within_stripes(striped: DataFrame, layout: _Layout, tasks: int) -> DataFrame:
@@ -196,8 +205,7 @@ def _within_stripes(striped: DataFrame, layout: _Layout, tasks: int) -> DataFram
         return pa.table({"pair": list(scores), "score": list(scores.values())})
 
     members = striped.selectExpr("*", f"posexplode({layout.array('s')}) AS (axis, stripe)").where("stripe % 2 = 0")
-    members = members.withColumn("stripe", F.expr("int(stripe)")).repartition(tasks, "axis", "stripe")
-    return members.groupBy("axis", "stripe").applyInArrow(score, _SCORES)
+    return members.repartition(tasks, "axis", "stripe").groupBy("axis", "stripe").applyInArrow(score, _SCORES)
 
 
 def _across_stripes(grid: DataFrame, side: int) -> DataFrame:
@@ -214,11 +222,11 @@ def _across_stripes(grid: DataFrame, side: int) -> DataFrame:
     if width >= side:
         return within(grid, "0")
     grid = stage(grid).frame
-    coarse_x = grid.withColumn("x", F.expr(f"double(floor(x / {width}))"))
-    coarse = coarse_x.groupBy("pair", "x", F.expr(f"double(floor(y / {width})) AS y"))
+    coarse_x = grid.withColumn("x", F.expr(f"x DIV {width}"))
+    coarse = coarse_x.groupBy("pair", "x", F.expr(f"y DIV {width} AS y"))
     parts = [
-        within(grid, f"floor(x / {width})"),
-        within(coarse_x, f"floor(y / {width})"),
+        within(grid, f"x DIV {width}"),
+        within(coarse_x, f"y DIV {width}"),
         _across_stripes(coarse.agg(F.expr("sum(weight) AS weight")), math.ceil(side / width)),
     ]
     return reduce(DataFrame.unionByName, parts)

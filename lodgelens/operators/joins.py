@@ -1,42 +1,63 @@
 """Attaching one row per key to a large table, however unevenly the keys are spread."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens import presets
 from lodgelens.session import rows_per_task
 from lodgelens.sources.workspace import Staged, checkpoint, stage
 
 # At most this many keys are salted; rarer ones take the ordinary shuffle.
 _SALTED_KEYS = 10_000
 
+# Crowded keys are spotted in a sample that holds about this many rows of a key that would fill one task.
+_PROBE_ROWS = 200
+
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame | Staged, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame | Staged,
+    keys: Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the lookup's other columns to the facts, by a ``left`` or an ``inner`` join.
 
     The lookup is measured first. A small one is broadcast, so the facts do not move. Otherwise both sides
-    are shuffled, and a key with more facts than one task should take is salted across several.
+    are shuffled, and a key with more facts than one task should take is salted across several. To find such
+    keys without computing the facts twice, name a cheaper table with the same keys as ``keys_from``.
     """
-    lookup = stage(lookup)
+    lookup, keys = stage(lookup), list(keys)
     if lookup.is_small:
-        return facts.join(F.broadcast(lookup.frame), list(keys), how)
+        return facts.join(F.broadcast(lookup.frame), keys, how)
     if facts.isStreaming:
-        return facts.join(lookup.frame, list(keys), how)
-    return _salted_join(facts, lookup.frame, list(keys), how)
-
-
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    tasks = F.expr(f"CAST(ceil(count(*) / {rows_per_task(facts.sparkSession)}) AS int) AS _tasks")
-    crowded = facts.groupBy(keys).agg(tasks).where("_tasks > 1").orderBy(F.desc("_tasks")).limit(_SALTED_KEYS)
-    crowded = F.broadcast(checkpoint(crowded))
+        return facts.join(lookup.frame, keys, how)
+    crowded = _crowded_keys(facts if keys_from is None else keys_from, keys)
 
     # A null key matches nothing, but unsalted its rows would still meet in one task.
     has_null = " OR ".join(f"{key} IS NULL" for key in keys)
     salt = f"IF({has_null}, spark_partition_id(), spark_partition_id() % coalesce(_tasks, 1))"
     every_salt = "explode(sequence(0, coalesce(_tasks, 1) - 1))"
     left = facts.join(crowded, keys, "left").withColumn("_salt", F.expr(salt)).drop("_tasks")
-    right = lookup.join(crowded, keys, "left").withColumn("_salt", F.expr(every_salt)).drop("_tasks")
+    right = lookup.frame.join(crowded, keys, "left").withColumn("_salt", F.expr(every_salt)).drop("_tasks")
     return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def join_groups(rows: DataFrame, per_group: DataFrame | Staged, keys: Sequence[str]) -> DataFrame:
+    """An inner ``join_lookup`` in which null matches null, as it does in ``groupBy``."""
+    per_group = stage(per_group)
+    group = F.struct(F.lit(0), *keys)
+    lookup = replace(per_group, frame=per_group.frame.withColumn("_group", group).drop(*keys))
+    return join_lookup(rows.withColumn("_group", group), lookup, ["_group"], "inner").drop("_group")
+
+
+def _crowded_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that need several ``_tasks``. This only steers the shuffle, so an estimate is good enough."""
+    task_rows = rows_per_task(facts.sparkSession)
+    probe = facts.select(keys).sample(fraction=min(1.0, _PROBE_ROWS / task_rows), seed=presets.SEED)
+    tasks = F.expr(f"int(ceil(count(*) / {min(_PROBE_ROWS, task_rows)})) AS _tasks")
+    crowded = probe.groupBy(keys).agg(tasks).where("_tasks > 1")
+    return F.broadcast(checkpoint(crowded.orderBy(F.desc("_tasks")).limit(_SALTED_KEYS)))

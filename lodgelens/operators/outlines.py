@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from lodgelens.functions.markup import Element, parse
+from lodgelens.functions.markup import Element, Page
 from lodgelens.sources.workspace import ship_package, spread
 
 # The attribute values by which the site marks the parts of its pages.
@@ -41,7 +41,7 @@ def outline(pages: DataFrame, keep: Sequence[str], parts: Sequence[str]) -> Data
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         readers = [_PARTS[name][1] for name in parts]
         for batch in batches:
-            parsed = (parse(html or "") for html in batch["html"].to_pylist())
+            parsed = (Page(html or "") for html in batch["html"].to_pylist())
             rows = [[reader(page) for reader in readers] for page in parsed]
             found = [pa.array([row[index] for row in rows], kind) for index, kind in enumerate(kinds)]
             yield pa.record_batch([*batch.select(keep).columns, *found], names=[*keep, *parts])
@@ -49,68 +49,88 @@ def outline(pages: DataFrame, keep: Sequence[str], parts: Sequence[str]) -> Data
     return spread(pages.select(*keep, "html")).mapInArrow(read, schema)
 
 
-def _cards(page: Element) -> list[dict[str, Any]]:
+def _cards(page: Page) -> list[dict[str, list[str]]]:
     return [
         {
-            "hrefs": [link.get("href") for link in card.find("a")],
-            "titles": [element.text for element in card.find() if element.get("data-testid") == TITLE_TEST_ID],
-            "spans": [span.text for span in card.find("span")],
+            "hrefs": [link.get("href") for link in page.find("a", within=card)],
+            "titles": [page.text_of(each) for each in _with_test_id(page.find(within=card), TITLE_TEST_ID)],
+            "spans": [page.text_of(span) for span in page.find("span", within=card)],
         }
-        for card in page.find("div")
-        if card.get("data-testid") == CARD_TEST_ID
+        for card in _with_test_id(page.find("div"), CARD_TEST_ID)
     ]
 
 
-def _links(page: Element) -> list[dict[str, Any]]:
+def _links(page: Page) -> list[dict[str, Any]]:
     return [
-        {"href": link.get("href"), "label": link.get("aria-label"), "pieces": link.pieces} for link in page.find("a")
+        {"href": link.get("href"), "label": link.get("aria-label"), "pieces": page.pieces_of(link)}
+        for link in page.find("a")
     ]
 
 
-def _with_class(parent: Element, tag: str, marker: str) -> Iterator[Element]:
-    return (element for element in parent.find(tag) if marker in element.get("class"))
+def _summary_items(page: Page) -> list[str]:
+    return [
+        _visible_text(page, item)
+        for summary in _with_class(page.find("ol"), SUMMARY_CLASS)[:1]
+        for item in _with_class(page.find("li", within=summary), SUMMARY_ITEM_CLASS)
+    ]
 
 
-def _summary_items(page: Element) -> list[str]:
-    summary = next(_with_class(page, "ol", SUMMARY_CLASS), None)
-    return [_visible_text(item) for item in _with_class(summary, "li", SUMMARY_ITEM_CLASS)] if summary else []
+def _headings(page: Page) -> list[str]:
+    return _short_texts(page, page.find("h2", "span", "div"), HEADING_LENGTH)
 
 
-def _visible_text(element: Element) -> str:
-    hidden = set()
-    for span in element.find("span"):
-        if span.get("aria-hidden") == "true":
-            hidden.update(range(span.first_piece, span.end_piece))
-    return " ".join(piece for index, piece in enumerate(element.pieces, element.first_piece) if index not in hidden)
+def _figures(page: Page) -> list[str]:
+    return _short_texts(page, page.find("span", "div"), FIGURE_LENGTH)
 
 
-def _short_texts(elements: list[Element], length: int) -> list[str]:
-    texts = (element.text for element in elements if element.end_piece - element.first_piece < length)
-    return [text for text in texts if 0 < len(text) < length]
+def _linked_data(page: Page) -> list[str]:
+    return [script.source for script in page.find("script") if script.get("type") == "application/ld+json"]
 
 
-def _linked_data(page: Element) -> list[str]:
-    return [script.source for script in page.find("script") if script.get("type") == "application/ld+json"]
+def _labels(page: Page) -> list[str]:
+    return [element.get("aria-label") for element in page.find() if "aria-label" in element.attributes]
+
+
+def _policy(page: Page) -> str | None:
+    return next(map(page.text_of, _with_class(page.find("div"), POLICY_CLASS)), None)
 
 
-def _policy(page: Element) -> str | None:
-    return next((box.text for box in _with_class(page, "div", POLICY_CLASS)), None)
+def _amenity_names(page: Page) -> list[str]:
+    rows = _with_class(page.find("div"), AMENITY_CLASS)
+    return [page.text_of(row) for row in rows if row.get("id").endswith(AMENITY_ID_SUFFIX)]
+
+
+def _with_test_id(elements: list[Element], test_id: str) -> list[Element]:
+    return [element for element in elements if element.get("data-testid") == test_id]
+
+
+def _with_class(elements: list[Element], marker: str) -> list[Element]:
+    return [element for element in elements if marker in element.get("class")]
+
+
+def _visible_text(page: Page, element: Element) -> str:
+    hidden = set()
+    for span in page.find("span", within=element):
+        if span.get("aria-hidden") == "true":
+            hidden.update(range(span.first_piece, span.end_piece))
+    shown = (index for index in range(element.first_piece, element.end_piece) if index not in hidden)
+    return " ".join(page.pieces[index] for index in shown)
 
 
-def _amenity_names(page: Element) -> list[str]:
-    rows = _with_class(page, "div", AMENITY_CLASS)
-    return [row.text for row in rows if row.get("id").endswith(AMENITY_ID_SUFFIX)]
+def _short_texts(page: Page, elements: list[Element], length: int) -> list[str]:
+    texts = [page.text_of(each) for each in elements if 0 < each.end_piece - each.first_piece < length]
+    return [text for text in texts if len(text) < length]
 
 
-_PARTS: dict[str, tuple[str, Callable[[Element], Any]]] = {
+_PARTS: dict[str, tuple[str, Callable[[Page], Any]]] = {
     "cards": ("array<struct<hrefs: array<string>, titles: array<string>, spans: array<string>>>", _cards),
     "links": ("array<struct<href: string, label: string, pieces: array<string>>>", _links),
     "page_text": ("string", lambda page: " ".join(page.pieces)),
     "summary_items": ("array<string>", _summary_items),
-    "headings": ("array<string>", lambda page: _short_texts(page.find("h2", "span", "div"), HEADING_LENGTH)),
-    "figures": ("array<string>", lambda page: _short_texts(page.find("span", "div"), FIGURE_LENGTH)),
+    "headings": ("array<string>", _headings),
+    "figures": ("array<string>", _figures),
     "linked_data": ("array<string>", _linked_data),
-    "labels": ("array<string>", lambda page: [text for each in page.find() if (text := each.get("aria-label"))]),
+    "labels": ("array<string>", _labels),
     "policy": ("string", _policy),
     "amenity_names": ("array<string>", _amenity_names),
 }

@@ -21,10 +21,16 @@ _SKETCH_BITS = 14
 _SKETCH_ACCURACY = 5000
 
 
+def value_counts(df: DataFrame, columns: Sequence[str]) -> Staged:
+    """The ``row_count`` of each ``value_text``, null included, of each ``column_name``."""
+    values = melt(df, columns, kind="string").withColumnRenamed("value", "value_text")
+    return stage(values.groupBy("column_name", "value_text").agg(F.expr("count(*) AS row_count")))
+
+
 def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every non-null value of each column, with its percentage of the filled rows and of all rows."""
-    counts = _value_counts(df, columns)
-    return _with_column_totals(counts.frame.where("value_text IS NOT NULL"), counts, len(columns)).selectExpr(
+    counts = value_counts(df, columns)
+    return _with_column_totals(counts.frame.where("value_text IS NOT NULL"), counts).selectExpr(
         "column_name",
         "value_text",
         "row_count",
@@ -33,12 +39,11 @@ def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def top_values(df: DataFrame, columns: Sequence[str], count: int = 10) -> DataFrame:
-    """Each column's commonest values, null among them, and how far the first dominates the column."""
-    counts = _value_counts(df, columns)
+def top_values(counts: Staged, count: int = 10) -> DataFrame:
+    """From ``value_counts``, each column's commonest values and how far the first dominates the column."""
     order = [F.desc("row_count"), F.asc_nulls_first("value_text")]
     leaders = first_rows(counts.gathered(), ["column_name"], order, count, "value_rank")
-    return _with_column_totals(leaders, counts, len(columns)).selectExpr(
+    return _with_column_totals(leaders, counts).selectExpr(
         *("column_name", "value_rank", "value_text", "row_count", "distinct_values", "null_count"),
         "100D * largest / all_rows AS dominant_pct",
         """CASE WHEN round(dominant_pct, 3) > 70 THEN 'highly_imbalanced'
@@ -181,12 +186,7 @@ def surplus_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return groups.selectExpr("coalesce(sum(_copies), 0) AS all_rows", "coalesce(sum(_copies - 1), 0) AS duplicates")
 
 
-def _value_counts(df: DataFrame, columns: Sequence[str]) -> Staged:
-    values = melt(df, columns, kind="string")
-    return stage(values.groupBy("column_name", F.expr("value AS value_text")).agg(F.expr("count(*) AS row_count")))
-
-
-def _with_column_totals(rows: DataFrame, counts: Staged, column_count: int) -> DataFrame:
+def _with_column_totals(rows: DataFrame, counts: Staged) -> DataFrame:
     totals = counts.gathered().groupBy("column_name")
     totals = totals.agg(
         F.expr("sum(row_count) AS all_rows"),
@@ -194,7 +194,7 @@ def _with_column_totals(rows: DataFrame, counts: Staged, column_count: int) -> D
         F.expr("count(value_text) AS distinct_values"),
         F.expr("sum(IF(value_text IS NULL, row_count, 0)) AS null_count"),
     )
-    return join_lookup(rows, bounded(totals, column_count), ["column_name"])
+    return join_lookup(rows, counts.reduced_to(totals), ["column_name"])
 
 
 def _gap_tests(df: DataFrame) -> dict[str, str]:

@@ -1,13 +1,12 @@
 """The quality checks, each giving a small table with a ``status`` of PASS or FAIL per row."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens import presets, schemas
-from lodgelens.concurrency import run_concurrently
 from lodgelens.functions.columns import column, numeric_columns, present, quoted, text_literal
 from lodgelens.functions.numbers import correlation_p_value
 from lodgelens.functions.text import trim_space
@@ -16,26 +15,24 @@ from lodgelens.operators.cleaning import with_numeric_response_rate
 from lodgelens.operators.joins import join_lookup
 from lodgelens.operators.quality.standards import RowRule, Standards, outside
 from lodgelens.operators.ranking import first_rows
-from lodgelens.operators.tally import Tally, melt
+from lodgelens.operators.tally import Tally
 from lodgelens.sources.tables import conform, literal_table
-from lodgelens.sources.workspace import bounded, checkpoint, stage
+from lodgelens.sources.workspace import Staged, bounded, checkpoint
 
 EXAMPLES = 10
 SIGNIFICANCE = 0.05
+EXPECTATION_MEASURES = (presets.RATING, "price", "accommodates")
 
-
-def _status(passes: str) -> str:
-    return f"IF({passes}, 'PASS', 'FAIL') AS status"
-
-
-def _pct(part: str, whole: str) -> str:
-    return f"coalesce(try_divide(100D * {part}, {whole}), 0)"
+_EXPECTATION = {"check_name": "string", "observed_number": "double", "observed_text": "string", "status": "string"}
+_RULE_COUNTS = """array<struct<check_name: string, checked: bigint, violations: bigint, limit_pct: double,
+                               valid_min: double, valid_max: double>>"""
 
 
 class QualityChecks:
     """The checks of one table. Checks of absent columns are skipped, except that completeness fails.
 
-    Each check on its own reads only the columns it needs. Call ``share_scans`` before running many.
+    Most checks derive from one of three scans: ``count_rules``, ``count_numbers`` and ``count_texts``. On its
+    own a check scans just the columns it needs. To run many, make each scan once and pass it in.
     """
 
     def __init__(self, listings: DataFrame, standards: Standards | None = None):
@@ -43,48 +40,55 @@ class QualityChecks:
         self.table = with_numeric_response_rate(typed)
         self.standards = standards or Standards()
         self.columns = [name for name in listings.columns if name != schemas.ROW_KEY]
+        self.absent_columns = [name for name in self.standards.null_limits_pct if name not in self.columns]
         self._numeric = numeric_columns(self.table)
-        self._rule_counts: DataFrame | None = None
-        self._tally: Tally | None = None
-
-    def share_scans(self) -> "QualityChecks":
-        """Count all row rules in one scan and all numeric values in another, for the checks to share."""
-        self._rule_counts, self._tally = run_concurrently(
-            self.table.sparkSession,
-            lambda: checkpoint(self._count_rules()),
-            lambda: self._tally_of(presets.NUMERIC_COLUMNS).summarised(),
-        )
-        return self
 
-    @property
-    def absent_columns(self) -> list[str]:
-        return [name for name in self.standards.null_limits_pct if name not in self.columns]
+    def count_rules(self) -> DataFrame:
+        """One row with an array of counts per kind of row rule. Spark computes only the arrays in use."""
+        limits = self.standards
+        ranges = []
+        for name in self._numeric_among(limits.ranges):
+            is_outside, is_filled = outside(name, limits.ranges[name]), f"{name} IS NOT NULL"
+            rule = RowRule(name, [name], is_outside, is_filled, limits.invalid_limit_pct)
+            ranges.append(_rule_counts(rule, *limits.ranges[name]))
+        nulls = []
+        for name in self.columns:
+            limit_pct = limits.null_limits_pct.get(name, 100.0)
+            nulls.append(_rule_counts(RowRule(name, [name], f"{quoted(name)} IS NULL", limit_pct=limit_pct)))
+        readable = set(self.columns) - (set(presets.NUMERIC_COLUMNS) - set(self._numeric))
+        rules = [_rule_counts(rule) for rule in limits.rules if readable.issuperset(rule.columns)]
+        arrays = [
+            f"CAST(array({', '.join(counts)}) AS {_RULE_COUNTS}) AS {kind}"
+            for kind, counts in (("ranges", ranges), ("nulls", nulls), ("rules", rules))
+        ]
+        return self.table.selectExpr("count(*) AS all_rows", *arrays)
+
+    def count_numbers(self, columns: Sequence[str] = presets.NUMERIC_COLUMNS) -> Tally:
+        return Tally.of(self.table, self._numeric_among(columns)).summarised()
+
+    def count_texts(self, columns: Sequence[str] = presets.CATEGORICAL_COLUMNS) -> Staged:
+        return profiles.value_counts(self.table, present(self.table, columns))
 
-    def ranges(self) -> DataFrame:
+    def ranges(self, rule_counts: DataFrame | None = None) -> DataFrame:
         """Values outside their column's valid range."""
-        return _judge(self._count_rules(), "ranges").selectExpr(
-            "check_name AS column_name", "valid_min", "valid_max", "checked", "violations", "violation_pct", "status"
-        )
+        judged = _judge(rule_counts or self.count_rules(), "ranges").withColumnRenamed("check_name", "column_name")
+        return judged.select("column_name", "valid_min", "valid_max", "checked", "violations", "violation_pct", "status")
 
-    def value_sets(self) -> DataFrame:
+    def value_sets(self, texts: Staged | None = None) -> DataFrame:
         """Trimmed values that their column does not allow, with the smallest few as examples."""
         allowed = self.standards.allowed_values
         names = present(self.table, allowed)
-        is_allowed = " OR ".join(
-            f"column_name = {text_literal(name)} AND value IN ({', '.join(map(text_literal, values))})"
-            for name, values in allowed.items()
+        is_allowed = F.lit(False)
+        for name, values in allowed.items():
+            is_allowed |= F.expr(f"column_name = {text_literal(name)} AND {_is_among('value', values)}")
+        counts = (texts or self.count_texts(names)).gathered().where("value_text IS NOT NULL")
+        counts = counts.withColumn("value", trim_space(column("value_text"))).withColumn("offends", ~is_allowed)
+        totals = counts.groupBy("column_name").agg(
+            F.expr("sum(row_count) AS filled"), F.expr("sum(IF(offends, row_count, 0)) AS bad")
         )
-        counts = stage(
-            melt(self.table.select([trim_space(column(name)).alias(name) for name in names]), names, kind="string")
-            .where("value IS NOT NULL")
-            .groupBy("column_name", "value")
-            .agg(F.expr("count(*) AS n"))
-            .withColumn("offends", F.expr(f"NOT ({is_allowed})"))
-        ).gathered()
-        totals = counts.groupBy("column_name").agg(F.expr("sum(n) AS filled"), F.expr("sum(IF(offends, n, 0)) AS bad"))
         listed = literal_table(self.table.sparkSession, zip(names), {"column_name": "string"})
-        listed = join_lookup(listed, bounded(totals, len(names)), ["column_name"])
-        return _with_examples(listed, counts.where("offends"), len(names)).selectExpr(
+        listed = join_lookup(listed, bounded(totals, len(self.columns)), ["column_name"])
+        return self._with_examples(listed, counts.where("offends")).selectExpr(
             "column_name",
             "coalesce(filled, 0) AS checked",
             "coalesce(bad, 0) AS violations",
@@ -93,32 +97,30 @@ class QualityChecks:
             _status(f"round(violation_pct, 3) <= {self.standards.invalid_limit_pct}D"),
         )
 
-    def completeness(self) -> DataFrame:
+    def completeness(self, rule_counts: DataFrame | None = None) -> DataFrame:
         """Nulls in each required column, then ``row_count``, ``schema`` and the unjudged ``missing_cells``."""
-        counts = checkpoint(self._count_rules().select("all_rows", "nulls"))
-        nulls = _judge(counts, "nulls").where(F.col("check_name").isin(list(self.standards.null_limits_pct)))
+        counts = rule_counts or checkpoint(self.count_rules().select("all_rows", "nulls"))
+        nulls = _judge(counts, "nulls").where(_is_among("check_name", self.standards.null_limits_pct))
+        nulls = nulls.selectExpr("check_name", "violations AS observed", "violation_pct AS pct", "status")
         absent = self.absent_columns
-        gaps = "aggregate(nulls, 0L, (total, rule) -> total + rule.violations)"
         whole_table = [
             f"'row_count', all_rows, NULL, IF(all_rows >= {self.standards.min_rows}, 'PASS', 'FAIL')",
             f"'schema', {len(absent)}L, NULL, '{'FAIL' if absent else 'PASS'}'",
             f"'missing_cells', gaps, {_pct('gaps', f'all_rows * {len(self.columns)}')}, NULL",
             *(f"{text_literal(name)}, NULL, NULL, 'FAIL'" for name in absent),
         ]
-        stacked = f"stack({len(whole_table)}, {', '.join(whole_table)}) AS (check_name, observed, pct, status)"
-        return nulls.selectExpr("check_name", "violations AS observed", "violation_pct AS pct", "status").unionByName(
-            counts.selectExpr("all_rows", f"{gaps} AS gaps").selectExpr(stacked)
-        )
+        gaps = counts.selectExpr("all_rows", "aggregate(nulls.violations, 0L, (total, n) -> total + n) AS gaps")
+        return nulls.union(gaps.selectExpr(f"stack({len(whole_table)}, {', '.join(whole_table)})"))
 
-    def consistency(self) -> DataFrame:
+    def consistency(self, rule_counts: DataFrame | None = None) -> DataFrame:
         """Rules within and between columns, and whether the numeric columns have a numeric type."""
+        rules = _judge(rule_counts or self.count_rules(), "rules")
+        rules = rules.select("check_name", "checked", "violations", "violation_pct", "limit_pct", "status")
         types = [
             (f"numeric_{name}", "PASS" if name in self._numeric else "FAIL")
             for name in present(self.table, self.standards.typed_columns)
         ]
         types = literal_table(self.table.sparkSession, types, {"check_name": "string", "status": "string"})
-        rules = _judge(self._count_rules(), "rules")
-        rules = rules.select("check_name", "checked", "violations", "violation_pct", "limit_pct", "status")
         return rules.unionByName(types, allowMissingColumns=True)
 
     def duplicates(self) -> DataFrame:
@@ -138,102 +140,97 @@ class QualityChecks:
         ]
         return reduce(DataFrame.unionByName, results)
 
-    def outliers(self, columns: Sequence[str] | None = None) -> DataFrame:
+    def outliers(self, numbers: Tally | None = None) -> DataFrame:
         """Values beyond the quartile fences, and values far from the mean in population deviations."""
-        columns = list(columns or self.standards.outlier_columns)
-        values = self._tally_of(columns).against_fences().where(F.col("column_name").isin(columns))
+        values = (numbers or self.count_numbers(self.standards.outlier_columns)).against_fences()
         population_sd = "sd * sqrt((value_count - 1) / value_count)"
         is_far = f"abs(value - mean) > {self.standards.outlier_deviations}D * {population_sd}"
         totals = values.groupBy("column_name", "value_count", "lower_fence", "upper_fence").agg(
             F.expr("sum(IF(too_low OR too_high, n, 0)) AS iqr_outliers"),
             F.expr(f"sum(IF({is_far}, n, 0)) AS z_outliers"),
         )
-        return _with_examples(totals, values.where("too_low OR too_high"), len(columns)).selectExpr(
-            *("column_name", "value_count AS checked", "lower_fence", "upper_fence"),
-            *("iqr_outliers", f"{_pct('iqr_outliers', 'value_count')} AS iqr_pct"),
-            *("z_outliers", f"{_pct('z_outliers', 'value_count')} AS z_pct"),
+        return self._with_examples(totals, values.where("too_low OR too_high")).selectExpr(
+            "column_name",
+            "value_count AS checked",
+            "lower_fence",
+            "upper_fence",
+            "iqr_outliers",
+            f"{_pct('iqr_outliers', 'value_count')} AS iqr_pct",
+            "z_outliers",
+            f"{_pct('z_outliers', 'value_count')} AS z_pct",
             "examples",
             _status(f"round(greatest(iqr_pct, z_pct), 3) <= {self.standards.outlier_limit_pct}D"),
         )
 
-    def numeric_profile(self) -> DataFrame:
+    def numeric_profile(self, numbers: Tally | None = None) -> DataFrame:
         """Counts, centre, spread, quartiles and shape of each numeric column that has a value."""
-        return self._tally_of(presets.NUMERIC_COLUMNS).describe().selectExpr(
-            *("column_name", "value_count", "null_count", "mean", "sd"),
-            *("min_value", "q1", "median", "q3", "max_value", "iqr", "skewness", "kurtosis"),
-            """CASE WHEN skewness > 2 THEN 'heavily_right_skewed'
-                    WHEN skewness > 1 THEN 'right_skewed'
-                    WHEN skewness < -1 THEN 'left_skewed'
-                    ELSE 'approximately_symmetric' END AS shape""",
-        )
-
-    def categorical_profile(self) -> DataFrame:
+        shape = """CASE WHEN skewness > 2 THEN 'heavily_right_skewed'
+                        WHEN skewness > 1 THEN 'right_skewed'
+                        WHEN skewness < -1 THEN 'left_skewed'
+                        ELSE 'approximately_symmetric' END"""
+        described = (numbers or self.count_numbers()).describe()
+        return described.drop("lower_fence", "upper_fence").withColumn("shape", F.expr(shape))
+
+    def categorical_profile(self, texts: Staged | None = None) -> DataFrame:
         """The commonest values of each categorical column, and how balanced it is."""
-        return profiles.top_values(self.table, present(self.table, presets.CATEGORICAL_COLUMNS), EXAMPLES)
+        return profiles.top_values(texts or self.count_texts(), EXAMPLES)
 
-    def expectations(self) -> DataFrame:
+    def expectations(self, numbers: Tally | None = None, texts: Staged | None = None) -> DataFrame:
         """Whether the typical rating, price, capacity and room type are what the business expects."""
-        limits = self.standards
-        tally = self._tally_of((presets.RATING, "price", "accommodates")).summarised()
-        summary = tally.describe()
-
-        def expect(name: str, source: DataFrame, number: str, passes: str, text: str = "NULL") -> DataFrame:
-            observed = source.selectExpr(f"double({number}) AS observed_number", f"string({text}) AS observed_text")
-            return observed.selectExpr(f"'{name}' AS check_name", "*", _status(passes))
-
-        def expect_typical(name: str, measure: str, statistic: str, bounds: Sequence[float]) -> DataFrame:
-            own = summary.where(f"column_name = '{measure}'")
-            return expect(name, own, f"max({statistic})", f"NOT ({outside('observed_number', bounds)})")
-
-        results = [expect("", summary, "max(NULL)", "false").limit(0)]
-        if presets.RATING in self._numeric:
-            ratings = tally.counts.where(f"column_name = '{presets.RATING}' AND value IS NOT NULL")
-            good_pct = f"100D * sum(IF(value >= {limits.good_rating}D, n, 0)) / sum(n)"
-            is_enough = f"round(observed_number, 3) >= {limits.min_good_rating_pct}D"
-            results.append(expect_typical("median_rating", presets.RATING, "median", limits.median_rating))
-            results.append(expect("good_rating_pct", ratings, good_pct, is_enough))
-        if "price" in self._numeric:
-            results.append(expect_typical("median_price", "price", "median", limits.median_price))
-        if "accommodates" in self._numeric:
-            whole_mode = "mode - mode % 1"
-            results.append(expect_typical("modal_accommodates", "accommodates", whole_mode, limits.modal_accommodates))
-        if "room_type" in self.columns:
-            room_types = self.table.where("room_type IS NOT NULL").groupBy("room_type").count()
-            is_usual = f"observed_text IN ({', '.join(map(text_literal, limits.modal_room_types))})"
-            commonest = "min_by(room_type, struct(-count, room_type))"
-            results.append(expect("modal_room_type", room_types, "NULL", is_usual, text=commonest))
-        return reduce(DataFrame.unionByName, results)
+        limits, rating = self.standards, presets.RATING
+        numbers = numbers or self.count_numbers(EXPECTATION_MEASURES)
+        summary, counts = numbers.describe(), numbers.counts.where("value IS NOT NULL")
+        words = (texts or self.count_texts(["room_type"])).gathered().where("value_text IS NOT NULL")
+
+        def within(bounds: Sequence[float]) -> str:
+            return f"NOT ({outside('observed_number', bounds)})"
+
+        good_pct = f"100D * sum(IF(value >= {limits.good_rating}D, n, 0)) / sum(n)"
+        is_mostly_good = f"round(observed_number, 3) >= {limits.min_good_rating_pct}D"
+        whole_mode = "min_by(value - value % 1, struct(-n, value))"
+        text_mode = "min_by(value_text, struct(-row_count, value_text))"
+        is_usual = _is_among("observed_text", limits.modal_room_types)
+        checks = [
+            ("median_rating", rating, summary, "max(median)", "NULL", within(limits.median_rating)),
+            ("good_rating_pct", rating, counts, good_pct, "NULL", is_mostly_good),
+            ("median_price", "price", summary, "max(median)", "NULL", within(limits.median_price)),
+            ("modal_accommodates", "accommodates", counts, whole_mode, "NULL", within(limits.modal_accommodates)),
+            ("modal_room_type", "room_type", words, "NULL", text_mode, is_usual),
+        ]
+        results = [
+            source.where(f"column_name = '{measure}'")
+            .selectExpr(f"double({number}) AS observed_number", f"string({text}) AS observed_text")
+            .selectExpr(f"'{name}' AS check_name", "*", _status(passes))
+            for name, measure, source, number, text, passes in checks
+            if measure in self.columns
+        ]
+        return reduce(DataFrame.unionByName, results, literal_table(self.table.sparkSession, [], _EXPECTATION))
 
-    def relationships(self) -> DataFrame:
-        """Expected correlations and each column's with the rating, on the rows that have every number."""
-        columns = self._numeric_among(presets.NUMERIC_COLUMNS)
-        expected = [pair for pair in self.standards.expected_correlations if set(pair) <= set(columns)]
-        others = [name for name in columns if name != presets.RATING]
-        with_rating = [(name, presets.RATING) for name in others if presets.RATING in columns]
+    def relationships(self, with_ranks: bool = True) -> DataFrame:
+        """Expected correlations and each column's with the rating, on the rows that have every number.
+
+        Only Pearson's r decides a status. Spearman's, which costs far more, is added ``with_ranks``.
+        """
+        complete = self._complete_rows()
+        expected = [pair for pair in self.standards.expected_correlations if set(pair) <= set(complete.columns)]
+        others = [name for name in complete.columns if name != presets.RATING]
+        with_rating = [(name, presets.RATING) for name in others if presets.RATING in complete.columns]
         pairs = list(dict.fromkeys([*expected, *with_rating]))
-        linear = correlation.pearson(self._complete_rows(), pairs).where("n > 0")
-        by_rank = correlation.spearman(self._complete_rows(), pairs, complete=True)
-        by_rank = bounded(by_rank.selectExpr("column_a", "column_b", "r AS rho"), len(pairs))
-
-        coefficients = {"pearson_r": F.expr("IF(n > 2, r, NULL)"), "spearman_r": F.expr("IF(n > 2, rho, NULL)")}
-        p_values = {
-            f"{method}_p": F.round(correlation_p_value(F.col(f"{method}_r"), F.col("n")), 6)
-            for method in ("pearson", "spearman")
-        }
-        is_expected = F.concat_ws("/", "column_a", "column_b").isin(["/".join(pair) for pair in expected])
-        return (
-            join_lookup(linear, by_rank, ["column_a", "column_b"])
-            .withColumns(coefficients)
-            .withColumns({**p_values, "is_expected": is_expected})
-            .selectExpr(
-                "IF(is_expected, 'expected', 'target') AS pair_kind",
-                *("column_a", "column_b", "n", "pearson_r", "pearson_p", "spearman_r", "spearman_p"),
-                """CASE WHEN abs(pearson_r) > 0.6D THEN 'strong'
-                        WHEN abs(pearson_r) > 0.3D THEN 'moderate'
-                        WHEN pearson_r IS NOT NULL THEN 'weak' END AS strength""",
-                f"pearson_p < {SIGNIFICANCE}D AS significant",
-                "CASE WHEN is_expected THEN IF(pearson_r > 0, 'PASS', 'FAIL') END AS status",
-            )
+
+        found = _with_significance(correlation.pearson(complete, pairs).where("n > 0"), "pearson")
+        if with_ranks:
+            by_rank = correlation.spearman(complete, pairs, complete=True).drop("n")
+            found = join_lookup(found, bounded(by_rank, len(pairs)), ["column_a", "column_b"])
+            found = _with_significance(found, "spearman")
+        is_expected = _is_among("concat(column_a, '/', column_b)", ["/".join(pair) for pair in expected])
+        return found.selectExpr(
+            f"IF({is_expected}, 'expected', 'target') AS pair_kind",
+            "*",
+            """CASE WHEN abs(pearson_r) > 0.6D THEN 'strong'
+                    WHEN abs(pearson_r) > 0.3D THEN 'moderate'
+                    WHEN pearson_r IS NOT NULL THEN 'weak' END AS strength""",
+            f"pearson_p < {SIGNIFICANCE}D AS significant",
+            f"CASE WHEN {is_expected} THEN IF(pearson_r > 0, 'PASS', 'FAIL') END AS status",
         )
 
     def correlation_matrix(self) -> DataFrame:
@@ -246,38 +243,29 @@ class QualityChecks:
     def _complete_rows(self) -> DataFrame:
         return self.table.select(self._numeric_among(presets.NUMERIC_COLUMNS)).dropna()
 
-    def _tally_of(self, columns: Sequence[str]) -> Tally:
-        return self._tally or Tally.of(self.table, self._numeric_among(columns))
+    def _with_examples(self, per_column: DataFrame, offenders: DataFrame) -> DataFrame:
+        """Add ``examples``: the smallest few of each column's distinct offending values, ascending."""
+        different = offenders.select("column_name", "value").distinct()
+        smallest = first_rows(different, ["column_name"], ["value"], EXAMPLES, "place")
+        examples = smallest.groupBy("column_name").agg(F.expr("sort_array(collect_list(value)) AS examples"))
+        joined = join_lookup(per_column, bounded(examples, len(self.columns)), ["column_name"])
+        return joined.withColumn("examples", F.expr("coalesce(examples, array())"))
 
-    def _count_rules(self) -> DataFrame:
-        """One row with an array of counts per kind of rule. Spark computes only the arrays that are used."""
-        if self._rule_counts is not None:
-            return self._rule_counts
-        limits = self.standards
-        ranges = [
-            _counts(
-                RowRule(name, [name], outside(name, bounds), f"{name} IS NOT NULL", limits.invalid_limit_pct), *bounds
-            )
-            for name, bounds in limits.ranges.items()
-            if name in self._numeric
-        ]
-        nulls = [
-            _counts(RowRule(name, [name], f"{quoted(name)} IS NULL", limit_pct=limits.null_limits_pct.get(name, 100.0)))
-            for name in self.columns
-        ]
-        mistyped = set(presets.NUMERIC_COLUMNS) - set(self._numeric)
-        rules = [_counts(rule) for rule in limits.rules if set(rule.columns) <= set(self.columns) - mistyped]
-        kinds: Mapping[str, list[str]] = {"ranges": ranges, "nulls": nulls, "rules": rules}
-        arrays = [f"CAST(array({', '.join(counts)}) AS {_COUNTS}) AS {kind}" for kind, counts in kinds.items()]
-        return self.table.selectExpr("count(*) AS all_rows", *arrays)
+
+def _status(passes: str) -> str:
+    return f"IF({passes}, 'PASS', 'FAIL') AS status"
+
+
+def _pct(part: str, whole: str) -> str:
+    return f"coalesce(try_divide(100D * {part}, {whole}), 0)"
 
 
-_COUNTS = """array<struct<check_name: string, checked: bigint, violations: bigint, limit_pct: double,
-                          valid_min: double, valid_max: double>>"""
+def _is_among(text: str, choices: Sequence[str]) -> str:
+    return f"{text} IN ({', '.join(map(text_literal, choices))})" if choices else "false"
 
 
-def _counts(rule: RowRule, low: float | str = "NULL", high: float | str = "NULL") -> str:
-    """The aggregates of one rule, as an element of ``_COUNTS``."""
+def _rule_counts(rule: RowRule, low: float | str = "NULL", high: float | str = "NULL") -> str:
+    """The aggregates of one rule, as an element of ``_RULE_COUNTS``."""
     return f"""struct({text_literal(rule.name)}, count_if({rule.checked_when}),
                       count_if(({rule.checked_when}) AND ({rule.broken_when})),
                       {rule.limit_pct}D, double({low}), double({high}))"""
@@ -285,14 +273,12 @@ def _counts(rule: RowRule, low: float | str = "NULL", high: float | str = "NULL"
 
 def _judge(rule_counts: DataFrame, kind: str) -> DataFrame:
     """One row per rule of a kind, with its percentage and status."""
-    return rule_counts.selectExpr(f"inline({kind})").selectExpr(
-        "*", f"{_pct('violations', 'checked')} AS violation_pct", _status("round(violation_pct, 3) <= limit_pct")
-    )
+    rules = rule_counts.selectExpr(f"inline({kind})")
+    rules = rules.selectExpr("*", f"{_pct('violations', 'checked')} AS violation_pct")
+    return rules.selectExpr("*", _status("round(violation_pct, 3) <= limit_pct"))
 
 
-def _with_examples(per_column: DataFrame, offenders: DataFrame, column_count: int) -> DataFrame:
-    """Add ``examples``: the smallest few of each column's distinct offending values, ascending."""
-    smallest = first_rows(offenders.select("column_name", "value"), ["column_name"], ["value"], EXAMPLES, "place")
-    examples = smallest.groupBy("column_name").agg(F.expr("sort_array(collect_list(value)) AS examples"))
-    joined = join_lookup(per_column, bounded(examples, column_count), ["column_name"])
-    return joined.withColumn("examples", F.expr("coalesce(examples, array())"))
+def _with_significance(correlations: DataFrame, method: str) -> DataFrame:
+    """Replace ``r`` by ``<method>_r`` and its p-value ``<method>_p``. Under three rows, both are null."""
+    p_value = F.round(correlation_p_value(column("r"), column("n")), 6)
+    return correlations.withColumns({f"{method}_r": F.expr("IF(n > 2, r, NULL)"), f"{method}_p": p_value}).drop("r")

@@ -1,6 +1,7 @@
 """All quality checks of a table, rolled up into seven dimensions."""
 
-from collections.abc import Mapping, Sequence
+from collections import ChainMap
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any, NamedTuple
@@ -8,15 +9,17 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 
 from lodgelens import presets
-from lodgelens.concurrency import map_concurrently
-from lodgelens.operators.quality.checks import QualityChecks
+from lodgelens.concurrency import map_concurrently, run_concurrently
+from lodgelens.operators.quality.checks import EXPECTATION_MEASURES, QualityChecks
 from lodgelens.operators.quality.standards import Standards
 from lodgelens.sources.tables import literal_table
+from lodgelens.sources.workspace import checkpoint
 
 Finding = dict[str, Any]
 
 OVERALL = "overall"
 
+_DESCRIPTIVE = ("numeric_profile", "categorical_profile", "correlation_matrix")
 _VERDICTS = {"dimension": "string", "total_checks": "int", "passed": "int", "failed": "int", "status": "string"}
 
 
@@ -36,25 +39,49 @@ class QualityReport:
     findings: Mapping[str, list[Finding]]
 
     @classmethod
-    def of(cls, listings: DataFrame, standards: Standards | None = None) -> "QualityReport":
-        checks = QualityChecks(listings, standards).share_scans()
-        parts = {
-            "relationships": checks.relationships,
-            "duplicates": checks.duplicates,
-            "correlation_matrix": checks.correlation_matrix,
-            "value_sets": checks.value_sets,
-            "categorical_profile": checks.categorical_profile,
-            "outliers": lambda: checks.outliers(presets.NUMERIC_COLUMNS),
-            "expectations": checks.expectations,
-            "numeric_profile": checks.numeric_profile,
-            "ranges": checks.ranges,
-            "completeness": checks.completeness,
-            "consistency": checks.consistency,
-        }
-        found = map_concurrently(
-            listings.sparkSession, lambda part: [row.asDict() for row in part().collect()], parts.values()
-        )
-        return cls(checks, dict(zip(parts, found, strict=True)))
+    def of(cls, listings: DataFrame, standards: Standards | None = None, describe: bool = True) -> "QualityReport":
+        """Run the checks side by side. Without ``describe``, whatever decides no verdict is left out."""
+        spark = listings.sparkSession
+        checks = QualityChecks(listings, standards)
+        limits = checks.standards
+
+        def collect(**parts: Callable[[], DataFrame]) -> dict[str, list[Finding]]:
+            names = [name for name in parts if describe or name not in _DESCRIPTIVE]
+            found = map_concurrently(spark, lambda name: [row.asDict() for row in parts[name]().collect()], names)
+            return {name: [] for name in parts} | dict(zip(names, found, strict=True))
+
+        def from_rule_counts() -> dict[str, list[Finding]]:
+            counts = checkpoint(checks.count_rules())
+            return collect(
+                ranges=lambda: checks.ranges(counts),
+                completeness=lambda: checks.completeness(counts),
+                consistency=lambda: checks.consistency(counts),
+            )
+
+        def from_value_counts() -> dict[str, list[Finding]]:
+            measures = presets.NUMERIC_COLUMNS if describe else EXPECTATION_MEASURES
+            categories = presets.CATEGORICAL_COLUMNS if describe else ("room_type",)
+            numbers, texts = run_concurrently(
+                spark,
+                lambda: checks.count_numbers(list(dict.fromkeys([*measures, *limits.outlier_columns]))),
+                lambda: checks.count_texts(list(dict.fromkeys([*categories, *limits.allowed_values]))),
+            )
+            return collect(
+                outliers=lambda: checks.outliers(numbers),
+                value_sets=lambda: checks.value_sets(texts),
+                expectations=lambda: checks.expectations(numbers, texts),
+                numeric_profile=lambda: checks.numeric_profile(numbers),
+                categorical_profile=lambda: checks.categorical_profile(texts),
+            )
+
+        def from_rows() -> dict[str, list[Finding]]:
+            return collect(
+                relationships=lambda: checks.relationships(with_ranks=describe),
+                duplicates=checks.duplicates,
+                correlation_matrix=checks.correlation_matrix,
+            )
+
+        return cls(checks, ChainMap(*run_concurrently(spark, from_rows, from_value_counts, from_rule_counts)))
 
     def dimensions(self) -> dict[str, dict[str, Any]]:
         """For each dimension, the ``checks`` that decide it and whatever else describes it."""

@@ -5,59 +5,59 @@ instead, each range is summed on its own, and only one subtotal per range is add
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelens.functions.columns import column
+from lodgelens.operators.joins import join_groups
 from lodgelens.session import task_count
 from lodgelens.sources.workspace import Staged, checkpoint, stage
 
 Order = Sequence[Column | str]
 
 
-def running_totals(table: DataFrame | Staged, groups: Sequence[str], order: Order, weights: Sequence[str]) -> DataFrame:
+def running_totals(
+    table: DataFrame | Staged, groups: Sequence[str], order: Order, weights: Sequence[str]
+) -> DataFrame:
     """Add ``<weight>_before`` and ``<weight>_total``: its sum over the group's earlier rows, and over all.
 
     ``order`` must tell the rows of a group apart.
     """
     table = stage(table)
+    ranged = _in_ranges(table, groups, order)
+    within_range = _window_totals(ranged, ["_range", *groups], order, weights)
     if table.is_small:
-        whole = table.gathered().withColumn("_range", F.spark_partition_id())
-        return _window_totals(whole, [*groups, "_range"], order, weights).drop("_range")
-
-    ranges = task_count(table.frame.sparkSession, table.rows)
-    # Range bounds come from a sample, so the assignment is stored before two branches rely on it.
-    ranged = checkpoint(
-        table.frame.repartitionByRange(ranges, *groups, *order).withColumns(
-            {"_group": F.struct(F.lit(0), *groups), "_range": F.spark_partition_id()}
-        )
-    )
-    subtotals = ranged.groupBy("_group", "_range").agg(*(F.expr(f"sum({w}) AS _{w}") for w in weights))
-    offsets = _window_totals(subtotals, ["_group"], ["_range"], [f"_{w}" for w in weights])
-    so_far = Window.partitionBy("_group", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {}
-    for w in weights:
-        totals[f"{w}_before"] = F.sum(w).over(so_far) + F.expr(f"_{w}_before - {w}")
-        totals[f"{w}_total"] = F.expr(f"_{w}_total")
-    return ranged.join(offsets, ["_group", "_range"]).withColumns(totals).drop(*offsets.columns)
+        return within_range.drop("_range")
+    subtotals = ranged.groupBy(*groups, "_range").agg(*(F.expr(f"sum({w}) AS _{w}") for w in weights))
+    offsets = _window_totals(subtotals, groups, ["_range"], [f"_{w}" for w in weights])
+    totals = [f"{w}_before + _{w}_before AS {w}_before" for w in weights]
+    totals += [f"_{w}_total AS {w}_total" for w in weights]
+    joined = join_groups(within_range, offsets, [*groups, "_range"])
+    return joined.select(*map(column, table.frame.columns), *map(F.expr, totals))
 
 
 def numbered(
     table: DataFrame | Staged, groups: Sequence[str], order: Order, name: str, size: str | None = None
 ) -> DataFrame:
-    """Number each group's rows from 1 in column ``name``; ``size`` names a column for the group's row count."""
+    """Number each group's rows from 1 in column ``name``; ``size`` names a column for its row count."""
     table = stage(table)
-    ones = replace(table, frame=table.frame.withColumn("_row", F.lit(1)))
-    counted = running_totals(ones, groups, order, ["_row"])
-    added = {name: F.expr("_row_before + 1")} | ({size: F.col("_row_total")} if size else {})
-    return counted.withColumns(added).drop("_row", "_row_before", "_row_total")
+    ranged = _in_ranges(table, groups, order)
+    if table.is_small:
+        counted = _window_totals(ranged.withColumn("_row", F.lit(1)), ["_range", *groups], order, ["_row"])
+        number = "_row_before + 1"
+    else:
+        sizes = ranged.groupBy(*groups, "_range")
+        sizes = sizes.agg(F.expr("count(*) AS _row"), F.expr("min(_sequence) AS _first"))
+        counted = join_groups(ranged, _window_totals(sizes, groups, ["_range"], ["_row"]), [*groups, "_range"])
+        number = "_row_before + _sequence - _first + 1"
+    added = [F.expr(number).alias(name), *([F.col("_row_total").alias(size)] if size else [])]
+    return counted.select(*map(column, table.frame.columns), *added)
 
 
 def ranked(table: DataFrame | Staged, order: Order, name: str, groups: Sequence[str] = ()) -> DataFrame:
     """Number the rows of a report from 1, as an ``int`` column."""
-    return numbered(table, groups, order, name).withColumn(name, F.col(name).cast("int"))
+    return numbered(table, groups, order, name).withColumn(name, column(name).cast("int"))
 
 
 def first_rows(df: DataFrame, groups: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
@@ -67,7 +67,7 @@ def first_rows(df: DataFrame, groups: Sequence[str], order: Order, count: int, n
         df = df.withColumn(name, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
     else:
         df = numbered(df, groups, order, name)
-    return df.where(F.col(name) <= count).withColumn(name, F.col(name).cast("int"))
+    return df.where(column(name) <= count).withColumn(name, column(name).cast("int"))
 
 
 def with_row_key(df: DataFrame, name: str) -> DataFrame:
@@ -83,6 +83,18 @@ def with_row_key(df: DataFrame, name: str) -> DataFrame:
     return numbered(tagged, [], ["_digest", "_copy"], name).select(name, *content)
 
 
+def _in_ranges(table: Staged, groups: Sequence[str], order: Order) -> DataFrame:
+    """Add each row's ``_range``. A small table is one range; in a large one, ``_sequence`` counts within each."""
+    if table.is_small:
+        return table.gathered().withColumn("_range", F.spark_partition_id())
+    ranges = task_count(table.frame.sparkSession, table.rows)
+    ranged = table.frame.repartitionByRange(ranges, *groups, *order).sortWithinPartitions(*groups, *order)
+    # Range bounds come from a sample, so the assignment is stored before two branches rely on it.
+    return checkpoint(
+        ranged.withColumns({"_range": F.spark_partition_id(), "_sequence": F.monotonically_increasing_id()})
+    )
+
+
 def _window_totals(df: DataFrame, groups: Sequence[str], order: Order, weights: Sequence[str]) -> DataFrame:
     """``running_totals`` by a plain window, for groups that are known to fit a task."""
     window = Window.partitionBy(*groups).orderBy(*order)

@@ -5,7 +5,7 @@ the same figures from one scan that is combined in each task before the shuffle,
 running totals, so neither a dominant group nor a column without ties ends up in one place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.columns import quoted
 from lodgelens.functions.numbers import EDGE_TOLERANCE
-from lodgelens.operators.joins import join_lookup
+from lodgelens.operators.joins import join_groups
 from lodgelens.operators.ranking import running_totals
 from lodgelens.sources.workspace import Staged, stage
 
 FENCE_IQRS = 1.5
 
+# The significant bits of the ever finer bins in which a large tally is searched for its quantiles.
+_SEARCH_BITS = (12, 24, 36)
+
 
 def melt(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), kind: str = "double") -> DataFrame:
     """The long form of a table: the ``by`` columns, ``column_name`` and a ``value`` of type ``kind``."""
@@ -59,49 +62,46 @@ class Tally:
 
     def quantiles(self, **levels: float) -> DataFrame:
         """One column per named level, interpolated linearly, for each group and column that has a value."""
-        present = replace(self.table, frame=self.table.frame.where("value IS NOT NULL"))
-        running = running_totals(present, self.keys, ["value"], ["n"])
-        return running.groupBy(self.keys).agg(*(_quantile(level, "n", name) for name, level in levels.items()))
+        counts = replace(self.table, frame=self.table.frame.where("value IS NOT NULL"))
+        counts = _narrowed(counts, self.keys, levels.values())
+        running = running_totals(counts, self.keys, ["value"], ["n"])
+        return running.groupBy(self.keys).agg(*(_quantile(level).alias(name) for name, level in levels.items()))
 
     def describe(self) -> DataFrame:
-        """Counts, centre, spread, quartiles and shape of each group and column that has a value.
+        """Counts, centre, spread, quartiles, shape and fences of each group and column that has a value.
 
         ``sd`` is the sample deviation; ``skewness`` and ``kurtosis`` are the bias-corrected G1 and G2.
         """
         if self.described:
             return self.described.gathered()
-        weighted = self.table.frame.selectExpr(
-            "*", "IF(value IS NULL, 0, n) AS filled", "coalesce(value * n, 0) AS mass"
-        )
-        running = running_totals(replace(self.table, frame=weighted), self.keys, ["value"], ["filled", "mass"])
-        sums = running.groupBy(self.keys).agg(
-            F.expr("sum(filled) AS value_count"),
-            F.expr("double(sum(filled)) AS n"),
-            F.expr("sum(n - filled) AS null_count"),
-            F.expr("min(value) AS min_value"),
-            F.expr("max(value) AS max_value"),
-            F.expr("min(value) = max(value) AS constant"),
-            F.expr("sum(mass) AS mass"),
-            F.expr("min_by(value, struct(-filled, value)) AS mode"),
-            *(
-                F.expr(f"sum(n * pow(value - try_divide(mass_total, filled_total), {power})) AS m{power}")
-                for power in (2, 3, 4)
-            ),
-            _quantile(0.25, "filled", "q1"),
-            _quantile(0.5, "filled", "median"),
-            _quantile(0.75, "filled", "q3"),
+        quartiles = self.table.reduced_to(self.quantiles(q1=0.25, median=0.5, q3=0.75))
+        # Powers are summed about the median. It lies within a deviation of the mean, so little cancels.
+        powers = [f"sum(n{' * (value - median)' * power}) AS s{power}" for power in (1, 2, 3, 4)]
+        counts = ["sum(nvl2(value, n, 0)) AS value_count", "sum(nvl2(value, 0, n)) AS null_count"]
+        moments = (
+            join_groups(self.counts, quartiles, self.keys)
+            .groupBy(*self.keys, "q1", "median", "q3")
+            .agg(*map(F.expr, [*counts, "min(value) AS min_value", "max(value) AS max_value", *powers]))
+            .selectExpr("*", "double(value_count) AS n", "s1 / value_count AS d")
+            .selectExpr(
+                "*",
+                "s2 - d * s1 AS m2",
+                "s3 - d * (3 * s2 - 2 * d * s1) AS m3",
+                "s4 - d * (4 * s3 - d * (6 * s2 - 3 * d * s1)) AS m4",
+            )
         )
         skewness = "n * sqrt(n - 1) / (n - 2) * try_divide(m3, pow(m2, 1.5))"
         kurtosis = "(n - 1) / ((n - 2) * (n - 3)) * (n * (n + 1) * try_divide(m4, m2 * m2) - 3 * (n - 1))"
-        return sums.where("value_count > 0").selectExpr(
+        return moments.selectExpr(
             *self.keys,
             "value_count",
             "null_count",
-            "IF(constant, min_value, mass / n) AS mean",
-            "CASE WHEN n < 2 THEN NULL WHEN constant THEN 0 ELSE sqrt(m2 / (n - 1)) END AS sd",
-            *("min_value", "q1", "median", "q3", "max_value", "q3 - q1 AS iqr", "mode"),
-            f"CASE WHEN n < 3 THEN NULL WHEN constant THEN 0 ELSE {skewness} END AS skewness",
-            f"CASE WHEN n < 4 THEN NULL WHEN constant THEN 0 ELSE {kurtosis} END AS kurtosis",
+            "median + d AS mean",
+            "IF(n < 2, NULL, sqrt(m2 / (n - 1))) AS sd",
+            *("min_value", "q1", "median", "q3", "max_value"),
+            "q3 - q1 AS iqr",
+            f"IF(n < 3, NULL, coalesce({skewness}, 0)) AS skewness",
+            f"IF(n < 4, NULL, coalesce({kurtosis}, 0)) AS kurtosis",
             f"q1 - {FENCE_IQRS}D * (q3 - q1) AS lower_fence",
             f"q3 + {FENCE_IQRS}D * (q3 - q1) AS upper_fence",
         )
@@ -113,17 +113,45 @@ class Tally:
     def against_fences(self) -> DataFrame:
         """Each counted value beside its group's summary, with flags ``too_low`` and ``too_high``."""
         values = self.counts.where("value IS NOT NULL")
-        return join_lookup(values, self.summarised().described, self.keys, "inner").selectExpr(
+        return join_groups(values, self.summarised().described, self.keys).selectExpr(
             "*",
             f"value < lower_fence - {EDGE_TOLERANCE} AS too_low",
             f"value > upper_fence + {EDGE_TOLERANCE} AS too_high",
         )
 
 
-def _quantile(level: float, weight: str, name: str) -> Column:
+def _quantile(level: float) -> Column:
     """Aggregate over running totals: the value at position ``level * (n - 1)`` of the sorted rows."""
-    position = f"{level}D * ({weight}_total - 1)"
-    lower = f"min(IF({weight}_before + {weight} > floor({position}), value, NULL))"
-    upper = f"min(IF({weight}_before + {weight} > ceil({position}), value, NULL))"
+    position = _position(level)
+    lower = f"min(IF(n_before + n > floor({position}), value, NULL))"
+    upper = f"min(IF(n_before + n > ceil({position}), value, NULL))"
     fraction = f"max({position} - floor({position}))"
-    return F.expr(f"IF({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * {fraction}) AS {name}")
+    return F.expr(f"IF({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * {fraction})")
+
+
+def _position(level: float) -> str:
+    return f"{level}D * (n_total - 1)"
+
+
+def _narrowed(counts: Staged, keys: Sequence[str], levels: Iterable[float]) -> Staged:
+    """Fewer counts with the same quantiles, so that a column without ties need not be sorted.
+
+    Values are binned by their leading bits. A bin that holds no wanted position shrinks to a single value.
+    """
+    holds_position = " OR ".join(
+        f"n_before <= ceil({at}) AND floor({at}) < n_before + n" for at in map(_position, levels)
+    )
+    for bits in _SEARCH_BITS:
+        if counts.is_small:
+            break
+        # Veltkamp's splitting rounds a double to fewer bits, and rounding keeps the order.
+        scaled = f"value * {2.0 ** (53 - bits) + 1}D"
+        binned = counts.frame.withColumn("bin", F.expr(f"nanvl({scaled} - ({scaled} - value), value)"))
+        bins = stage(binned.groupBy(*keys, "bin").agg(F.expr("min(value) AS value"), F.expr("sum(n) AS n")))
+        if bins.rows > counts.rows / 2:
+            break
+        running = stage(running_totals(bins, keys, ["bin"], ["n"]))
+        wanted = running.reduced_to(running.frame.where(holds_position).select(*keys, "bin"))
+        shrunk = running.frame.where(f"NOT ({holds_position})").select(*keys, "value", "n")
+        counts = stage(shrunk.unionByName(join_groups(binned, wanted, [*keys, "bin"]).drop("bin")))
+    return counts

@@ -20,7 +20,7 @@ NO_INDICATOR = -1
 
 # The offset and the divisor of each scaling method, as aggregates of ``x``.
 _SCALINGS = {
-    "standard": ("IF(min({x}) = max({x}), min({x}), avg({x}))", "stddev_pop({x})"),
+    "standard": ("avg({x})", "stddev_pop({x})"),
     "minmax": ("min({x})", "max({x}) - min({x})"),
 }
 
@@ -104,7 +104,7 @@ def learn_scaling(df: DataFrame, columns: Sequence[str], method: str = "standard
     if not (columns := present(df, columns)):
         return {}
     offset, divisor = _SCALINGS[method]
-    pair = f"array(coalesce({offset}, 0), coalesce(nullif({divisor}, 0), 1))"
+    pair = f"IF(min({{x}}) < max({{x}}), array({offset}, {divisor}), array(coalesce(min({{x}}), 0), 1))"
     learned = df.selectExpr(*(pair.format(x=f"nanvl(double({quoted(name)}), NULL)") for name in columns)).first()
     return dict(zip(columns, learned, strict=True))
 

@@ -35,11 +35,11 @@ def tiny_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for name in schemas.STANDARD_TABLES:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
-    return connection
+def duck(data_dir: str) -> Iterator[duckdb.DuckDBPyConnection]:
+    with duckdb.connect() as connection:
+        for name in schemas.STANDARD_TABLES:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+        yield connection
 
 
 @pytest.fixture

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 import pytest
 
 from lodgelens import schemas
-from lodgelens.functions.markup import parse
+from lodgelens.functions.markup import Page
 from lodgelens.operators import listing_pages, search_pages
 from lodgelens.plans.crawl import job, queries
 from lodgelens.sources.tables import read_table, table_path
@@ -70,12 +70,13 @@ def stored_visits(stored_searches):
     ],
 )
 def test_text_pieces(html, expected):
-    assert parse(html).pieces == expected
+    assert Page(html).pieces == expected
 
 
 def test_elements_end_where_their_tag_or_an_outer_one_does():
-    page = parse("<div id=a><div ID='b&amp;'>1<img src=x>2</div><p>3</div>4" + "<i>" * 5000)
-    assert [(each.get("id"), each.text) for each in page.find("div", "p")] == [("a", "123"), ("b&", "12"), ("", "3")]
+    page = Page("<div id=a><div ID='b&amp;'>1<img src=x>2</div><p>3</div>4" + "<i>" * 5000)
+    found = [(each.get("id"), page.text_of(each)) for each in page.find("div", "p")]
+    assert found == [("a", "123"), ("b&", "12"), ("", "3")]
 
 
 def test_card_prices_and_titles(spark):
