@@ -145,6 +145,9 @@ def closest(
     The result is sorted by query, and the earlier pool row wins a tie. ``limit`` is lowered in place to the
     cost of the last neighbour. Leaves beyond ``reach`` times the limit are skipped, so 1 is exact.
     """
+    found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
+    if not len(pool.numbers):
+        return found[0]
     tree = Tree(pool, [np.arange(len(pool.numbers))], _LEAF_ROWS)
     members = dict(tree.sort(pool, np.zeros(len(pool.numbers))))
     leaves = {leaf: pool[rows] for leaf, rows in members.items()}
@@ -152,7 +155,6 @@ def closest(
 
     best = np.repeat(limit[:, None], count, axis=1)
     radius, home = limit * reach, np.empty(len(limit), dtype=int)
-    found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
 
     def search(leaf: int, rows: np.ndarray) -> None:
         step = max(1, _TILE_ENTRIES // len(members[leaf]))

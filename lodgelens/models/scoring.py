@@ -48,7 +48,7 @@ class Scorer:
             predictions.withColumn("names", self.model.encoding.class_names())
             .withColumn("ranking", F.expr(ranking))
             .selectExpr(
-                *("request_id", "'SCORED' AS status", "predicted"),
+                *("request_id", "'SCORED' AS status", "ranking[0].name AS predicted"),
                 *("ranking.name AS classes", "ranking.p AS probabilities"),
                 *schemas.MODEL_FEATURES,
             )

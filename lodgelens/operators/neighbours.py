@@ -10,14 +10,13 @@ a crowded cell is dealt out into shards of its examples and chunks of its querie
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lodgelens import presets
@@ -35,10 +34,17 @@ POWERS = {"euclidean": 2, "manhattan": 1}
 _MAX_CELLS = 8192
 _SAMPLE_PER_CELL = 48
 
+# Fewer examples or queries than this are not worth a task of their own.
+_MIN_TASK_ROWS = 1000
+
 _VECTOR = ["scaled", "codes", "code_weights"]
-_EXAMPLE = ["example_id", "label", *_VECTOR]
+_EXAMPLE = "example_id bigint, label int, scaled array<double>, codes array<int>, code_weights array<double>"
 _FOUND = "found array<struct<neighbour_id: bigint, neighbour_label: int, cost: double>>"
 
+# What every row that is sent to a cell carries: its own cell is its home, and its limit caps the cost.
+_TRAVELLING = ["example_id", "label", *_VECTOR, "root", "is_query", "home", "limit"]
+_TRAVELLING_TYPES = f"{_EXAMPLE}, root int, is_query boolean, home int, limit double"
+
 
 @dataclass(frozen=True)
 class NeighbourSearch:
@@ -69,11 +75,11 @@ class NeighbourSearch:
         found = self._candidates(queries, pool, count + skip_self).selectExpr("example_id", "label", "inline(found)")
         if skip_self:
             found = found.where("example_id != neighbour_id")
-        ranking_cost = F.round("cost", RANKING_DECIMALS)
-        return first_rows(found, ["example_id"], [ranking_cost, "neighbour_id"], count, "neighbour_rank").select(
+        found = found.withColumn("rounded", F.expr(f"rint(cost * 1e{RANKING_DECIMALS})"))
+        return first_rows(found, ["example_id"], ["rounded", "neighbour_id"], count, "neighbour_rank").selectExpr(
             *("example_id", "label", "neighbour_rank", "neighbour_id", "neighbour_label"),
-            F.pow("cost", 1 / self._power).alias("distance"),
-            (ranking_cost == 0).alias("is_equal"),
+            f"pow(cost, 1 / {self._power}) AS distance",
+            "rounded = 0 AS is_equal",
         )
 
     @property
@@ -82,70 +88,64 @@ class NeighbourSearch:
 
     def _candidates(self, queries: DataFrame, pool: Staged, count: int) -> DataFrame:
         """For each query and each part of the pool that it visits, the list ``found`` of the nearest there."""
-        spark = queries.sparkSession
-        ship_package(spark)
+        ship_package(queries.sparkSession)
         tree = self._grow_tree(pool)
-        examples = first_rows(self._rooted(pool.frame), ["root", *_VECTOR], ["example_id"], count, "copy_no")
-        examples = examples.drop("copy_no").withColumn("is_query", F.lit(False))
-        placed = self._place(examples.unionByName(self._rooted(queries).withColumn("is_query", F.lit(True))), tree)
+        examples = _without_surplus_copies(self._rooted(pool.frame, is_query=False), count)
+        placed = self._place(examples.unionByName(self._rooted(queries, is_query=True)), tree)
         examples, queries = placed.where("NOT is_query"), placed.where("is_query")
 
         cells = self._describe_cells(placed).collect()
-        sizes = {cell.cell: cell.examples for cell in cells}
         tree.cover({cell.cell: Box.spanning(cell.low, cell.high, cell.slots, cell.least_size) for cell in cells})
-        at_home = self._visitor(count, spark.sparkContext.broadcast(tree))
-        schema = f"{placed.select(*_EXAMPLE, 'root', 'is_query').schema.toDDL()}, {_FOUND}, limit double, cells array<int>"
-        loads = {cell.cell: cell.queries for cell in cells}
-        first = checkpoint(_meet(examples, queries, sizes, loads, at_home, schema, every_shard=False))
+        sizes = {cell.cell: cell.examples for cell in cells}
+        loads = {cell.cell: cell.queries for cell in cells if cell.queries}
+        at_home = checkpoint(self._search_home(_meetings(examples, queries, sizes, loads, at_home=True), tree, count))
 
-        probes = first.withColumn("cell", F.explode("cells")).drop("found", "cells")
+        probes = at_home.select(*_TRAVELLING, F.explode("onward").alias("cell"))
         loads = dict(probes.groupBy("cell").count().collect())
-        schema = f"example_id bigint, label int, {_FOUND}"
-        further = _meet(examples, probes, sizes, loads, self._visitor(count), schema, every_shard=True)
-        return first.select(further.columns).unionByName(further)
+        further = self._search_further(_meetings(examples, probes, sizes, loads, at_home=False), count)
+        return at_home.select(further.columns).unionByName(further)
+
+    def _rooted(self, examples: DataFrame, is_query: bool) -> DataFrame:
+        """Add the ``root`` of the tree that holds each example: its class's own, or the one for all."""
+        root = "label" if self.classes else "0"
+        return examples.selectExpr("example_id", "label", *_VECTOR, f"{root} AS root", f"{is_query} AS is_query")
 
     def _points(self, examples: pa.Table) -> Points:
         return Points.of(examples, self.numeric_features, self.text_features)
 
-    def _rooted(self, examples: DataFrame) -> DataFrame:
-        return examples.selectExpr(*_EXAMPLE, f"{'label' if self.classes else 0} AS root")
-
     def _grow_tree(self, pool: Staged) -> Tree:
-        spark = pool.frame.sparkSession
-        cells = min(max(2 * spark.sparkContext.defaultParallelism, 3 * pool.rows // _task_rows(pool.frame)), _MAX_CELLS)
+        cells = min(max(_parts(pool.frame, pool.rows), 3 * pool.rows // _task_rows(pool.frame)), _MAX_CELLS)
         is_drawn = random_fraction(presets.SEED, "tree", "example_id") * pool.rows < cells * _SAMPLE_PER_CELL
-        sample = self._rooted(pool.frame).where(is_drawn).toArrow()
+        sample = self._rooted(pool.frame, is_query=False).where(is_drawn).toArrow()
         groups = [np.flatnonzero(sample["root"].to_numpy() == root) for root in range(self.classes or 1)]
-        return Tree(self._points(sample), groups, 3 * _SAMPLE_PER_CELL // 2)
+        return Tree(self._points(sample), groups, leaf_rows=3 * _SAMPLE_PER_CELL // 2)
 
     def _place(self, examples: DataFrame, tree: Tree) -> DataFrame:
-        """Add the ``cell`` that each example falls into, and a cost ``limit`` that is still open."""
+        """Add the ``cell`` that each example falls into, which is also its ``home``, and an open ``limit``."""
         shared_tree = examples.sparkSession.sparkContext.broadcast(tree)
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                cells = np.empty(len(batch), dtype=np.int32)
-                points = self._points(pa.Table.from_batches([batch]))
+                homes, points = np.empty(len(batch), dtype=np.int32), self._points(pa.Table.from_batches([batch]))
                 for cell, rows in shared_tree.value.sort(points, batch["root"].to_numpy()):
-                    cells[rows] = cell
-                yield batch.append_column("cell", pa.array(cells))
+                    homes[rows] = cell
+                yield batch.append_column("home", homes).append_column("limit", np.full(len(batch), np.inf))
 
-        placed = checkpoint(examples.mapInArrow(place, f"{examples.schema.toNullable().toDDL()}, cell int"))
-        return placed.withColumn("limit", F.lit(math.inf))
+        return checkpoint(examples.mapInArrow(place, _TRAVELLING_TYPES)).withColumn("cell", F.col("home"))
 
     def _describe_cells(self, placed: DataFrame) -> DataFrame:
         """The numbers of examples and queries in each cell that has examples, and what its examples span."""
-        texts = self.text_features
 
         def over_examples(function: str, values: list[str]) -> str:
             return f"array({', '.join(f'{function}(IF(is_query, NULL, {value}))' for value in values)})"
 
+        def size(entry: int) -> str:
+            return " * ".join([f"nvl(get(code_weights, {entry}), 0)"] * self._power)
+
+        texts = self.text_features
         numbers = [f"scaled[{index}]" for index in range(self.numeric_features)]
-        slots = [f"get(codes, {index}) % {INDICATOR_SLOTS}" for index in range(max(2 * texts, 1))]
-        sizes = [
-            f"pow(code_weights[{index}], {self._power}) + pow(nvl(get(code_weights, {texts + index}), 0), {self._power})"
-            for index in range(texts)
-        ]
+        slots = [f"get(codes, {entry}) % {INDICATOR_SLOTS}" for entry in range(max(2 * texts, 1))]
+        sizes = [f"{size(feature)} + {size(texts + feature)}" for feature in range(texts)]
         figures = (
             "count_if(NOT is_query) AS examples",
             "count_if(is_query) AS queries",
@@ -156,66 +156,81 @@ class NeighbourSearch:
         )
         return placed.groupBy("cell").agg(*map(F.expr, figures)).where("examples > 0")
 
-    def _visitor(self, count: int, tree: Broadcast | None = None) -> Callable[[pa.Table], pa.Table]:
-        """The search within one task. Given the tree, it also lists the ``cells`` that each query must try next."""
+    def _search_home(self, meetings: GroupedData, tree: Tree, count: int) -> DataFrame:
+        """Each query with what it ``found``, its lowered ``limit`` and the cells ``onward`` within that limit."""
+        shared_tree = meetings.session.sparkContext.broadcast(tree)
 
         def visit(meeting: pa.Table) -> pa.Table:
-            queries = meeting.filter(meeting["is_query"])
-            examples = meeting.filter(pc.invert(meeting["is_query"])).sort_by("example_id")
-            points, limit = self._points(queries), queries["limit"].to_numpy().copy()
-            query, example, cost = np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0)
-            if len(queries) and len(examples):
-                pool = self._points(examples)
-                query, example, cost = closest(points, pool, limit, count, self._power, self.reach)
-            neighbours = [examples[name].take(example).combine_chunks() for name in ("example_id", "label")]
-            neighbours = pa.StructArray.from_arrays([*neighbours, cost], ["neighbour_id", "neighbour_label", "cost"])
-            queries = queries.append_column("found", _lists(query, neighbours, len(queries)))
-            if tree is None:
-                return queries.select(["example_id", "label", "found"]).take(np.unique(query))
-
-            # A cell that is divided into shards has been searched only in part, so it stays on the list.
-            cell, root, shards = (meeting[name][0].as_py() for name in ("cell", "root", "shards"))
-            reached = tree.value.reach(points, root, limit * self.reach, self._power)
-            onward = [np.stack([rows, np.full_like(rows, to)]) for to, rows in reached if to != cell or shards > 1]
-            query, cells = np.hstack([np.empty((2, 0), dtype=int), *onward])
+            queries = self._search(meeting, count)
+            home, root, shards = (meeting[name][0].as_py() for name in ("cell", "root", "shards"))
+            radius = queries["limit"].to_numpy() * self.reach
+            trips = [
+                np.stack([rows, np.full_like(rows, cell)])
+                for cell, rows in shared_tree.value.reach(self._points(queries), root, radius, self._power)
+                if cell != home or shards > 1
+            ]
+            query, cell = np.hstack([np.empty((2, 0), dtype=int), *trips])
             order = np.argsort(query)
-            cells = _lists(query[order], pa.array(cells[order], pa.int32()), len(queries))
-            queries = queries.select([*_EXAMPLE, "root", "is_query", "found"])
-            return queries.append_column("limit", pa.array(limit)).append_column("cells", cells)
-
-        return visit
-
-
-def _meet(
-    examples: DataFrame,
-    queries: DataFrame,
-    sizes: Mapping[int, int],
-    loads: Mapping[int, int],
-    visit: Callable[[pa.Table], pa.Table],
-    schema: str,
-    every_shard: bool,
-) -> DataFrame:
-    """Run ``visit`` on each shard of a cell's examples with each chunk of its queries, given both counts."""
-    spark, most = examples.sparkSession, _task_rows(examples)
-    cores = spark.sparkContext.defaultParallelism
-    chunk_rows = min(most, max(1000, sum(loads.values()) // (2 * cores)))
-    plan = [(cell, math.ceil(sizes[cell] / most), math.ceil(load / chunk_rows)) for cell, load in loads.items() if load]
-    tasks = max(2 * cores, sum(shards * chunks for _, shards, chunks in plan) // 2)
-    plan = bounded(literal_table(spark, plan, {"cell": "int", "shards": "int", "chunks": "int"}), len(plan))
-
-    def one_of(parts: str) -> str:
+            onward = _lists(query[order], pa.array(cell[order], pa.int32()), len(queries))
+            return queries.append_column("onward", onward)
+
+        return meetings.applyInArrow(visit, f"{_TRAVELLING_TYPES}, {_FOUND}, onward array<int>")
+
+    def _search_further(self, meetings: GroupedData, count: int) -> DataFrame:
+        def visit(meeting: pa.Table) -> pa.Table:
+            return self._search(meeting, count).select(["example_id", "label", "found"])
+
+        return meetings.applyInArrow(visit, f"example_id bigint, label int, {_FOUND}")
+
+    def _search(self, meeting: pa.Table, count: int) -> pa.Table:
+        """Within one task: the queries, with the nearest examples as ``found`` and their ``limit`` lowered."""
+        queries = meeting.filter(meeting["is_query"]).select(_TRAVELLING)
+        examples = meeting.filter(pc.invert(meeting["is_query"])).sort_by("example_id")
+        limit = queries["limit"].to_numpy().copy()
+        points, pool = self._points(queries), self._points(examples)
+        query, example, cost = closest(points, pool, limit, count, self._power, self.reach)
+        fields = [examples[name].take(example).combine_chunks() for name in ("example_id", "label")]
+        found = pa.StructArray.from_arrays([*fields, cost], ["neighbour_id", "neighbour_label", "cost"])
+        queries = queries.drop_columns("limit").append_column("limit", pa.array(limit))
+        return queries.append_column("found", _lists(query, found, len(queries)))
+
+
+def _without_surplus_copies(examples: DataFrame, count: int) -> DataFrame:
+    """Of the examples that share a vector, only the ``count`` with the lowest ids can be anyone's neighbours."""
+    fingerprint = {f"hash{seed}": F.xxhash64(F.lit(seed), "root", *_VECTOR) for seed in (1, 2)}
+    kept = first_rows(examples.withColumns(fingerprint), list(fingerprint), ["example_id"], count, "copy_no")
+    return kept.select(examples.columns)
+
+
+def _meetings(
+    examples: DataFrame, queries: DataFrame, sizes: Mapping[int, int], loads: Mapping[int, int], at_home: bool
+) -> GroupedData:
+    """Group each shard of a cell's examples with each chunk of its queries, given the cells' counts of both.
+
+    A query meets one shard of its own cell ``at_home``, and otherwise every shard but that one.
+    """
+    queried = sum(loads.values())
+    shard_rows, chunk_rows = _task_rows(examples), max(1, queried // _parts(examples, queried))
+    plan = [(cell, math.ceil(sizes[cell] / shard_rows), math.ceil(load / chunk_rows)) for cell, load in loads.items()]
+    tasks = max(1, sum(shards * chunks for _, shards, chunks in plan))
+    layout = {"cell": "int", "shards": "int", "chunks": "int"}
+    plan = bounded(literal_table(examples.sparkSession, plan, layout), len(plan))
+
+    def own(parts: str) -> str:
         return f"int(pmod(xxhash64('{parts}', example_id), {parts}))"
 
-    def all_of(parts: str) -> str:
+    def every(parts: str) -> str:
         return f"explode(sequence(0, {parts} - 1))"
 
     def dealt(rows: DataFrame, shard: str, chunk: str) -> DataFrame:
         return join_lookup(rows, plan, ["cell"], "inner").selectExpr("*", f"{shard} AS shard", f"{chunk} AS chunk")
 
-    examples = dealt(examples, one_of("shards"), all_of("chunks"))
-    queries = dealt(queries, all_of("shards") if every_shard else one_of("shards"), one_of("chunks"))
+    if at_home:
+        queries = dealt(queries, own("shards"), own("chunks"))
+    else:
+        queries = dealt(queries, every("shards"), own("chunks")).where(f"cell != home OR shard != {own('shards')}")
     keys = ["cell", "shard", "chunk"]
-    return examples.unionByName(queries).repartition(tasks, *keys).groupBy(keys).applyInArrow(visit, schema)
+    return dealt(examples, own("shards"), every("chunks")).unionByName(queries).repartition(tasks, *keys).groupBy(keys)
 
 
 def _task_rows(examples: DataFrame) -> int:
@@ -223,6 +238,12 @@ def _task_rows(examples: DataFrame) -> int:
     return max(1, rows_per_task(examples.sparkSession) // 8)
 
 
+def _parts(examples: DataFrame, rows: int) -> int:
+    """Into how many parts to cut some rows so that each fits a task and the cores have work."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, rows // _MIN_TASK_ROWS), math.ceil(rows / _task_rows(examples)))
+
+
 def _lists(owners: np.ndarray, values: pa.Array, rows: int) -> pa.ListArray:
     """One list per row, from values that are sorted by the row that owns them."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(rows + 1)).astype(np.int32), values)
