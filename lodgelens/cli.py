@@ -39,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         outcome = job(build_session(master), **arguments)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileNotFoundError, FileExistsError, ValueError) as error:
         log.error("%s", error)
         return 2
     if isinstance(outcome, streams.RunningJob):

@@ -3,12 +3,11 @@
 A fitted classifier adds ``probabilities`` to encoded examples: one per training class, in the classes' order.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -26,11 +25,6 @@ VOTES = ("uniform", "distance")
 # The deepest tree that Spark ML grows.
 MAX_DEPTH = 30
 
-# Every iteration of a fit is a job over all partitions, so small sets get few. The number depends on the
-# rows alone, which makes a seed give the same model on any cluster.
-_ROWS_PER_PARTITION = 100_000
-_SMALL_SET_PARTITIONS = 8
-
 
 @dataclass(frozen=True)
 class ConstantClassifier:
@@ -110,9 +104,14 @@ def fit_majority(training: TrainingSet) -> ConstantClassifier:
 def fit_logistic(training: TrainingSet, c: float = 1.0, max_iterations: int = 1000) -> SparkClassifier:
     """Class-balanced multinomial logistic regression, penalised by the squared coefficients over ``2 c``."""
     # Spark minimises the mean loss rather than the sum, and the balanced weights sum to the row count.
-    penalty = 1 / (c * training.table.rows)
-    estimator = LogisticRegression(family="multinomial", regParam=penalty, standardization=False, maxIter=max_iterations)
-    return fit_estimator(training, estimator.setWeightCol("weight"), min_partition_rows=8000)
+    estimator = LogisticRegression(
+        family="multinomial",
+        regParam=1 / (c * training.table.rows),
+        standardization=False,
+        maxIter=max_iterations,
+        weightCol="weight",
+    )
+    return fit_estimator(training, estimator, min_partition_rows=6000)
 
 
 def fit_forest(
@@ -157,7 +156,7 @@ def fit_boosted(
         maxBins=split_points + 1,
         seed=presets.SEED,
     )
-    rows = _model_rows(training, min_partition_rows=6000)
+    rows = training.model_rows(min_partition_rows=6000)
     if balanced:
         estimator.setWeightCol("weight")
     if holdout:
@@ -165,7 +164,7 @@ def fit_boosted(
         rows = checkpoint(split.withColumn("held_out", F.expr("split_name = 'test'")))
         estimator.setParams(validationIndicatorCol="held_out", validationTol=0.0)
 
-    def against_rest(label: int):
+    def against_rest(label: int) -> Model:
         own = rows.withColumn("label", F.expr(f"double(label = {label})"))
         return _probabilities_only(estimator.copy().fit(own), f"probability_{label}")
 
@@ -181,7 +180,7 @@ def fit_neighbours(
 
 def fit_estimator(training: TrainingSet, estimator: Estimator, min_partition_rows: int = 2000) -> SparkClassifier:
     """Fit any Spark ML classifier that gives probabilities. Column ``weight`` offers it balanced weights."""
-    model = estimator.fit(_model_rows(training, min_partition_rows))
+    model = estimator.fit(training.model_rows(min_partition_rows))
     return SparkClassifier(training.encoding, PipelineModel([_probabilities_only(model, "probability")]))
 
 
@@ -211,15 +210,5 @@ def _shares(scores: str, classes: int) -> Column:
     return F.expr(f"transform(array({', '.join(entries)}), score -> score / ({' + '.join(entries)}))")
 
 
-def _probabilities_only(model: Any, column: str) -> Any:
+def _probabilities_only(model: Model, column: str) -> Model:
     return model.setProbabilityCol(column).setRawPredictionCol("").setPredictionCol("")
-
-
-def _model_rows(training: TrainingSet, min_partition_rows: int) -> DataFrame:
-    """The set as Spark ML reads it, in an order that depends on nothing but the examples."""
-    rows, sizes = training.table.rows, training.class_sizes
-    weights = [rows / (size * sum(map(bool, sizes))) if size else 0.0 for size in sizes]
-    partitions = max(min(rows // min_partition_rows, _SMALL_SET_PARTITIONS), math.ceil(rows / _ROWS_PER_PARTITION))
-    ordered = training.table.frame.repartition(partitions, "example_id").sortWithinPartitions("example_id")
-    weight, features = F.lit(weights)[F.col("label")], training.encoding.vector()
-    return checkpoint(ordered.select("example_id", "label", weight.alias("weight"), features.alias("features")))

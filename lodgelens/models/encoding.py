@@ -5,8 +5,10 @@ An encoded example has ``scaled``, its standardised numbers, and the indicators
 with value 1; an example blended from two others has two.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,13 +22,16 @@ from lodgelens.operators.neighbours import NeighbourSearch
 from lodgelens.operators.transforms import Vocabulary, learn_scaling, scaled_columns
 from lodgelens.sources import files
 from lodgelens.sources.tables import read_table, write_table
-from lodgelens.sources.workspace import Staged, stage
+from lodgelens.sources.workspace import Staged, checkpoint, stage
 
 LABEL = presets.RATING_CLASS
 
 # The most classes that Spark ML's classifiers accept.
 MAX_CLASSES = 100
 
+_ROWS_PER_PARTITION = 100_000
+_MIN_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -53,6 +58,10 @@ class Encoding:
     def class_names(self) -> Column:
         return F.lit(list(self.classes)).cast("array<string>")
 
+    def class_of(self, label: Column | str = "label") -> Column:
+        """The name of the class that a label stands for."""
+        return F.get(self.class_names(), label)
+
     def vector(self) -> Column:
         """The sparse Spark ML vector of an encoded example: its indicators, then its numbers.
 
@@ -119,6 +128,24 @@ class TrainingSet:
     def spark(self) -> SparkSession:
         return self.table.frame.sparkSession
 
+    @cached_property
+    def _vectors(self) -> DataFrame:
+        rows, sizes = self.table.rows, self.class_sizes
+        weights = [rows / (size * sum(map(bool, sizes))) if size else 0.0 for size in sizes]
+        partitions = max(_MIN_PARTITIONS, math.ceil(rows / _ROWS_PER_PARTITION))
+        ordered = self.table.frame.repartition(partitions, "example_id").sortWithinPartitions("example_id")
+        added = {"weight": F.lit(weights)[F.col("label")], "features": self.encoding.vector()}
+        return checkpoint(ordered.withColumns(added).select("example_id", "label", *added))
+
+    def model_rows(self, min_partition_rows: int) -> DataFrame:
+        """The set as Spark ML reads it: ``label``, ``features`` and a ``weight`` that balances the classes.
+
+        Every iteration of a fit is a job over all partitions, so a small set gets few. Their number and order
+        depend on the examples alone, which makes a seed give the same model for any layout of the input.
+        """
+        wanted = max(1, self.table.rows // min_partition_rows)
+        return self._vectors.coalesce(wanted) if wanted < _MIN_PARTITIONS else self._vectors
+
 
 def usable(examples: DataFrame) -> DataFrame:
     """The examples without any null or NaN. Equal examples all stay."""

@@ -40,18 +40,18 @@ class Scorer:
 
         Request ids must be unique. A request that lacks a feature is FAILED, and the others are SCORED.
         """
-        features = self.market.features(requests)
         is_complete = " AND ".join(f"{name} IS NOT NULL" for name in schemas.MODEL_FEATURES)
-        predictions = self.model.predict(features.where(is_complete).withColumn("example_id", F.col("request_id")))
+        features = self.market.features(requests).selectExpr(
+            "*", "request_id AS example_id", f"{is_complete} AS is_complete", "struct(*) AS given"
+        )
+        # Incomplete requests go through the model with stand-ins and are blanked afterwards, which saves a pass.
+        predictions = self.model.predict(features.fillna(0)).withColumn("names", self.model.encoding.class_names())
         ranking = "sort_array(zip_with(probabilities, names, (p, name) -> struct(-p AS doubt, name, p)))"
-        scored = (
-            predictions.withColumn("names", self.model.encoding.class_names())
-            .withColumn("ranking", F.expr(ranking))
-            .selectExpr(
-                *("request_id", "'SCORED' AS status", "ranking[0].name AS predicted"),
-                *("ranking.name AS classes", "ranking.p AS probabilities"),
-                *schemas.MODEL_FEATURES,
-            )
+        return predictions.withColumn("ranking", F.expr(f"IF(is_complete, {ranking}, NULL)")).selectExpr(
+            "request_id",
+            "IF(is_complete, 'SCORED', 'FAILED') AS status",
+            "ranking[0].name AS predicted",
+            "ranking.name AS classes",
+            "ranking.p AS probabilities",
+            *(f"given.{name}" for name in schemas.MODEL_FEATURES),
         )
-        failed = features.where(f"NOT ({is_complete})").withColumn("status", F.lit("FAILED"))
-        return scored.unionByName(failed, allowMissingColumns=True)

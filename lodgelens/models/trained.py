@@ -41,7 +41,7 @@ class TrainedModel:
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add the ``predicted`` class and ``probabilities`` to complete examples with a unique ``example_id``."""
         scored = self.classifier.with_probabilities(self.encoding.apply(examples))
-        predicted = self.encoding.class_names()[likeliest_label()]
+        predicted = self.encoding.class_of(likeliest_label())
         return scored.select(*examples.columns, predicted.alias("predicted"), "probabilities")
 
 

@@ -44,7 +44,8 @@ def _capacity(outlines: DataFrame) -> DataFrame:
         for name in ("guests", "bedrooms", "beds", "bathrooms")
     }
     bathroom_type = F.expr("CASE WHEN bathrooms = 0.5 THEN 'shared' WHEN bathrooms >= 1 THEN 'private' END")
-    return outlines.withColumn("settings", F.expr(settings)).withColumns(last_set).withColumn("bathroom_type", bathroom_type)
+    with_settings = outlines.withColumn("settings", F.expr(settings))
+    return with_settings.withColumns(last_set).withColumn("bathroom_type", bathroom_type)
 
 
 def _room_type(outlines: DataFrame) -> DataFrame:
@@ -56,8 +57,8 @@ def _room_type(outlines: DataFrame) -> DataFrame:
 def _location_and_rating(outlines: DataFrame) -> DataFrame:
     """Visible text wins over the embedded JSON-LD, whose numbers may be quoted and whose zeros mean none."""
     # from_json overlooks what follows the first value, so each script must first prove to be just one.
-    valid = "filter(linked_data, script -> json_array_length(concat('[', script, ']')) = 1)"
-    blocks = F.transform(F.expr(valid), lambda script: F.from_json(script, _LINKED_DATA, {"allowSingleQuotes": "false"}))
+    valid = F.expr("filter(linked_data, script -> json_array_length(concat('[', script, ']')) = 1)")
+    blocks = F.transform(valid, lambda script: F.from_json(script, _LINKED_DATA, {"allowSingleQuotes": "false"}))
     rental = first_where(blocks, lambda block: block["@type"] == "VacationRental")
 
     def embedded(name: str) -> Column:

@@ -140,8 +140,12 @@ def overfitting(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             *by,
             "coalesce(train_n, 0) AS train_rows",
             "coalesce(test_n, 0) AS test_rows",
-            *("train_accuracy", "test_accuracy", "train_accuracy - test_accuracy AS accuracy_gap"),
-            *("train_f1_macro", "test_f1_macro", "train_f1_macro - test_f1_macro AS f1_gap"),
+            "train_accuracy",
+            "test_accuracy",
+            "train_accuracy - test_accuracy AS accuracy_gap",
+            "train_f1_macro",
+            "test_f1_macro",
+            "train_f1_macro - test_f1_macro AS f1_gap",
         )
     )
 
@@ -157,7 +161,7 @@ def errors_by_segment(counts: DataFrame, by: Sequence[str], segments: Sequence[s
     )
     overall = per_segment.gathered().groupBy(keys).agg(F.expr("sum(errors) / sum(n) AS overall_rate"))
     return join_lookup(per_segment.frame, per_segment.reduced_to(overall), keys).selectExpr(
-        *keys, "segment", "n", "errors", "errors / n AS error_rate", "try_divide(error_rate, overall_rate) AS error_lift"
+        *per_segment.frame.columns, "errors / n AS error_rate", "try_divide(error_rate, overall_rate) AS error_lift"
     )
 
 

@@ -77,7 +77,11 @@ class NeighbourSearch:
             found = found.where("example_id != neighbour_id")
         found = found.withColumn("rounded", F.expr(f"rint(cost * 1e{RANKING_DECIMALS})"))
         return first_rows(found, ["example_id"], ["rounded", "neighbour_id"], count, "neighbour_rank").selectExpr(
-            *("example_id", "label", "neighbour_rank", "neighbour_id", "neighbour_label"),
+            "example_id",
+            "label",
+            "neighbour_rank",
+            "neighbour_id",
+            "neighbour_label",
             f"pow(cost, 1 / {self._power}) AS distance",
             "rounded = 0 AS is_equal",
         )

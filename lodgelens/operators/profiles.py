@@ -44,7 +44,12 @@ def top_values(counts: Staged, count: int = 10) -> DataFrame:
     order = [F.desc("row_count"), F.asc_nulls_first("value_text")]
     leaders = first_rows(counts.gathered(), ["column_name"], order, count, "value_rank")
     return _with_column_totals(leaders, counts).selectExpr(
-        *("column_name", "value_rank", "value_text", "row_count", "distinct_values", "null_count"),
+        "column_name",
+        "value_rank",
+        "value_text",
+        "row_count",
+        "distinct_values",
+        "null_count",
         "100D * largest / all_rows AS dominant_pct",
         """CASE WHEN round(dominant_pct, 3) > 70 THEN 'highly_imbalanced'
                 WHEN round(dominant_pct, 3) > 50 THEN 'imbalanced'

@@ -71,8 +71,9 @@ class QualityChecks:
 
     def ranges(self, rule_counts: DataFrame | None = None) -> DataFrame:
         """Values outside their column's valid range."""
-        judged = _judge(rule_counts or self.count_rules(), "ranges").withColumnRenamed("check_name", "column_name")
-        return judged.select("column_name", "valid_min", "valid_max", "checked", "violations", "violation_pct", "status")
+        return _rule_results(rule_counts or self.count_rules(), "ranges").selectExpr(
+            "check_name AS column_name", "valid_min", "valid_max", "checked", "violations", "violation_pct", "status"
+        )
 
     def value_sets(self, texts: Staged | None = None) -> DataFrame:
         """Trimmed values that their column does not allow, with the smallest few as examples."""
@@ -98,9 +99,9 @@ class QualityChecks:
         )
 
     def completeness(self, rule_counts: DataFrame | None = None) -> DataFrame:
-        """Nulls in each required column, then ``row_count``, ``schema`` and the unjudged ``missing_cells``."""
+        """Nulls in each required column, then ``row_count``, ``schema`` and the total ``missing_cells``."""
         counts = rule_counts or checkpoint(self.count_rules().select("all_rows", "nulls"))
-        nulls = _judge(counts, "nulls").where(_is_among("check_name", self.standards.null_limits_pct))
+        nulls = _rule_results(counts, "nulls").where(_is_among("check_name", self.standards.null_limits_pct))
         nulls = nulls.selectExpr("check_name", "violations AS observed", "violation_pct AS pct", "status")
         absent = self.absent_columns
         whole_table = [
@@ -114,7 +115,7 @@ class QualityChecks:
 
     def consistency(self, rule_counts: DataFrame | None = None) -> DataFrame:
         """Rules within and between columns, and whether the numeric columns have a numeric type."""
-        rules = _judge(rule_counts or self.count_rules(), "rules")
+        rules = _rule_results(rule_counts or self.count_rules(), "rules")
         rules = rules.select("check_name", "checked", "violations", "violation_pct", "limit_pct", "status")
         types = [
             (f"numeric_{name}", "PASS" if name in self._numeric else "FAIL")
@@ -271,7 +272,7 @@ def _rule_counts(rule: RowRule, low: float | str = "NULL", high: float | str = "
                       {rule.limit_pct}D, double({low}), double({high}))"""
 
 
-def _judge(rule_counts: DataFrame, kind: str) -> DataFrame:
+def _rule_results(rule_counts: DataFrame, kind: str) -> DataFrame:
     """One row per rule of a kind, with its percentage and status."""
     rules = rule_counts.selectExpr(f"inline({kind})")
     rules = rules.selectExpr("*", f"{_pct('violations', 'checked')} AS violation_pct")

@@ -57,7 +57,10 @@ def walk(pages: DataFrame, site_root: str = presets.SITE_ROOT) -> DataFrame:
     following = steps.reduced_to(steps.frame.toDF("crawl_id", "next_url", "next_step"))
     visited = join_lookup(links.frame, steps, ["crawl_id", "url"], "inner")
     return join_lookup(visited, following, ["crawl_id", "next_url"]).selectExpr(
-        *("crawl_id", "int(step) AS step", "page_id", "url"),
+        "crawl_id",
+        "int(step) AS step",
+        "page_id",
+        "url",
         """CASE WHEN next_url IS NULL THEN 'no_link'
                 WHEN next_step IS NULL THEN 'not_stored'
                 WHEN next_step <= step THEN 'revisit' END AS stop_reason""",

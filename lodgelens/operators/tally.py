@@ -98,7 +98,11 @@ class Tally:
             "null_count",
             "median + d AS mean",
             "IF(n < 2, NULL, sqrt(m2 / (n - 1))) AS sd",
-            *("min_value", "q1", "median", "q3", "max_value"),
+            "min_value",
+            "q1",
+            "median",
+            "q3",
+            "max_value",
             "q3 - q1 AS iqr",
             f"IF(n < 3, NULL, coalesce({skewness}, 0)) AS skewness",
             f"IF(n < 4, NULL, coalesce({kurtosis}, 0)) AS kurtosis",

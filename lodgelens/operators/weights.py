@@ -35,7 +35,9 @@ def oversampling_targets(df: DataFrame, label: str, ratio_pcts: Sequence[int]) -
     sizes = group_sizes(df.dropna(subset=[label]), label, "class_rows")
     largest = sizes.gathered().selectExpr("coalesce(max(class_rows), 0)").first()[0]
     return sizes.frame.withColumn("ratio_pct", F.explode(F.lit(list(ratio_pcts)))).selectExpr(
-        *(label, "ratio_pct", "class_rows"),
+        label,
+        "ratio_pct",
+        "class_rows",
         f"greatest(class_rows, {largest}L * ratio_pct DIV 100) AS target_rows",
         "target_rows - class_rows AS rows_to_add",
     )

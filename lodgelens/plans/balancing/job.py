@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from lodgelens import schemas
 from lodgelens.concurrency import run_concurrently
@@ -22,7 +21,7 @@ def balance_examples(spark: SparkSession, examples_path: str, output_dir: str, m
     balanced, encoding = balancing.balance(original, preset), original.encoding
     vectors = balanced.members.where("NOT removed").select(
         "example_id",
-        encoding.class_names()[F.col("label")].alias(LABEL),
+        encoding.class_of().alias(LABEL),
         "label",
         "is_synthetic",
         encoding.vector().alias("features"),

@@ -1,7 +1,6 @@
 """Class imbalance in the training examples of a data folder, and what to do about it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodgelens.models import balancing
 from lodgelens.models.encoding import LABEL, TrainingSet
@@ -46,14 +45,14 @@ def smote_tomek_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def borderline_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's ten nearest neighbours, and whether their classes put it on a border."""
     training = TrainingSet.of(load(spark, data_dir, "train_examples"))
-    zones = balancing.zones(training).withColumn("label", training.encoding.class_names()[F.col("label")])
+    zones = balancing.zones(training).withColumn("label", training.encoding.class_of())
     return zones.withColumnRenamed("label", LABEL)
 
 
 def tomek_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of examples that are each other's nearest neighbour but differ in class."""
     training = TrainingSet.of(load(spark, data_dir, "train_examples"))
-    classes = [training.encoding.class_names()[F.col(f"{end}_label")].alias(f"{end}_class") for end in ("low", "high")]
+    classes = [training.encoding.class_of(f"{end}_label").alias(f"{end}_class") for end in ("low", "high")]
     return balancing.tomek_links(training).select("low_id", "high_id", *classes)
 
 
@@ -67,7 +66,7 @@ def approx_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _members(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
     balanced = balance_examples(spark, table_path(data_dir, "train_examples"), new_folder(spark, "balanced"), method)
-    return balanced.members.withColumn(LABEL, balanced.training.encoding.class_names()[F.col("label")])
+    return balanced.members.withColumn(LABEL, balanced.training.encoding.class_of())
 
 
 def _synthetic(spark: SparkSession, data_dir: str, method: str) -> DataFrame:

@@ -41,8 +41,13 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = load(spark, data_dir, "model_runs").join(scores, "run_id", "left")
     return metrics.leaderboard(
         runs.selectExpr(
-            *("run_id", "experiment", "model_name", "run_status"),
-            *("coalesce(n, 0) AS test_rows", "accuracy AS test_accuracy", "f1_macro AS test_f1_macro"),
+            "run_id",
+            "experiment",
+            "model_name",
+            "run_status",
+            "coalesce(n, 0) AS test_rows",
+            "accuracy AS test_accuracy",
+            "f1_macro AS test_f1_macro",
         )
     )
 

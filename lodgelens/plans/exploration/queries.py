@@ -80,8 +80,14 @@ def amenity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map points, coloured by a price that outliers cannot stretch or by rating class."""
     return map_points(_with_proper_cities(spark, data_dir)).select(
-        *(schemas.ROW_KEY, "city", "latitude", "longitude"),
-        *("city_listings", "price_shade", presets.RATING_CLASS, "class_code"),
+        schemas.ROW_KEY,
+        "city",
+        "latitude",
+        "longitude",
+        "city_listings",
+        "price_shade",
+        presets.RATING_CLASS,
+        "class_code",
     )
 
 

@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelens import presets, schemas
+from lodgelens import presets
 from lodgelens.concurrency import map_concurrently
 from lodgelens.plans.cleaning.job import clean_table
 from lodgelens.plans.crawl.job import extract_listings
@@ -74,7 +74,8 @@ class Refresh:
             raise RuntimeError(f"stage {stage} needs stage {source}, which is not finished")
         log.info("running stage %s", stage)
         files.write_json(self.spark, self._marker(stage), {})
-        getattr(self, f"_{stage}")(files.join(self.output_dir, stage))
+        steps = self._scrape, self._merge, self._validate, self._clean, self._features, self._train
+        dict(zip(STAGES, steps, strict=True))[stage](files.join(self.output_dir, stage))
         files.write_json(self.spark, self._marker(stage), {"build": uuid.uuid4().hex, "source_build": source_build})
 
     def finished_build(self, stage: str) -> str | None:
@@ -93,9 +94,9 @@ class Refresh:
 
         def figures(table: str) -> DataFrame:
             _, price, rating = _TABLES[table]
-            return read_table(self.spark, self.path(table)).selectExpr(
-                f"'{table}' AS stage", "count(*) AS row_count", f"avg({price}) AS mean_price", f"avg({rating}) AS mean_rating"
-            )
+            means = f"avg({price}) AS mean_price", f"avg({rating}) AS mean_rating"
+            written = read_table(self.spark, self.path(table))
+            return written.selectExpr(f"'{table}' AS stage", "count(*) AS row_count", *means)
 
         return reduce(DataFrame.unionByName, map_concurrently(self.spark, figures, _TABLES))
 

@@ -135,11 +135,15 @@ def train_fixed_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_balanced_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the logistic regression under four balancing presets, and compare them on the untouched test set."""
     methods = ("none", "mild_smote", "borderline", "smote_tomek")
-    suite = train_models(spark, data_dir, new_folder(spark, "balanced-suite"), ["logistic_regression"], methods, folds=0)
+    suite = train_models(spark, data_dir, new_folder(spark, "balanced"), ["logistic_regression"], methods, folds=0)
     rows = [
         (
-            *(run.balance_method, run.train_rows, run.added_rows, run.removed_rows),
-            *(run.train_rows + run.added_rows - run.removed_rows, run.test_rows),
+            run.balance_method,
+            run.train_rows,
+            run.added_rows,
+            run.removed_rows,
+            run.train_rows + run.added_rows - run.removed_rows,
+            run.test_rows,
             *map(run.metrics.get, _TEST_SCORES),
             run.metrics.get("test_recall_Medium Rating", 0.0 if run.succeeded else None),
         )

@@ -29,6 +29,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a path is unused, or everything in it has a name that matches a glob pattern."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return True
+    matching = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return len(matching) == len(system.listStatus(location))
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace one file, creating its folder."""
     system, location = _locate(spark, path)

@@ -23,6 +23,7 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_TABLE_FILES = "{part-*,_SUCCESS,_temporary,_report.json,.*.crc}"
 _FINISHED = "_FINISHED"
 
 
@@ -70,9 +71,13 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path``, creating its folder, and return it as read from there."""
-    path = str(path)
-    spark = df.sparkSession
+    """Write a table to ``path`` in place of an earlier one, and return it as read from there.
+
+    A path that holds anything else is refused, so that a mistyped argument cannot cost other data.
+    """
+    path, spark = str(path), df.sparkSession
+    if not files.holds_only(spark, path, _TABLE_FILES):
+        raise FileExistsError(f"{path} holds something other than a written table, so it is not replaced")
     if not _is_csv(path):
         df.write.parquet(path, mode="overwrite")
         return spark.read.schema(df.schema).parquet(path)

@@ -82,10 +82,13 @@ def monitor_quality(
     listings = read_stream(spark, listings_path, schemas.MERGED, pace.files_per_batch)
     listings = cleaning.replace_aliases(listings, "city", read_table(spark, aliases_path, schemas.CITY_ALIASES))
     broken = (F.expr(f"count_if({condition}) AS {name}") for name, condition in MONITORED_RULES.items())
-    return _keep_current(listings.groupBy("city").agg(F.expr("count(*) AS row_count"), *broken), ["city"], output_dir, pace)
+    counts = listings.groupBy("city").agg(F.expr("count(*) AS row_count"), *broken)
+    return _keep_current(counts, ["city"], output_dir, pace)
 
 
-def monitor_predictions(spark: SparkSession, predictions_path: str, output_dir: str, pace: Pace = CATCH_UP) -> RunningJob:
+def monitor_predictions(
+    spark: SparkSession, predictions_path: str, output_dir: str, pace: Pace = CATCH_UP
+) -> RunningJob:
     """Keep each run's daily test accuracy, over-promise and undersell rates. A late row updates its own day."""
     predictions = read_stream(spark, predictions_path, schemas.PREDICTIONS, pace.files_per_batch)
     utc_day = "date_from_unix_date(int(floor(unix_seconds(predicted_at) / 86400))) AS utc_day"
@@ -117,7 +120,7 @@ def score_arrivals(
     table = UpsertTable(spark, files.join(output_dir, "table"), schemas.SCORES, ["request_id"])
 
     def score(requests: DataFrame, batch_id: int) -> None:
-        # Scoring reads the batch more than once, and the state of seen ids must be updated only once.
+        # Some models read the batch more than once, and the state of seen ids must be updated only once.
         requests.persist()
         try:
             table.upsert(scorer.score(requests), batch_id)
@@ -136,5 +139,5 @@ def _keep_current(aggregate: DataFrame, keys: Sequence[str], output_dir: str, pa
 
 
 def _start(writer: DataStreamWriter, output_dir: str, pace: Pace) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", files.join(output_dir, "checkpoint"))
-    return (writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)).start()
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    return writer.trigger(**trigger).start(checkpointLocation=files.join(output_dir, "checkpoint"))

@@ -36,6 +36,10 @@ def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = table_path(data_dir, "score_requests"), known_homes_paths(data_dir), models_dir
     scores = jobs.score_arrivals(spark, *inputs, new_folder(spark, "scores")).result()
     return scores.selectExpr(
-        *("request_id", "listing_density", "price_relative_to_room_type"),
-        *("status", "predicted", "probabilities[0] AS probability"),
+        "request_id",
+        "listing_density",
+        "price_relative_to_room_type",
+        "status",
+        "predicted",
+        "probabilities[0] AS probability",
     )

@@ -15,6 +15,12 @@ from tests.support.frames import size_limits
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--tables", default="sf0.01", help="the folder below TEST_DATA_DIR to check queries on")
+    parser.addoption("--slow", action="store_true", help="also fit the models at their full settings")
+
+
+def pytest_runtest_setup(item: pytest.Item) -> None:
+    if item.get_closest_marker("slow") and not item.config.getoption("--slow"):
+        pytest.skip("needs --slow")
 
 
 @pytest.fixture(scope="session")

@@ -46,7 +46,8 @@ def records(spark: SparkSession, schema: schemas.Schema, rows: Iterable[Mapping[
 def listings(spark: SparkSession, *changes: Mapping[str, Any], **columns: Sequence) -> DataFrame:
     """Ordinary listings, numbered from 0, changed row by row or column by column."""
     changes = changes or [dict(zip(columns, values, strict=True)) for values in zip(*columns.values(), strict=True)]
-    return records(spark, schemas.LISTINGS, [{"row_id": no, **ORDINARY_LISTING, **row} for no, row in enumerate(changes)])
+    rows = [{"row_id": no, **ORDINARY_LISTING, **row} for no, row in enumerate(changes)]
+    return records(spark, schemas.LISTINGS, rows)
 
 
 def stored_rows(data_dir: str, name: str) -> list[dict[str, Any]]:

@@ -55,7 +55,8 @@ def cards(html: str | None) -> list[tuple]:
         titles = [text(title) for title in card.findall(".//*[@data-testid='listing-card-title']")]
         parts = [part.strip() or None for part in re.split("(?i) in ", "".join(titles[:1]), maxsplit=1)]
         if paths:
-            found.append((SITE + paths[0].partition("?")[0], _per_night(offers[0]) if offers else None, *[*parts, None][:2]))
+            price = _per_night(offers[0]) if offers else None
+            found.append((SITE + paths[0].partition("?")[0], price, parts[0], _first(parts[1:])))
     return found
 
 
@@ -77,7 +78,7 @@ def details(html: str | None) -> dict[str, Any]:
     """Every field of a listing page."""
     page = tree(html)
     whole = " ".join(pieces(page))
-    short = [(each.tag, text(each)) for each in page.iter() if each.tag in ("h2", "span", "div") and len(text(each)) < 80]
+    short = [(e.tag, text(e)) for e in page.iter() if e.tag in ("h2", "span", "div") and len(text(e)) < 80]
     openings = ("entire", "private room", "shared room", "hotel room", "room in")
     headings = [re.split(r"\sin\s", words)[0].strip() for _, words in short if words.lower().startswith(openings)]
     ratings = [float(words) for tag, words in short if tag != "h2" and re.fullmatch(r"[1-5]\.\d\d?", words)]
@@ -124,12 +125,14 @@ def _rental(page: Element) -> dict:
             blocks.append(json.loads(script.get("source", "")))
         except ValueError:
             continue
-    return _first([block for block in blocks if isinstance(block, dict) and block.get("@type") == "VacationRental"]) or {}
+    objects = [block for block in blocks if isinstance(block, dict)]
+    return _first([each for each in objects if each.get("@type") == "VacationRental"]) or {}
 
 
 def _capacity(page: Element) -> dict[str, Any]:
     fields = dict.fromkeys(("guests", "bedrooms", "beds", "bathrooms", "bathroom_type"))
-    for item in (item for summary in _classed(page, "ol", "lgx66tx")[:1] for item in _classed(summary, "li", "l7n4lsf")):
+    summary, *_ = *_classed(page, "ol", "lgx66tx"), Element("ol")
+    for item in _classed(summary, "li", "l7n4lsf"):
         hidden = item.findall(".//span[@aria-hidden='true']//piece")
         words = " ".join(piece.get("text") for piece in item.iter("piece") if piece not in hidden).lower()
         n = _number(r"\d+", words)

@@ -30,7 +30,8 @@ def test_aliases_match_exactly_and_gaps_are_filled(spark):
     assert [row.city for row in rows] == ["New York", "nyc", "Washington DC", "Chicago"]
     assert rows[1].room_type == "Entire home/apt"
     assert [row.neighbourhood for row in rows] == ["Harbour", "Unknown", "", "Hill"]
-    assert [(row.host_response_rate, row.has_response_rate) for row in rows] == [(95, 1), (97.5, 0), (100, 1), (97.5, 0)]
+    assert [row.host_response_rate for row in rows] == [95, 97.5, 100, 97.5]
+    assert [row.has_response_rate for row in rows] == [1, 0, 1, 0]
     assert [row.host_identity_verified for row in rows] == [False, True, True, False]
     assert [row.price for row in rows] == [10, 50, 5000, 10000]
 

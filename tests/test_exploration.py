@@ -73,7 +73,8 @@ def test_relationships(spark, data_dir, numbers):
     assert sorted(pair.pair_kind for pair in found) == ["expected"] * 6 + ["target"] * 9
     for pair in found:
         at = pair.column_a, pair.column_b
-        assert (pair.n, pair.pearson_r, pair.spearman_r) == pytest.approx((len(complete), linear.loc[at], by_rank.loc[at]))
+        assert pair.n == len(complete)
+        assert (pair.pearson_r, pair.spearman_r) == pytest.approx((linear.loc[at], by_rank.loc[at]))
         for r, p in ((pair.pearson_r, pair.pearson_p), (pair.spearman_r, pair.spearman_p)):
             assert p == pytest.approx(math.erfc(abs(r) * math.sqrt((pair.n - 2) / (1 - r * r) / 2)), abs=1e-3)
         assert pair.significant == (pair.pearson_p < 0.05)

@@ -177,7 +177,9 @@ def test_stored_cards(spark, data_dir, stored_searches, stored_visits):
 
 
 def test_stored_links(spark, data_dir, stored_searches):
-    expected = [(page["page_id"], page["crawl_id"], page["url"], *pages.next_link(page["html"])) for page in stored_searches]
+    expected = [
+        (page["page_id"], page["crawl_id"], page["url"], *pages.next_link(page["html"])) for page in stored_searches
+    ]
     assert_same_rows(queries.next_page_links(spark, data_dir), expected)
 
 

@@ -8,6 +8,7 @@ import pytest
 from lodgelens import schemas
 from lodgelens.operators import features, selection, splitting, transforms, weights
 from lodgelens.plans.features import queries
+from lodgelens.plans.features.job import STRATA
 from tests.support.frames import assert_same_rows, by_key, listings, records, table, values
 
 
@@ -67,10 +68,13 @@ def test_too_many_indicators_for_columns(spark):
         transforms.indicator_columns(spark.range(transforms.MAX_INDICATOR_COLUMNS + 1), ["id"])
 
 
-@pytest.mark.parametrize(("method", "expected"), [("standard", [-(1.5**0.5), 0.0, 1.5**0.5]), ("minmax", [0.0, 0.5, 1.0])])
+@pytest.mark.parametrize(
+    ("method", "expected"), [("standard", [-(1.5**0.5), 0.0, 1.5**0.5]), ("minmax", [0.0, 0.5, 1.0])]
+)
 def test_scaling(spark, method, expected):
     df = table(spark, "x double, same double", [(100.0, 0.1), (200.0, 0.1), (300.0, 0.1), (None, None)])
-    assert_same_rows(transforms.scale(df, ["x", "same", "absent"], method), [*((x, 0.0) for x in expected), (None, None)])
+    scaled = transforms.scale(df, ["x", "same", "absent"], method)
+    assert_same_rows(scaled, [*((x, 0.0) for x in expected), (None, None)])
 
 
 def test_selection_drops_repeats_and_keeps_the_most_telling(spark):
@@ -135,6 +139,6 @@ def test_stored_listings_split_evenly(spark, data_dir):
     assert sum(row.row_id < middle for row in tests) / len(tests) == pytest.approx(0.5, abs=0.05)
 
     sides = Counter(row.split_name for row in rows.values())
-    counts = Counter((row.split_name, name, row[name]) for row in rows.values() for name in ("rating_category", "room_type"))
+    counts = Counter((row.split_name, name, row[name]) for row in rows.values() for name in STRATA)
     expected = [(*key, count, 100 * count / sides[key[0]]) for key, count in counts.items()]
     assert_same_rows(queries.split_shares(spark, data_dir), expected)

@@ -98,6 +98,14 @@ def test_a_class_of_one_is_not_raised_and_a_class_of_two_is(spark):
     assert (balanced.training.class_sizes, balanced.added_rows) == ([9, 9, 1], 7)
 
 
+def test_given_targets_and_neighbour_counts_are_kept(odd_examples, odd_training):
+    dense, wanted = Dense.of(usable_examples(odd_examples)), odd_training.class_sizes[1] + 30
+    balanced = balancing.balance(odd_training, balancing.Balancing(targets={CLASSES[1]: wanted}, neighbours=1))
+    assert (balanced.training.class_sizes[1], balanced.added_rows) == (wanted, 30)
+    for row in balanced.members.where("is_synthetic").collect():
+        assert [row.neighbour_id] == dense.ids[dense.nearest(dense.row(row.base_id), 1, same_class=True)]
+
+
 def test_unknown_presets_and_metrics_are_rejected(odd_training):
     with pytest.raises(ValueError, match="unknown balancing preset"):
         balancing.preset("undersample")
@@ -190,9 +198,9 @@ def test_knn_grid_search(spark, tiny_dir):
     assert len(rows) == 20
     for row in rows:
         ballot = row.neighbours, row.vote, 2 if row.metric == "euclidean" else 1
-        scores = [
-            macro_f1(held_out.labels, [train.classes[train.vote(v, *ballot).round(9).argmax()] for v in held_out.vectors])
-            for train, held_out in sides
-        ]
+        scores = []
+        for train, held_out in sides:
+            winners = [train.vote(vector, *ballot).round(9).argmax() for vector in held_out.vectors]
+            scores.append(macro_f1(held_out.labels, np.take(train.classes, winners)))
         assert [*row.fold_f1, row.cv_f1_macro] == pytest.approx([*scores, np.mean(scores)])
     assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: round(row.cv_f1_macro, 9))]

@@ -60,7 +60,8 @@ def test_sound_listings_pass_and_the_report_holds_every_part(spark, tmp_path):
     ]
     document = json.loads((tmp_path / "reports" / REPORT_FILE).read_text())
     metadata, dimensions = document["metadata"], document["dimensions"]
-    assert (metadata["dataset_path"], metadata["total_rows"], len(metadata["columns"])) == (str(tmp_path / "merged"), 40, 17)
+    assert metadata["dataset_path"] == str(tmp_path / "merged")
+    assert (metadata["total_rows"], len(metadata["columns"])) == (40, 17)
     assert document["summary"]["status"] == "PASS"
     assert len(dimensions["7_distribution_profile"]["numeric_profile"]) == 10
     assert len(dimensions["7_distribution_profile"]["categorical_profile"]) == 5
@@ -75,7 +76,7 @@ def test_each_kind_of_damage_fails_its_own_check(spark):
     rows[2:5] = [rows[2] | {"number_of_reviews": 9000.0}] * 3
     dimensions = QualityReport.of(listings(spark, *rows), FOR_SMALL_TABLES, describe=False).dimensions()
     failed = {
-        key: {check.get("check_name") or check.get("column_name") for check in each["checks"] if check["status"] != "PASS"}
+        key: {row.get("check_name") or row.get("column_name") for row in each["checks"] if row["status"] != "PASS"}
         for key, each in dimensions.items()
     }
     assert failed == {
@@ -92,7 +93,13 @@ def test_each_kind_of_damage_fails_its_own_check(spark):
 def test_an_absent_column_fails_completeness_and_is_skipped_elsewhere(spark):
     report = QualityReport.of(listings(spark, *sound_listings()).drop("beds", "room_type"), FOR_SMALL_TABLES)
     assert [(verdict.passed, verdict.failed) for verdict in report.verdicts()] == [
-        *((12, 0), (14, 2), (11, 0), (2, 0), (7, 0), (4, 0), (4, 0)),
+        (12, 0),
+        (14, 2),
+        (11, 0),
+        (2, 0),
+        (7, 0),
+        (4, 0),
+        (4, 0),
         (6, 1),
     ]
 
@@ -100,14 +107,16 @@ def test_an_absent_column_fails_completeness_and_is_skipped_elsewhere(spark):
 def test_an_empty_table_has_no_relationships_and_meets_no_expectation(spark):
     verdicts = QualityReport.of(listings(spark, price=[])).verdicts()
     assert [tuple(verdict[1:]) for verdict in verdicts[4:]] == [
-        *((0, 0, 0, "PASS"), (5, 0, 5, "FAIL"), (0, 0, 0, "N/A")),
+        (0, 0, 0, "PASS"),
+        (5, 0, 5, "FAIL"),
+        (0, 0, 0, "N/A"),
         (7, 4, 3, "FAIL"),
     ]
 
 
 def test_moments_are_bias_corrected_and_need_enough_values(spark):
-    gaps = [None] * 3
-    df = listings(spark, price=[1.0, 2.0, 3.0, 4.0, 5.0, 100.0], beds=[1.0, 2.0, 4.0, *gaps], bedrooms=[3.0, None, None, *gaps])
+    beds, bedrooms = [1.0, 2.0, 4.0] + [None] * 3, [3.0] + [None] * 5
+    df = listings(spark, price=[1.0, 2.0, 3.0, 4.0, 5.0, 100.0], beds=beds, bedrooms=bedrooms)
     profile = by_key(QualityChecks(df).numeric_profile(), "column_name")
     price = profile["price"]
     assert (price.q1, price.q3, price.skewness, price.kurtosis) == pytest.approx((2.25, 4.75, 2.4425, 5.9733), abs=1e-4)
@@ -125,4 +134,5 @@ def test_stored_listings_before_and_after_cleaning(spark, data_dir, duck):
     after = verdicts_by_sql(duck, f"{as_merged} FROM ({sql_definition('clean_listings')})")
     expected = [(key, passed + failed, passed, failed, status) for key, (passed, failed, status) in before.items()]
     assert_same_rows(queries.quality_report(spark, data_dir), expected)
-    assert_same_rows(queries.quality_after_cleaning(spark, data_dir), [(key, *before[key], *after[key]) for key in before])
+    expected = [(key, *before[key], *after[key]) for key in before]
+    assert_same_rows(queries.quality_after_cleaning(spark, data_dir), expected)

@@ -17,7 +17,7 @@ from tests.support.frames import assert_same_rows, size_limits, stored_rows, tab
 
 # Deliberately awkward text, made up for these tests.
 AWKWARD = ["".join(letters) for letters in itertools.product('a ,"\\\r\n#', repeat=3)]
-AWKWARD += ["NULL", "N/A", '""', '"', " ", "\t", "﻿a", "é́ 🏠", "a b", "x" * 100_000]
+AWKWARD += ["NULL", "N/A", '""', '"', " ", "\t", "\ufeffa", "é\u0301 🏠", "a\u2028b", "x" * 100_000]
 
 
 def typed(text, kind):
@@ -41,9 +41,17 @@ def test_csv_round_trip_damages_nothing_and_is_ordinary_csv(spark, tmp_path):
     assert sorted(row["last"] for row in plain) == sorted([*AWKWARD, ""])
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="not replaced"):
+            write_table(spark.range(1), path)
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_csv_is_read_by_column_name_with_any_line_ending(spark, tmp_path):
     path = tmp_path / "source.csv"
-    path.write_bytes('﻿extra,price,id\r\nx,junk,1\r\n"y\nz",2.5,2\r\n'.encode())
+    path.write_bytes('\ufeffextra,price,id\r\nx,junk,1\r\n"y\nz",2.5,2\r\n'.encode())
     assert_same_rows(read_table(spark, path, {"id": "bigint", "price": "double"}), [(1, None), (2, 2.5)])
     assert read_table(spark, path).dtypes == [("extra", "string"), ("price", "string"), ("id", "int")]
 
@@ -74,8 +82,9 @@ def test_stored_bulk_export_survives_a_csv_handover(spark, data_dir):
 def test_delivered_files_with_awkward_text_and_odd_layouts(spark):
     written = io.StringIO()
     csv.writer(written).writerows([("name", "id"), *((text, no) for no, text in enumerate(AWKWARD))])
-    odd = '﻿"id",name,price\n\n1,5" nail,x\n9223372036854775808,"",1e2\nshort\n1,2,3,4\n\r\n2.5, a ,'
-    delivered = table(spark, "file_id bigint, content string", enumerate([written.getvalue(), odd, None, "", "id,name"]))
+    odd = '\ufeff"id",name,price\n\n1,5" nail,x\n9223372036854775808,"",1e2\nshort\n1,2,3,4\n\r\n2.5, a ,'
+    contents = [written.getvalue(), odd, None, "", "id,name"]
+    delivered = table(spark, "file_id bigint, content string", enumerate(contents))
     schema = {"id": "bigint", "name": "string", "price": "double"}
     split = deliveries.split_records(delivered, schema)
 
@@ -88,7 +97,7 @@ def test_delivered_files_with_awkward_text_and_odd_layouts(spark):
 def test_stored_deliveries_read_as_the_csv_module_reads_them(spark, data_dir):
     accepted, rejected = [], []
     for delivery in stored_rows(data_dir, "export_files"):
-        content = io.StringIO((delivery["content"] or "").removeprefix("﻿"), newline="")
+        content = io.StringIO((delivery["content"] or "").removeprefix("\ufeff"), newline="")
         header, *body = [record for record in csv.reader(content) if record] or [[]]
         for record_no, record in enumerate(body, start=1):
             fields = dict(zip(header, record))

@@ -18,7 +18,8 @@ from tests.support.frames import assert_same_rows, by_key, size_limits, table, v
 def skewed():
     """One group holds most rows, one is null and one has a single row; columns have ties, gaps and extremes."""
     draw, rows = np.random.default_rng(3), 600
-    frame = pd.DataFrame({"key": range(rows), "group": draw.choice(["hot", "a", "b", None], rows, p=[0.7, 0.1, 0.1, 0.1])})
+    frame = pd.DataFrame({"key": range(rows)})
+    frame["group"] = draw.choice(["hot", "a", "b", None], rows, p=[0.7, 0.1, 0.1, 0.1])
     frame.loc[0, "group"] = "single"
     frame["smooth"] = 1e6 + draw.normal(size=rows)
     frame["tied"] = np.where(draw.random(rows) < 0.4, -0.0, (frame.smooth - 1e6 + draw.normal(size=rows)).round())
@@ -105,7 +106,7 @@ def test_unknown_correlation_method(skewed_table):
 
 def test_histogram_edges_and_constant_columns(spark):
     df = table(spark, "x double, same double, none double", [(x, 7.0, None) for x in (0.0, 0.1, 0.3, 0.3, 0.4)])
-    found = charts.histograms(df, {"x": 4, "same": 2, "none": 3}).select("column_name", "lower_edge", "row_count", "density")
+    found = charts.histograms(df, {"x": 4, "same": 2, "none": 3}).drop("bin_no", "upper_edge")
     expected = [("x", 0.0, 1, 2.0), ("x", 0.1, 1, 2.0), ("x", 0.2, 0, 0.0), ("x", 0.3, 3, 6.0)]
     assert_same_rows(found, [*expected, ("same", 6.5, 0, 0.0), ("same", 7.0, 5, 2.0)])
 
