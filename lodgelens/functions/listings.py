@@ -18,11 +18,10 @@ def listing_id(url: Column) -> Column:
 def standard_room_type(wording: Column) -> Column:
     """One of the three standard room types, or the trimmed wording if it names none of them."""
     trimmed = trim_space(wording)
-    lower = F.lower(trimmed)
     return (
-        F.when(lower.startswith("entire"), presets.ENTIRE_HOME)
-        .when(lower.contains("private") | (lower == "room"), presets.PRIVATE_ROOM)
-        .when(lower.contains("shared"), presets.SHARED_ROOM)
+        F.when(trimmed.ilike("entire%"), presets.ENTIRE_HOME)
+        .when(wording.ilike("%private%") | trimmed.ilike("room"), presets.PRIVATE_ROOM)
+        .when(wording.ilike("%shared%"), presets.SHARED_ROOM)
         .otherwise(trimmed)
     )
 

@@ -26,7 +26,7 @@ def trim_space(text: Column) -> Column:
 
 def extract_number(text: Column, pattern: str) -> Column:
     """The number that the first group of ``pattern`` captures at its first match."""
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast("double")
+    return F.regexp_extract(text, pattern, 1).try_cast("double")
 
 
 def parse_number(text: Column) -> Column:

@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame operators, from which the jobs in ``lodgelens.plans`` are put together."""
+"""DataFrame-to-DataFrame operators, from which the jobs in ``lodgelens.plans`` are put together.
+
+To the operators, a missing value is null. Tables read through ``lodgelens.sources`` hold no NaN; pass any other
+table through ``lodgelens.sources.tables.without_nan`` first.
+"""

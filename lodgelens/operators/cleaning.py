@@ -19,7 +19,7 @@ from lodgelens.functions.text import parse_flag, parse_percent
 from lodgelens.operators.joins import join_lookup
 from lodgelens.operators.tally import FENCE_IQRS, Tally
 from lodgelens.sources import files
-from lodgelens.sources.tables import conform, literal_table, read_table, write_table
+from lodgelens.sources.tables import literal_table, read_table, write_table
 from lodgelens.sources.workspace import Staged, stage
 
 # Rows without these are dropped. Those of the second group still count towards the fills, but not the caps.
@@ -89,7 +89,7 @@ def normalise(
 ) -> DataFrame:
     """Standard spellings of city and room type, verification as a boolean and the response rate as a number."""
     kinds = dict(listings.dtypes)
-    listings = with_numeric_response_rate(conform(listings, {}, keep_extra=True))
+    listings = with_numeric_response_rate(listings)
     changes = {}
     if "room_type" in kinds:
         changes["room_type"] = standard_room_type(F.col("room_type"))
@@ -177,7 +177,7 @@ def _has_all(df: DataFrame, names: Sequence[str]) -> str:
 
 def _tally(listings: DataFrame) -> Tally:
     """Value counts by room type and by whether the row survives. The constant ``_row`` counts the rows."""
-    kept = with_numeric_response_rate(conform(listings, {}, keep_extra=True)).where(_has_all(listings, CRITICAL))
+    kept = with_numeric_response_rate(listings).where(_has_all(listings, CRITICAL))
     wording = F.col("room_type") if "room_type" in listings.columns else F.lit(None).cast("string")
     marked = kept.withColumns(
         {"room_type": standard_room_type(wording), "survives": F.expr(_has_all(kept, REQUIRED)), "_row": F.lit(1)}

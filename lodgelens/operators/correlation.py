@@ -49,7 +49,10 @@ def pearson(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     if not pairs:
         return literal_table(df.sparkSession, [], _RESULT)
     layout = _Layout.of(pairs)
-    rows = layout.values(df).selectExpr(f"{layout.array('v')} AS v")
+    # The lambda keeps the loop over pairs out of the input's generated code, which together would be too long
+    # for the JVM to compile.
+    values = ", ".join(f"double({quoted(name)})" for name in layout.columns)
+    rows = df.selectExpr(f"transform(array({values}), value -> nanvl(value, NULL)) AS v")
     return layout.result(_correlate(layout.per_pair(rows, "v[i]", "v[j]")))
 
 

@@ -24,10 +24,11 @@ def outcome_counts(predictions: DataFrame, by: Sequence[str] = (), key: str | No
     With a ``key``, copies of a row count once.
     """
     labels = [*by, "actual", "predicted"]
-    usable = predictions.where("actual IS NOT NULL AND predicted IS NOT NULL")
     if key:
-        usable = usable.select(key, *labels).distinct()
-    return usable.groupBy(labels).agg(F.expr("count(*) AS n"))
+        predictions = predictions.select(key, *labels).distinct()
+    # A plain filter would be pushed below the model that predicts the label, and run that model again.
+    labelled = F.expr("count_if(actual IS NOT NULL AND predicted IS NOT NULL) AS n")
+    return predictions.groupBy(labels).agg(labelled).where("n > 0")
 
 
 def class_scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -215,9 +215,12 @@ def _meetings(
     """
     queried = sum(loads.values())
     shard_rows, chunk_rows = _task_rows(examples), max(1, queried // _parts(examples, queried))
-    plan = [(cell, math.ceil(sizes[cell] / shard_rows), math.ceil(load / chunk_rows)) for cell, load in loads.items()]
-    tasks = max(1, sum(shards * chunks for _, shards, chunks in plan))
-    layout = {"cell": "int", "shards": "int", "chunks": "int"}
+    plan, tasks = [], 0
+    for cell, load in loads.items():
+        shards, chunks = math.ceil(sizes[cell] / shard_rows), math.ceil(load / chunk_rows)
+        plan.append((cell, shards, chunks, tasks))
+        tasks += shards * chunks
+    layout = dict.fromkeys(("cell", "shards", "chunks", "first_task"), "int")
     plan = bounded(literal_table(examples.sparkSession, plan, layout), len(plan))
 
     def own(parts: str) -> str:
@@ -233,8 +236,9 @@ def _meetings(
         queries = dealt(queries, own("shards"), own("chunks"))
     else:
         queries = dealt(queries, every("shards"), own("chunks")).where(f"cell != home OR shard != {own('shards')}")
-    keys = ["cell", "shard", "chunk"]
-    return dealt(examples, own("shards"), every("chunks")).unionByName(queries).repartition(tasks, *keys).groupBy(keys)
+    rows = dealt(examples, own("shards"), every("chunks")).unionByName(queries)
+    rows = rows.withColumn("task", F.expr("first_task + shard * chunks + chunk"))
+    return rows.repartitionById(max(tasks, 1), "task").groupBy("task")
 
 
 def _task_rows(examples: DataFrame) -> int:

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from lodgelens import presets, schemas
 from lodgelens.functions.columns import column, numeric_columns, present, quoted, text_literal
 from lodgelens.functions.numbers import correlation_p_value
-from lodgelens.functions.text import trim_space
+from lodgelens.functions.text import flag_text, trim_space
 from lodgelens.operators import correlation, profiles
 from lodgelens.operators.cleaning import with_numeric_response_rate
 from lodgelens.operators.joins import join_lookup
 from lodgelens.operators.quality.standards import RowRule, Standards, outside
 from lodgelens.operators.ranking import first_rows
 from lodgelens.operators.tally import Tally
-from lodgelens.sources.tables import conform, literal_table
+from lodgelens.sources.tables import literal_table
 from lodgelens.sources.workspace import Staged, bounded, checkpoint
 
 EXAMPLES = 10
@@ -36,10 +36,11 @@ class QualityChecks:
     """
 
     def __init__(self, listings: DataFrame, standards: Standards | None = None):
-        typed = conform(listings.drop(schemas.ROW_KEY), {"host_identity_verified": "string"}, keep_extra=True)
-        self.table = with_numeric_response_rate(typed)
+        if dict(listings.dtypes).get("host_identity_verified") == "boolean":
+            listings = listings.withColumn("host_identity_verified", flag_text(column("host_identity_verified")))
+        self.table = with_numeric_response_rate(listings.drop(schemas.ROW_KEY))
         self.standards = standards or Standards()
-        self.columns = [name for name in listings.columns if name != schemas.ROW_KEY]
+        self.columns = self.table.columns
         self.absent_columns = [name for name in self.standards.null_limits_pct if name not in self.columns]
         self._numeric = numeric_columns(self.table)
 

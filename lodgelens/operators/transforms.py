@@ -83,15 +83,18 @@ def with_indicator_lists(df: DataFrame, columns: Sequence[str], drop_first: bool
 
 
 def indicator_columns(df: DataFrame, columns: Sequence[str], drop_first: bool = False) -> DataFrame:
-    """Replace the columns by one 0/1 column ``<column>_<value>`` per value."""
+    """Replace the columns by one 0/1 column ``<column>_<value>`` per value.
+
+    Values that differ only in case give columns that only ``spark.sql.caseSensitive`` tells apart.
+    """
     vocabulary = Vocabulary.of(df, columns, drop_first)
     if vocabulary.width > MAX_INDICATOR_COLUMNS:
         raise ValueError(f"{vocabulary.width} indicators are too many for columns; use with_indicator_lists")
     indicators = [
-        f"int(string({quoted(name)}) <=> {text_literal(value)}) AS {quoted(f'{name}_{value}')}"
+        column(name).cast("string").eqNullSafe(value).cast("int").alias(f"{name}_{value}")
         for name, value, _ in sorted(vocabulary.table.frame.collect(), key=lambda entry: entry.position)
     ]
-    return df.selectExpr(*(quoted(name) for name in df.columns if name not in vocabulary.columns), *indicators)
+    return df.select(*(column(name) for name in df.columns if name not in vocabulary.columns), *indicators)
 
 
 def learn_scaling(df: DataFrame, columns: Sequence[str], method: str = "standard") -> dict[str, list[float]]:

@@ -10,9 +10,9 @@ from lodgelens import schemas
 from lodgelens.concurrency import run_concurrently
 from lodgelens.operators import merging
 from lodgelens.operators.ranking import with_row_key
-from lodgelens.sources import deliveries, files
+from lodgelens.sources import files
+from lodgelens.sources.deliveries import read_deliveries
 from lodgelens.sources.tables import read_table, write_table
-from lodgelens.sources.workspace import spread
 
 log = logging.getLogger(__name__)
 
@@ -54,10 +54,10 @@ def merge_tables(
 def ingest_exports(spark: SparkSession, deliveries_path: str, output_dir: str) -> Intake:
     """Turn delivered CSV files into the typed table ``records``, setting malformed ones aside in ``quarantine``."""
     delivered = read_table(spark, deliveries_path, schemas.EXPORT_FILES, required=("file_id", "content"))
-    split = deliveries.split_records(spread(delivered.select("file_id", "content")), schemas.BULK)
+    typed, malformed = read_deliveries(delivered, schemas.BULK)
     records, quarantine = run_concurrently(
         spark,
-        lambda: write_table(deliveries.typed_records(split, schemas.BULK), files.join(output_dir, "records")),
-        lambda: write_table(deliveries.malformed_records(split), files.join(output_dir, "quarantine")),
+        lambda: write_table(typed, files.join(output_dir, "records")),
+        lambda: write_table(malformed, files.join(output_dir, "quarantine")),
     )
     return Intake(records, quarantine)

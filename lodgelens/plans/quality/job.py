@@ -1,5 +1,6 @@
 """The validation job."""
 
+import json
 import logging
 
 from pyspark.sql import SparkSession
@@ -20,7 +21,9 @@ def validate_table(
     """Check a merged or cleaned table and write one JSON report. Failed checks are findings, not errors."""
     listings = read_table(spark, input_path, schemas.LISTINGS, required=(), keep_extra=True)
     report = QualityReport.of(listings, standards)
-    files.write_json(spark, files.join(report_dir, REPORT_FILE), report.document(str(input_path)))
+    # JSON has no infinity or NaN, so a statistic that overflowed is written as text.
+    document = json.loads(json.dumps(report.document(str(input_path))), parse_constant=str)
+    files.write_json(spark, files.join(report_dir, REPORT_FILE), document)
     for verdict in report.verdicts():
         log.info("%s: %s (%d of %d)", verdict.dimension, verdict.status, verdict.passed, verdict.total_checks)
     return report

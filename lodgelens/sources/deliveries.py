@@ -7,8 +7,9 @@ fields are cut out by regular expressions. These are possessive and never backtr
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.functions.text import parse_as
+from lodgelens.functions.text import parse_number
 from lodgelens.schemas import Schema
+from lodgelens.sources.workspace import checkpoint, spread
 
 # A quote opens a field only as its first character; elsewhere it is ordinary text.
 _QUOTED = r'(?<![^,\n])"(?:[^"]++|"")*+"'
@@ -16,42 +17,42 @@ _RECORD = rf'(?:{_QUOTED}|[^"\r\n]++|"|\r(?!\n))++'
 _FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
 
 
-def split_records(deliveries: DataFrame, schema: Schema) -> DataFrame:
-    """One row per record below a file's header, with its fields and where the header puts each column."""
-    content = F.regexp_replace("content", "\\A\ufeff", "")
-    header = F.transform(_fields(F.get("records", 0)), _unquote)
-    positions = F.transform(F.lit(list(schema)), lambda name: F.array_position("header", name).cast("int") - 1)
-    body = F.slice("records", 2, F.greatest(F.array_size("records"), F.lit(1)))
-    return (
-        deliveries.select("file_id", F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("records"))
-        .withColumn("header", header)
-        .select(
-            "file_id",
-            positions.alias("positions"),
-            F.array_size("header").alias("expected_fields"),
-            body.alias("body"),
-        )
-        .select("file_id", "positions", "expected_fields", F.posexplode("body").alias("offset", "record"))
-        .withColumn("fields", _fields(F.col("record")))
-    )
-
+def read_deliveries(deliveries: DataFrame, schema: Schema) -> tuple[DataFrame, DataFrame]:
+    """The well-formed records of all files in the declared types, and the malformed ones as delivered.
 
-def typed_records(records: DataFrame, schema: Schema) -> DataFrame:
-    """The well-formed records in the declared types. Empty, unreadable and absent fields are null."""
-    text = [
-        _unquote(F.expr(f"get(fields, positions[{index}])")).alias(name) for index, name in enumerate(schema)
+    A record is well formed if it has as many fields as its file's header. Empty, unreadable and absent fields
+    are null. Each file is parsed once for both tables.
+    """
+    # Working on whole arrays keeps the generated code short enough for the JVM to compile.
+    texts = F.transform("positions", lambda position: _unquote(F.get("fields", position)))
+    is_double = F.lit([kind == "double" for kind in schema.values()])
+    doubles = F.zip_with("texts", is_double, lambda text, wanted: F.when(wanted, parse_number(text)))
+    typed = [
+        f"doubles[{index}] AS `{name}`" if kind == "double" else f"try_cast(texts[{index}] AS {kind}) AS `{name}`"
+        for index, (name, kind) in enumerate(schema.items())
     ]
-    return (
-        records.where("array_size(fields) = expected_fields")
-        .select("file_id", *text)
-        .withColumns({name: parse_as(F.col(name), kind) for name, kind in schema.items() if kind != "string"})
+    fault = "struct(record_no, expected_fields, array_size(fields) AS found_fields, record)"
+    parsed = checkpoint(
+        spread(_records(deliveries, list(schema)))
+        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("texts", texts)
+        .withColumn("doubles", doubles)
+        .selectExpr("file_id", *typed, f"IF(array_size(fields) = expected_fields, NULL, {fault}) AS _fault")
     )
+    malformed = parsed.where("_fault IS NOT NULL").select("file_id", "_fault.*")
+    return parsed.where("_fault IS NULL").drop("_fault"), malformed
 
 
-def malformed_records(records: DataFrame) -> DataFrame:
-    """The records with more or fewer fields than their header, as they were delivered."""
-    return records.where("array_size(fields) != expected_fields").selectExpr(
-        "file_id", "offset + 1 AS record_no", "expected_fields", "array_size(fields) AS found_fields", "record"
+def _records(deliveries: DataFrame, names: list[str]) -> DataFrame:
+    """One row per record below a file's header, with the ``positions`` of the named columns in that header."""
+    records = F.regexp_extract_all(F.regexp_replace("content", "\\A\ufeff", ""), F.lit(_RECORD), 0)
+    positions = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int") - 1)
+    return (
+        deliveries.select("file_id", records.alias("records"))
+        .withColumn("header", F.transform(_fields(F.get("records", 0)), _unquote))
+        .withColumns({"positions": positions, "expected_fields": F.array_size("header")})
+        .selectExpr("file_id", "positions", "expected_fields", "posexplode_outer(records) AS (record_no, record)")
+        .where("record_no > 0")
     )
 
 
@@ -60,5 +61,6 @@ def _fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)

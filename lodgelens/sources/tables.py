@@ -63,6 +63,11 @@ def conform(df: DataFrame, schema: Schema, keep_extra: bool = False) -> DataFram
     return df.select([_converted(name, found[name], kind) for name, kind in wanted.items()])
 
 
+def without_nan(df: DataFrame) -> DataFrame:
+    """The table with null in place of every NaN."""
+    return conform(df, {}, keep_extra=True)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A few rows of settings or results as a table that is part of the plan and needs no Python task."""
     struct = StructType.fromDDL(schemas.ddl(schema))
@@ -81,7 +86,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     if not _is_csv(path):
         df.write.parquet(path, mode="overwrite")
         return spark.read.schema(df.schema).parquet(path)
-    writer = conform(df, {}, keep_extra=True).write.options(**_CSV_DIALECT)
+    writer = without_nan(df).write.options(**_CSV_DIALECT)
     writer.csv(path, mode="overwrite", emptyValue="", lineSep="\n")
     return spark.read.options(**_CSV_DIALECT).csv(path, schema=df.schema, multiLine=True, lineSep="\n")
 

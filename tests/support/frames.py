@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens import schemas
 from lodgelens.session import ROWS_PER_TASK, SMALL_TABLE_ROWS
-from lodgelens.sources.tables import literal_table, table_path
+from lodgelens.sources.tables import literal_table, table_path, without_nan
 
 ORDINARY_LISTING = {
     "id": 1,
@@ -47,7 +47,7 @@ def listings(spark: SparkSession, *changes: Mapping[str, Any], **columns: Sequen
     """Ordinary listings, numbered from 0, changed row by row or column by column."""
     changes = changes or [dict(zip(columns, values, strict=True)) for values in zip(*columns.values(), strict=True)]
     rows = [{"row_id": no, **ORDINARY_LISTING, **row} for no, row in enumerate(changes)]
-    return records(spark, schemas.LISTINGS, rows)
+    return without_nan(records(spark, schemas.LISTINGS, rows))
 
 
 def stored_rows(data_dir: str, name: str) -> list[dict[str, Any]]:

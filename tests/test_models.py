@@ -4,10 +4,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from lodgelens import schemas
 from lodgelens.models import families, tuning
 from lodgelens.models.balancing import preset
+from lodgelens.models.classifiers import fit_estimator
 from lodgelens.models.encoding import TrainingSet
 from lodgelens.models.families import Family
 from lodgelens.models.runs import RunLog
@@ -99,6 +101,14 @@ def test_each_family_learns_and_predicts_the_same_after_reloading(spark, trainin
     assert_same_rows(store.load(name).predict(held_out), rows)
 
 
+def test_any_spark_ml_classifier_can_be_a_family(training, held_out):
+    def fit_tree(training, depth):
+        return fit_estimator(training, DecisionTreeClassifier(maxDepth=depth, weightCol="weight"))
+
+    rows = TrainedModel.fit(Family("tree", fit_tree, fixed={"depth": 2}), training).predict(held_out).collect()
+    assert np.mean([row.predicted == row.rating_category for row in rows]) > 0.7
+
+
 def test_boosting_stops_once_held_out_rows_get_worse(training):
     model = TrainedModel.fit(families.EARLY_STOPPED_BOOSTING, training, {"rounds": 250, "learning_rate": 1.0})
     assert max(booster.getNumTrees for booster in model.classifier.models.stages) < 20

@@ -69,6 +69,13 @@ def test_sound_listings_pass_and_the_report_holds_every_part(spark, tmp_path):
     assert len(dimensions["8_relationships"]["correlation_matrix"]) == 45
 
 
+def test_an_infinite_price_is_a_finding_and_the_report_stays_valid_json(spark, tmp_path):
+    write_table(listings(spark, *sound_listings(), {"price": math.inf}), tmp_path / "merged")
+    validate_table(spark, tmp_path / "merged", tmp_path)
+    document = json.loads((tmp_path / REPORT_FILE).read_text(), parse_constant=pytest.fail)
+    assert document["dimensions"]["1_accuracy"]["failed"] == 1
+
+
 def test_each_kind_of_damage_fails_its_own_check(spark):
     rows = [row | {"room_type": "Shared room"} for row in sound_listings()]
     rows[0] |= {"price": -1.0, "city": "boston"}

@@ -86,12 +86,12 @@ def test_delivered_files_with_awkward_text_and_odd_layouts(spark):
     contents = [written.getvalue(), odd, None, "", "id,name"]
     delivered = table(spark, "file_id bigint, content string", enumerate(contents))
     schema = {"id": "bigint", "name": "string", "price": "double"}
-    split = deliveries.split_records(delivered, schema)
+    records, malformed = deliveries.read_deliveries(delivered, schema)
 
     expected = [(0, no, text, None) for no, text in enumerate(AWKWARD)]
     expected += [(1, 1, '5" nail', None), (1, None, None, 100.0), (1, None, " a ", None)]
-    assert_same_rows(deliveries.typed_records(split, schema), expected)
-    assert_same_rows(deliveries.malformed_records(split), [(1, 3, 3, 1, "short"), (1, 4, 3, 4, "1,2,3,4")])
+    assert_same_rows(records, expected)
+    assert_same_rows(malformed, [(1, 3, 3, 1, "short"), (1, 4, 3, 4, "1,2,3,4")])
 
 
 def test_stored_deliveries_read_as_the_csv_module_reads_them(spark, data_dir):
