@@ -5,21 +5,20 @@ Every function returns one row per pair: ``column_a``, ``column_b``, the row cou
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens import presets
 from lodgelens.functions.columns import numeric_columns, quoted
 from lodgelens.functions.concordance import concordance
-from lodgelens.functions.numbers import clip, correlation
+from lodgelens.functions.numbers import clip
 from lodgelens.operators.joins import join_lookup
 from lodgelens.operators.ranking import running_totals
 from lodgelens.session import rows_per_task, small_table_rows, task_count
@@ -29,8 +28,9 @@ from lodgelens.sources.workspace import bounded, checkpoint, ship_package, stage
 Pair = tuple[str, str]
 
 _RESULT = {"column_a": "string", "column_b": "string", "n": "bigint", "r": "double"}
+_SUMS = ("x0", "y0", "n", "x", "y", "xx", "yy", "xy")
 _SCORES = "pair bigint, score double"
-_MIN_STRIPES = 32
+_MIN_STRIPES = 16
 _MAX_STRIPES = 2**17
 _PROBE_PER_STRIPE = 200
 
@@ -40,20 +40,15 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None, meth
     methods = {"pearson": pearson, "spearman": spearman, "kendall": kendall}
     if method not in methods:
         raise ValueError(f"unknown correlation method {method!r}; choose from {', '.join(methods)}")
-    pairs = list(combinations(numeric_columns(df) if columns is None else columns, 2))
-    return methods[method](df, pairs)
+    return methods[method](df, list(combinations(numeric_columns(df) if columns is None else columns, 2)))
 
 
 def pearson(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
-    """Linear correlations, from one scan that shuffles a few sums per pair."""
+    """Linear correlations, from one scan that shuffles a few sums per pair and task."""
     if not pairs:
         return literal_table(df.sparkSession, [], _RESULT)
     layout = _Layout.of(pairs)
-    # The lambda keeps the loop over pairs out of the input's generated code, which together would be too long
-    # for the JVM to compile.
-    values = ", ".join(f"double({quoted(name)})" for name in layout.columns)
-    rows = df.selectExpr(f"transform(array({values}), value -> nanvl(value, NULL)) AS v")
-    return layout.result(_correlate(layout.per_pair(rows, "v[i]", "v[j]")))
+    return layout.result(_correlate(layout.values(df), [(f"v{i}", f"v{j}") for i, j in layout.slots]))
 
 
 def spearman(df: DataFrame, pairs: Sequence[Pair], complete: bool = False) -> DataFrame:
@@ -66,24 +61,27 @@ def spearman(df: DataFrame, pairs: Sequence[Pair], complete: bool = False) -> Da
     if not pairs:
         return literal_table(spark, [], _RESULT)
     layout = _Layout.of(pairs)
-    rows = layout.values(df)
+    values = layout.values(df)
     partners = layout.axes[:1] if complete else layout.axes
     weights = [f"n{j}" for j in partners]
-    running = running_totals(layout.partner_counts(rows, partners), ["axis"], ["value"], weights)
+    running = running_totals(layout.partner_counts(values, partners), ["axis"], ["value"], weights)
     mid_ranks = ", ".join(f"{n}_before + ({n} + 1) / 2" for n in weights)
     ranks = stage(running.selectExpr("axis", "value", f"array({mid_ranks}) AS ranks"))
+
     sizes = {} if ranks.is_small else dict(ranks.frame.groupBy("axis").count().collect())
     tied = [axis for axis in layout.axes if sizes.get(axis, 0) <= small_table_rows(spark) / len(layout.axes)]
     short = ranks.reduced_to(ranks.frame.where(F.col("axis").isin(tied)))
-
     # The long lookups go first, while the rows that they shuffle are still narrow.
-    values = rows
+    rows = values
     for axis in sorted(layout.axes, key=lambda axis: axis in tied):
         source = short if axis in tied else ranks
         own = source.frame.where(f"axis = {axis}").selectExpr(f"value AS v{axis}", f"ranks AS r{axis}")
         rows = join_lookup(rows, replace(source, frame=own), [f"v{axis}"], keys_from=values)
-    x, y = ("r[i][0]", "r[j][0]") if complete else ("r[i][j]", "r[j][i]")
-    return layout.result(_correlate(layout.per_pair(rows.selectExpr(f"{layout.array('r')} AS r"), x, y)))
+
+    def rank(axis: int, partner: int) -> str:
+        return f"r{axis}[{0 if complete else partner}]"
+
+    return layout.result(_correlate(rows, [(rank(i, j), rank(j, i)) for i, j in layout.slots]))
 
 
 def kendall(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
@@ -98,11 +96,10 @@ def kendall(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
         return literal_table(spark, [], _RESULT)
     ship_package(spark)
     layout = _Layout.of(pairs)
-    rows = layout.values(df)
-    row_count = rows.count()
+    row_count = df.count()
     tasks = task_count(spark, row_count)
     stripes = min(max(tasks, _MIN_STRIPES), _MAX_STRIPES)
-    striped = checkpoint(_with_stripes(rows, row_count, layout, stripes))
+    striped = checkpoint(_with_stripes(layout.values(df), row_count, stripes))
 
     grid = layout.per_pair(striped.selectExpr(f"{layout.array('s')} AS s"), "s[i]", "s[j]")
     grid = grid.groupBy("pair", "x", "y").agg(F.expr("double(count(*)) AS weight"))
@@ -110,25 +107,25 @@ def kendall(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     scores = scores.groupBy("pair").agg(F.expr("sum(score) AS score"))
 
     sums = ", ".join(
-        f"struct(sum(n{j}) AS n, (pow(sum(n{j}), 2) - sum(pow(n{j}, 2))) / 2 AS untied)" for j in layout.axes
+        f"struct(sum(n{j}) AS n, (pow(sum(n{j}), 2) - sum(double(n{j}) * n{j})) / 2 AS untied)" for j in layout.axes
     )
     ties = layout.partner_counts(striped, layout.axes).groupBy("axis").agg(F.expr(f"array({sums}) AS partners"))
     ties = ties.selectExpr("map_from_entries(collect_list(struct(axis, partners))) AS t")
-    tau = F.try_divide(F.coalesce("score", F.lit(0.0)), F.sqrt("x.untied") * F.sqrt("y.untied"))
     joined = join_lookup(layout.per_pair(ties, "t[i][j]", "t[j][i]"), bounded(scores, len(pairs)), ["pair"])
-    return layout.result(joined.select("pair", "x.n", clip(tau, -1.0, 1.0).alias("r")))
+    return layout.result(joined.selectExpr("pair", "x.n", "try_divide(score, sqrt(x.untied * y.untied)) AS r"))
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """The columns of some pairs, numbered as axes; the values of axis 3 are in column ``v3``."""
+    """The columns of some pairs, numbered as axes, and each pair's two axes. Column ``v3`` holds axis 3."""
 
-    pairs: Sequence[Pair]
     columns: list[str]
+    slots: list[tuple[int, int]]
 
     @classmethod
     def of(cls, pairs: Sequence[Pair]) -> "_Layout":
-        return cls(pairs, list(dict.fromkeys(name for pair in pairs for name in pair)))
+        columns = list(dict.fromkeys(name for pair in pairs for name in pair))
+        return cls(columns, [(columns.index(a), columns.index(b)) for a, b in pairs])
 
     @property
     def axes(self) -> range:
@@ -138,15 +135,11 @@ class _Layout:
         return f"array({', '.join(f'{prefix}{axis}' for axis in self.axes)})"
 
     def values(self, df: DataFrame) -> DataFrame:
-        """The columns as doubles. Adding zero makes one value of 0.0 and -0.0."""
-        return df.selectExpr(
-            *(f"nanvl(double({quoted(name)}), NULL) + 0D AS v{axis}" for axis, name in enumerate(self.columns))
-        )
+        return df.selectExpr(*(f"nanvl(double({quoted(c)}), NULL) AS v{axis}" for axis, c in enumerate(self.columns)))
 
     def per_pair(self, rows: DataFrame, x: str, y: str) -> DataFrame:
         """Non-null ``x`` and ``y`` for each row and ``pair``, given as SQL in the pair's axes ``i`` and ``j``."""
-        axis = self.columns.index
-        slots = ", ".join(f"struct({no}, {axis(a)}, {axis(b)})" for no, (a, b) in enumerate(self.pairs))
+        slots = ", ".join(f"struct({pair}, {i}, {j})" for pair, (i, j) in enumerate(self.slots))
         paired = rows.selectExpr("*", f"inline(array({slots})) AS (pair, i, j)")
         return paired.selectExpr("pair", f"{x} AS x", f"{y} AS y").where("x IS NOT NULL AND y IS NOT NULL")
 
@@ -161,47 +154,78 @@ class _Layout:
         )
 
     def result(self, by_pair: DataFrame) -> DataFrame:
-        listed = [(no, a, b) for no, (a, b) in enumerate(self.pairs)]
-        names = literal_table(by_pair.sparkSession, listed, {"pair": "int", "column_a": "string", "column_b": "string"})
+        listed = [(pair, self.columns[i], self.columns[j]) for pair, (i, j) in enumerate(self.slots)]
+        schema = {"pair": "bigint", "column_a": "string", "column_b": "string"}
+        names = literal_table(by_pair.sparkSession, listed, schema)
         named = join_lookup(names, bounded(by_pair, len(listed)), ["pair"])
-        return named.selectExpr("column_a", "column_b", "coalesce(n, 0) AS n", "r")
+        r = clip(F.expr("nanvl(r, NULL)"), -1.0, 1.0)
+        return named.select("column_a", "column_b", F.expr("coalesce(n, 0) AS n"), r.alias("r"))
 
 
-def _correlate(points: DataFrame) -> DataFrame:
-    return points.groupBy("pair").agg(F.expr("count(*) AS n"), correlation(F.col("x"), F.col("y")).alias("r"))
+def _correlate(rows: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
+    """``n`` and ``r`` of each ``pair`` of SQL expressions.
 
-
-def _with_stripes(rows: DataFrame, row_count: int, layout: _Layout, stripes: int) -> DataFrame:
+    Dot products over Arrow batches are far faster than an aggregate per pair, and Spark's ``corr`` fails on a
+    constant. A task sums offsets from its first point, so little cancels and a constant gives exactly zero.
+    """
+    inputs = list(dict.fromkeys(value for pair in pairs for value in pair))
+    slots = [(inputs.index(x), inputs.index(y)) for x, y in pairs]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(slots), len(_SUMS)))
+        for batch in batches:
+            values = [each.to_numpy(zero_copy_only=False) for each in batch.columns]
+            filled = [~np.isnan(each) for each in values]
+            for own, (i, j) in zip(sums, slots, strict=True):
+                both = filled[i] & filled[j]
+                x, y = values[i][both], values[j][both]
+                if len(x) and not own[2]:
+                    own[:2] = x[0], y[0]
+                x, y = x - own[0], y - own[1]
+                own[2:] += len(x), x.sum(), y.sum(), x @ x, y @ y, x @ y
+        seen = np.flatnonzero(sums[:, 2])
+        yield pa.record_batch([seen, *sums[seen].T], names=["pair", *_SUMS])
+
+    def co_moment(a: str, b: str) -> str:
+        within_tasks = f"sum({a}{b} - {a} * {b} / n)"
+        return f"{within_tasks} + sum(n * d{a} * d{b}) - sum(n * d{a}) * sum(n * d{b}) / sum(n)"
+
+    schema = ", ".join(["pair bigint", *(f"{name} double" for name in _SUMS)])
+    per_task = rows.selectExpr(*(f"{value} AS c{no}" for no, value in enumerate(inputs))).mapInArrow(add_up, schema)
+    task_means = (f"{v}0 - min({v}0) OVER (PARTITION BY pair) + {v} / n AS d{v}" for v in "xy")
+    r = f"try_divide({co_moment('x', 'y')}, sqrt({co_moment('x', 'x')}) * sqrt({co_moment('y', 'y')})) AS r"
+    return per_task.selectExpr("*", *task_means).groupBy("pair").agg(F.expr("bigint(sum(n)) AS n"), F.expr(r))
+
+
+def _with_stripes(values: DataFrame, row_count: int, stripes: int) -> DataFrame:
     """Add each value's stripe, ``s<axis>``: odd for a value that is itself a cut, even between two cuts.
 
     Any cuts give the same result. They only even out the tasks, so they are taken from a sample.
     """
-    inputs = [f"v{axis}" for axis in layout.axes]
-    probe = rows.sample(fraction=min(1.0, _PROBE_PER_STRIPE * stripes / (row_count + 1)), seed=presets.SEED)
-    sketched = probe.approxQuantile(inputs, [step / stripes for step in range(1, stripes)], 0.25 / stripes)
-    all_splits = []
-    for cuts in sketched:
-        splits = [-math.inf]
-        for cut in [cut for cut in cuts if math.isfinite(2 * cut)] or [0.0]:
-            if cut > splits[-1]:
-                splits += [cut, math.nextafter(cut, math.inf)]
-        all_splits.append([*splits, math.inf])
-    outputs = [f"s{axis}" for axis in layout.axes]
-    striped = Bucketizer(splitsArray=all_splits, inputCols=inputs, outputCols=outputs).transform(rows)
-    return striped.selectExpr(*inputs, *(f"int({name}) AS {name}" for name in outputs))
+    probe = values.sample(fraction=min(1.0, _PROBE_PER_STRIPE * stripes / (row_count + 1)), seed=presets.SEED)
+    sketched = probe.approxQuantile(values.columns, [step / stripes for step in range(1, stripes)], 0.25 / stripes)
+    all_cuts = values.sparkSession.sparkContext.broadcast([np.unique(cuts) for cuts in sketched])
+
+    def add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for axis, cuts in enumerate(all_cuts.value):
+                own = batch[axis].to_numpy(zero_copy_only=False)
+                stripe = np.searchsorted(cuts, own, "left") + np.searchsorted(cuts, own, "right")
+                batch = batch.append_column(f"s{axis}", pa.array(stripe, pa.int32(), mask=np.isnan(own)))
+            yield batch
+
+    added = ", ".join(f"s{axis} int" for axis in range(len(sketched)))
+    return values.mapInArrow(add_stripes, f"{values.schema.toNullable().toDDL()}, {added}")
 
 
 def _within_stripes(striped: DataFrame, layout: _Layout, tasks: int) -> DataFrame:
     """Scores of the rows that share a stripe. Those that share both count with the pair's first column."""
-    axis_of = layout.columns.index
-    slots = [(axis_of(a), axis_of(b)) for a, b in layout.pairs]
+    slots = layout.slots
 
     def score(key: tuple[pa.Scalar, ...], stripe: pa.Table) -> pa.Table:
         axis, ones = key[0].as_py(), np.ones(len(stripe))
         scores = {
-            pair: concordance(
-                stripe[f"v{i}" if i == axis else f"s{i}"].to_numpy(), stripe[f"v{j}"].to_numpy(), ones
-            )
+            pair: concordance(stripe[f"v{i}" if i == axis else f"s{i}"].to_numpy(), stripe[f"v{j}"].to_numpy(), ones)
             for pair, (i, j) in enumerate(slots)
             if axis in (i, j)
         }
@@ -224,7 +248,7 @@ def _across_stripes(grid: DataFrame, side: int) -> DataFrame:
     width = max(2, rows_per_task(grid.sparkSession) // side)
     if width >= side:
         return within(grid, "0")
-    grid = stage(grid).frame
+    grid = checkpoint(grid)
     coarse_x = grid.withColumn("x", F.expr(f"x DIV {width}"))
     coarse = coarse_x.groupBy("pair", "x", F.expr(f"y DIV {width} AS y"))
     parts = [

@@ -3,7 +3,7 @@
 A feature whose source columns a table lacks is skipped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -56,11 +56,17 @@ def with_group_size(df: DataFrame, key: str, name: str) -> DataFrame:
     return join_lookup(df, group_sizes(df, key, name), [key]).selectExpr(*map(quoted, [*df.columns, name]))
 
 
-def with_relative_value(df: DataFrame, measure: str, keys: Sequence[str]) -> DataFrame:
-    """Add ``<measure>_relative_to_<key>``: the distance from the group's median in sample deviations."""
+def group_levels(df: DataFrame, measure: str, keys: Sequence[str]) -> dict[str, Staged]:
+    """For each of the keys, the median and the spread of a measure in its groups. They share one scan."""
+    if not keys:
+        return {}
     tally = Tally.of(df, [measure], by=keys)
-    levels = map_concurrently(df.sparkSession, lambda key: _levels(tally, [key]), keys)
-    for key, level in zip(keys, levels, strict=True):
+    return dict(zip(keys, map_concurrently(df.sparkSession, lambda key: _levels(tally, [key]), keys), strict=True))
+
+
+def with_relative_value(df: DataFrame, measure: str, levels: Mapping[str, Staged]) -> DataFrame:
+    """Add ``<measure>_relative_to_<key>``: the distance from the median of ``group_levels``, in deviations."""
+    for key, level in levels.items():
         relative = f"({quoted(measure)} - _median) / _spread AS {measure}_relative_to_{key}"
         df = join_lookup(df, level, [key]).selectExpr(*map(quoted, df.columns), relative)
     return df
@@ -68,12 +74,14 @@ def with_relative_value(df: DataFrame, measure: str, keys: Sequence[str]) -> Dat
 
 def engineer(cleaned: DataFrame) -> DataFrame:
     """Add every derived feature. Group statistics cover all the rows given."""
-    df = with_entire_home_flag(with_price_ratios(with_amenity_count(cleaned)))
-    if "neighbourhood" in df.columns:
-        df = with_group_size(df, "neighbourhood", "listing_density")
-    if "price" in df.columns and (markets := present(df, ("room_type", "city"))):
-        df = with_relative_value(df, "price", markets)
-    return with_logarithms(df, ("price", "number_of_reviews"))
+    own = with_entire_home_flag(with_price_ratios(with_amenity_count(cleaned)))
+    markets = present(cleaned, ("room_type", "city")) if "price" in cleaned.columns else []
+    with_density, levels = run_concurrently(
+        cleaned.sparkSession,
+        lambda: with_group_size(own, "neighbourhood", "listing_density") if "neighbourhood" in own.columns else own,
+        lambda: group_levels(cleaned, "price", markets),
+    )
+    return with_logarithms(with_relative_value(with_density, "price", levels), ("price", "number_of_reviews"))
 
 
 def with_rating_class(df: DataFrame, thresholds: Sequence[float] = presets.RATING_THRESHOLDS) -> DataFrame:
