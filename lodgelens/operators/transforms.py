@@ -53,13 +53,14 @@ class Vocabulary:
 
     def with_codes(self, df: DataFrame) -> DataFrame:
         """Add ``codes``: for each column, the position of the row's value, or ``NO_INDICATOR``."""
-        names = [quoted(name) for name in df.columns]
-        for index, name in enumerate(self.columns):
+        values = df.withColumns({f"_value{no}": column(name).cast("string") for no, name in enumerate(self.columns)})
+        coded = values
+        for no, name in enumerate(self.columns):
             own = self.table.frame.where(f"column_name = {text_literal(name)}")
-            own = self.table.reduced_to(own.selectExpr("value AS _value", f"position AS _code{index}"))
-            df = join_lookup(df.withColumn("_value", column(name).cast("string")), own, ["_value"])
-        codes = ", ".join(f"coalesce(_code{index}, {NO_INDICATOR})" for index in range(len(self.columns)))
-        return df.selectExpr(*names, f"CAST(array({codes}) AS array<int>) AS codes")
+            own = self.table.reduced_to(own.selectExpr(f"value AS _value{no}", f"position AS _code{no}"))
+            coded = join_lookup(coded, own, [f"_value{no}"], keys_from=values)
+        codes = ", ".join(f"coalesce(_code{no}, {NO_INDICATOR})" for no in range(len(self.columns)))
+        return coded.selectExpr(*map(quoted, df.columns), f"CAST(array({codes}) AS array<int>) AS codes")
 
 
 def hot_positions(codes: Column | str = "codes") -> Column:

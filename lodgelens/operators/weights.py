@@ -11,7 +11,7 @@ from lodgelens.operators.joins import join_lookup
 from lodgelens.sources.tables import literal_table
 
 # The weight of a row, from the size of its class, the number of rows and the number of classes.
-_STRATEGIES = {"balanced": "{rows} / ({classes} * class_rows)", "sqrt": "sqrt({rows} / class_rows)"}
+_STRATEGIES = {"balanced": "try_divide({rows}, {classes} * class_rows)", "sqrt": "sqrt({rows} / class_rows)"}
 
 
 def with_sample_weight(

@@ -51,7 +51,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Staged:
-    """A table whose size is known, so that an operator can choose between broadcasting and shuffling."""
+    """A table known to have at most ``rows`` rows, so that operators can choose to broadcast or to shuffle it."""
 
     frame: DataFrame
     rows: int

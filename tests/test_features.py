@@ -100,6 +100,7 @@ def test_weights_and_targets(spark):
 
     assert class_weights("balanced") == pytest.approx([0.732601, 1.602564, 0.989120], abs=1e-6)
     assert class_weights({0: 1.0, 1: 3.0}) == [1.0, 3.0, None]
+    assert weights.with_sample_weight(df.limit(0), "label").collect() == []
     assert values(weights.oversampling_targets(df, "label", [60]), "target_rows") == [455, 273, 337]
 
 
