@@ -48,7 +48,7 @@ def pearson(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     if not pairs:
         return literal_table(df.sparkSession, [], _RESULT)
     layout = _Layout.of(pairs)
-    return layout.result(_correlate(layout.values(df), [(f"v{i}", f"v{j}") for i, j in layout.slots]))
+    return layout.result(_correlate(layout.values(df).selectExpr(layout.array("v")), layout.slots))
 
 
 def spearman(df: DataFrame, pairs: Sequence[Pair], complete: bool = False) -> DataFrame:
@@ -78,10 +78,10 @@ def spearman(df: DataFrame, pairs: Sequence[Pair], complete: bool = False) -> Da
         own = source.frame.where(f"axis = {axis}").selectExpr(f"value AS v{axis}", f"ranks AS r{axis}")
         rows = join_lookup(rows, replace(source, frame=own), [f"v{axis}"], keys_from=values)
 
-    def rank(axis: int, partner: int) -> str:
-        return f"r{axis}[{0 if complete else partner}]"
-
-    return layout.result(_correlate(rows, [(rank(i, j), rank(j, i)) for i, j in layout.slots]))
+    width = len(partners)
+    all_ranks = ", ".join(f"coalesce(r{axis}, array_repeat(double(NULL), {width}))" for axis in layout.axes)
+    slots = layout.slots if complete else [(i * width + j, j * width + i) for i, j in layout.slots]
+    return layout.result(_correlate(rows.selectExpr(f"concat({all_ranks}) AS ranks"), slots))
 
 
 def kendall(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
@@ -162,20 +162,18 @@ class _Layout:
         return named.select("column_a", "column_b", F.expr("coalesce(n, 0) AS n"), r.alias("r"))
 
 
-def _correlate(rows: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
-    """``n`` and ``r`` of each ``pair`` of SQL expressions.
+def _correlate(arrays: DataFrame, slots: Sequence[tuple[int, int]]) -> DataFrame:
+    """``n`` and ``r`` of each ``pair`` of positions in a table's one column, which holds equally long arrays.
 
     Dot products over Arrow batches are far faster than an aggregate per pair, and Spark's ``corr`` fails on a
     constant. A task sums offsets from its first point, so little cancels and a constant gives exactly zero.
     """
-    inputs = list(dict.fromkeys(value for pair in pairs for value in pair))
-    slots = [(inputs.index(x), inputs.index(y)) for x, y in pairs]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(slots), len(_SUMS)))
         for batch in batches:
-            values = [each.to_numpy(zero_copy_only=False) for each in batch.columns]
-            filled = [~np.isnan(each) for each in values]
+            values = batch[0].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1).T.copy()
+            filled = ~np.isnan(values)
             for own, (i, j) in zip(sums, slots, strict=True):
                 both = filled[i] & filled[j]
                 x, y = values[i][both], values[j][both]
@@ -191,7 +189,7 @@ def _correlate(rows: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
         return f"{within_tasks} + sum(n * d{a} * d{b}) - sum(n * d{a}) * sum(n * d{b}) / sum(n)"
 
     schema = ", ".join(["pair bigint", *(f"{name} double" for name in _SUMS)])
-    per_task = rows.selectExpr(*(f"{value} AS c{no}" for no, value in enumerate(inputs))).mapInArrow(add_up, schema)
+    per_task = arrays.mapInArrow(add_up, schema)
     task_means = (f"{v}0 - min({v}0) OVER (PARTITION BY pair) + {v} / n AS d{v}" for v in "xy")
     r = f"try_divide({co_moment('x', 'y')}, sqrt({co_moment('x', 'x')}) * sqrt({co_moment('y', 'y')})) AS r"
     return per_task.selectExpr("*", *task_means).groupBy("pair").agg(F.expr("bigint(sum(n)) AS n"), F.expr(r))
