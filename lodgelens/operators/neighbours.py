@@ -1,9 +1,9 @@
 """The exact nearest-neighbour join, without comparing every example with every other.
 
 A k-d tree grown on a bounded sample cuts the pool into cells. Each query first goes to its own cell, which
-tells it how far its neighbours can be at most, and then only to the other cells within that distance. On
-listing data a query meets a few thousand examples, whether the pool holds twenty thousand or millions. The
-scheme is that of Patwary et al., "PANDA" (2016).
+tells it how far its neighbours can be at most, and then only to the other cells within that distance. That
+distance shrinks as the pool grows, so the number of examples a query meets hardly rises. The scheme is that
+of Patwary et al., "PANDA" (2016).
 
 No cell can overwhelm a task: surplus copies of a vector leave the pool, since they can never win a tie, and
 a crowded cell is dealt out into shards of its examples and chunks of its queries.

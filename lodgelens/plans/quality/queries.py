@@ -20,7 +20,7 @@ def quality_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def verdicts(listings: DataFrame, side: str) -> DataFrame:
         renamed = (f"{name} AS {side}_{name}" for name in ("passed", "failed", "status"))
-        return QualityReport.of(listings).verdict_table().selectExpr("dimension", *renamed)
+        return QualityReport.of(listings, describe=False).verdict_table().selectExpr("dimension", *renamed)
 
     before, after = run_concurrently(
         spark,
