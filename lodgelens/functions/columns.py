@@ -17,6 +17,14 @@ def column(name: str) -> Column:
     return F.expr(quoted(name))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a working column that none of the table's columns has, in any case."""
+    taken = {each.lower() for each in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_literal(text: str) -> str:
     """Text as a Spark SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, NumericType, StringType, TimestampType
 
 from lodgelens import presets
+from lodgelens.functions.columns import column, unused_name
 from lodgelens.session import rows_per_task
 from lodgelens.sources.workspace import Staged, checkpoint, stage
 
@@ -16,6 +18,8 @@ _SALTED_KEYS = 10_000
 # Crowded keys are spotted in a sample that holds about this many rows of a key that would fill one task.
 _PROBE_ROWS = 200
 
+_PLAIN_TYPES = NumericType | StringType | BinaryType | TimestampType
+
 
 def join_lookup(
     facts: DataFrame,
@@ -23,27 +27,38 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "left",
     keys_from: DataFrame | None = None,
+    fact_count: str | None = None,
 ) -> DataFrame:
     """Add the lookup's other columns to the facts, by a ``left`` or an ``inner`` join.
 
     The lookup is measured first. A small one is broadcast, so the facts do not move. Otherwise both sides
     are shuffled, and a key with more facts than one task should take is salted across several. To find such
-    keys without computing the facts twice, name a cheaper table with the same keys as ``keys_from``.
+    keys without computing the facts twice, name the lookup's column that counts them as ``fact_count``, or a
+    cheaper table with the same keys as ``keys_from``. A stream is only salted with one of the two.
     """
     lookup, keys = stage(lookup), list(keys)
     if lookup.is_small:
         return facts.join(F.broadcast(lookup.frame), keys, how)
-    if facts.isStreaming:
+    if fact_count:
+        counts = lookup.frame.select(*keys, F.col(fact_count).alias("_facts"))
+    elif keys_from is not None or not facts.isStreaming:
+        counts = _estimated_counts(facts if keys_from is None else keys_from, keys)
+    else:
         return facts.join(lookup.frame, keys, how)
-    crowded = _crowded_keys(facts if keys_from is None else keys_from, keys)
+
+    tasks, salt = unused_name(facts, "_tasks"), unused_name(facts, "_salt")
+    needed = F.ceil(F.col("_facts") / rows_per_task(facts.sparkSession)).cast("int")
+    crowded = counts.select(*keys, needed.alias(tasks)).where(F.col(tasks) > 1)
+    crowded = F.broadcast(checkpoint(crowded.orderBy(F.desc(tasks)).limit(_SALTED_KEYS)))
 
     # A null key matches nothing, but unsalted its rows would still meet in one task.
-    has_null = " OR ".join(f"{key} IS NULL" for key in keys)
-    salt = f"IF({has_null}, spark_partition_id(), spark_partition_id() % coalesce(_tasks, 1))"
-    every_salt = "explode(sequence(0, coalesce(_tasks, 1) - 1))"
-    left = facts.join(crowded, keys, "left").withColumn("_salt", F.expr(salt)).drop("_tasks")
-    right = lookup.frame.join(crowded, keys, "left").withColumn("_salt", F.expr(every_salt)).drop("_tasks")
-    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    has_null = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    scatter = _row_hash(facts)
+    one_salt = F.when(has_null, scatter).when(F.col(tasks).isNull(), 0).otherwise(F.pmod(scatter, F.col(tasks)))
+    every_salt = F.expr(f"explode(sequence(0, coalesce({tasks}, 1) - 1))")
+    left = facts.join(crowded, keys, "left").withColumn(salt, one_salt).drop(tasks)
+    right = lookup.frame.join(crowded, keys, "left").withColumn(salt, every_salt).drop(tasks)
+    return left.join(right.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def join_groups(rows: DataFrame, per_group: DataFrame | Staged, keys: Sequence[str]) -> DataFrame:
@@ -54,10 +69,14 @@ def join_groups(rows: DataFrame, per_group: DataFrame | Staged, keys: Sequence[s
     return join_lookup(rows.withColumn("_group", group), lookup, ["_group"], "inner").drop("_group")
 
 
-def _crowded_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that need several ``_tasks``. This only steers the shuffle, so an estimate is good enough."""
-    task_rows = rows_per_task(facts.sparkSession)
-    probe = facts.select(keys).sample(fraction=min(1.0, _PROBE_ROWS / task_rows), seed=presets.SEED)
-    tasks = F.expr(f"int(ceil(count(*) / {min(_PROBE_ROWS, task_rows)})) AS _tasks")
-    crowded = probe.groupBy(keys).agg(tasks).where("_tasks > 1")
-    return F.broadcast(checkpoint(crowded.orderBy(F.desc("_tasks")).limit(_SALTED_KEYS)))
+def _estimated_counts(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """About how many ``_facts`` the common keys have. This only steers the shuffle, so a sample is good enough."""
+    fraction = min(1.0, _PROBE_ROWS / rows_per_task(facts.sparkSession))
+    probe = facts.select(keys).sample(fraction=fraction, seed=presets.SEED)
+    return probe.groupBy(keys).agg((F.count("*") / fraction).alias("_facts"))
+
+
+def _row_hash(facts: DataFrame) -> Column:
+    """Tells rows apart by their plain values, and copies of one row by the partition that they lie in."""
+    plain = [column(field.name) for field in facts.schema if isinstance(field.dataType, _PLAIN_TYPES)]
+    return F.hash(F.spark_partition_id(), *plain)

@@ -1,6 +1,8 @@
 """Session defaults, and the two size limits by which operators choose how to spread their work."""
 
+import functools
 import math
+import tempfile
 from collections.abc import Mapping
 
 from pyspark import SparkConf
@@ -40,6 +42,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session that runs in one process may leave the setting out. Its folder lasts as long as that process.
+    """
+    if root := spark.conf.get("spark.checkpoint.dir", None):
+        return root
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return _process_folder().name
+
+
 def small_table_rows(spark: SparkSession) -> int:
     """The most rows a table may have and still be broadcast, or sorted by a single task."""
     return int(spark.conf.get(SMALL_TABLE_ROWS, "200000"))
@@ -53,3 +67,8 @@ def rows_per_task(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, rows: int) -> int:
     """Enough tasks for ``rows`` rows, and for every core to have one."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task(spark)))
+
+
+@functools.cache
+def _process_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="lodgelens-", ignore_cleanup_errors=True)

@@ -1,7 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import io
-import tempfile
 import threading
 import uuid
 import zipfile
@@ -13,28 +12,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from lodgelens.functions.columns import quoted
-from lodgelens.session import small_table_rows
+from lodgelens.session import checkpoint_root, small_table_rows
 from lodgelens.sources import files
 
 SMALL_TABLE_BYTES = 32 * 2**20
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _setup_lock = threading.RLock()
 _applications_with_package: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder below ``spark.checkpoint.dir``.
-
-    Only a session that runs on one machine may leave the setting out; it then gets a temporary folder.
-    """
+    """This application's folder below ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     with _setup_lock:
-        if folder := context.getCheckpointDir():
-            return folder
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="lodgelens-"))
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(checkpoint_root(spark))
         return context.getCheckpointDir()
 
 
@@ -44,9 +38,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute a table once and cut its lineage."""
+    """Compute a table once and cut its lineage. Spark frees the shuffles behind it as soon as it is stored."""
+    settings = df.sparkSession.conf
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # A DataFrame reads the setting when it is made, so it is switched on for this one DataFrame only.
+    with _setup_lock:
+        before = settings.get(_FREE_SHUFFLES)
+        settings.set(_FREE_SHUFFLES, "true")
+        try:
+            used_once = df.select("*")
+        finally:
+            settings.set(_FREE_SHUFFLES, before)
+    return used_once.checkpoint()
 
 
 @dataclass(frozen=True)

@@ -6,11 +6,15 @@ import pkgutil
 
 import pytest
 
-import lodgelens
+from lodgelens import plans, streaming
 from lodgelens.definitions import has_sql_definition, sql_definition
 from tests.support.frames import assert_same_rows, size_limits
 
-_MODULES = [found.name for found in pkgutil.walk_packages(lodgelens.__path__, "lodgelens.")]
+_MODULES = [
+    found.name
+    for package in (plans, streaming)
+    for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+]
 DEFINED = {
     name: query
     for module in _MODULES
