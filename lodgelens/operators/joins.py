@@ -31,14 +31,30 @@ def join_lookup(
 ) -> DataFrame:
     """Add the lookup's other columns to the facts, by a ``left`` or an ``inner`` join.
 
-    The lookup is measured first. A small one is broadcast, so the facts do not move. Otherwise both sides
-    are shuffled, and a key with more facts than one task should take is salted across several. To find such
-    keys without computing the facts twice, name the lookup's column that counts them as ``fact_count``, or a
-    cheaper table with the same keys as ``keys_from``. A stream is only salted with one of the two.
+    The lookup is measured first. A small one is broadcast, so the facts do not move; any other takes
+    ``join_salted``, which the last two arguments are for.
     """
-    lookup, keys = stage(lookup), list(keys)
+    lookup = stage(lookup)
     if lookup.is_small:
-        return facts.join(F.broadcast(lookup.frame), keys, how)
+        return facts.join(F.broadcast(lookup.frame), list(keys), how)
+    return join_salted(facts, lookup, keys, how, keys_from, fact_count)
+
+
+def join_salted(
+    facts: DataFrame,
+    lookup: DataFrame | Staged,
+    keys: Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
+    fact_count: str | None = None,
+) -> DataFrame:
+    """``join_lookup`` for a lookup that grows with the facts: both sides are shuffled, whatever their size.
+
+    A key with more facts than one task should take is salted across several. To find such keys without
+    computing the facts twice, name the lookup's column that counts them as ``fact_count``, or a cheaper table
+    with the same keys as ``keys_from``. A stream is only salted with one of the two.
+    """
+    lookup, keys = stage(lookup), list(keys)
     if fact_count:
         counts = lookup.frame.select(*keys, F.col(fact_count).alias("_facts"))
     elif keys_from is not None or not facts.isStreaming:
