@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.columns import unused_name
-from lodgelens.operators.joins import join_lookup
+from lodgelens.operators.joins import join_salted
 
 WORD = r"[^\x20\x09-\x0D]+"
 DOCUMENT_KEY = "struct<id: bigint, content: bigint>"
@@ -54,4 +54,4 @@ def attach(docs: DataFrame, key: Column, results: DataFrame, value: str) -> tupl
     """
     key_name, value_name = unused_name(docs, "_doc"), unused_name(docs, f"_{value}")
     lookup = results.select(F.col("doc").alias(key_name), F.col(value).alias(value_name))
-    return join_lookup(docs.withColumn(key_name, key), lookup, [key_name]).drop(key_name), value_name
+    return join_salted(docs.withColumn(key_name, key), lookup, [key_name]).drop(key_name), value_name

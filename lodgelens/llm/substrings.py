@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lodgelens.llm.documents import DOCUMENT_KEY, attach, document_key, text_of, with_fields
 from lodgelens.llm.tasks import Columns, arrays_of, batch_function, map_batches, owners_of
 from lodgelens.llm.words import Words, run_hashes, runs
-from lodgelens.operators.joins import join_lookup
+from lodgelens.operators.joins import join_salted
 from lodgelens.sources.workspace import checkpoint
 
 # Earlier documents hand out their words in blocks, so a much-copied one is asked for each block only once.
@@ -91,7 +91,7 @@ def _matches(docs: DataFrame, winnowing: _Winnowing) -> DataFrame:
     holders = open_windows.groupBy(content).agg(
         F.min("doc.id").alias("first_id"), F.max("doc.id").alias("last_id"), F.count("*").alias("holders")
     )
-    shared = join_lookup(open_windows, holders.where("first_id < last_id"), content, "inner", fact_count="holders")
+    shared = join_salted(open_windows, holders.where("first_id < last_id"), content, "inner", fact_count="holders")
     later = shared.where("doc.id > first_id").select("doc", "open", F.col("open") + winnowing.window)
     return matched.union(later)
 
@@ -104,7 +104,7 @@ def _seeds(texts: DataFrame, winnowing: _Winnowing) -> DataFrame:
     anchors = occurrences.groupBy("anchor").agg(
         F.min(place).alias("first"), F.max("doc.id").alias("last_id"), F.count("*").alias("holders")
     )
-    seeds = join_lookup(occurrences, anchors.where("first.doc.id < last_id"), ["anchor"], "inner", fact_count="holders")
+    seeds = join_salted(occurrences, anchors.where("first.doc.id < last_id"), ["anchor"], "inner", fact_count="holders")
     return seeds.where(place != F.col("first")).select("doc", "at", "first")
 
 
@@ -117,7 +117,7 @@ def _excerpts(texts: DataFrame, seeds: DataFrame, winnowing: _Winnowing) -> Data
     wanted = requests.groupBy(F.col("source").alias("doc")).agg(F.collect_set("block").alias("blocks"))
     schema = f"source {DOCUMENT_KEY}, block int, offset int, words binary"
     blocks = map_batches(texts.join(wanted, "doc"), partial(_hand_out, winnowing), schema).distinct()
-    answered = join_lookup(requests, blocks, ["source", "block"], "inner")
+    answered = join_salted(requests, blocks, ["source", "block"], "inner")
 
     first = F.greatest(F.array_min("seeds.source_at") - winnowing.slack, F.col("offset"))
     length = F.array_max("seeds.source_at") + winnowing.window - first
