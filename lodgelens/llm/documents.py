@@ -55,3 +55,8 @@ def attach(docs: DataFrame, key: Column, results: DataFrame, value: str) -> tupl
     key_name, value_name = unused_name(docs, "_doc"), unused_name(docs, f"_{value}")
     lookup = results.select(F.col("doc").alias(key_name), F.col(value).alias(value_name))
     return join_salted(docs.withColumn(key_name, key), lookup, [key_name]).drop(key_name), value_name
+
+
+def sha256(text: Column) -> Column:
+    """The digest of a text's UTF-8 bytes, in lower-case hexadecimal."""
+    return F.sha2(text.cast("binary"), 256)

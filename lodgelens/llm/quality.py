@@ -31,7 +31,7 @@ class QualityModel:
         docs: DataFrame,
         trusted: DataFrame,
         buckets: int = 2**16,
-        prior: float = 8.0,
+        prior: float = 24.0,
         max_trusted: int = 200_000,
     ) -> "QualityModel":
         """Count the n-grams of all documents, and of those whose ``doc_id`` is in ``trusted``.
@@ -69,7 +69,7 @@ class QualityModel:
 def judge_quality(
     docs: DataFrame,
     model: QualityModel,
-    threshold: float = -0.05,
+    threshold: float = -0.06,
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:

@@ -3,19 +3,29 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.llm import licenses, mixing, quality, substrings
-from lodgelens.llm.documents import text_of, words_of
+from lodgelens.llm import bpe, chat, jaccard, language_model, licenses, mixing, quality, settings, substrings
+from lodgelens.llm.documents import in_fold, sha256, text_of, words_of
+from lodgelens.llm.prefix_forest import nearest_by_inner_product
 from lodgelens.llm.tables import load_corpus_table
 from lodgelens.sources.workspace import spread
 
-# Dealt to the sources in the order of their names, again and again.
-SOURCE_WEIGHTS = (1, 2, 3)
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others of the largest inner product."""
+    return nearest_by_inner_product(load_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether it was held out, so that the scores can be judged."""
+    scored = settings.toxicity_model(spark, data_dir).score(_documents(spark, data_dir), "score")
+    predicted = (F.col("score") >= settings.TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", in_fold(*settings.TOXICITY_HOLD_OUT).alias("held_out"), "score", predicted)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of 50 words that an earlier one holds, and what is left."""
     cut = substrings.remove_repeats(_documents(spark, data_dir))
-    kept = _sha256(F.array_join(words_of(text_of()), " "))
+    kept = sha256(F.array_join(words_of(text_of()), " "))
     return cut.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
 
 
@@ -39,9 +49,29 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability under an attention model and under word counts, both learned from the corpus."""
+    training = ~in_fold(*settings.LANGUAGE_MODEL_HOLD_OUT)
+    scored = language_model.score_texts(_documents(spark, data_dir), settings.byte_ranks(), training)
+    base = ["n_tokens", "n_known", "train_tokens", "base_score"]
+    return scored.selectExpr("doc_id", "NOT training AS held_out", *base, "score", "n_subwords")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies and near copies, and how many documents it links with directly."""
+    classes = jaccard.similarity_classes(_documents(spark, data_dir))
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of what they decode to."""
+    encoded = bpe.with_round_trip(_documents(spark, data_dir), settings.word_vocabulary())
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes of each document, with at most three copies of any."""
-    plan = mixing.plan_mix(_documents(spark, data_dir), SOURCE_WEIGHTS)
+    plan = mixing.plan_mix(_documents(spark, data_dir), settings.SOURCE_WEIGHTS)
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies * n_rows AS taken", "copies")
 
 
@@ -53,9 +83,16 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(docs, model).select("doc_id", *counts, "base_failed", "kept", "quality_score")
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load_corpus_table(spark, data_dir, "documents"))
+def chat_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stored conversation holds, and what it trains on, once it is formatted and read back."""
+    return chat_round_trip_of(load_corpus_table(spark, data_dir, "conversations"))
+
 
+def chat_round_trip_of(conversations: DataFrame) -> DataFrame:
+    """``chat_round_trip`` for any table of turns."""
+    codec = chat.ChatCodec(settings.byte_ranks())
+    return chat.digests(chat.read_back(chat.format_conversations(conversations, codec), codec))
 
-def _sha256(text: Column) -> Column:
-    return F.sha2(text.cast("binary"), 256)
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(load_corpus_table(spark, data_dir, "documents"))

@@ -38,6 +38,10 @@ class _Winnowing:
     window: int
     anchor: int
 
+    def __post_init__(self) -> None:
+        if not 0 < self.anchor <= self.window:
+            raise ValueError("an anchor must have at least one word and fit into the window")
+
     @property
     def slack(self) -> int:
         """How far before its anchor a window can start."""
@@ -65,15 +69,25 @@ def remove_repeats(docs: DataFrame, window: int = 50, anchor: int = 16) -> DataF
     Rows that share an id do not count as earlier than each other. A row with a null id is neither earlier nor
     later than any other. A null text stays null.
     """
-    if not 0 < anchor <= window:
-        raise ValueError("an anchor must have at least one word and fit into the window")
-    matches = _matches(docs, _Winnowing(window, anchor))
-    per_document = matches.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("matches"))
-    matched, name = attach(docs, document_key(), per_document, "matches")
+    matched, name = _with_cuts(docs, _Winnowing(window, anchor))
+    return with_fields(matched, F.col(name)).drop(name)
+
+
+def without_repeats(docs: DataFrame, window: int = 50, anchor: int = 16) -> DataFrame:
+    """``remove_repeats`` without the added columns, and without the documents that lose all their words."""
+    matched, name = _with_cuts(docs, _Winnowing(window, anchor))
+    cut = F.col(name)
+    return matched.where((cut.n_removed == 0) | (cut.n_removed < cut.n_words)).withColumn("text", cut.text).drop(name)
+
+
+def _with_cuts(docs: DataFrame, winnowing: _Winnowing) -> tuple[DataFrame, str]:
+    """The documents with all results in one struct, and the name of that column."""
+    per_document = _matches(docs, winnowing).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    matched, name = attach(docs, document_key(), per_document, "spans")
     kind = "struct<text: string, n_words: long, n_removed: long, repeats: array<struct<start: int, end: int>>>"
     text = F.when(F.col("text").isNotNull(), text_of())
     cut = batch_function(docs.sparkSession, _cut, kind)(text, F.col(name)["start"], F.col(name)["end"])
-    return with_fields(matched, cut).drop(name)
+    return matched.withColumn(name, cut), name
 
 
 def _matches(docs: DataFrame, winnowing: _Winnowing) -> DataFrame:

@@ -1,6 +1,4 @@
-"""The tables of a corpus folder, and where tokenizer files are found."""
-
-import os
+"""The tables of a corpus folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +18,3 @@ def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     table = read_table(spark, table_path(data_dir, name))
     require(table, CORPUS_TABLES[name], table=name)
     return table
-
-
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names.
-
-    Only the process that builds the query reads it. Executors get what they need from there.
-    """
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

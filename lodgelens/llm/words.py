@@ -103,3 +103,9 @@ def mixed(values: np.ndarray) -> np.ndarray:
     values *= np.uint64(0x94D049BB133111EB)
     values ^= values >> 31
     return values
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order. For hashes, sorting is several times faster than ``np.unique``."""
+    ordered = np.sort(values)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
