@@ -15,8 +15,8 @@ from lodgelens.llm.tasks import bounds_of, owners_of, ranges
 
 _WINDOWS_PER_BATCH = 256
 
-# With weights and attention scores within these bounds, no exponential can overflow in single precision.
-_MAX_LOGIT, _MAX_SCORE = 80.0, 30.0
+# Exponents within this bound can neither overflow nor vanish in single precision.
+_MAX_EXPONENT = 30.0
 
 
 @dataclass(frozen=True)
@@ -76,12 +76,12 @@ class AttentionModel:
         for places, counted in self._windows(bounds, self.architecture.overlap):
             odds = _forward(matrices, rows[places])[-1]
             chance = odds[classes[places].ravel(), np.arange(places.size)] / odds.sum(axis=0)
-            scores[places[counted]] += np.log(np.maximum(chance[counted.ravel()], 1e-37))
+            scores[places[counted]] += np.log(chance[counted.ravel()])
         return scores
 
     def trained(self, texts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> tuple[np.ndarray, int]:
         """The weights after one pass of Adam over batches of ``ids`` and ``bounds``, and the tokens seen."""
-        weights, limit = self.weights.copy(), _MAX_LOGIT / (self.architecture.width + 1)
+        weights = self.weights.copy()
         gradient, mean, square = np.zeros((3, len(weights)), np.float32)
         matrices, gradients = self.matrices(weights), self.matrices(gradient)
         steps = tokens = 0
@@ -95,7 +95,6 @@ class AttentionModel:
                 mean += 0.1 * (gradient + 1e-20 - mean)
                 square += 0.01 * (gradient * gradient + 1e-20 - square)
                 weights -= rate * (1 - 0.99**steps) ** 0.5 / (1 - 0.9**steps) * mean / (np.sqrt(square) + 1e-7)
-                np.clip(weights, -limit, limit, out=weights)
         return weights, tokens
 
     def _windows(
@@ -127,11 +126,12 @@ def fill_gradients(
 
     by_logit *= share / by_logit.sum(axis=0)
     by_logit[classes.ravel(), np.arange(rows.size)] -= share
-    by_input = (by_logit.T @ output) * (1 - hidden * hidden)
+    by_input = by_logit.T @ output
     by_mixture = by_input.reshape(values.shape)
 
     by_score = (by_mixture @ values.mT) * attention
     by_score -= attention * _row_sums(by_score)
+    by_score *= _score_scale(width)
     by_value, by_query, by_key = attention.mT @ by_mixture, by_score @ keys, by_score.mT @ queries
     for no, (projection, by_projected) in enumerate(((to_query, by_query), (to_key, by_key), (to_value, by_value)), 2):
         gradients[no][:] = inputs.T @ by_projected.reshape(-1, width)
@@ -150,14 +150,25 @@ def _forward(matrices: list[np.ndarray], rows: np.ndarray) -> tuple[np.ndarray,
     queries, keys, values = ((inputs @ matrix).reshape(*rows.shape, -1) for matrix in (to_query, to_key, to_value))
 
     attention = queries @ keys.mT
-    np.exp(np.clip(attention, -_MAX_SCORE, _MAX_SCORE, out=attention), out=attention)
+    attention *= _score_scale(inputs.shape[1])
+    _exponentiate(attention)
     attention *= np.tri(rows.shape[1], dtype=attention.dtype)
     attention /= _row_sums(attention)
 
-    hidden = np.tanh(inputs + (attention @ values).reshape(inputs.shape))
+    hidden = inputs + (attention @ values).reshape(inputs.shape)
     odds = output @ hidden.T
     odds += bias
-    return inputs, queries, keys, values, attention, hidden, np.exp(odds, out=odds)
+    _exponentiate(odds)
+    return inputs, queries, keys, values, attention, hidden, odds
+
+
+def _exponentiate(values: np.ndarray) -> None:
+    np.exp(np.clip(values, -_MAX_EXPONENT, _MAX_EXPONENT, out=values), out=values)
+
+
+def _score_scale(width: int) -> float:
+    """Scores must move slowly, or attention settles on one position before the values have learned anything."""
+    return 1 / width
 
 
 def _row_sums(squares: np.ndarray) -> np.ndarray:

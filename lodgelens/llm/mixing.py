@@ -35,7 +35,7 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how many ``copies`` of each document the mix takes.
 
-    The sources share ``budget`` times the words of the corpus by weight. No target exceeds ``max_copies`` times
+    The weighted sources share ``budget`` times their words by weight. No target exceeds ``max_copies`` times
     its source's words; the excess is shared by weight among the others. ``weights`` gives a weight per source
     (0 for one that it omits), or is a sequence that is dealt to the sources in code-point order and repeated.
 
