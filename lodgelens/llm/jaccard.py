@@ -1,10 +1,12 @@
 """An exact Jaccard self-join on word shingles, by a grouped prefix join (Bouros, Ge and Mamoulis 2012).
 
-1. All sets are put in one order, rare shingles first. Two similar sets must share one of their first few
+1. All sets are put in one order, rare shingles first. Two similar sets must share some of their first few
    shingles, their prefixes.
 2. Sets of the same size and prefix collapse into a group, and only groups enter the inverted index.
 3. The groups that share a prefix shingle meet in a bucket named after the smallest of them. Near copies share
-   many shingles but few buckets, so a text travels a few times and pairs are never listed as rows.
+   many shingles but few buckets, so a text travels a few times and pairs are never listed as rows. Prefixes are
+   a little longer than one common shingle would need (Wang, Li and Feng 2012), which lets each group stay away
+   from the buckets that it has least in common with.
 4. A task filters the pairs of groups in a bucket, expands those that pass and verifies their members. A large
    bucket is cut into blocks, and each pair of blocks is a task's tile.
 5. Each tile reports link counts and a spanning forest, and the forests are joined into components.
@@ -22,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelens.functions.columns import unused_name
@@ -36,6 +38,9 @@ from lodgelens.sources.workspace import checkpoint
 # A block holds about this many shingles. Each member counts for some more, which bounds the members too.
 _BLOCK_SHINGLES, _MEMBER_SHINGLES = 250_000, 400
 
+# The share of its least overlap with a similar set that a set may leave unused by skipping buckets.
+_SPARE_SHARE = Fraction(1, 64)
+
 _MATRIX_CELLS = 2**22
 
 
@@ -105,25 +110,29 @@ def _buckets(rows: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame
         F.min("group").alias("bucket"), F.count("*").alias("holders"), alike.alias("alike_in_size")
     )
     shared = shingles.where("holders > 2 OR holders = 2 AND alike_in_size").drop("alike_in_size")
-    meetings = join_salted(postings.drop("size"), shared, ["shingle"], "inner", fact_count="holders")
+    meetings = join_salted(postings, shared, ["shingle"], "inner", fact_count="holders")
+    lightest_first = Window.partitionBy("group", "size").orderBy("count", "bucket")
+    weighed = meetings.groupBy("group", "size", "bucket").count().withColumn("so_far", F.sum("count").over(lightest_first))
+    spare = threshold * _SPARE_SHARE
+    needed = weighed.where(F.col("so_far") * spare.denominator > F.col("size") * spare.numerator)
     plural = sets.groupBy("group").count().where("count > 1")
-    return meetings.select("group", "bucket").union(plural.select("group", "group")).distinct()
+    return needed.select("group", "bucket").union(plural.select("group", "group"))
 
 
 def _tiles(texts: DataFrame, sets: DataFrame, buckets: DataFrame, block_shingles: int) -> DataFrame:
     """One text of each set, once for every pair of blocks ``low`` and ``high`` of a bucket that it takes part in."""
-    per_group = buckets.groupBy("group").agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
+    per_group = buckets.groupBy("group").agg(F.collect_set("bucket").alias("buckets"))
     candidates = join_lookup(sets.withColumn("doc", F.col("first.doc")).drop("first"), per_group, ["group"], "inner")
     members = checkpoint(candidates.withColumn("bucket", F.explode("buckets")).drop("buckets"))
 
     blocks = F.least(F.ceil(F.sum(F.col("size") + _MEMBER_SHINGLES) / block_shingles), F.count("*"))
     sizes = members.groupBy("bucket").agg(blocks.alias("blocks"), F.count("*").alias("members"))
     visits = (
-        join_lookup(members, sizes, ["bucket"], "inner", fact_count="members")
+        join_lookup(members, sizes.where("members > 1"), ["bucket"], "inner", fact_count="members")
         .groupBy("doc", "digest", "group", "copies")
         .agg(F.collect_list(F.struct("bucket", "blocks")).alias("visits"))
     )
-    travellers = texts.dropDuplicates(["doc"]).join(visits, "doc")
+    travellers = checkpoint(texts.dropDuplicates(["doc"]).join(visits.hint("merge"), "doc"))
     return (
         travellers.select("digest", "group", "copies", "text", F.expr("visits.bucket AS buckets"), F.inline("visits"))
         .withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
@@ -163,8 +172,10 @@ class _PrefixJoin:
     frequencies: Broadcast
 
     def prefix(self, shingles: np.ndarray) -> np.ndarray:
-        counts = self.frequencies.value
-        length = len(shingles) - math.ceil(len(shingles) * self.threshold) + 1
+        """So many first shingles that similar sets share more of them than the two can leave unused."""
+        counts, size = self.frequencies.value, len(shingles)
+        unused = math.floor(size * (1 + self.threshold) * _SPARE_SHARE)
+        length = size - math.ceil(size * self.threshold) + unused + 1
         return shingles[np.argsort(counts[shingles % len(counts)], kind="stable")[:length]]
 
     def describe(self, batch: pa.RecordBatch) -> Columns:
