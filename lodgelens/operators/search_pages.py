@@ -131,7 +131,7 @@ def _steps_from_start(links: Staged) -> Staged:
         pages.selectExpr("crawl_id", "url", "next_url AS ahead", "IF(page_id = start, 1L, NULL) AS step")
     )
     span = 1
-    while not pages.frame.where(f"step = {span} AND ahead IS NOT NULL").isEmpty():
+    while not pages.frame.where(f"step = {span}").isEmpty():
         reached = pages.gathered().where("step IS NOT NULL AND ahead IS NOT NULL")
         arrivals = reached.groupBy("crawl_id", F.expr("ahead AS url")).agg(F.expr(f"min(step) + {span} AS arrival"))
         jumps = pages.frame.selectExpr("crawl_id", "url AS ahead", "ahead AS beyond")

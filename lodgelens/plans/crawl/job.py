@@ -11,11 +11,13 @@ from lodgelens import presets, schemas
 from lodgelens.concurrency import run_concurrently
 from lodgelens.operators import listing_pages, profiles, search_pages
 from lodgelens.sources import files
-from lodgelens.sources.tables import finished_parts, literal_table, read_table, write_part, write_table
+from lodgelens.sources.tables import fingerprint, finished_parts, literal_table, read_table, write_part, write_table
 from lodgelens.sources.workspace import Staged, stage
 
 log = logging.getLogger(__name__)
 
+PART_BYTES = 16 * 2**30
+
 _KEY = ["crawl_id", "listing_url"]
 _RECORD = {"crawl_id": "bigint", **schemas.SCRAPED}
 
@@ -34,18 +36,21 @@ def extract_listings(
     output_dir: str,
     listings_per_crawl: int = presets.LISTINGS_PER_CRAWL,
     site_root: str = presets.SITE_ROOT,
-    records_per_part: int = 500_000_000,
+    part_bytes: int = PART_BYTES,
 ) -> Extraction:
     """Write ``scraped.csv`` and the reports ``listings_per_city`` and ``missing_values`` to ``output_dir``.
 
-    Records are first stored under ``records`` in parts, each for a range of crawls. A run that finds finished
-    parts there keeps them and extracts only the listings that they lack.
+    Records are first stored under ``records`` in parts, each for a range of crawls with about ``part_bytes`` of
+    stored listing pages. A run keeps the finished parts that were made from the same files with the same
+    settings, and extracts only the listings that they lack. After any change it starts afresh.
     """
     searches = read_table(spark, search_pages_path, schemas.SEARCH_PAGES)
     pages = read_table(spark, listing_pages_path, schemas.LISTING_PAGES)
     visits = stage(search_pages.visit_list(searches, listings_per_crawl, site_root))
 
-    parts_dir = files.join(output_dir, "records")
+    inputs = fingerprint(spark, [search_pages_path, listing_pages_path], listings_per_crawl, site_root)
+    parts_dir = files.join(output_dir, "records", inputs)
+    records_per_part = visits.rows * part_bytes // max(1, files.total_bytes(spark, listing_pages_path)) + 1
     kept_parts = len(finished_parts(spark, parts_dir))
     pending = stage(visits.frame.join(_finished_records(spark, parts_dir), _KEY, "anti")) if kept_parts else visits
     log.info("%d listings found, %d still to extract", visits.rows, pending.rows)
@@ -54,8 +59,6 @@ def extract_listings(
         write_part(part, parts_dir, f"part-{part_no:06d}")
 
     records = _finished_records(spark, parts_dir)
-    if kept_parts:
-        records = records.join(visits.frame, _KEY, "semi").select(*_RECORD)
     scraped = records.drop("crawl_id")
     per_city = scraped.groupBy("city").agg(F.count("*").alias("listing_count"))
     _, per_city, missing = run_concurrently(

@@ -17,7 +17,7 @@ from lodgelens.plans.merge.job import merge_tables
 from lodgelens.plans.quality.job import validate_table
 from lodgelens.plans.training.job import train_models
 from lodgelens.sources import files
-from lodgelens.sources.tables import load, read_table, table_path, write_table
+from lodgelens.sources.tables import fingerprint, load, read_table, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,13 @@ STAGES = {
     "train": "features",
 }
 
+# The tables of the data folder that a stage reads itself.
+_SOURCE_TABLES = {
+    "scrape": ("search_pages", "listing_pages", "scraped_listings"),
+    "merge": ("bulk_listings",),
+    "clean": ("city_aliases",),
+}
+
 # Where each stage table lies in the output folder, and its price and rating columns.
 _TABLES = {
     "scraped": ("scrape/scraped", "price_per_night", "rating"),
@@ -46,8 +53,9 @@ _TABLES = {
 class Refresh:
     """From the pages and sources in ``data_dir`` to a trained model, with a folder per stage in ``output_dir``.
 
-    A stage withdraws its marker before it writes and sets a new one afterwards. The marker also names the
-    build of the stage before it, so redoing one stage makes all that depend on it unfinished.
+    A stage withdraws its marker before it writes and sets a new one afterwards. The marker names the build
+    of the stage before it and holds a fingerprint of the stage's own input, so new files, other models or
+    redoing one stage make all that depend on them unfinished.
     """
 
     spark: SparkSession
@@ -57,10 +65,12 @@ class Refresh:
 
     def run(self, restart: bool = False) -> list[str]:
         """Run the unfinished stages, or all of them on a ``restart``, and return their names."""
-        ran = []
-        for stage in STAGES:
-            if restart or not self.finished_build(stage):
-                self.run_stage(stage)
+        ran, builds = [], {None: None}
+        for stage, source in STAGES.items():
+            origin = self._origin(stage, builds[source])
+            builds[stage] = None if restart else self._build_from(stage, origin)
+            if not builds[stage]:
+                builds[stage] = self._build(stage, origin)
                 ran.append(stage)
         return ran
 
@@ -72,19 +82,12 @@ class Refresh:
         source_build = source and self.finished_build(source)
         if source and not source_build:
             raise RuntimeError(f"stage {stage} needs stage {source}, which is not finished")
-        log.info("running stage %s", stage)
-        files.write_json(self.spark, self._marker(stage), {})
-        steps = self._scrape, self._merge, self._validate, self._clean, self._features, self._train
-        dict(zip(STAGES, steps, strict=True))[stage](files.join(self.output_dir, stage))
-        files.write_json(self.spark, self._marker(stage), {"build": uuid.uuid4().hex, "source_build": source_build})
+        self._build(stage, self._origin(stage, source_build))
 
     def finished_build(self, stage: str) -> str | None:
         """The identifier of a stage's output if that is complete and made from current input."""
-        marker = files.read_json(self.spark, self._marker(stage))
         source = STAGES[stage]
-        if not marker or (source and marker["source_build"] != self.finished_build(source)):
-            return None
-        return marker["build"]
+        return self._build_from(stage, self._origin(stage, source and self.finished_build(source)))
 
     def path(self, table: str) -> str:
         return files.join(self.output_dir, _TABLES[table][0])
@@ -103,15 +106,28 @@ class Refresh:
     def _marker(self, stage: str) -> str:
         return files.join(self.output_dir, "_progress", f"{stage}.json")
 
+    def _origin(self, stage: str, source_build: str | None) -> str:
+        """A fingerprint of everything that a stage is made from."""
+        tables = [table_path(self.data_dir, name) for name in _SOURCE_TABLES.get(stage, ())]
+        return fingerprint(self.spark, tables, source_build, list(self.models) if stage == "train" else None)
+
+    def _build_from(self, stage: str, origin: str) -> str | None:
+        marker = files.read_json(self.spark, self._marker(stage)) or {}
+        return marker["build"] if marker.get("origin") == origin else None
+
+    def _build(self, stage: str, origin: str) -> str:
+        log.info("running stage %s", stage)
+        files.write_json(self.spark, self._marker(stage), {})
+        steps = self._scrape, self._merge, self._validate, self._clean, self._features, self._train
+        dict(zip(STAGES, steps, strict=True))[stage](files.join(self.output_dir, stage))
+        marker = {"build": uuid.uuid4().hex, "origin": origin}
+        files.write_json(self.spark, self._marker(stage), marker)
+        return marker["build"]
+
     def _scrape(self, folder: str) -> None:
-        # An interrupted extraction is resumed, but a finished one must not stand in for newer pages.
-        attempt_file = files.join(folder, "_attempt.json")
-        attempt = files.read_json(self.spark, attempt_file) or f"crawl-{uuid.uuid4().hex}"
-        files.write_json(self.spark, attempt_file, attempt)
         pages = table_path(self.data_dir, "search_pages"), table_path(self.data_dir, "listing_pages")
-        records = extract_listings(self.spark, *pages, files.join(folder, attempt)).records.drop("crawl_id")
+        records = extract_listings(self.spark, *pages, files.join(folder, "crawl")).records.drop("crawl_id")
         write_table(records.unionByName(load(self.spark, self.data_dir, "scraped_listings")), self.path("scraped"))
-        files.write_json(self.spark, attempt_file, None)
 
     def _merge(self, folder: str) -> None:
         bulk = table_path(self.data_dir, "bulk_listings")

@@ -1,6 +1,7 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -52,6 +53,31 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_bytes(spark, path, json.dumps(document, indent=2, ensure_ascii=False, default=str).encode())
 
 
+def replace_json(spark: SparkSession, path: str, document: Any) -> None:
+    """``write_json`` by way of a draft, so that a stop at any moment leaves either the old or the new document."""
+    folder, _, name = str(path).rpartition("/")
+    draft = join(folder or ".", f".{name}.{uuid.uuid4().hex}")
+    write_json(spark, draft, document)
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file within its file system, in place of any file of the new name."""
+    (system, old), (_, new) = _locate(spark, path), _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if not system.rename(old, new):
+        # HDFS and its like replace a file only when asked to through their newer interface.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(old, new, options)
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def read_json(spark: SparkSession, path: str) -> Any | None:
     """The document in a file, or ``None`` if the file is absent or its writer stopped halfway."""
     system, location = _locate(spark, path)

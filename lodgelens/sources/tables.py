@@ -1,5 +1,7 @@
 """Stage tables on disk. A path that ends in ``.csv`` is CSV with a header; any other path is Parquet."""
 
+import hashlib
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -99,8 +101,25 @@ def write_part(df: DataFrame, folder: str, name: str) -> None:
 
 def finished_parts(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the parts that were written to the end."""
-    names = files.list_names(spark, folder)
-    return [name for name in names if files.exists(spark, files.join(folder, name, _FINISHED))]
+    return [name for name in files.list_names(spark, folder) if is_finished(spark, folder, name)]
+
+
+def is_finished(spark: SparkSession, folder: str, name: str) -> bool:
+    return files.exists(spark, files.join(folder, name, _FINISHED))
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str], *settings: object) -> str:
+    """A short text that changes with the settings, and when a file of the tables comes, goes or is rewritten.
+
+    It is made from the files' names, sizes and times. Their content is not read.
+    """
+    if absent := [path for path in paths if not files.exists(spark, path)]:
+        raise FileNotFoundError(f"there is no table at {absent[0]}")
+    state = None
+    if paths:
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(map(str, paths)))
+        state = listed.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return hashlib.sha256(json.dumps([state, settings]).encode()).hexdigest()[:16]
 
 
 def _converted(name: str, found: str, wanted: str) -> Column:

@@ -1,19 +1,25 @@
 """Reading stored pages. The markup in these tests is made up."""
 
+import itertools
 from collections import defaultdict
 from datetime import UTC, datetime
 
 import pytest
 
 from lodgelens import schemas
+from lodgelens.concurrency import map_concurrently
 from lodgelens.functions.markup import Page
 from lodgelens.operators import listing_pages, search_pages
 from lodgelens.plans.crawl import job, queries
+from lodgelens.sources import files
 from lodgelens.sources.tables import read_table, table_path
 from tests.support import pages
 from tests.support.frames import assert_same_rows, by_key, records, stored_rows
 from tests.support.pages import SITE
 
+CHAIN_LENGTHS = (1000, 12, *range(1, 10))
+ENDINGS = ("no_link", "not_stored", "revisit")
+
 
 def card(path="/rooms/1", title="Loft in Harbour", price="$100"):
     return (
@@ -101,13 +107,36 @@ def test_visit_list_keeps_first_cards_in_page_order(spark, per_crawl):
     assert_same_rows(visits.select("listing_url", "seen_order", "price_per_night"), expected[:per_crawl])
 
 
-def test_walk_follows_long_chains_and_names_each_ending(spark):
-    def page(crawl_id, number, leads_to):
-        link = f'<a aria-label="Next" href="/{leads_to}">x</a>' if leads_to else ""
-        return {"crawl_id": crawl_id, "page_num": number, "url": f"{SITE}/{number}", "html": link}
+def linked(crawl_id, number, leads_to):
+    link = f'<a aria-label="Next" href="/{leads_to}">x</a>' if leads_to else ""
+    return {"crawl_id": crawl_id, "page_num": number, "url": f"{SITE}/{number}", "html": link}
+
+
+def check_lone_chain(spark, length, ending):
+    """A chain is walked alone in its table, because a longer one beside it would keep the walk going."""
+    last = linked(1, length, {"no_link": None, "not_stored": length + 1, "revisit": (length + 1) // 2}[ending])
+    walked = search_pages.walk(searches(spark, *(linked(1, number, number + 1) for number in range(1, length)), last))
+    expected = [(step, f"{SITE}/{step}", ending if step == length else None) for step in range(1, length + 1)]
+    assert_same_rows(walked.select("step", "url", "stop_reason"), expected)
+
+
+def test_walk_reaches_the_end_of_a_chain_of_any_length(spark):
+    cases = [(length, ENDINGS[no % 3]) for no, length in enumerate(CHAIN_LENGTHS)]
+    map_concurrently(spark, lambda case: check_lone_chain(spark, *case), cases)
+
+
+def test_walk_reaches_each_ending_when_no_table_is_small(spark, as_if_large):
+    map_concurrently(spark, lambda case: check_lone_chain(spark, *case), zip((3, 5, 7), ENDINGS))
+
 
-    loop = [page(1, number, number + 1 if number < 37 else 20) for number in range(1, 40)]
-    others = [page(2, 1, None), page(3, 1, 2), page(3, 2, 3) | {"html": None}, page(4, 1, 1)]
+@pytest.mark.slow
+def test_walk_with_every_length_and_ending(spark, either_size):
+    map_concurrently(spark, lambda case: check_lone_chain(spark, *case), itertools.product(CHAIN_LENGTHS, ENDINGS))
+
+
+def test_walk_follows_long_chains_and_names_each_ending(spark):
+    loop = [linked(1, number, number + 1 if number < 37 else 20) for number in range(1, 40)]
+    others = [linked(2, 1, None), linked(3, 1, 2), linked(3, 2, 3) | {"html": None}, linked(4, 1, 1)]
     walked = by_key(search_pages.walk(searches(spark, *loop, *others)), "crawl_id", "step")
     assert [walked[1, step].url for step in range(1, 38)] == [row["url"] for row in loop[:37]]
     endings = {key: row.stop_reason for key, row in walked.items() if row.stop_reason}
@@ -229,12 +258,32 @@ def test_extraction_resumes_after_a_stop_without_repeats(spark, data_dir, stored
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(job, "write_part", stop_within_second_part)
-        job.extract_listings(spark, *inputs, str(tmp_path), records_per_part=len(stored_visits) // 2)
-    finished = sorted((tmp_path / "records" / "part-000000").iterdir())
+        job.extract_listings(spark, *inputs, str(tmp_path), part_bytes=files.total_bytes(spark, inputs[1]) // 3)
+    finished = sorted(tmp_path.glob("records/*/part-000000/*"))
 
     resumed = job.extract_listings(spark, *inputs, str(tmp_path))
-    assert sorted((tmp_path / "records" / "part-000000").iterdir()) == finished
+    assert finished and sorted(tmp_path.glob("records/*/part-000000/*")) == finished
     assert_same_rows(resumed.records.select("crawl_id", "listing_url"), [visit[:2] for visit in stored_visits])
     assert_same_rows(read_table(spark, tmp_path / "scraped.csv", schemas.SCRAPED), resumed.records.drop("crawl_id"))
     assert sum(row.listing_count for row in resumed.listings_per_city.collect()) == len(stored_visits)
     assert set(by_key(resumed.missing_values, "column_name")) == set(schemas.SCRAPED)
+
+
+def test_extracting_again_takes_in_newer_and_late_pages_and_other_settings(spark, tmp_path):
+    inputs = str(tmp_path / "searches"), str(tmp_path / "pages"), str(tmp_path / "output")
+    searches(spark, {"html": card("/rooms/1") + card("/rooms/2")}).write.parquet(inputs[0])
+
+    def deliver(day, room, heading):
+        fetch = {"fetch_id": day, "crawl_id": 1, "url": f"{SITE}/rooms/{room}", "html": f"<h2>{heading} in Boston</h2>"}
+        fetched = records(spark, schemas.LISTING_PAGES, [fetch | {"fetched_at": datetime(2025, 3, day, tzinfo=UTC)}])
+        fetched.write.parquet(inputs[1], mode="append")
+
+    def room_types(**settings):
+        return [row.room_type for row in sorted(job.extract_listings(spark, *inputs, **settings).records.collect())]
+
+    deliver(1, 1, "Private room")
+    assert room_types() == ["Private room", None]
+    deliver(2, 1, "Entire home")
+    deliver(3, 2, "Shared room")
+    assert room_types() == ["Entire home", "Shared room"]
+    assert room_types(listings_per_crawl=1) == ["Entire home"]

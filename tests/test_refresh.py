@@ -1,15 +1,17 @@
 """The whole chain of jobs, stopping and resuming, and the command line."""
 
 import math
+import shutil
 
 import pytest
 
 from lodgelens import schemas
 from lodgelens.cli import main
 from lodgelens.models import families
-from lodgelens.plans.refresh import job
-from lodgelens.plans.refresh.job import Refresh
-from lodgelens.sources.tables import read_table, table_path
+from lodgelens.models.runs import RunLog
+from lodgelens.plans.refresh import job, queries
+from lodgelens.plans.refresh.job import STAGES, Refresh
+from lodgelens.sources.tables import load, read_table, table_path, write_table
 from tests.support.frames import assert_same_rows, by_key, stored_rows
 
 
@@ -84,10 +86,28 @@ def test_exit_codes_show_failed_models_and_unusable_input(spark, tiny_dir, tmp_p
     assert main(["features", tiny_dir, str(tmp_path), "--test-ratio", "0.3"]) == 2
 
 
-def test_redoing_a_stage_gives_the_same_table_and_outdates_those_after_it(spark, tiny_dir, refreshed, tmp_path):
-    again = Refresh(spark, tiny_dir, str(tmp_path))
-    again.run_stage("scrape")
+def test_a_whole_refresh_equals_a_resumed_one_and_notices_what_changes(spark, tiny_dir, refreshed, tmp_path, monkeypatch):
+    data_dir, output_dir = tmp_path / "data", str(tmp_path / "output")
+    shutil.copytree(tiny_dir, data_dir, ignore=shutil.ignore_patterns("bulk_listings.*"))
+    data_dir.chmod(0o700)
+    bulk = load(spark, tiny_dir, "bulk_listings")
+    write_table(bulk, table_path(data_dir, "bulk_listings"))
+    monkeypatch.setattr(queries, "new_folder", lambda *_: output_dir)
+    assert_same_rows(queries.full_refresh(spark, str(data_dir)), refreshed[0].summary())
+
+    again = Refresh(spark, str(data_dir), output_dir)
+    merged = read_table(spark, refreshed[0].path("merged"))
+    assert_same_rows(read_table(spark, again.path("merged")), merged)
+    runs = RunLog(spark, f"{output_dir}/train/runs").leaderboard().select("model_name", "run_status", "run_rank")
+    assert_same_rows(runs, [("logistic_regression", "FINISHED", 1), ("baseline", "FINISHED", 2)])
+
+    def unfinished(refresh):
+        return [stage for stage in STAGES if not refresh.finished_build(stage)]
+
+    assert unfinished(Refresh(spark, str(data_dir), output_dir, models=["knn"])) == ["train"]
+    bulk.limit(3).write.parquet(table_path(data_dir, "bulk_listings"), mode="append")
+    assert unfinished(again) == ["merge", "validate", "clean", "features", "train"]
     again.run_stage("merge")
-    assert_same_rows(read_table(spark, again.path("merged")), read_table(spark, refreshed[0].path("merged")))
+    assert read_table(spark, again.path("merged")).count() == merged.count() + 3
     again.run_stage("scrape")
     assert again.finished_build("scrape") and not again.finished_build("merge")
