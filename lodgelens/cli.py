@@ -13,7 +13,7 @@ from lodgelens.models.runs import RunLog
 from lodgelens.models.trained import DEFAULT
 from lodgelens.plans.balancing.job import balance_examples
 from lodgelens.plans.cleaning.job import clean_batch, clean_table
-from lodgelens.plans.crawl.job import extract_listings
+from lodgelens.plans.crawl.job import PART_BYTES, extract_listings
 from lodgelens.plans.exploration.job import refresh_dashboard
 from lodgelens.plans.features.job import build_feature_tables, write_selected
 from lodgelens.plans.merge.job import ingest_exports, merge_tables
@@ -92,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("extract", extract_listings, "search_pages_path", "listing_pages_path", "output_dir")
     option("--listings-per-crawl", type=int, default=presets.LISTINGS_PER_CRAWL)
     option("--site-root", default=presets.SITE_ROOT)
+    option("--part-bytes", type=int, default=PART_BYTES, help="stored listing pages to extract between two saves")
 
     command("ingest", ingest_exports, "deliveries_path", "output_dir")
     command("convert", _convert, "input_path", "output_path")
@@ -125,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--balance", dest="balance_methods", nargs="+", choices=balancing.PRESETS, default=["none"])
     option("--search", choices=families.SEARCHES, default="fixed")
     option("--grids", type=json.loads, help='JSON such as {"knn": {"neighbours": [5, 9]}}')
+    option("--draws", type=int, default=families.RANDOM_CANDIDATES, help="candidates per model in a random search")
     option("--folds", type=int, default=3)
     option("--experiment")
     command("compare", _compare, "training_dir")

@@ -1,5 +1,7 @@
 """Submitting independent Spark actions side by side."""
 
+import functools
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -18,7 +20,7 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
 
     Results keep the order of the items, and the jobs keep the caller's job group and scheduler pool.
     """
-    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_ACTIONS, "6"))) as pool:
+    with ThreadPoolExecutor(_limit(spark)) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
 
@@ -26,3 +28,17 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run functions without arguments side by side and return their results in order."""
     return map_concurrently(spark, lambda action: action(), actions)
+
+
+def fit_slot(spark: SparkSession) -> threading.Semaphore:
+    """Hold this while fitting a model. Suites, folds and classes nest their threads, but share this one limit."""
+    return _slots(_limit(spark))
+
+
+@functools.cache
+def _slots(count: int) -> threading.Semaphore:
+    return threading.Semaphore(count)
+
+
+def _limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(CONCURRENT_ACTIONS, "6"))

@@ -138,12 +138,12 @@ class Tree:
 
 
 def closest(
-    queries: Points, pool: Points, limit: np.ndarray, count: int, power: int, reach: float
+    queries: Points, pool: Points, limit: np.ndarray, count: int, power: int, reach: np.ndarray | float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query rows, pool rows and costs of each query's ``count`` cheapest points up to its ``limit``.
 
     The result is sorted by query, and the earlier pool row wins a tie. ``limit`` is lowered in place to the
-    cost of the last neighbour. Leaves beyond ``reach`` times the limit are skipped, so 1 is exact.
+    cost of the last neighbour. Leaves beyond a query's ``reach`` times its limit are skipped, so 1 is exact.
     """
     found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
     if not len(pool.numbers):
@@ -154,6 +154,7 @@ def closest(
     tree.cover({leaf: _box_of(points, power) for leaf, points in leaves.items()})
 
     best = np.repeat(limit[:, None], count, axis=1)
+    reach = np.broadcast_to(reach, limit.shape)
     radius, home = limit * reach, np.empty(len(limit), dtype=int)
 
     def search(leaf: int, rows: np.ndarray) -> None:
@@ -164,7 +165,7 @@ def closest(
             tile, costs = tile[improves], costs[improves]
             best[tile] = np.partition(np.hstack([best[tile], costs]), count - 1, axis=1)[:, :count]
             limit[tile] = best[tile, -1]
-            radius[tile] = limit[tile] * reach
+            radius[tile] = limit[tile] * reach[tile]
             row, member = np.nonzero(costs <= limit[tile, None] + TIE_MARGIN)
             found.append((tile[row], members[leaf][member], costs[row, member]))
 

@@ -1,6 +1,7 @@
 """Fitting classifiers to a training set.
 
 A fitted classifier adds ``probabilities`` to encoded examples: one per training class, in the classes' order.
+Tree ensembles are fitted to at most ``spark.lodgelens.maxFitRows`` examples; everything else uses them all.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens import presets
-from lodgelens.concurrency import map_concurrently
+from lodgelens.concurrency import fit_slot, map_concurrently
 from lodgelens.models.encoding import Encoding, TrainingSet
 from lodgelens.operators.splitting import stratified_split
 from lodgelens.sources.tables import read_table, write_table
@@ -53,7 +54,7 @@ class SparkClassifier:
     models: PipelineModel
 
     def with_probabilities(self, encoded: DataFrame) -> DataFrame:
-        scored = self.models.transform(encoded.withColumn("features", self.encoding.vector()))
+        scored = self.models.transform(self.encoding.with_vector(encoded))
         outputs = [vector_to_array(F.col(model.getProbabilityCol())) for model in self.models.stages]
         scores = outputs[0] if len(outputs) == 1 else F.array(*(output[1] for output in outputs))
         scored = scored.select(*encoded.columns, scores.alias("scores"))
@@ -111,7 +112,7 @@ def fit_logistic(training: TrainingSet, c: float = 1.0, max_iterations: int = 10
         maxIter=max_iterations,
         weightCol="weight",
     )
-    return fit_estimator(training, estimator, min_partition_rows=6000)
+    return fit_estimator(training, estimator)
 
 
 def fit_forest(
@@ -127,7 +128,7 @@ def fit_forest(
         cacheNodeIds=True,
         seed=presets.SEED,
     )
-    return fit_estimator(training, estimator, min_partition_rows=250)
+    return fit_estimator(training.bounded, estimator)
 
 
 def fit_boosted(
@@ -156,7 +157,7 @@ def fit_boosted(
         maxBins=split_points + 1,
         seed=presets.SEED,
     )
-    rows = training.model_rows(min_partition_rows=6000)
+    rows = training.bounded.model_rows
     if balanced:
         estimator.setWeightCol("weight")
     if holdout:
@@ -166,7 +167,7 @@ def fit_boosted(
 
     def against_rest(label: int) -> Model:
         own = rows.withColumn("label", F.expr(f"double(label = {label})"))
-        return _probabilities_only(estimator.copy().fit(own), f"probability_{label}")
+        return _fit(estimator.copy(), own, f"probability_{label}")
 
     models = map_concurrently(training.spark, against_rest, range(len(training.class_sizes)))
     return SparkClassifier(training.encoding, PipelineModel(models))
@@ -178,10 +179,9 @@ def fit_neighbours(
     return NeighbourClassifier(training.encoding, training.table, neighbours, vote, metric)
 
 
-def fit_estimator(training: TrainingSet, estimator: Estimator, min_partition_rows: int = 2000) -> SparkClassifier:
+def fit_estimator(training: TrainingSet, estimator: Estimator) -> SparkClassifier:
     """Fit any Spark ML classifier that gives probabilities. Column ``weight`` offers it balanced weights."""
-    model = estimator.fit(training.model_rows(min_partition_rows))
-    return SparkClassifier(training.encoding, PipelineModel([_probabilities_only(model, "probability")]))
+    return SparkClassifier(training.encoding, PipelineModel([_fit(estimator, training.model_rows, "probability")]))
 
 
 def vote_shares(nearest: DataFrame, classes: int, ballots: Sequence[tuple[int, str]]) -> DataFrame:
@@ -210,5 +210,8 @@ def _shares(scores: str, classes: int) -> Column:
     return F.expr(f"transform(array({', '.join(entries)}), score -> score / ({' + '.join(entries)}))")
 
 
-def _probabilities_only(model: Model, column: str) -> Model:
+def _fit(estimator: Estimator, rows: DataFrame, column: str) -> Model:
+    """A fitted model that adds nothing but its probabilities, in ``column``."""
+    with fit_slot(rows.sparkSession):
+        model = estimator.fit(rows)
     return model.setProbabilityCol(column).setRawPredictionCol("").setPredictionCol("")

@@ -9,7 +9,9 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,21 +19,17 @@ from pyspark.sql.types import StructType
 
 from lodgelens import presets
 from lodgelens.concurrency import run_concurrently
-from lodgelens.operators.features import group_sizes
+from lodgelens.functions.columns import column
 from lodgelens.operators.neighbours import NeighbourSearch
+from lodgelens.operators.sampling import stratified_sample
 from lodgelens.operators.transforms import Vocabulary, learn_scaling, scaled_columns
+from lodgelens.session import max_fit_rows
 from lodgelens.sources import files
 from lodgelens.sources.tables import read_table, write_table
 from lodgelens.sources.workspace import Staged, checkpoint, stage
 
 LABEL = presets.RATING_CLASS
 
-# The most classes that Spark ML's classifiers accept.
-MAX_CLASSES = 100
-
-_ROWS_PER_PARTITION = 100_000
-_MIN_PARTITIONS = 8
-
 
 @dataclass(frozen=True)
 class Encoding:
@@ -62,11 +60,28 @@ class Encoding:
         """The name of the class that a label stands for."""
         return F.get(self.class_names(), label)
 
-    def vector(self) -> Column:
-        """The sparse Spark ML vector of an encoded example: its indicators, then its numbers.
-
-        Spark has no function from arrays to a sparse vector, but its JSON reader builds one in the JVM.
-        """
+    def with_vector(self, encoded: DataFrame, blended: bool = False) -> DataFrame:
+        """Add ``features``, the Spark ML vector of an encoded example: its indicators, then its numbers."""
+        if blended:
+            return encoded.withColumn("features", self._blended_vector())
+        sizes = self.vocabulary.sizes
+        levels = {
+            f"_level{no}": F.expr(f"IF(codes[{no}] < 0, {size}, codes[{no}] - {end - size})").alias(
+                f"_level{no}", metadata=_nominal(size + 1)
+            )
+            for no, (size, end) in enumerate(zip(sizes, accumulate(sizes), strict=True))
+            if size
+        }
+        numbers = {f"_number{no}": F.expr(f"scaled[{no}] AS _number{no}") for no in range(len(self.scaling))}
+        rows, hot = encoded.select("*", *levels.values(), *numbers.values()), [f"{name}_hot" for name in levels]
+        if levels:
+            # The columns state their numbers of levels, so this fit reads no rows.
+            rows = OneHotEncoder(inputCols=list(levels), outputCols=hot).fit(rows).transform(rows)
+        rows = VectorAssembler(inputCols=[*hot, *numbers], outputCol="features", handleInvalid="keep").transform(rows)
+        return rows.select(*map(column, encoded.columns), F.col("features").alias("features", metadata={"ml_attr": {}}))
+
+    def _blended_vector(self) -> Column:
+        """Spark has no function from positions and fractions to a sparse vector, but its JSON reader builds one."""
         width, numbers = self.vocabulary.width, len(self.scaling)
         indicators = "sort_array(filter(arrays_zip(codes, code_weights), entry -> entry.codes >= 0))"
         positions = ", ".join(str(width + index) for index in range(numbers))
@@ -129,22 +144,30 @@ class TrainingSet:
         return self.table.frame.sparkSession
 
     @cached_property
-    def _vectors(self) -> DataFrame:
-        rows, sizes = self.table.rows, self.class_sizes
-        weights = [rows / (size * sum(map(bool, sizes))) if size else 0.0 for size in sizes]
-        partitions = max(_MIN_PARTITIONS, math.ceil(rows / _ROWS_PER_PARTITION))
-        ordered = self.table.frame.repartition(partitions, "example_id").sortWithinPartitions("example_id")
-        added = {"weight": F.lit(weights)[F.col("label")], "features": self.encoding.vector()}
-        return checkpoint(ordered.withColumns(added).select("example_id", "label", *added))
-
-    def model_rows(self, min_partition_rows: int) -> DataFrame:
+    def model_rows(self) -> DataFrame:
         """The set as Spark ML reads it: ``label``, ``features`` and a ``weight`` that balances the classes.
 
-        Every iteration of a fit is a job over all partitions, so a small set gets few. Their number and order
+        Every iteration of a fit is a job over all partitions, so their number and their size grow alike. Both
         depend on the examples alone, which makes a seed give the same model for any layout of the input.
         """
-        wanted = max(1, self.table.rows // min_partition_rows)
-        return self._vectors.coalesce(wanted) if wanted < _MIN_PARTITIONS else self._vectors
+        rows, sizes = self.table.rows, self.class_sizes
+        weights = [rows / (size * sum(map(bool, sizes))) if size else 0.0 for size in sizes]
+        partitions = math.isqrt(rows) // 25 + 1
+        ordered = self.table.frame.repartition(partitions, "example_id").sortWithinPartitions("example_id")
+        vectors = self.encoding.with_vector(ordered, blended="is_synthetic" in ordered.columns)
+        label = F.col("label").alias("label", metadata=_nominal(len(sizes)))
+        weight = F.lit(weights)[F.col("label")].alias("weight")
+        return checkpoint(vectors.select("example_id", label, weight, "features"))
+
+    @cached_property
+    def bounded(self) -> "TrainingSet":
+        """This set, or if it exceeds ``spark.lodgelens.maxFitRows``, a sample with the same mix of classes."""
+        limit = max_fit_rows(self.spark)
+        if self.table.rows <= limit:
+            return self
+        sizes = [min(size, max(1, size * limit // self.table.rows)) for size in self.class_sizes]
+        sample = stratified_sample(self.table.frame, "label", self.class_sizes, sizes, ["example_id"], "fit rows")
+        return TrainingSet(self.encoding, stage(sample), sizes)
 
 
 def usable(examples: DataFrame) -> DataFrame:
@@ -154,7 +177,9 @@ def usable(examples: DataFrame) -> DataFrame:
 
 def class_sizes(examples: DataFrame) -> dict[str, int]:
     """The number of examples in each class, in the order of the classes' names."""
-    sizes = group_sizes(examples, LABEL, "class_rows")
-    if sizes.rows > MAX_CLASSES:
-        raise ValueError(f"{LABEL} has {sizes.rows} different values, too many to be a class label")
-    return dict(sorted(sizes.frame.collect()))
+    return dict(sorted(examples.groupBy(LABEL).count().collect()))
+
+
+def _nominal(levels: int) -> dict:
+    """Column metadata that tells Spark ML the number of levels, so that it neither counts nor limits them."""
+    return {"ml_attr": {"type": "nominal", "num_vals": levels}}

@@ -27,15 +27,17 @@ class Family:
     fixed: Settings = field(default_factory=dict)
     grid: Grid = field(default_factory=dict)
 
-    def candidates(self, search: str = "fixed", grid: Grid | None = None, seed: int = presets.SEED) -> list[Settings]:
-        """The ``fixed`` settings, every combination of the ``grid``, or ten ``random`` ones."""
+    def candidates(
+        self, search: str = "fixed", grid: Grid | None = None, count: int = RANDOM_CANDIDATES
+    ) -> list[Settings]:
+        """The ``fixed`` settings, every combination of the ``grid``, or ``count`` different ``random`` ones."""
         if search not in SEARCHES:
             raise ValueError(f"unknown search {search!r}; choose from {', '.join(SEARCHES)}")
         if search == "fixed":
             return [self.fixed]
         grid = self.grid if grid is None else grid
         every = [dict(zip(grid, values, strict=True)) for values in itertools.product(*grid.values())]
-        return every if search == "grid" else random.Random(seed).sample(every, min(RANDOM_CANDIDATES, len(every)))
+        return every if search == "grid" or len(every) <= count else random.Random(presets.SEED).sample(every, count)
 
 
 BASELINE = Family("baseline", classifiers.fit_majority)

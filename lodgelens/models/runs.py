@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens.models.families import Settings
+from lodgelens.models.tuning import Trial
 from lodgelens.operators.metrics import leaderboard
 from lodgelens.sources import files
 
@@ -17,7 +18,8 @@ _SCHEMA = """
     experiment string, model_name string, balance_method string, train_rows bigint, added_rows bigint,
     removed_rows bigint, test_rows bigint, feature_count int, cv_folds int, run_id string,
     started_at timestamp, run_status string, params map<string, string>, metrics map<string, double>,
-    classes array<string>, confusion array<bigint>, seconds double, model_version string, error string
+    classes array<string>, confusion array<bigint>, seconds double, model_version string, error string,
+    trials array<struct<settings: map<string, string>, fold_f1: array<double>>>
 """
 
 
@@ -44,6 +46,7 @@ class Run:
     seconds: float | None = None
     model_version: str | None = None
     error: str | None = None
+    trials: list[Trial] = field(default_factory=list)
 
     @property
     def succeeded(self) -> bool:
@@ -57,7 +60,7 @@ class RunLog:
 
     def record(self, run: Run) -> Run:
         """Add a run, or bring its record up to date."""
-        files.write_json(self.spark, files.join(self.folder, f"{run.run_id}.json"), asdict(run))
+        files.replace_json(self.spark, files.join(self.folder, f"{run.run_id}.json"), asdict(run))
         return run
 
     def table(self) -> DataFrame:

@@ -78,8 +78,8 @@ class ModelStore:
         return version
 
     def publish(self, version: str, name: str = DEFAULT) -> None:
-        """Point a name at a saved version."""
-        files.write_json(self.spark, files.join(self.folder, f"{name}.json"), {"version": version})
+        """Point a name at a saved version. If this is interrupted, the name keeps its old version."""
+        files.replace_json(self.spark, files.join(self.folder, f"{name}.json"), {"version": version})
 
     def load(self, name: str = DEFAULT) -> TrainedModel:
         pointer = files.read_json(self.spark, files.join(self.folder, f"{name}.json"))

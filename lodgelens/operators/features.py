@@ -14,7 +14,7 @@ from lodgelens.concurrency import map_concurrently, run_concurrently
 from lodgelens.functions.columns import present, quoted, require
 from lodgelens.functions.listings import rating_class
 from lodgelens.functions.numbers import per_unit
-from lodgelens.functions.text import count_items
+from lodgelens.functions.text import count_bracketed_items, count_items
 from lodgelens.operators.joins import join_lookup
 from lodgelens.operators.tally import Tally
 from lodgelens.sources.tables import conform
@@ -24,8 +24,10 @@ from lodgelens.sources.workspace import Staged, stage
 SUPERSEDED = ("beds", "number_of_reviews")
 
 
-def with_amenity_count(df: DataFrame) -> DataFrame:
-    return df.withColumn("amenity_count", count_items(F.col("amenities"))) if "amenities" in df.columns else df
+def with_amenity_count(df: DataFrame, bracketed: bool = False) -> DataFrame:
+    """Add ``amenity_count``. Set ``bracketed`` for an export that writes its lists as ``["a", "b"]``."""
+    count = count_bracketed_items if bracketed else count_items
+    return df.withColumn("amenity_count", count(F.col("amenities"))) if "amenities" in df.columns else df
 
 
 def with_price_ratios(df: DataFrame) -> DataFrame:

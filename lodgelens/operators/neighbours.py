@@ -2,8 +2,8 @@
 
 A k-d tree grown on a bounded sample cuts the pool into cells. Each query first goes to its own cell, which
 tells it how far its neighbours can be at most, and then only to the other cells within that distance. That
-distance shrinks as the pool grows, so the number of examples a query meets hardly rises. The scheme is that
-of Patwary et al., "PANDA" (2016).
+distance shrinks as the pool grows, but slowly with this many features: a pool ten times as large costs each
+query two to three times the distances. The scheme is that of Patwary et al., "PANDA" (2016).
 
 No cell can overwhelm a task: surplus copies of a vector leave the pool, since they can never win a tie, and
 a crowded cell is dealt out into shards of its examples and chunks of its queries.
@@ -11,7 +11,7 @@ a crowded cell is dealt out into shards of its examples and chunks of its querie
 
 import math
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from lodgelens.functions.numbers import RANKING_DECIMALS, random_fraction
 from lodgelens.functions.vectors import INDICATOR_SLOTS, Box, Points, Tree, closest
 from lodgelens.operators.joins import join_lookup
 from lodgelens.operators.ranking import first_rows
+from lodgelens.operators.sampling import bounded_sample
 from lodgelens.session import rows_per_task
 from lodgelens.sources.tables import literal_table
 from lodgelens.sources.workspace import Staged, bounded, checkpoint, ship_package
@@ -37,13 +38,16 @@ _SAMPLE_PER_CELL = 48
 # Fewer examples or queries than this are not worth a task of their own.
 _MIN_TASK_ROWS = 1000
 
+# The reaches that calibration tries. The last one is exact.
+_REACHES = (0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
+
 _VECTOR = ["scaled", "codes", "code_weights"]
 _EXAMPLE = "example_id bigint, label int, scaled array<double>, codes array<int>, code_weights array<double>"
 _FOUND = "found array<struct<neighbour_id: bigint, neighbour_label: int, cost: double>>"
 
 # What every row that is sent to a cell carries: its own cell is its home, and its limit caps the cost.
-_TRAVELLING = ["example_id", "label", *_VECTOR, "root", "is_query", "home", "limit"]
-_TRAVELLING_TYPES = f"{_EXAMPLE}, root int, is_query boolean, home int, limit double"
+_TRAVELLING = ["example_id", "label", *_VECTOR, "reach", "root", "is_query", "home", "limit"]
+_TRAVELLING_TYPES = f"{_EXAMPLE}, reach double, root int, is_query boolean, home int, limit double"
 
 
 @dataclass(frozen=True)
@@ -52,7 +56,7 @@ class NeighbourSearch:
 
     With ``classes``, the number of labels, a query looks only among the examples of its own label. A
     ``reach`` below 1 skips regions beyond that share of the cost of the last neighbour so far, which is faster
-    but no longer exact.
+    but no longer exact; ``calibrated`` finds the reach that a given recall needs.
     """
 
     numeric_features: int
@@ -72,10 +76,7 @@ class NeighbourSearch:
         ``neighbour_label``, ``distance`` and ``is_equal``. Squared Euclidean or Manhattan distances rank at nine
         decimals, and the lower id wins a tie. Set ``skip_self`` if the queries are part of the pool.
         """
-        found = self._candidates(queries, pool, count + skip_self).selectExpr("example_id", "label", "inline(found)")
-        if skip_self:
-            found = found.where("example_id != neighbour_id")
-        found = found.withColumn("rounded", F.expr(f"rint(cost * 1e{RANKING_DECIMALS})"))
+        found = self._found(queries.withColumn("reach", F.lit(self.reach)), pool, count, skip_self)
         return first_rows(found, ["example_id"], ["rounded", "neighbour_id"], count, "neighbour_rank").selectExpr(
             "example_id",
             "label",
@@ -86,6 +87,27 @@ class NeighbourSearch:
             "rounded = 0 AS is_equal",
         )
 
+    def calibrated(self, pool: Staged, count: int, recall: float = 0.95, probes: int = 500) -> "NeighbourSearch":
+        """This search with the least reach that gives the pool's own examples this share of their true neighbours.
+
+        What a reach finds depends on the data and falls as they grow. So up to ``probes`` examples, drawn by hash,
+        search the whole pool at every reach, the exact one among them, in one go.
+        """
+        drawn = bounded_sample(pool.frame, probes, ["example_id"], "reach probes", pool.rows)
+        found = self._found(drawn.withColumn("reach", F.explode(F.lit(list(_REACHES)))), pool, count, skip_self=True)
+        costs = first_rows(found, ["example_id", "reach"], ["rounded"], count, "place").toPandas()
+        exact = costs[costs.reach == 1]
+        hits = costs[costs.rounded <= costs.example_id.map(exact.groupby("example_id").rounded.max())]
+        return replace(self, reach=min(each for each in _REACHES if (hits.reach == each).sum() >= recall * len(exact)))
+
+    def _found(self, queries: DataFrame, pool: Staged, count: int, skip_self: bool) -> DataFrame:
+        """Each query's candidates, one per row, with their ``rounded`` cost. A query brings its own ``reach``."""
+        lists = self._candidates(queries, pool, count + skip_self)
+        found = lists.selectExpr("example_id", "label", "reach", "inline(found)")
+        if skip_self:
+            found = found.where("example_id != neighbour_id")
+        return found.withColumn("rounded", F.expr(f"rint(cost * 1e{RANKING_DECIMALS})"))
+
     @property
     def _power(self) -> int:
         return POWERS[self.metric]
@@ -111,8 +133,9 @@ class NeighbourSearch:
 
     def _rooted(self, examples: DataFrame, is_query: bool) -> DataFrame:
         """Add the ``root`` of the tree that holds each example: its class's own, or the one for all."""
-        root = "label" if self.classes else "0"
-        return examples.selectExpr("example_id", "label", *_VECTOR, f"{root} AS root", f"{is_query} AS is_query")
+        root, reach = "label" if self.classes else "0", "double(reach)" if is_query else "1D"
+        added = f"{reach} AS reach", f"{root} AS root", f"{is_query} AS is_query"
+        return examples.selectExpr("example_id", "label", *_VECTOR, *added)
 
     def _points(self, examples: pa.Table) -> Points:
         return Points.of(examples, self.numeric_features, self.text_features)
@@ -167,7 +190,7 @@ class NeighbourSearch:
         def visit(meeting: pa.Table) -> pa.Table:
             queries = self._search(meeting, count)
             home, root, shards = (meeting[name][0].as_py() for name in ("cell", "root", "shards"))
-            radius = queries["limit"].to_numpy() * self.reach
+            radius = queries["limit"].to_numpy() * queries["reach"].to_numpy()
             trips = [
                 np.stack([rows, np.full_like(rows, cell)])
                 for cell, rows in shared_tree.value.reach(self._points(queries), root, radius, self._power)
@@ -182,9 +205,9 @@ class NeighbourSearch:
 
     def _search_further(self, meetings: GroupedData, count: int) -> DataFrame:
         def visit(meeting: pa.Table) -> pa.Table:
-            return self._search(meeting, count).select(["example_id", "label", "found"])
+            return self._search(meeting, count).select(["example_id", "label", "reach", "found"])
 
-        return meetings.applyInArrow(visit, f"example_id bigint, label int, {_FOUND}")
+        return meetings.applyInArrow(visit, f"example_id bigint, label int, reach double, {_FOUND}")
 
     def _search(self, meeting: pa.Table, count: int) -> pa.Table:
         """Within one task: the queries, with the nearest examples as ``found`` and their ``limit`` lowered."""
@@ -192,7 +215,7 @@ class NeighbourSearch:
         examples = meeting.filter(pc.invert(meeting["is_query"])).sort_by("example_id")
         limit = queries["limit"].to_numpy().copy()
         points, pool = self._points(queries), self._points(examples)
-        query, example, cost = closest(points, pool, limit, count, self._power, self.reach)
+        query, example, cost = closest(points, pool, limit, count, self._power, queries["reach"].to_numpy())
         fields = [examples[name].take(example).combine_chunks() for name in ("example_id", "label")]
         found = pa.StructArray.from_arrays([*fields, cost], ["neighbour_id", "neighbour_label", "cost"])
         queries = queries.drop_columns("limit").append_column("limit", pa.array(limit))

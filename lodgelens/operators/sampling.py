@@ -4,9 +4,11 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lodgelens import presets
 from lodgelens.functions.numbers import random_fraction
+from lodgelens.operators.ranking import first_rows
 
 
 def bounded_sample(
@@ -21,5 +23,19 @@ def bounded_sample(
     if total <= rows:
         return df
     draw = random_fraction(presets.SEED, purpose, *key)
-    contenders = df.where(draw < (rows + 8 * math.sqrt(rows) + 16) / total)
-    return contenders.orderBy(draw).limit(rows)
+    return df.where(draw < _highest_draw(rows, total)).orderBy(draw).limit(rows)
+
+
+def stratified_sample(
+    df: DataFrame, stratum: str, totals: Sequence[int], rows: Sequence[int], key: Sequence[str], purpose: str
+) -> DataFrame:
+    """``bounded_sample`` within each stratum. Strata are numbered from 0; stratum ``s`` has ``totals[s]`` rows."""
+    draw, own = random_fraction(presets.SEED, purpose, *key), F.col(stratum)
+    contenders = df.where(draw < F.lit(list(map(_highest_draw, rows, totals)))[own])
+    placed = first_rows(contenders, [stratum], [draw, *key], max(rows), "_place")
+    return placed.where(F.col("_place") <= F.lit(list(rows))[own]).drop("_place")
+
+
+def _highest_draw(rows: int, total: int) -> float:
+    """A bound on the draws of the lowest ``rows`` of ``total``, eight standard deviations above its expectation."""
+    return (rows + 8 * math.sqrt(rows) + 16) / max(total, 1)

@@ -1,7 +1,9 @@
 """General feature transforms: indicator columns, scaling and classes by quantile. Absent columns are skipped."""
 
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +15,8 @@ from lodgelens.operators.ranking import numbered
 from lodgelens.operators.tally import Tally, melt
 from lodgelens.sources.workspace import Staged, stage
 
-# Spark plans degrade beyond a few thousand columns; wider encodings use the list form.
-MAX_INDICATOR_COLUMNS = 2000
+# Spark plans degrade beyond a few thousand columns.
+MANY_COLUMNS = 2000
 
 NO_INDICATOR = -1
 
@@ -51,6 +53,12 @@ class Vocabulary:
     def width(self) -> int:
         return self.table.rows
 
+    @cached_property
+    def sizes(self) -> list[int]:
+        """The number of indicators of each column."""
+        counted = dict(self.table.gathered().groupBy("column_name").count().collect())
+        return [counted.get(name, 0) for name in self.columns]
+
     def with_codes(self, df: DataFrame) -> DataFrame:
         """Add ``codes``: for each column, the position of the row's value, or ``NO_INDICATOR``."""
         values = df.withColumns({f"_value{no}": column(name).cast("string") for no, name in enumerate(self.columns)})
@@ -89,8 +97,8 @@ def indicator_columns(df: DataFrame, columns: Sequence[str], drop_first: bool =
     Values that differ only in case give columns that only ``spark.sql.caseSensitive`` tells apart.
     """
     vocabulary = Vocabulary.of(df, columns, drop_first)
-    if vocabulary.width > MAX_INDICATOR_COLUMNS:
-        raise ValueError(f"{vocabulary.width} indicators are too many for columns; use with_indicator_lists")
+    if vocabulary.width > MANY_COLUMNS:
+        warnings.warn(f"{vocabulary.width} columns will be slow to plan; consider with_indicator_lists", stacklevel=2)
     indicators = [
         column(name).cast("string").eqNullSafe(value).cast("int").alias(f"{name}_{value}")
         for name, value, _ in sorted(vocabulary.table.frame.collect(), key=lambda entry: entry.position)

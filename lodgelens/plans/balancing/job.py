@@ -19,13 +19,8 @@ def balance_examples(spark: SparkSession, examples_path: str, output_dir: str, m
     preset = balancing.preset(method)
     original = TrainingSet.of(read_table(spark, examples_path, schemas.EXAMPLES))
     balanced, encoding = balancing.balance(original, preset), original.encoding
-    vectors = balanced.members.where("NOT removed").select(
-        "example_id",
-        encoding.class_of().alias(LABEL),
-        "label",
-        "is_synthetic",
-        encoding.vector().alias("features"),
-    )
+    vectors = encoding.with_vector(balanced.members.where("NOT removed"), blended=True)
+    vectors = vectors.select("example_id", encoding.class_of().alias(LABEL), "label", "is_synthetic", "features")
     run_concurrently(
         spark,
         lambda: write_table(vectors, files.join(output_dir, "balanced")),

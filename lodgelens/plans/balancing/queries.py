@@ -9,9 +9,6 @@ from lodgelens.plans.balancing.job import balance_examples
 from lodgelens.sources.tables import load, table_path
 from lodgelens.sources.workspace import new_folder
 
-# The approximate search skips regions that cannot come within this share of the squared distance so far.
-APPROXIMATE_REACH = 0.6
-
 
 def sample_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled example's weight against class imbalance, in a full and a mild form."""
@@ -59,7 +56,7 @@ def tomek_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near neighbours of the same class for every example, nearly always the nearest, with true distances."""
     training = TrainingSet.of(load(spark, data_dir, "train_examples"))
-    search = training.encoding.search(same_class=True, reach=APPROXIMATE_REACH)
+    search = training.encoding.search(same_class=True).calibrated(training.table, balancing.BLEND_NEIGHBOURS)
     nearest = search.nearest(training.table.frame, training.table, balancing.BLEND_NEIGHBOURS, skip_self=True)
     return nearest.select("example_id", "neighbour_rank", "neighbour_id", "distance")
 

@@ -48,17 +48,19 @@ def train_models(
     grids: Mapping[str, Grid] | None = None,
     folds: int = 3,
     experiment: str | None = None,
+    draws: int = families.RANDOM_CANDIDATES,
 ) -> Suite:
     """Train each model under each balancing preset on a folder's ``train_examples`` and ``test_examples``.
 
-    ``search`` is ``fixed``, ``grid`` or ``random``, and ``grids`` replaces the grid of the models it names.
-    Every run is recorded under ``runs`` and its model saved under ``models``; one that fails is recorded as
-    such and does not stop the rest. The best by cross-validation becomes the default model, so the test rows
-    decide nothing. With 0 ``folds``, which only single candidates allow, no default is published.
+    ``search`` is ``fixed``, ``grid`` or ``random``, which ``draws`` so many candidates per model, and ``grids``
+    replaces the grid of the models it names. Every run is recorded under ``runs`` with all its trials, and its
+    model is saved under ``models``; one that fails is recorded as such and does not stop the rest. The best by
+    cross-validation becomes the default model, so the test rows decide nothing. With 0 ``folds``, which only
+    single candidates allow, no default is published.
     """
     chosen = families.resolve(models)
     presets = {name: balancing.preset(name) for name in balance_methods}
-    candidates = {family.name: family.candidates(search, (grids or {}).get(family.name)) for family in chosen}
+    candidates = {family.name: family.candidates(search, (grids or {}).get(family.name), draws) for family in chosen}
     if not folds and any(len(listed) > 1 for listed in candidates.values()):
         raise ValueError("choosing among several candidates needs cross-validation folds")
 
@@ -120,13 +122,14 @@ class _Trainer:
         self.run_log.record(run)
         start = time.monotonic()
         try:
-            best = tuning.best_trial(tuning.cross_validate(family, candidates, folds))
+            trials = tuning.cross_validate(family, candidates, folds)
+            best = tuning.best_trial(trials)
             model = TrainedModel.fit(family, training, best.settings)
             name = family.name if run.balance_method == "none" else f"{family.name}-{run.balance_method}"
             version, (scores, confusion) = run_concurrently(
                 training.spark, lambda: self.store.save(model, name), lambda: self._evaluate(model)
             )
-            run = replace(run, run_status="FINISHED", params=best.settings, model_version=version)
+            run = replace(run, run_status="FINISHED", params=best.settings, trials=trials, model_version=version)
             scores["cv_f1_macro"] = best.cv_f1_macro
             run = replace(run, metrics=scores, classes=self.classes, confusion=confusion)
             log.info("%s: test macro F1 %s with %s", name, scores.get("test_f1_macro"), best.settings)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lodgelens.models import families, tuning
 from lodgelens.models.classifiers import SparkClassifier
-from lodgelens.models.encoding import LABEL, TrainingSet, class_sizes, usable
+from lodgelens.models.encoding import LABEL, TrainingSet, usable
 from lodgelens.models.families import Family
+from lodgelens.models.importance import permutation_importance
 from lodgelens.models.trained import ModelStore, TrainedModel
 from lodgelens.operators.transforms import hot_positions
 from lodgelens.plans.training.job import train_models
@@ -18,6 +19,9 @@ from lodgelens.sources.workspace import new_folder
 _TEST_SCORES = {"test_accuracy": "double", "test_f1_macro": "double"}
 _TRIAL = {"fold_f1": "array<double>", "cv_f1_macro": "double", "is_best": "boolean"}
 
+# How reports name two settings: the penalty as it is usually written, and the limit of a booster that stops early.
+_REPORTED_NAMES = {"c": "C", "rounds": "max_rounds"}
+
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels and features of both splits as models see them. The encoding is learned on train and saved."""
@@ -40,8 +44,9 @@ def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest training class as the prediction for every test example: the floor for real models."""
-    sizes = class_sizes(usable(load(spark, data_dir, "train_examples")))
-    majority = F.lit(max(sizes, key=sizes.get, default=None)).cast("string")
+    sizes = usable(load(spark, data_dir, "train_examples")).groupBy(LABEL).count()
+    largest = sizes.orderBy(F.desc("count"), LABEL).first()
+    majority = F.lit(largest[LABEL] if largest else None).cast("string")
     guesses = _tests(spark, data_dir).select("example_id", F.col(LABEL).alias("actual"), majority.alias("predicted"))
     return guesses.where("predicted IS NOT NULL").withColumn("is_correct", F.expr("actual = predicted"))
 
@@ -132,6 +137,26 @@ def train_fixed_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_table(spark, rows, {**described, **scores, "is_default": "boolean"})
 
 
+def train_random_search_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune four model families by random search. Every trial is listed, and each family's best is tested."""
+    models = ["logistic_regression", "random_forest", "knn", "early_stopped_boosting"]
+    rows = []
+    for run in train_models(spark, data_dir, new_folder(spark, "random-suite"), models, search="random").runs:
+        for no, trial in enumerate(run.trials, start=1):
+            settings = sorted(f"{_REPORTED_NAMES.get(name, name)}={value}" for name, value in trial.settings.items())
+            is_best = trial.settings == run.params
+            scores = trial.fold_f1, trial.cv_f1_macro, is_best, run.metrics.get("test_f1_macro") if is_best else None
+            rows.append((run.model_name, no, settings, run.train_rows, *scores))
+    described = {"model_name": "string", "candidate_no": "int", "settings": "array<string>", "train_rows": "bigint"}
+    return literal_table(spark, rows, {**described, **_TRIAL, "test_f1_macro": "double"})
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features drive the forest's predictions: how far its test score falls when each is shuffled."""
+    model = TrainedModel.fit(families.RANDOM_FOREST, _training(spark, data_dir))
+    return permutation_importance(model, _tests(spark, data_dir))
+
+
 def train_balanced_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the logistic regression under four balancing presets, and compare them on the untouched test set."""
     methods = ("none", "mild_smote", "borderline", "smote_tomek")

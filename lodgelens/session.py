@@ -1,4 +1,4 @@
-"""Session defaults, and the two size limits by which operators choose how to spread their work."""
+"""Session defaults, and the size limits by which operators choose how to spread their work."""
 
 import functools
 import math
@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 SMALL_TABLE_ROWS = "spark.lodgelens.smallTableRows"
 ROWS_PER_TASK = "spark.lodgelens.rowsPerTask"
+MAX_FIT_ROWS = "spark.lodgelens.maxFitRows"
 
 _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -23,9 +24,6 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
@@ -64,6 +62,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
 
 
+def max_fit_rows(spark: SparkSession) -> int:
+    """The most labelled rows that a tree ensemble, which passes over them thousands of times, is fitted to."""
+    return int(spark.conf.get(MAX_FIT_ROWS, "500000"))
+
+
 def task_count(spark: SparkSession, rows: int) -> int:
     """Enough tasks for ``rows`` rows, and for every core to have one."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task(spark)))

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import pyarrow.parquet as pq
@@ -77,15 +77,18 @@ def assert_same_rows(found: DataFrame | Iterable[Sequence], expected: DataFrame
         assert _is_close(found_row, expected_row), f"\n   found {found_row}\nexpected {expected_row}"
 
 
+def size_limits(spark: SparkSession, small_table_rows: int, rows_per_task: int) -> AbstractContextManager:
+    return session_settings(spark, {SMALL_TABLE_ROWS: small_table_rows, ROWS_PER_TASK: rows_per_task})
+
+
 @contextmanager
-def size_limits(spark: SparkSession, small_table_rows: int, rows_per_task: int) -> Iterator[None]:
-    limits = {SMALL_TABLE_ROWS: small_table_rows, ROWS_PER_TASK: rows_per_task}
-    for name, limit in limits.items():
-        spark.conf.set(name, str(limit))
+def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    for name, setting in settings.items():
+        spark.conf.set(name, str(setting))
     try:
         yield
     finally:
-        for name in limits:
+        for name in settings:
             spark.conf.unset(name)
 
 

@@ -63,9 +63,17 @@ def test_indicator_columns(spark, drop_first):
     assert_same_rows(found, [(no, *flags[drop_first:]) for no, flags in enumerate([(0, 1), (1, 0), (0, 0)])])
 
 
-def test_too_many_indicators_for_columns(spark):
-    with pytest.raises(ValueError, match="too many"):
-        transforms.indicator_columns(spark.range(transforms.MAX_INDICATOR_COLUMNS + 1), ["id"])
+def test_thousands_of_indicator_columns_come_with_a_warning(spark):
+    count = transforms.MANY_COLUMNS + 1
+    with pytest.warns(UserWarning, match="with_indicator_lists"):
+        wide = transforms.indicator_columns(spark.range(count).selectExpr("id", "id AS key"), ["id"])
+    row = wide.where("key = 1234").first()
+    assert len(row) == count + 1 and sum(row[1:]) == row.id_1234 == 1
+
+
+def test_amenities_in_brackets(spark):
+    df = table(spark, "no int, amenities string", enumerate(['["TV, cable", "Wifi"]', "TV, Wifi", None]))
+    assert_same_rows(features.with_amenity_count(df, bracketed=True).drop("amenities"), enumerate([2, 0, 0]))
 
 
 @pytest.mark.parametrize(

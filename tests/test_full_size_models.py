@@ -48,6 +48,18 @@ def test_forest_random_search(spark, data_dir):
     assert best.cv_f1_macro == max(row.cv_f1_macro for row in rows) >= USEFUL_F1
 
 
+def test_random_search_suite(spark, data_dir):
+    rows = queries.train_random_search_suite(spark, data_dir).collect()
+    assert len({(row.model_name, *row.settings) for row in rows}) == len(rows) == 34
+    best = {row.model_name: row.test_f1_macro for row in rows if row.is_best}
+    assert best.pop("knn") >= 0.4 and len(best) == 3 and min(best.values()) >= USEFUL_F1
+
+
+def test_feature_importance(spark, data_dir):
+    first = by_key(queries.feature_importance(spark, data_dir), "feature_rank")[1]
+    assert first.feature == "amenity_count" and first.importance > 0.08 and first.base_f1 >= USEFUL_F1
+
+
 def test_tuned_logistic_regression(spark, data_dir, held_out):
     [run] = queries.train_tuned_model(spark, data_dir).collect()
     confusion = np.reshape(run.confusion, (3, 3))

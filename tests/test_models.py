@@ -1,6 +1,7 @@
 """Encoding, fitting, saving, tuning and the training job."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -16,9 +17,12 @@ from lodgelens.models.runs import RunLog
 from lodgelens.models.trained import ModelStore, TrainedModel
 from lodgelens.plans.training import queries
 from lodgelens.plans.training.job import train_models
+from lodgelens.session import MAX_FIT_ROWS
+from lodgelens.sources import files
 from lodgelens.sources.tables import table_path, write_table
+from lodgelens.sources.workspace import stage
 from tests.support.examples import CLASSES, Dense, macro_f1, made_up_examples, usable_examples
-from tests.support.frames import assert_same_rows, records
+from tests.support.frames import assert_same_rows, records, session_settings
 
 # The class follows one feature, which a few small trees are enough to find.
 FEW_TREES = {"rounds": 4, "trees": 20, "max_depth": 4}
@@ -122,6 +126,50 @@ def test_one_class_is_always_predicted_and_none_is_an_error(train, held_out):
         TrainedModel.fit(families.BASELINE, TrainingSet.of(train.limit(0)))
 
 
+def test_more_than_a_hundred_classes(spark, tmp_path):
+    examples = [each | {"rating_category": f"class {no % 101:03}"} for no, each in enumerate(made_up_examples(205))]
+    for name in ("train_examples", "test_examples"):
+        stored = write_table(records(spark, schemas.EXAMPLES, examples), table_path(tmp_path, name))
+    assert {row.predicted for row in queries.majority_baseline(spark, tmp_path).collect()} == {"class 000"}
+    forest = TrainedModel.fit(families.RANDOM_FOREST, TrainingSet.of(stored), {"trees": 2, "max_depth": 2})
+    assert len(forest.predict(stored).first().probabilities) == 101
+
+
+def test_trees_are_fitted_to_a_bounded_sample_with_the_same_mix_of_classes(spark, training):
+    assert training.bounded is training
+    with session_settings(spark, {MAX_FIT_ROWS: 100}):
+        limited, reshuffled = replace(training), replace(training, table=stage(training.table.frame.repartition(5)))
+        [tree] = TrainedModel.fit(families.RANDOM_FOREST, limited, {"trees": 1, "min_leaf": 60}).classifier.models.stages
+        assert_same_rows(limited.bounded.table.frame, reshuffled.bounded.table.frame)
+    drawn = Counter(row.label for row in limited.bounded.model_rows.collect())
+    assert [drawn[label] for label in range(3)] == [size // 6 for size in training.class_sizes]
+    assert tree.totalNumNodes == 1
+
+
+def test_original_and_blended_examples_get_their_vectors_alike(training):
+    plain, blended = (training.encoding.with_vector(training.table.frame, each).collect() for each in (False, True))
+    expected = Dense.of(usable_examples(made_up_examples(600))).vectors
+    for rows in (plain, blended):
+        np.testing.assert_allclose([row.features.toArray() for row in sorted(rows)], expected, atol=1e-12)
+
+
+def test_an_interrupted_publication_keeps_the_old_default(spark, training, tmp_path, monkeypatch):
+    store, write_bytes = ModelStore(spark, str(tmp_path)), files.write_bytes
+    store.publish(store.save(TrainedModel.fit(families.BASELINE, training)))
+    newer = store.save(TrainedModel.fit(families.KNN, training))
+
+    def stop_halfway(spark, path, content):
+        write_bytes(spark, path, content[:5])
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_bytes", stop_halfway)
+        store.publish(newer)
+    assert store.load().name == "baseline"
+    store.publish(newer)
+    assert store.load().name == "knn"
+
+
 def test_random_search_draws_ten_different_candidates_repeatably():
     drawn = families.RANDOM_FOREST.candidates("random")
     assert drawn == families.RANDOM_FOREST.candidates("random")

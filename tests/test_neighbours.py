@@ -4,6 +4,7 @@ import json
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from lodgelens import schemas
@@ -180,6 +181,32 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark, data_dir, dense)
     assert hits / len(found) >= 0.9
 
 
+def test_calibration_keeps_the_recall_where_a_fixed_reach_loses_it(spark):
+    points = pd.DataFrame(np.random.default_rng(1).normal(size=(6000, 4)), columns=list("abcd"))
+    points /= points.std(ddof=0)
+    examples = spark.createDataFrame(points.assign(example_id=points.index, rating_category="only"))
+    training, points = TrainingSet.of(examples, [], list("abcd")), points.to_numpy()
+    fifth = np.array([np.partition(np.linalg.norm(points - point, axis=1), 5)[5] for point in points])
+
+    def recall(search):
+        found = search.nearest(training.table.frame, training.table, 5, skip_self=True).toPandas()
+        return (found.distance <= fifth[found.example_id] + 1e-9).mean()
+
+    fixed = training.encoding.search(reach=0.01)
+    calibrated = fixed.calibrated(training.table, 5)
+    assert recall(fixed) < 0.93 <= recall(calibrated) and calibrated.reach < 1
+
+
+def test_synthetic_examples_get_unused_ids_among_the_most_extreme_ones(spark):
+    examples = made_up_examples(60)
+    for example, extreme in zip(examples, (2**63 - 1, 2**63 - 70, -(2**63))):
+        example["example_id"] = extreme
+    training = TrainingSet.of(records(spark, schemas.EXAMPLES, examples))
+    members = balancing.balance(training, balancing.Balancing(100, remove_links=True)).members.toPandas()
+    assert members.example_id.is_unique and len(members) == 3 * max(training.class_sizes)
+    assert members.sort_values("member_no").groupby("label").is_synthetic.is_monotonic_increasing.all()
+
+
 def test_knn_classifier(spark, data_dir, dense):
     tests = Dense.of(usable_examples(data_dir, "test_examples"), usable_examples(data_dir))
     shares = [dense.vote(vector) for vector in tests.vectors]
