@@ -1,4 +1,7 @@
-"""The tables behind charts: boxes, histograms, density curves, trends, scatter points and map layers."""
+"""The tables behind charts: boxes, histograms, density curves, trends, scatter points and map layers.
+
+A ``source`` is a table, or a tally of it by the same groups, from which several charts follow without a scan.
+"""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -43,24 +46,25 @@ def boxes(tally: Tally) -> DataFrame:
     )
 
 
-def histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
+def histograms(source: DataFrame | Tally, bins: Mapping[str, int]) -> DataFrame:
     """Equal-width histograms, with ``bins`` giving each column's number of bins. Empty bins are listed.
 
     A bin holds its lower edge, and the last one also its upper edge. A constant column spans one unit.
     """
-    values = melt(df, list(bins)).where("value IS NOT NULL")
+    values = _weighted_values(source, list(bins), [])
     bin_counts = ", ".join(f"{text_literal(name)}, {count}" for name, count in bins.items())
     spans = stage(
         values.groupBy("column_name")
         .agg(
-            F.expr("count(*) AS total"),
+            F.expr("sum(n) AS total"),
             F.expr("min(value) - IF(min(value) = max(value), 0.5D, 0) AS low"),
             F.expr("max(value) + IF(min(value) = max(value), 0.5D, 0) AS high"),
         )
         .selectExpr("*", f"map({bin_counts})[column_name] AS bins", "(high - low) / bins AS width")
     )
     bin_no = F.expr(f"int(least(floor((value - low + {EDGE_TOLERANCE}) / width), bins - 1)) + 1 AS bin_no")
-    filled = join_lookup(values, spans, ["column_name"], "inner").groupBy("column_name", bin_no).count()
+    binned = join_lookup(values, spans, ["column_name"], "inner").groupBy("column_name", bin_no)
+    filled = binned.agg(F.expr("sum(n) AS count"))
     return (
         spans.frame.selectExpr("*", "explode(sequence(1, bins)) AS bin_no")
         .join(filled, ["column_name", "bin_no"], "left")
@@ -76,7 +80,7 @@ def histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
 
 
 def density_curves(
-    df: DataFrame,
+    source: DataFrame | Tally,
     columns: Sequence[str],
     by: Sequence[str] = (),
     points: int = 1000,
@@ -91,14 +95,19 @@ def density_curves(
     after the scan does not grow with the rows.
     """
     keys = [*by, "column_name"]
-    values = melt(df, columns, by).dropna()
+    values = _weighted_values(source, columns, by)
+    if isinstance(source, Tally):
+        summary = source.only(*columns).describe().dropna(subset=keys)
+    else:
+        figures = "count(*) AS value_count", "min(value) AS min_value", "max(value) AS max_value", "std(value) AS sd"
+        summary = values.groupBy(keys).agg(*map(F.expr, figures))
     grids = stage(
-        values.groupBy(keys)
-        .agg(
-            F.expr("count(*) AS total"),
-            F.expr("min(value) AS low"),
-            F.expr("max(value) - min(value) AS span"),
-            F.expr("stddev_samp(value) * pow(count(*), -0.2) AS bandwidth"),
+        summary.selectExpr(
+            *keys,
+            "value_count AS total",
+            "min_value AS low",
+            "max_value - min_value AS span",
+            "sd * pow(value_count, -0.2) AS bandwidth",
         )
         .where(f"total >= {min_values} AND span > 0 AND bandwidth > 0 AND NOT isnan(bandwidth)")
         .withColumn("margin", F.expr(f"{margin_ranges}D * span + {margin_bandwidths}D * bandwidth"))
@@ -111,7 +120,7 @@ def density_curves(
     pooled = (
         join_lookup(values, grids, keys, "inner")
         .groupBy(*keys, "bandwidth", "origin", "step", F.expr(f"floor((value - origin) / bandwidth * {fineness})"))
-        .agg(F.expr("count(*) AS n"), F.expr("avg(value - origin) AS centre"))
+        .agg(F.expr("sum(n) AS n"), F.expr("sum(n * (value - origin)) / sum(n) AS centre"))
     )
     first = f"int(greatest(floor((centre - {_KERNEL_REACH} * bandwidth) / step), 0))"
     last = f"int(least(ceil((centre + {_KERNEL_REACH} * bandwidth) / step), {points - 1}))"
@@ -126,6 +135,7 @@ def density_curves(
         .selectExpr(
             *keys,
             "point + 1 AS point_no",
+            "total AS value_count",
             "origin + point * step AS x",
             "bandwidth",
             f"coalesce(height, 0) / (total * bandwidth * {math.sqrt(math.tau)}D) AS density",
@@ -133,9 +143,9 @@ def density_curves(
     )
 
 
-def violins(df: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
+def violins(source: DataFrame | Tally, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The outlines of violin charts: density curves of 100 points that end two bandwidths past the data."""
-    return density_curves(df, measures, by, points=100, margin_ranges=0.0, margin_bandwidths=2.0)
+    return density_curves(source, measures, by, points=100, margin_ranges=0.0, margin_bandwidths=2.0)
 
 
 def binned_trend(df: DataFrame, along: str, means: Mapping[str, str], bins: int = 10) -> DataFrame:
@@ -179,14 +189,27 @@ def scatter_points(df: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
-def with_colour_scale(df: DataFrame, measure: str, name: str, low: float = 0.01, high: float = 0.99) -> DataFrame:
-    """Add the measure clipped to two of its quantiles, so that a few extremes cannot flatten the colours."""
-    limits = Tally.of(df, [measure]).quantiles(low=low, high=high).first()
-    return df.withColumn(name, clip(column(measure), limits.low, limits.high) if limits else column(measure))
+def with_map_styles(points: DataFrame, place: str, measure: str, category: str, names: Sequence[str]) -> DataFrame:
+    """Add three columns that style the points of a map, all learned in one scan.
 
-
-def with_category_code(df: DataFrame, category: str, name: str) -> DataFrame:
-    """Add the position, from 0, of each row's category among the sorted categories present."""
-    categories = stage(df.select(category).dropna().distinct())
-    codes = numbered(categories, [], [category], name).selectExpr(category, f"int({name} - 1) AS {name}")
-    return join_lookup(df, categories.reduced_to(codes), [category])
+    In the order of ``names``: the number of points of each ``place``; the ``measure`` clipped to its 1st and 99th
+    percentiles, so that a few extremes cannot flatten the colours; and the position of the ``category``, from 0.
+    """
+    size, shade, code = names
+    tally = Tally.of(points, [measure], by=[place, category])
+    limits = tally.regrouped().quantiles(low=0.01, high=0.99).first()
+    sizes = tally.table.reduced_to(tally.counts.groupBy(place).agg(F.sum("n").alias(size)))
+    categories = tally.table.reduced_to(tally.counts.select(category).dropna().distinct())
+    codes = numbered(categories, [], [category], code).selectExpr(category, f"int({code} - 1) AS {code}")
+
+    styled = join_lookup(points, sizes, [place], fact_count=size)
+    styled = join_lookup(styled, categories.reduced_to(codes), [category], keys_from=points)
+    styled = styled.withColumn(shade, clip(column(measure), limits.low, limits.high) if limits else column(measure))
+    return styled.select(*map(column, points.columns), *names)
+
+
+def _weighted_values(source: DataFrame | Tally, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Each non-null ``value`` of each group and ``column_name``, standing for ``n`` rows."""
+    if isinstance(source, Tally):
+        return source.only(*columns).counts.dropna()
+    return melt(source, columns, by).dropna().withColumn("n", F.lit(1))

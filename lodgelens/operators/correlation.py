@@ -66,7 +66,8 @@ def spearman(df: DataFrame, pairs: Sequence[Pair], complete: bool = False) -> Da
     weights = [f"n{j}" for j in partners]
     running = running_totals(layout.partner_counts(values, partners), ["axis"], ["value"], weights)
     mid_ranks = ", ".join(f"{n}_before + ({n} + 1) / 2" for n in weights)
-    ranks = stage(running.selectExpr("axis", "value", f"array({mid_ranks}) AS ranks"))
+    holders = f"array_max(array({', '.join(weights)}))"
+    ranks = stage(running.selectExpr("axis", "value", f"array({mid_ranks}) AS ranks", f"{holders} AS holders"))
 
     sizes = {} if ranks.is_small else dict(ranks.frame.groupBy("axis").count().collect())
     tied = [axis for axis in layout.axes if sizes.get(axis, 0) <= small_table_rows(spark) / len(layout.axes)]
@@ -75,8 +76,9 @@ def spearman(df: DataFrame, pairs: Sequence[Pair], complete: bool = False) -> Da
     rows = values
     for axis in sorted(layout.axes, key=lambda axis: axis in tied):
         source = short if axis in tied else ranks
-        own = source.frame.where(f"axis = {axis}").selectExpr(f"value AS v{axis}", f"ranks AS r{axis}")
-        rows = join_lookup(rows, replace(source, frame=own), [f"v{axis}"], keys_from=values)
+        own = source.frame.where(f"axis = {axis}").selectExpr(f"value AS v{axis}", f"ranks AS r{axis}", "holders")
+        rows = join_lookup(rows, replace(source, frame=own), [f"v{axis}"], fact_count="holders")
+        rows = rows.drop(f"v{axis}", "holders")
 
     width = len(partners)
     all_ranks = ", ".join(f"coalesce(r{axis}, array_repeat(double(NULL), {width}))" for axis in layout.axes)

@@ -19,18 +19,29 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
     return Tally.of(df, columns, by).describe().select(*by, "column_name", *_SUMMARY)
 
 
-def headline(cleaned: DataFrame) -> DataFrame:
-    """One row: the number of listings, their typical rating, price and capacity, and the class sizes."""
-    ratings = Tally.of(cleaned, [presets.RATING]).quantiles(median=0.5).first()
-    high_rated = f"count_if({presets.RATING} >= {presets.RATING_THRESHOLDS[1]}D)"
-    return cleaned.withColumn("_class", rating_class(F.col(presets.RATING))).agg(
-        F.expr("count(*) AS listing_count"),
-        F.expr(f"avg({presets.RATING}) AS mean_rating"),
+def headline(tally: Tally) -> DataFrame:
+    """One row: the number of listings, their typical rating, price and capacity, and the class sizes.
+
+    The tally must be ungrouped and count the rating, ``price`` and ``accommodates``.
+    """
+    ratings = tally.only(presets.RATING).quantiles(median=0.5).first()
+
+    def listings(condition: str) -> str:
+        return f"coalesce(sum(n) FILTER (WHERE column_name = '{presets.RATING}' AND {condition}), 0)"
+
+    def mean(measure: str) -> str:
+        own = f"FILTER (WHERE column_name = '{measure}' AND value IS NOT NULL)"
+        return f"sum(n * value) {own} / sum(n) {own}"
+
+    high_rated = listings(f"value >= {presets.RATING_THRESHOLDS[1]}D")
+    return tally.counts.withColumn("class", rating_class(F.col("value"))).agg(
+        F.expr(f"{listings('true')} AS listing_count"),
+        F.expr(f"{mean(presets.RATING)} AS mean_rating"),
         F.lit(ratings.median if ratings else None).cast("double").alias("median_rating"),
-        F.expr("avg(price) AS mean_price"),
-        F.expr("avg(accommodates) AS mean_capacity"),
-        F.expr(f"try_divide(100D * {high_rated}, count(*)) AS high_rated_pct"),
-        *(F.expr(f"count_if(_class = '{name}') AS {stem}_count") for name, stem in presets.CLASS_STEMS.items()),
+        F.expr(f"{mean('price')} AS mean_price"),
+        F.expr(f"{mean('accommodates')} AS mean_capacity"),
+        F.expr(f"try_divide(100D * {high_rated}, {listings('true')}) AS high_rated_pct"),
+        *(F.expr(listings(f"class = '{name}'")).alias(f"{stem}_count") for name, stem in presets.CLASS_STEMS.items()),
     )
 
 

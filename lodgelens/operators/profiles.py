@@ -20,6 +20,8 @@ from lodgelens.sources.workspace import Staged, bounded, stage
 _SKETCH_BITS = 14
 _SKETCH_ACCURACY = 5000
 
+_SKETCHES_PER_MERGE = 1000
+
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> Staged:
     """The ``row_count`` of each ``value_text``, null included, of each ``column_name``."""
@@ -150,18 +152,25 @@ def cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approx_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Estimated numbers of distinct values, from one scan that shuffles nothing but sketches."""
+    """Estimated numbers of distinct values, from one scan that shuffles nothing but sketches.
+
+    The sketches are merged in two levels, so that no task has to merge one from every task of the scan.
+    """
     sketches = ", ".join(
-        f"""struct({text_literal(name)} AS column_name, count({quoted(name)}) AS filled_rows,
+        f"""struct({text_literal(name)} AS column_name, count({quoted(name)}) AS filled,
                    hll_sketch_agg(nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL), {_SKETCH_BITS}) AS sketch)"""
         for name in columns
     )
-    return (
-        df.selectExpr(f"array({sketches}) AS sketches")
+    teams = df.withColumn("_team", F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}")).groupBy("_team")
+    merged = (
+        teams.agg(F.expr(f"array({sketches}) AS sketches"))
         .selectExpr("inline(sketches)")
-        .selectExpr(
-            "column_name", "filled_rows", "least(hll_sketch_estimate(sketch), filled_rows) AS distinct_estimate"
-        )
+        .groupBy("column_name")
+        .agg(F.expr("sum(filled) AS filled"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS estimate"))
+    )
+    names = literal_table(df.sparkSession, zip(columns), {"column_name": "string"})
+    return join_lookup(names, bounded(merged, len(columns)), ["column_name"]).selectExpr(
+        "column_name", "coalesce(filled, 0) AS filled_rows", "least(estimate, filled_rows) AS distinct_estimate"
     )
 
 
@@ -183,12 +192,20 @@ def approx_quantiles(
     )
 
 
-def surplus_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row: ``all_rows``, and the ``duplicates`` beyond the first of each group of equal values."""
+def surplus_rows(df: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """One row: ``all_rows``, and for each key the ``duplicates`` beyond the first of each group of equal values.
+
+    Each key must be part of the one before it, whose counts it is rolled up from, so one scan serves them all.
+    """
     kinds = dict(df.dtypes)
-    keys = [comparable(column(name)) if kinds[name] == "string" else column(name) for name in columns]
-    groups = df.groupBy(keys).agg(F.expr("count(*) AS _copies"))
-    return groups.selectExpr("coalesce(sum(_copies), 0) AS all_rows", "coalesce(sum(_copies - 1), 0) AS duplicates")
+    values = [(comparable(column(name)) if kinds[name] == "string" else column(name)).alias(name) for name in keys[0]]
+    groups, totals = df.select(*values, F.expr("1L AS _level0")), ["_level0"]
+    for key in keys:
+        groups = groups.groupBy(*map(column, key)).agg(*(F.sum(total).alias(total) for total in totals))
+        totals.append(f"_level{len(totals)}")
+        groups = groups.withColumn(totals[-1], F.lit(1))
+    surplus = ", ".join(f"coalesce(sum(_level0 - {total}), 0)" for total in totals[1:])
+    return groups.selectExpr("coalesce(sum(_level0), 0) AS all_rows", f"array({surplus}) AS duplicates")
 
 
 def _with_column_totals(rows: DataFrame, counts: Staged) -> DataFrame:

@@ -1,7 +1,7 @@
 """The quality checks, each giving a small table with a ``status`` of PASS or FAIL per row."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,20 +127,30 @@ class QualityChecks:
 
     def duplicates(self) -> DataFrame:
         """Rows beyond the first among equals, nulls being equal. Equal whole rows are never allowed."""
-        checks = {"whole_row": (self.columns, "duplicates = 0")}
-        for name, (keys, limit_pct) in self.standards.duplicate_keys.items():
-            if set(keys) <= set(self.columns):
-                checks[name] = (keys, f"round(duplicate_pct, 3) <= {limit_pct}D")
-        results = [
-            profiles.surplus_rows(self.table, keys).selectExpr(
-                f"{text_literal(name)} AS check_name",
+        keyed = [
+            (name, keys, f"round(duplicate_pct, 3) <= {limit_pct}D")
+            for name, (keys, limit_pct) in self.standards.duplicate_keys.items()
+            if set(keys) <= set(self.columns)
+        ]
+        # Checks whose keys lie within each other form a chain, which takes one scan.
+        chains = [[("whole_row", self.columns, "duplicates = 0")]]
+        for check in sorted(keyed, key=lambda check: -len(check[1])):
+            if set(check[1]) <= set(chains[-1][-1][1]):
+                chains[-1].append(check)
+            else:
+                chains.append([check])
+
+        def counted(chain: list[tuple[str, Sequence[str], str]]) -> DataFrame:
+            names, keys, conditions = zip(*chain, strict=True)
+            counts = profiles.surplus_rows(self.table, keys)
+            return counts.selectExpr("all_rows", "posexplode(duplicates) AS (no, duplicates)").selectExpr(
+                f"array({', '.join(map(text_literal, names))})[no] AS check_name",
                 "duplicates",
                 f"{_pct('duplicates', 'all_rows')} AS duplicate_pct",
-                _status(passes),
+                _status(f"array({', '.join(conditions)})[no]"),
             )
-            for name, (keys, passes) in checks.items()
-        ]
-        return reduce(DataFrame.unionByName, results)
+
+        return reduce(DataFrame.unionByName, map(counted, chains))
 
     def outliers(self, numbers: Tally | None = None) -> DataFrame:
         """Values beyond the quartile fences, and values far from the mean in population deviations."""
@@ -213,18 +223,20 @@ class QualityChecks:
 
         Only Pearson's r decides a status. Spearman's, which costs far more, is added ``with_ranks``.
         """
-        complete = self._complete_rows()
+        complete = self._complete_rows
         expected = [pair for pair in self.standards.expected_correlations if set(pair) <= set(complete.columns)]
         others = [name for name in complete.columns if name != presets.RATING]
         with_rating = [(name, presets.RATING) for name in others if presets.RATING in complete.columns]
         pairs = list(dict.fromkeys([*expected, *with_rating]))
 
-        found = _with_significance(correlation.pearson(complete, pairs).where("n > 0"), "pearson")
+        both_ways = "stack(2, column_a, column_b, column_b, column_a) AS (column_a, column_b)"
+        linear = self.correlation_matrix().selectExpr(both_ways, "n", "r").where(f"n > 0 AND {_is_pair(pairs)}")
+        found = _with_significance(linear, "pearson")
         if with_ranks:
             by_rank = correlation.spearman(complete, pairs, complete=True).drop("n")
             found = join_lookup(found, bounded(by_rank, len(pairs)), ["column_a", "column_b"])
             found = _with_significance(found, "spearman")
-        is_expected = _is_among("concat(column_a, '/', column_b)", ["/".join(pair) for pair in expected])
+        is_expected = _is_pair(expected)
         return found.selectExpr(
             f"IF({is_expected}, 'expected', 'target') AS pair_kind",
             "*",
@@ -237,13 +249,18 @@ class QualityChecks:
 
     def correlation_matrix(self) -> DataFrame:
         """Pearson's r of all pairs of numeric columns, on the same rows as ``relationships``."""
-        return correlation.correlation_matrix(self._complete_rows())
+        return self._matrix
 
     def _numeric_among(self, names: Sequence[str]) -> list[str]:
         return [name for name in names if name in self._numeric]
 
+    @cached_property
     def _complete_rows(self) -> DataFrame:
-        return self.table.select(self._numeric_among(presets.NUMERIC_COLUMNS)).dropna()
+        return checkpoint(self.table.select(self._numeric_among(presets.NUMERIC_COLUMNS)).dropna())
+
+    @cached_property
+    def _matrix(self) -> DataFrame:
+        return checkpoint(correlation.correlation_matrix(self._complete_rows))
 
     def _with_examples(self, per_column: DataFrame, offenders: DataFrame) -> DataFrame:
         """Add ``examples``: the smallest few of each column's distinct offending values, ascending."""
@@ -266,6 +283,10 @@ def _is_among(text: str, choices: Sequence[str]) -> str:
     return f"{text} IN ({', '.join(map(text_literal, choices))})" if choices else "false"
 
 
+def _is_pair(pairs: Sequence[tuple[str, str]]) -> str:
+    return _is_among("concat(column_a, '/', column_b)", ["/".join(pair) for pair in pairs])
+
+
 def _rule_counts(rule: RowRule, low: float | str = "NULL", high: float | str = "NULL") -> str:
     """The aggregates of one rule, as an element of ``_RULE_COUNTS``."""
     return f"""struct({text_literal(rule.name)}, count_if({rule.checked_when}),

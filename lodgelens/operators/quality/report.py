@@ -74,14 +74,12 @@ class QualityReport:
                 categorical_profile=lambda: checks.categorical_profile(texts),
             )
 
-        def from_rows() -> dict[str, list[Finding]]:
-            return collect(
-                relationships=lambda: checks.relationships(with_ranks=describe),
-                duplicates=checks.duplicates,
-                correlation_matrix=checks.correlation_matrix,
-            )
+        def from_complete_rows() -> dict[str, list[Finding]]:
+            related = collect(relationships=lambda: checks.relationships(with_ranks=describe))
+            return related | collect(correlation_matrix=checks.correlation_matrix)
 
-        return cls(checks, ChainMap(*run_concurrently(spark, from_rows, from_value_counts, from_rule_counts)))
+        scans = from_complete_rows, from_value_counts, from_rule_counts, lambda: collect(duplicates=checks.duplicates)
+        return cls(checks, ChainMap(*run_concurrently(spark, *scans)))
 
     def dimensions(self) -> dict[str, dict[str, Any]]:
         """For each dimension, the ``checks`` that decide it and whatever else describes it."""

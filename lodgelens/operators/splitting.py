@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,24 @@ from lodgelens.sources.workspace import Staged, bounded, stage
 _BUCKET_BITS = 10
 
 
+@dataclass(frozen=True)
+class Split:
+    """The ``rows`` with their ``split_name``, and the ``sizes``: the number ``n`` of rows per stratum and side."""
+
+    rows: DataFrame
+    sizes: Staged
+
+    def shares(self) -> DataFrame:
+        """The rows with each value of the strata columns on each side, and their percentage of that side."""
+        columns, keys = self.sizes.frame.drop("split_name", "n").columns, ["split_name", "column_name"]
+        values = melt(self.sizes.gathered(), columns, by=["split_name", "n"], kind="string")
+        counts = stage(values.groupBy(*keys, F.expr("value AS value_text")).agg(F.expr("sum(n) AS row_count")))
+        sides = counts.gathered().groupBy(keys).agg(F.expr("sum(row_count) AS side_rows"))
+        return join_lookup(counts.frame, bounded(sides, 2 * len(columns)), keys).selectExpr(
+            *keys, "value_text", "row_count", "100D * row_count / side_rows AS pct_of_side"
+        )
+
+
 def check_ratios(train_ratio: float, test_ratio: float) -> None:
     if min(train_ratio, test_ratio) < 0 or abs(train_ratio + test_ratio - 1) > 0.001:
         raise ValueError(f"the ratios must not be negative and must sum to 1, not {train_ratio} and {test_ratio}")
@@ -32,7 +51,19 @@ def stratified_split(
     test_ratio: float = 0.2,
     seed: int = presets.SEED,
 ) -> DataFrame:
-    """Add ``split_name``, ``train`` or ``test``. ``key`` must be unique; absent strata columns are skipped.
+    """Add ``split_name``, ``train`` or ``test``. ``key`` must be unique; absent strata columns are skipped."""
+    return plan_split(df, key, strata, train_ratio, test_ratio, seed).rows
+
+
+def plan_split(
+    df: DataFrame,
+    key: str,
+    strata: Sequence[str],
+    train_ratio: float = 0.8,
+    test_ratio: float = 0.2,
+    seed: int = presets.SEED,
+) -> Split:
+    """``stratified_split`` together with the sizes of its parts, which are known without reading the rows again.
 
     The test side gets its share of the rows, rounded up, and strata divide it by largest remainder. Each row
     draws a random number from its key, and the lowest draws of a stratum are its test rows. Only the last
@@ -48,9 +79,9 @@ def stratified_split(
     draws = drawn.selectExpr("_stratum", "_draw", f"shiftright(_draw.bits, {64 - _BUCKET_BITS}) AS bucket")
     buckets = stage(draws.groupBy("_stratum", "bucket").agg(F.expr("count(*) AS n")))
 
-    running = running_totals(buckets, ["_stratum"], ["bucket"], ["n"])
+    running, quotas = running_totals(buckets, ["_stratum"], ["bucket"], ["n"]), _quotas(buckets, test_ratio)
     last_buckets = (
-        join_lookup(running, _quotas(buckets, test_ratio), ["_stratum"], "inner")
+        join_lookup(running, quotas, ["_stratum"], "inner")
         .where("n_before < quota AND quota <= n_before + n")
         .selectExpr("_stratum", "bucket", "quota - n_before AS wanted")
     )
@@ -58,18 +89,10 @@ def stratified_split(
     last_draws = numbered(contenders, ["_stratum"], ["_draw"], "place").where("place = wanted")
 
     cut = join_lookup(drawn, contenders.reduced_to(last_draws.selectExpr("_stratum", "_draw AS _last")), ["_stratum"])
-    return cut.selectExpr(*map(quoted, df.columns), "IF(_draw <= _last, 'test', 'train') AS split_name")
-
-
-def split_shares(split: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows with each value of the columns on each side of a split, and their percentage of that side."""
-    values = melt(split, present(split, columns), by=["split_name"], kind="string")
-    keys = ["split_name", "column_name"]
-    counts = stage(values.groupBy(*keys, F.expr("value AS value_text")).agg(F.expr("count(*) AS row_count")))
-    sides = counts.gathered().groupBy(keys).agg(F.expr("sum(row_count) AS side_rows"))
-    return join_lookup(counts.frame, bounded(sides, 2 * len(columns)), keys).selectExpr(
-        *keys, "value_text", "row_count", "100D * row_count / side_rows AS pct_of_side"
-    )
+    rows = cut.selectExpr(*map(quoted, df.columns), "IF(_draw <= _last, 'test', 'train') AS split_name")
+    sides = "stack(2, 'test', quota, 'train', members - quota) AS (split_name, n)"
+    sizes = quotas.frame.selectExpr(*(f"_stratum.{quoted(name)}" for name in present(df, strata)), sides)
+    return Split(rows, Staged(sizes.where("n > 0"), 2 * quotas.rows, quotas.is_small))
 
 
 def stratified_folds(df: DataFrame, key: str, label: str, folds: int) -> DataFrame:
@@ -85,10 +108,11 @@ def _quotas(buckets: Staged, test_ratio: float) -> Staged:
     total = buckets.gathered().selectExpr("coalesce(sum(n), 1)").first()[0]
     wanted = math.ceil(total * Fraction(test_ratio).limit_denominator(10**9))
     shares = buckets.gathered().groupBy("_stratum")
-    shares = shares.agg(F.expr(f"CAST(sum(n) AS decimal(18, 0)) * {wanted}BD AS product")).selectExpr(
-        "_stratum", f"product DIV {total} AS whole", f"product % {total} AS remainder", "1 AS place"
+    product = F.expr(f"CAST(sum(n) AS decimal(18, 0)) * {wanted}BD AS product")
+    shares = shares.agg(F.expr("sum(n) AS members"), product).selectExpr(
+        "_stratum", "members", f"product DIV {total} AS whole", f"product % {total} AS remainder", "1 AS place"
     )
     order = [F.desc("remainder"), "_stratum"]
     running = running_totals(buckets.reduced_to(shares), [], order, ["place", "whole"])
-    quotas = running.selectExpr("_stratum", f"whole + IF(place_before < {wanted} - whole_total, 1, 0) AS quota")
-    return buckets.reduced_to(quotas)
+    quota = f"whole + IF(place_before < {wanted} - whole_total, 1, 0) AS quota"
+    return buckets.reduced_to(running.selectExpr("_stratum", "members", quota))

@@ -60,6 +60,15 @@ class Tally:
         merged = counts.groupBy(*by, "column_name", "value").agg(F.expr("sum(n) AS n"))
         return Tally(self.table.reduced_to(merged), tuple(by))
 
+    def only(self, *columns: str) -> "Tally":
+        """The tally of some of the columns."""
+        return Tally(replace(self.table, frame=self.table.frame.where(F.col("column_name").isin(*columns))), self.by)
+
+    def by_each(self, kind: str, group: str) -> "Tally":
+        """The tally by each grouping column on its own: ``kind`` holds that column's name and ``group`` its value."""
+        counts = self.counts.unpivot(["column_name", "value", "n"], list(self.by), kind, group)
+        return self.regrouped([kind, group], counts)
+
     def quantiles(self, **levels: float) -> DataFrame:
         """One column per named level, interpolated linearly, for each group and column that has a value."""
         counts = replace(self.table, frame=self.table.frame.where("value IS NOT NULL"))

@@ -15,6 +15,7 @@ from lodgelens.sources.tables import read_table, write_table
 
 RATING_BINS = 50
 BOX_MEASURES = ("price", presets.RATING, "number_of_reviews")
+GROUP_KINDS = ("room_type", "city")
 
 
 def refresh_dashboard(
@@ -28,23 +29,30 @@ def refresh_dashboard(
 def write_dashboard(cleaned: DataFrame, output_dir: str, correlation_method: str = "pearson") -> dict[str, DataFrame]:
     """Write the headline figures and one table per chart, and return them by name."""
     spark = cleaned.sparkSession
-    tally = Tally.of(cleaned, BOX_MEASURES, by=["room_type", "city"])
+    tally = Tally.of(cleaned, [*BOX_MEASURES, "accommodates"], by=GROUP_KINDS)
+    measures, overall = tally.only(*BOX_MEASURES), tally.regrouped()
     tables: dict[str, Callable[[], DataFrame]] = {
         "map_points": lambda: map_points(cleaned),
-        "headline": lambda: findings.headline(cleaned),
+        "violins": lambda: violins(measures),
+        "boxes_by_room_type": lambda: charts.boxes(measures.regrouped(["room_type"])),
+        "boxes_by_city": lambda: charts.boxes(measures.regrouped(["city"])),
         "correlation_matrix": lambda: correlation_matrix(cleaned, presets.NUMERIC_COLUMNS, correlation_method),
-        "rating_histogram": lambda: charts.histograms(cleaned, {presets.RATING: RATING_BINS}),
-        "boxes_by_room_type": lambda: charts.boxes(tally.regrouped(["room_type"])),
-        "boxes_by_city": lambda: charts.boxes(tally.regrouped(["city"])),
+        "headline": lambda: findings.headline(overall),
+        "rating_histogram": lambda: charts.histograms(overall, {presets.RATING: RATING_BINS}),
     }
     written = map_concurrently(spark, lambda name: write_table(tables[name](), files.join(output_dir, name)), tables)
     return dict(zip(tables, written, strict=True))
 
 
+def violins(tally: Tally) -> DataFrame:
+    """The density of each of the ``BOX_MEASURES`` by room type and by city, from their tally by both."""
+    groups = ["group_kind", "group_value"]
+    return charts.violins(tally.by_each(*groups), BOX_MEASURES, groups).withColumnRenamed("column_name", "measure")
+
+
 def map_points(listings: DataFrame) -> DataFrame:
     """The listings that can be drawn, with their city's size and a colour for price and for class."""
     drawn = ["city", "latitude", "longitude", "price", presets.RATING_CLASS]
     points = features.with_rating_class(listings).select(*present(listings, [schemas.ROW_KEY]), *drawn).dropna()
-    points = charts.with_colour_scale(points, "price", "price_shade")
-    points = charts.with_category_code(points, presets.RATING_CLASS, "class_code")
-    return features.with_group_size(points, "city", "city_listings")
+    styles = ("city_listings", "price_shade", "class_code")
+    return charts.with_map_styles(points, "city", "price", presets.RATING_CLASS, styles)

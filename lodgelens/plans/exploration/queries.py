@@ -7,8 +7,9 @@ from lodgelens import presets, schemas
 from lodgelens.operators import charts, features, findings, profiles
 from lodgelens.operators.cleaning import replace_aliases, with_numeric_response_rate
 from lodgelens.operators.correlation import correlation_matrix
+from lodgelens.operators.tally import Tally, melt
 from lodgelens.plans.cleaning.queries import cleaned
-from lodgelens.plans.exploration.job import BOX_MEASURES, RATING_BINS, map_points, write_dashboard
+from lodgelens.plans.exploration.job import BOX_MEASURES, GROUP_KINDS, RATING_BINS, map_points, violins, write_dashboard
 from lodgelens.sources.tables import load
 from lodgelens.sources.workspace import new_folder
 
@@ -56,13 +57,26 @@ def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smooth density curve of each numeric column that has enough values."""
-    return charts.density_curves(_numbers(spark, data_dir), presets.NUMERIC_COLUMNS, min_values=MIN_DENSITY_VALUES)
+    curves = charts.density_curves(_numbers(spark, data_dir), presets.NUMERIC_COLUMNS, min_values=MIN_DENSITY_VALUES)
+    return curves.drop("value_count")
 
 
 def violin_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density of log price within each room type of the cleaned listings."""
     listings = features.with_logarithms(cleaned(spark, data_dir), ["price"])
-    return charts.violins(listings, ["log_price"], by=["room_type"]).drop("column_name")
+    return charts.violins(listings, ["log_price"], by=["room_type"]).drop("column_name", "value_count")
+
+
+def dashboard_violins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The density of price, rating and review count within each room type and each city of the cleaned listings."""
+    return violins(Tally.of(cleaned(spark, data_dir), BOX_MEASURES, by=GROUP_KINDS))
+
+
+def rating_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box plots of the rating within each property type, room type, city and neighbourhood, after cleaning."""
+    groups = melt(cleaned(spark, data_dir), presets.TEXT_FEATURES, by=[presets.RATING], kind="string")
+    groups = groups.toDF(presets.RATING, "feature", "value_text")
+    return charts.box_statistics(groups, [presets.RATING], by=["feature", "value_text"]).drop("measure")
 
 
 def rating_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,15 +56,15 @@ def write_feature_tables(
         cleaned = with_row_key(cleaned, schemas.ROW_KEY)
     featured = write_table(features.featured(cleaned, keep_low), files.join(output_dir, "featured"))
     ready = features.ready(featured)
-    split = splitting.stratified_split(ready, "example_id", STRATA, train_ratio, test_ratio)
+    split = splitting.plan_split(ready, "example_id", STRATA, train_ratio, test_ratio)
     tables = {
         "ready": ready,
-        "train_examples.parquet": split.where("split_name = 'train'").drop("split_name"),
-        "test_examples.parquet": split.where("split_name = 'test'").drop("split_name"),
+        "train_examples.parquet": split.rows.where("split_name = 'train'").drop("split_name"),
+        "test_examples.parquet": split.rows.where("split_name = 'test'").drop("split_name"),
     }
 
     def write(name: str) -> DataFrame:
-        table = tables[name] if name in tables else splitting.split_shares(split, STRATA)
+        table = tables[name] if name in tables else split.shares()
         return write_table(table, files.join(output_dir, name))
 
     return FeatureTables(featured, *map_concurrently(cleaned.sparkSession, write, [*tables, "split_shares"]))

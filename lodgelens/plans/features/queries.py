@@ -69,13 +69,17 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's side in an exact 80/20 split that keeps the mix of rating class and room type."""
-    listings = features.with_rating_class(load(spark, data_dir, "listings")).select(schemas.ROW_KEY, *STRATA)
-    return splitting.stratified_split(listings, schemas.ROW_KEY, STRATA)
+    return _split(spark, data_dir).rows
 
 
 def split_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of rating class and room type on each side of that split, to confirm that they match."""
-    return splitting.split_shares(stratified_split(spark, data_dir), STRATA)
+    return _split(spark, data_dir).shares()
+
+
+def _split(spark: SparkSession, data_dir: str) -> splitting.Split:
+    listings = features.with_rating_class(load(spark, data_dir, "listings")).select(schemas.ROW_KEY, *STRATA)
+    return splitting.plan_split(listings, schemas.ROW_KEY, STRATA)
 
 
 def _featured(spark: SparkSession, data_dir: str) -> DataFrame:

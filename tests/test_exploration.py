@@ -8,10 +8,12 @@ import pytest
 
 from lodgelens import presets
 from lodgelens.definitions import sql_definition
-from lodgelens.operators import profiles
-from lodgelens.plans.exploration import queries
+from lodgelens.operators import charts, profiles
+from lodgelens.plans.cleaning.queries import cleaned
+from lodgelens.plans.exploration import job, queries
 from lodgelens.plans.quality.queries import quality_relationships
 from lodgelens.sources.tables import load, table_path
+from lodgelens.sources.workspace import checkpoint
 from tests.support.frames import assert_same_rows, by_key
 
 
@@ -51,6 +53,36 @@ def test_violin_densities(spark, data_dir, duck):
         assert_follows(curve, data)
 
 
+def test_dashboard_violins(spark, data_dir, duck):
+    listings, keys = duck.sql(sql_definition("clean_listings")).df(), ["group_kind", "group_value", "measure"]
+    expected = {
+        (kind, group, measure): rows[measure].dropna()
+        for kind in job.GROUP_KINDS
+        for group, rows in listings.groupby(kind)
+        for measure in job.BOX_MEASURES
+        if rows[measure].nunique() > 1
+    }
+    found = queries.dashboard_violins(spark, data_dir)
+    assert found.columns == [*keys, "point_no", "value_count", "x", "bandwidth", "density"]
+    curves = found.toPandas().sort_values("point_no").groupby(keys)
+    assert set(curves.groups) == set(expected)
+    for key, curve in curves:
+        data, margin = expected[key], 2 * curve.bandwidth.max()
+        np.testing.assert_allclose(curve.x, np.linspace(data.min() - margin, data.max() + margin, 100), atol=1e-9)
+        assert set(curve.value_count) == {len(data)}
+        assert_follows(curve, data)
+
+
+def test_the_dashboard_holds_what_each_chart_finds_in_the_rows(spark, data_dir, duck, tmp_path):
+    listings, rows = checkpoint(cleaned(spark, data_dir)), duck.sql(sql_definition("clean_listings")).df()
+    written = job.write_dashboard(listings, str(tmp_path))
+    for kind in job.GROUP_KINDS:
+        assert_same_rows(written[f"boxes_by_{kind}"], charts.box_statistics(listings, job.BOX_MEASURES, [kind]))
+    assert_same_rows(written["rating_histogram"], charts.histograms(listings, {presets.RATING: 50}))
+    for pair in written["correlation_matrix"].collect():
+        assert pair.r == pytest.approx(rows[pair.column_a].corr(rows[pair.column_b]))
+
+
 def test_kendall_matrix(spark, data_dir, numbers):
     found = queries.kendall_matrix(spark, data_dir).collect()
     assert len(found) == 45

@@ -3,14 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodgelens.operators import features, merging
 from lodgelens.plans.cleaning.queries import cleaned
 from lodgelens.plans.crawl.queries import first_seen_cards
 from lodgelens.plans.evaluation.queries import standard_metrics
+from lodgelens.plans.exploration.queries import dashboard_refresh
 from lodgelens.plans.features.queries import stratified_split
-from lodgelens.plans.quality.queries import quality_ranges
+from lodgelens.plans.quality.queries import quality_ranges, quality_report
+from lodgelens.sources import tables
 from lodgelens.sources.tables import load
+from tests.support.frames import stored_rows
 
 SHUFFLE = r"(?<!Broadcast)Exchange "
 
@@ -45,3 +49,17 @@ def test_visit_lists_are_limited_before_they_are_shuffled(spark, tiny_dir, plan)
 
 def test_metrics_use_hash_aggregates_only(spark, tiny_dir, plan):
     assert not re.search("Sort|Window|Join", plan(standard_metrics(spark, tiny_dir)))
+
+
+@pytest.mark.parametrize(("query", "most"), [(quality_report, 5), (dashboard_refresh, 5)])
+def test_reports_read_the_listings_only_a_few_times(spark, tiny_dir, monkeypatch, query, most):
+    rows_read, open_table = spark.sparkContext.accumulator(0), tables._open
+    is_counted = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+
+    def counting(spark, path, infer_types):
+        stored = open_table(spark, path, infer_types)
+        return stored.where(is_counted()) if path.endswith("/listings.parquet") else stored
+
+    monkeypatch.setattr(tables, "_open", counting)
+    query(spark, tiny_dir).collect()
+    assert 0 < rows_read.value <= most * len(stored_rows(tiny_dir, "listings"))
