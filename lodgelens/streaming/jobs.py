@@ -1,8 +1,8 @@
 """The streaming jobs. Each gives the same table for any batching and arrival order, and after a restart.
 
 A job keeps its ``table`` and its ``checkpoint`` in its output folder; starting it again with the same folder
-resumes it. Rows count however late they come, so there are no watermarks. The two jobs that drop repeated
-deliveries therefore remember every id, which calls for the RocksDB state store that ``build_session`` sets.
+resumes it. Rows count however late they come, so there are no watermarks. The prediction monitor therefore
+remembers every id, so state is kept in RocksDB unless the session names another store.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,7 +18,10 @@ from lodgelens.operators import cleaning, listing_pages, merging, metrics
 from lodgelens.operators.quality.standards import BEDS_COVER_BEDROOMS, INSIDE_BOUNDING_BOX, outside
 from lodgelens.sources import files
 from lodgelens.sources.tables import read_table
-from lodgelens.streaming.tables import UpsertTable, read_stream
+from lodgelens.streaming.tables import AppendTable, UpsertTable, read_stream
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # What the quality monitor counts, each with the condition that a listing breaks it by.
 MONITORED_RULES = {
@@ -68,11 +71,11 @@ def upsert_pages(spark: SparkSession, pages_path: str, output_dir: str, pace: Pa
 
 
 def append_scraped(spark: SparkSession, scraped_path: str, output_dir: str, pace: Pace = CATCH_UP) -> RunningJob:
-    """Append scraped records to a merged table. The file sink's log makes each batch count exactly once."""
+    """Append scraped records to a merged table, which the merge job may have written before."""
     merged = merging.conform_scraped(read_stream(spark, scraped_path, schemas.SCRAPED, pace.files_per_batch))
-    folder = files.join(output_dir, "table")
-    query = _start(merged.writeStream.format("parquet").option("path", folder), output_dir, pace)
-    return RunningJob(query, lambda: spark.read.schema(merged.schema).parquet(folder))
+    staging = files.join(output_dir, "checkpoint", "staging")
+    table = AppendTable(spark, files.join(output_dir, "table"), staging, dict(merged.dtypes))
+    return RunningJob(_start(merged.writeStream.foreachBatch(table.append), output_dir, pace), table.read)
 
 
 def monitor_quality(
@@ -117,23 +120,20 @@ def score_arrivals(
 ) -> RunningJob:
     """Score each request once, with the default model and the known homes as they are at the start."""
     scorer = Scorer.load(spark, models_dir, known_homes_paths)
-    table = UpsertTable(spark, files.join(output_dir, "table"), schemas.SCORES, ["request_id"])
+    # The table is keyed by request and keeps the first score, so the stream needs no state of its own.
+    table = UpsertTable(spark, files.join(output_dir, "table"), schemas.SCORES, ["request_id"], keep_first=True)
 
     def score(requests: DataFrame, batch_id: int) -> None:
-        # Some models read the batch more than once, and the state of seen ids must be updated only once.
-        requests.persist()
-        try:
-            table.upsert(scorer.score(requests), batch_id)
-        finally:
-            requests.unpersist()
+        table.upsert(scorer.score(requests.dropDuplicates(["request_id"])), batch_id)
 
     requests = read_stream(spark, requests_path, schemas.SCORE_REQUESTS, pace.files_per_batch)
-    writer = requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(score)
-    return RunningJob(_start(writer, output_dir, pace), table.read)
+    return RunningJob(_start(requests.writeStream.foreachBatch(score), output_dir, pace), table.read)
 
 
 def _keep_current(aggregate: DataFrame, keys: Sequence[str], output_dir: str, pace: Pace) -> RunningJob:
-    table = UpsertTable(aggregate.sparkSession, files.join(output_dir, "table"), dict(aggregate.dtypes), keys)
+    spark = aggregate.sparkSession
+    spark.conf.set(_STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB))
+    table = UpsertTable(spark, files.join(output_dir, "table"), dict(aggregate.dtypes), keys)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
     return RunningJob(_start(writer, output_dir, pace), table.read)
 

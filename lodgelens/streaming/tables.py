@@ -1,8 +1,9 @@
 """The sources and sinks of the streaming jobs."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 from lodgelens import schemas
 from lodgelens.schemas import Schema
 from lodgelens.sources import files
-from lodgelens.sources.tables import conform, finished_parts, literal_table, write_part
+from lodgelens.sources.tables import conform, is_finished, literal_table, read_table, write_part
+
+# A folder of a table and its size in bytes.
+Part = tuple[str, int]
 
 
 def read_stream(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
@@ -26,13 +30,46 @@ def read_stream(spark: SparkSession, path: str, schema: Schema, files_per_batch:
     return conform(reader.parquet(str(path)), schema)
 
 
+@dataclass(frozen=True)
+class AppendTable:
+    """A plain Parquet table that a stream adds each batch to exactly once, whatever rows it held before.
+
+    A batch is written below ``staging``, and its files then move into the table. A replayed batch finds itself
+    written and only moves the files that are left.
+    """
+
+    spark: SparkSession
+    folder: str
+    staging: str
+    schema: Schema
+
+    def __post_init__(self) -> None:
+        if "_spark_metadata" in (names := files.list_names(self.spark, self.folder)):
+            raise FileExistsError(f"{self.folder} belongs to a file sink, whose readers would not see added rows")
+        if names and dict(read_table(self.spark, self.folder).dtypes) != dict(self.schema):
+            raise FileExistsError(f"{self.folder} holds a table with other columns, so nothing is added to it")
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch. This has the signature that ``foreachBatch`` calls."""
+        batch = f"batch-{batch_id:012d}"
+        if not is_finished(self.spark, self.staging, batch):
+            write_part(rows, self.staging, batch)
+        for name in files.list_names(self.spark, files.join(self.staging, batch)):
+            if name.startswith("part-"):
+                files.move(self.spark, files.join(self.staging, batch, name), files.join(self.folder, name))
+
+    def read(self) -> DataFrame:
+        return _read(self.spark, [self.folder] if files.exists(self.spark, self.folder) else [], self.schema)
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A Parquet table that a stream updates by key, at a cost that follows the batch and not the table.
 
-    Each batch writes a folder named after its number, so a replayed batch replaces itself. Readers take, for
-    each key, the row that is greatest by ``order`` and then by batch. Every ``compact_every`` batches, the
-    folder holds the whole table instead, and readers need nothing older.
+    Keys are hashed into ``buckets``, and a batch adds a part to each bucket that it touches. A manifest, replaced
+    last, names the parts that count. Readers take, for each key, the row that is greatest by ``order`` and then
+    the newest, or the oldest if ``keep_first`` is set. A bucket that reaches ``max_parts`` merges its newer parts,
+    and an older one only once they have grown to half its size, so a row is rewritten only a few times.
     """
 
     spark: SparkSession
@@ -40,29 +77,69 @@ class UpsertTable:
     schema: Schema
     keys: Sequence[str]
     order: Sequence[str] = ()
-    compact_every: int = 50
+    keep_first: bool = False
+    buckets: int = 16
+    max_parts: int = 32
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch with at most one row per key. This has the signature that ``foreachBatch`` calls."""
-        name = f"batch-{batch_id:012d}"
-        rows = conform(changes, self.schema).withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        if (batch_id + 1) % self.compact_every == 0:
-            earlier = [part for part in finished_parts(self.spark, self.folder) if part < name]
-            rows = self._latest(rows.unionByName(self._rows(changes.sparkSession, earlier)))
-            name += "-whole"
-        write_part(rows, self.folder, name)
+        manifest = self._manifest()
+        if batch_id <= manifest["batch"]:
+            # A replayed batch is stored already, but the stream's state advances only if its rows are computed.
+            changes.write.format("noop").mode("overwrite").save()
+            return
+        buckets, parts = manifest["buckets"], manifest["parts"]
+        age = F.lit(-batch_id if self.keep_first else batch_id).cast("bigint")
+        rows = conform(changes, self.schema).withColumn("_batch", age)
+
+        due = []
+        for bucket, part in self._write(rows, f"batch-{batch_id:012d}", buckets).items():
+            parts[bucket] = [*parts.get(bucket, ()), part]
+            if len(parts[bucket]) >= self.max_parts:
+                kept = _parts_to_keep(parts[bucket])
+                parts[bucket], due = parts[bucket][:kept], [*due, *parts[bucket][kept:]]
+        if due:
+            for bucket, part in self._write(self._latest(self._rows(due)), f"merged-{batch_id:012d}", buckets).items():
+                parts[bucket].append(part)
+        files.replace_json(self.spark, files.join(self.folder, "_manifest.json"), manifest | {"batch": batch_id})
 
     def read(self) -> DataFrame:
-        """The current row of each key, as of the last batch that was written to the end."""
-        return self._latest(self._rows(self.spark, finished_parts(self.spark, self.folder))).drop("_batch")
+        """The current row of each key. Only the buckets that have several parts are shuffled."""
+        buckets = self._manifest()["parts"].values()
+        settled = self._rows(parts[0] for parts in buckets if len(parts) == 1)
+        layered = self._rows(chain.from_iterable(parts for parts in buckets if len(parts) > 1))
+        return settled.unionByName(self._latest(layered)).drop("_batch")
+
+    def _manifest(self) -> dict:
+        stored = files.read_json(self.spark, files.join(self.folder, "_manifest.json"))
+        return stored or {"batch": -1, "buckets": self.buckets, "parts": {}}
 
-    def _rows(self, spark: SparkSession, parts: Sequence[str]) -> DataFrame:
-        stored = {**self.schema, "_batch": "bigint"}
-        newest_whole = max((part for part in parts if part.endswith("-whole")), default="")
-        paths = [files.join(self.folder, part) for part in parts if part >= newest_whole]
-        return spark.read.schema(schemas.ddl(stored)).parquet(*paths) if paths else literal_table(spark, [], stored)
+    def _write(self, rows: DataFrame, name: str, buckets: int) -> dict[str, Part]:
+        """Write rows as one part per bucket, and return the parts by bucket."""
+        folder = files.join(self.folder, name)
+        bucketed = rows.withColumn("key_bucket", F.pmod(F.xxhash64(*self.keys), F.lit(buckets)))
+        bucketed.hint("rebalance", "key_bucket").write.parquet(folder, mode="overwrite", partitionBy="key_bucket")
+        touched = [bucket for bucket in files.list_names(self.spark, folder) if bucket.startswith("key_bucket=")]
+        sizes = {bucket: files.total_bytes(self.spark, files.join(folder, bucket)) for bucket in touched}
+        return {bucket: (files.join(name, bucket), size) for bucket, size in sizes.items()}
+
+    def _rows(self, parts: Iterable[Part]) -> DataFrame:
+        paths = [files.join(self.folder, name) for name, _ in parts]
+        return _read(self.spark, paths, {**self.schema, "_batch": "bigint"})
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         ranked = dict.fromkeys([*self.order, "_batch", *(name for name in self.schema if name not in self.keys)])
         latest = rows.groupBy(*self.keys).agg(F.max(F.struct(*ranked)).alias("row"))
         return latest.select(*self.keys, "row.*").select(*self.schema, "_batch")
+
+
+def _parts_to_keep(parts: Sequence[Part]) -> int:
+    """How many of a bucket's oldest parts are too large to be worth merging with the rest."""
+    kept = (len(parts) - 1) // 2
+    while kept and parts[kept - 1][1] <= 2 * sum(size for _, size in parts[kept:]):
+        kept -= 1
+    return kept
+
+
+def _read(spark: SparkSession, paths: Sequence[str], schema: Schema) -> DataFrame:
+    return spark.read.schema(schemas.ddl(schema)).parquet(*paths) if paths else literal_table(spark, [], schema)

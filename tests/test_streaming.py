@@ -5,7 +5,9 @@ from functools import partial
 import pytest
 
 from lodgelens.definitions import sql_definition
-from lodgelens.sources.tables import table_path
+from lodgelens.operators.merging import conform_scraped
+from lodgelens.plans.merge.job import merge_tables
+from lodgelens.sources.tables import load, table_path
 from lodgelens.streaming import jobs
 from lodgelens.streaming.queries import stream_page_upsert
 from lodgelens.streaming.tables import UpsertTable
@@ -13,25 +15,50 @@ from tests.support import pages
 from tests.support.frames import assert_same_rows, stored_rows, table
 from tests.support.streams import run_with_restarts
 
+VERSIONED = {"key": "string", "version": "int", "note": "string"}
 
-def test_upserts_survive_replays_compaction_and_half_written_batches(spark, tmp_path):
-    schema = {"key": "string", "version": "int", "note": "string"}
-    upserts = UpsertTable(spark, str(tmp_path), schema, ["key"], ["version"], compact_every=2)
 
-    def batch(*rows):
-        return table(spark, "key string, version int, note string", rows)
+def batch(spark, *rows):
+    return table(spark, "key string, version int, note string", rows)
+
 
+def test_upserts_survive_replays_compaction_and_half_written_batches(spark, tmp_path):
+    upserts = UpsertTable(spark, str(tmp_path), VERSIONED, ["key"], ["version"], max_parts=2)
     assert upserts.read().collect() == []
-    upserts.upsert(batch(("a", 5, "first"), (None, 1, "first")), 0)
+    upserts.upsert(batch(spark, ("a", 5, "first"), (None, 1, "first")), 0)
     for _ in range(2):
-        upserts.upsert(batch(("a", 4, "late"), ("b", 1, "second")), 1)
-    upserts.upsert(batch((None, 2, None)), 2)
-    batch(("b", 9, "never finished")).write.parquet(str(tmp_path / "batch-000000000003"))
+        upserts.upsert(batch(spark, ("a", 4, "late"), ("b", 1, "second")), 1)
+    upserts.upsert(batch(spark, (None, 2, None)), 2)
+    batch(spark, ("b", 9, "never finished")).write.parquet(str(tmp_path / "batch-000000000003"))
 
     assert_same_rows(upserts.read(), [("a", 5, "first"), ("b", 1, "second"), (None, 2, None)])
     assert not any("batch-000000000000" in path for path in upserts.read().inputFiles())
 
 
+def test_small_batches_rewrite_neither_other_buckets_nor_large_parts(spark, tmp_path):
+    upserts = UpsertTable(spark, str(tmp_path), VERSIONED, ["key"], keep_first=True, buckets=4, max_parts=3)
+    rows = [(str(no), no, "first") for no in range(10_000)]
+    upserts.upsert(batch(spark, *rows), 0)
+    large_parts = set(upserts.read().inputFiles())
+    for batch_id in (1, 2, 3):
+        upserts.upsert(batch(spark, ("7", batch_id, "again")), batch_id)
+    [merged] = set(upserts.read().inputFiles()) ^ large_parts
+    assert spark.read.parquet(merged).count() == 1
+    assert_same_rows(upserts.read(), rows)
+
+
+def test_streaming_into_a_merged_table_keeps_its_rows(spark, tiny_dir, tmp_path):
+    scraped, target = table_path(tiny_dir, "scraped_listings"), str(tmp_path / "job" / "table")
+    merge = merge_tables(spark, table_path(tiny_dir, "bulk_listings"), scraped, target)
+    expected = merge.table.collect() + conform_scraped(load(spark, tiny_dir, "scraped_listings")).collect()
+    run_with_restarts(partial(jobs.append_scraped, spark), scraped, tmp_path)
+    assert_same_rows(spark.read.parquet(target), expected)
+
+    batch(spark, ("a", 1, None)).write.parquet(str(tmp_path / "table"))
+    with pytest.raises(FileExistsError, match="other columns"):
+        jobs.append_scraped(spark, scraped, str(tmp_path))
+
+
 def test_page_upsert(spark, data_dir, tmp_path):
     fetches = sorted(stored_rows(data_dir, "listing_pages"), key=lambda page: (page["fetched_at"], page["fetch_id"]))
     current = {page["url"]: page | pages.details(page["html"]) for page in fetches if page["html"] is not None}
