@@ -82,7 +82,7 @@ def without_repeats(docs: DataFrame, window: int = 50, anchor: int = 16) -> Data
 
 def _with_cuts(docs: DataFrame, winnowing: _Winnowing) -> tuple[DataFrame, str]:
     """The documents with all results in one struct, and the name of that column."""
-    per_document = _matches(docs, winnowing).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    per_document = _matches(docs, winnowing).groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     matched, name = attach(docs, document_key(), per_document, "spans")
     kind = "struct<text: string, n_words: long, n_removed: long, repeats: array<struct<start: int, end: int>>>"
     text = F.when(F.col("text").isNotNull(), text_of())
@@ -93,7 +93,8 @@ def _with_cuts(docs: DataFrame, winnowing: _Winnowing) -> tuple[DataFrame, str]:
 def _matches(docs: DataFrame, winnowing: _Winnowing) -> DataFrame:
     """Spans from ``start`` to ``end`` that together cover the repeated words of each ``doc``. They may overlap."""
     texts = docs.where(F.col("doc_id").isNotNull()).select(document_key().alias("doc"), text_of().alias("text"))
-    excerpts = _excerpts(texts, _seeds(texts, winnowing), winnowing)
+    seeds, texts = _seeds(texts, winnowing), texts.dropDuplicates(["doc"])
+    excerpts = _excerpts(texts, seeds, winnowing)
     lists = "starts array<int>, ends array<int>, open array<int>, anchors array<long>, windows array<long>"
     extended = checkpoint(
         map_batches(texts.join(excerpts, "doc"), partial(_extend, winnowing), f"doc {DOCUMENT_KEY}, {lists}")
@@ -130,7 +131,7 @@ def _excerpts(texts: DataFrame, seeds: DataFrame, winnowing: _Winnowing) -> Data
 
     wanted = requests.groupBy(F.col("source").alias("doc")).agg(F.collect_set("block").alias("blocks"))
     schema = f"source {DOCUMENT_KEY}, block int, offset int, words binary"
-    blocks = map_batches(texts.join(wanted, "doc"), partial(_hand_out, winnowing), schema).distinct()
+    blocks = map_batches(texts.join(wanted, "doc"), partial(_hand_out, winnowing), schema)
     answered = join_salted(requests, blocks, ["source", "block"], "inner")
 
     first = F.greatest(F.array_min("seeds.source_at") - winnowing.slack, F.col("offset"))
