@@ -214,4 +214,7 @@ def _fit(estimator: Estimator, rows: DataFrame, column: str) -> Model:
     """A fitted model that adds nothing but its probabilities, in ``column``."""
     with fit_slot(rows.sparkSession):
         model = estimator.fit(rows)
+    if getattr(model, "hasSummary", False):
+        # The summary of a two-class fit holds the session, which cannot travel to the tasks with the model.
+        model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
     return model.setProbabilityCol(column).setRawPredictionCol("").setPredictionCol("")

@@ -1,12 +1,12 @@
-"""Every model query at its full settings, on so few and such plain examples that each tree is a single split."""
+"""Every model query on a few plain examples. ``test_full_size_models`` runs them to the end on the stored ones."""
 
 from functools import partial
 
 import pytest
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from lodgelens import schemas
-from lodgelens.models import families
-from lodgelens.models.trained import TrainedModel
+from lodgelens.models import classifiers, families
 from lodgelens.plans.scoring.queries import score_request_batch
 from lodgelens.plans.training import queries
 from lodgelens.sources.tables import load, table_path, write_table
@@ -15,6 +15,7 @@ from tests.support.examples import CLASSES, made_up_examples
 from tests.support.frames import assert_same_rows, by_key, records
 
 TRAIN_ROWS, TEST_ROWS = 200, 60
+FEW_TREES = {GBTClassifier: {"maxIter": 3}, RandomForestClassifier: {"numTrees": 20}}
 
 ENSEMBLES = {
     "forest_classifier": {"numTrees": 200, "maxDepth": 20, "minInstancesPerNode": 2, "featureSubsetStrategy": "sqrt"},
@@ -39,23 +40,26 @@ def plain_dir(spark, tiny_dir, tmp_path_factory):
     return folder
 
 
-@pytest.fixture
-def fitted(monkeypatch):
-    """The models that a test has fitted so far."""
-    models, fit = [], TrainedModel.fit
-    monkeypatch.setattr(TrainedModel, "fit", lambda *given: models.append(fit(*given)) or models[-1])
-    return models
+@pytest.fixture(autouse=True)
+def requested(monkeypatch):
+    """The estimators as the queries set them up. Ensembles are then cut short, since a few trees are enough here."""
+    estimators, fit = [], classifiers._fit
+
+    def fit_few_trees(estimator, *rest):
+        estimators.append(estimator.copy())
+        return fit(estimator.setParams(**FEW_TREES.get(type(estimator), {})), *rest)
+
+    monkeypatch.setattr(classifiers, "_fit", fit_few_trees)
+    return estimators
 
 
 @pytest.mark.parametrize("name", ENSEMBLES)
-def test_tree_ensembles(spark, plain_dir, fitted, name):
+def test_tree_ensembles(spark, plain_dir, requested, name):
     rows = getattr(queries, name)(spark, plain_dir).collect()
     assert len(rows) == TEST_ROWS and all(row.predicted == row.actual for row in rows)
-    ensembles = fitted[0].classifier.models.stages
-    for ensemble in ensembles:
-        assert {setting: ensemble.getOrDefault(setting) for setting in ENSEMBLES[name]} == ENSEMBLES[name]
+    assert {setting: requested[0].getOrDefault(setting) for setting in ENSEMBLES[name]} == ENSEMBLES[name]
     if name == "early_stopped_boosting":
-        assert {row.rounds for row in rows} == {max(len(ensemble.treeWeights) for ensemble in ensembles)}
+        assert {row.rounds for row in rows} == {FEW_TREES[GBTClassifier]["maxIter"]}
 
 
 def test_only_the_feature_that_decides_the_class_is_important(spark, plain_dir):
@@ -73,7 +77,7 @@ def test_forest_random_search(spark, plain_dir):
 
 
 def test_the_random_search_suite_lists_every_trial_and_tests_the_best(spark, plain_dir, monkeypatch):
-    # Two short candidates per family stand in for the ten of the full search, which has a slow test of its own.
+    # Two candidates per family stand in for the ten of the full search, which has a slow test of its own.
     grids = {"early_stopped_boosting": {"rounds": (2, 3), "min_leaf": (5,)}}
     monkeypatch.setattr(queries, "train_models", partial(queries.train_models, grids=grids, draws=2))
     trials = by_key(queries.train_random_search_suite(spark, plain_dir), "model_name", "candidate_no")
@@ -88,7 +92,8 @@ def test_tuned_model_and_fixed_suite(spark, plain_dir):
     [tuned] = queries.train_tuned_model(spark, plain_dir).collect()
     assert (tuned.train_rows, tuned.cv_f1_macro, tuned.confusion) == (TRAIN_ROWS, 1.0, [30, 0, 0, 30])
     runs = queries.train_fixed_suite(spark, plain_dir).select("model_name", "test_accuracy", "is_default")
-    assert_same_rows(runs, [("baseline", 0.5, False), ("logistic_regression", 1.0, True), ("random_forest", 1.0, False)])
+    expected = [("baseline", 0.5, False), ("logistic_regression", 1.0, True), ("random_forest", 1.0, False)]
+    assert_same_rows(runs, expected)
 
 
 def test_batch_and_stream_score_alike(spark, plain_dir):

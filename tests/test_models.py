@@ -139,11 +139,12 @@ def test_trees_are_fitted_to_a_bounded_sample_with_the_same_mix_of_classes(spark
     assert training.bounded is training
     with session_settings(spark, {MAX_FIT_ROWS: 100}):
         limited, reshuffled = replace(training), replace(training, table=stage(training.table.frame.repartition(5)))
-        [tree] = TrainedModel.fit(families.RANDOM_FOREST, limited, {"trees": 1, "min_leaf": 60}).classifier.models.stages
+        forest = TrainedModel.fit(families.RANDOM_FOREST, limited, {"trees": 5, "min_leaf": 60})
         assert_same_rows(limited.bounded.table.frame, reshuffled.bounded.table.frame)
     drawn = Counter(row.label for row in limited.bounded.model_rows.collect())
     assert [drawn[label] for label in range(3)] == [size // 6 for size in training.class_sizes]
-    assert tree.totalNumNodes == 1
+    # A hundred rows cannot fill two leaves of sixty, as all six hundred would.
+    assert forest.classifier.models.stages[0].totalNumNodes == 5
 
 
 def test_original_and_blended_examples_get_their_vectors_alike(training):

@@ -86,7 +86,7 @@ def test_exit_codes_show_failed_models_and_unusable_input(spark, tiny_dir, tmp_p
     assert main(["features", tiny_dir, str(tmp_path), "--test-ratio", "0.3"]) == 2
 
 
-def test_a_whole_refresh_equals_a_resumed_one_and_notices_what_changes(spark, tiny_dir, refreshed, tmp_path, monkeypatch):
+def test_a_whole_refresh_equals_a_resumed_one_and_notices_changes(spark, tiny_dir, refreshed, tmp_path, monkeypatch):
     data_dir, output_dir = tmp_path / "data", str(tmp_path / "output")
     shutil.copytree(tiny_dir, data_dir, ignore=shutil.ignore_patterns("bulk_listings.*"))
     data_dir.chmod(0o700)
