@@ -28,7 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _setup_lock:
         if not context.getCheckpointDir():
-            context.setCheckpointDir(checkpoint_root(spark))
+            root = checkpoint_root(spark)
+            context.setCheckpointDir(root)
         return context.getCheckpointDir()
 
 
