@@ -3,13 +3,18 @@
 Each stage takes all that the one before it kept. ``run`` writes each stage's result as Parquet to the shared
 folder and reads it from there, so a lost executor costs at most the work of one stage. Every stage but the last
 returns the columns that it was given; what each does with odd rows is stated with its operator.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_DIR OUTPUT_PATH
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.llm import bpe, jaccard, mixing, settings, substrings, toxicity
 from lodgelens.llm.tables import load_corpus_table
+from lodgelens.session import build_session
 from lodgelens.sources.tables import write_table
 from lodgelens.sources.workspace import new_folder, spread
 
@@ -55,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply_stage in STAGES:
         docs = write_table(apply_stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_path")
+    arguments = parser.parse_args()
+    write_table(run(build_session(), arguments.corpus_dir), arguments.output_path)
+
+
+if __name__ == "__main__":
+    main()

@@ -28,6 +28,9 @@ from lodgelens.sources.workspace import stage
 # Letters, digits, other marks and white space apart. Merging takes quadratic time, so endless runs are cut.
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}{1,64}| ?\p{N}{1,64}| ?[^\s\p{L}\p{N}]{1,64}|\s{1,64}(?!\S)|\s{1,64}"
 
+# Control strings of widely used chat templates.
+COMMON_CONTROLS = ("[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|im_start|>", "<|im_end|>", "<|endoftext|>")
+
 _TURN_OVERHEAD_BYTES = 32
 _DIGESTS_PER_BATCH = 4096
 
@@ -46,7 +49,7 @@ class ChatTemplate:
     after_text: str = "</s>"
     trained_roles: tuple[str, ...] = ("assistant",)
     trains_end: bool = False
-    foreign: tuple[str, ...] = ("[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|im_start|>", "<|im_end|>", "<|endoftext|>")
+    foreign: tuple[str, ...] = COMMON_CONTROLS
 
     def __post_init__(self) -> None:
         if any(len(control) < 2 or "\\" in control for control in (*self.markers, *self.foreign)):
@@ -80,17 +83,19 @@ class ChatCodec:
     def assemble(self, turns: list[dict], begins: bool) -> tuple[np.ndarray, np.ndarray, str]:
         """The ids, the loss mask and the formatted string of some turns."""
         template, (begin, before_role, before_text, after_text) = self.template, self.reserved[:, None]
-        segments, strings = [begin[:begins]], [template.begin * begins]
+        segments, strings, trained = [begin] if begins else [], [template.begin] if begins else [], []
         for turn in turns:
             role, text = template.escape(turn["role"]), template.escape(turn["text"])
             segments += [before_role, self._encode(role), before_text, self._encode(text), after_text]
             strings += [template.before_role, role, template.before_text, text, template.after_text]
+            if turn["role"] in template.trained_roles:
+                trained.append(len(segments) - 2)
 
         offsets = bounds_of([len(segment) for segment in segments])
-        trained = 4 + 5 * np.flatnonzero([turn["role"] in template.trained_roles for turn in turns])
         changes = np.zeros(offsets[-1] + 1, np.int8)
-        changes[offsets[trained]] += 1
-        changes[offsets[trained + 1 + template.trains_end]] -= 1
+        for text_no in trained:
+            changes[offsets[text_no]] += 1
+            changes[offsets[text_no + 1 + template.trains_end]] -= 1
         return np.concatenate(segments), np.cumsum(changes[:-1]) > 0, "".join(strings)
 
     def read(self, ids: np.ndarray, mask: np.ndarray) -> tuple[list[dict], str]:
@@ -155,8 +160,9 @@ def digests(parts: DataFrame) -> DataFrame:
         while batch := list(islice(results, _DIGESTS_PER_BATCH)):
             yield {name: [result[name] for result in batch] for name in batch[0]}
 
-    counts = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return map_partitions(parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"), digested, counts)
+    figures = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_partitions(in_order, digested, f"conv_id long, {figures}")
 
 
 def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:

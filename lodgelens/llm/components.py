@@ -22,9 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     hooks = arcs.reduced_to(hooks)
 
     def turned(table: DataFrame) -> DataFrame:
-        return join_lookup(table, hooks, ["node"], "inner", fact_count="degree").selectExpr(
-            "other AS node", "root AS other"
-        )
+        """Rename the first end of each arc to its root and turn the arc round."""
+        hooked = join_lookup(table, hooks, ["node"], "inner", fact_count="degree")
+        return hooked.selectExpr("other AS node", "root AS other")
 
     above = connected_components(turned(turned(arcs.frame.where("node < other"))).toDF("a", "b"))
     merged = join_lookup(hooks.frame, arcs.reduced_to(above.toDF("root", "top")), ["root"])

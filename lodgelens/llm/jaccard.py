@@ -112,7 +112,8 @@ def _buckets(rows: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame
     shared = shingles.where("holders > 2 OR holders = 2 AND alike_in_size").drop("alike_in_size")
     meetings = join_salted(postings, shared, ["shingle"], "inner", fact_count="holders")
     lightest_first = Window.partitionBy("group", "size").orderBy("count", "bucket")
-    weighed = meetings.groupBy("group", "size", "bucket").count().withColumn("so_far", F.sum("count").over(lightest_first))
+    weighed = meetings.groupBy("group", "size", "bucket").count()
+    weighed = weighed.withColumn("so_far", F.sum("count").over(lightest_first))
     spare = threshold * _SPARE_SHARE
     needed = weighed.where(F.col("so_far") * spare.denominator > F.col("size") * spare.numerator)
     plural = sets.groupBy("group").count().where("count > 1")

@@ -1,12 +1,16 @@
 -- The components of the documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
-WITH RECURSIVE sets AS MATERIALIZED (
-    SELECT doc_id, list_distinct([
-        array_to_string(lower_words[i:i + 4], ' ')
-        FOR i IN range(1, greatest(len(lower_words) - 3, least(len(lower_words) + 1, 2)))
-    ]) AS shingles
+WITH RECURSIVE places AS (
+    SELECT doc_id, len(lower_words) AS length, unnest(lower_words) AS word, unnest(range(len(lower_words))) AS place
     FROM {{document_words}}
+), shingles AS (
+    SELECT DISTINCT doc_id,
+           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+               AS shingle
+    FROM places QUALIFY place + 5 <= length OR place = 0
 ), postings AS MATERIALIZED (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    SELECT doc_id, count(*) OVER (PARTITION BY doc_id) AS size, shingle FROM shingles
+), sets AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN postings USING (doc_id) GROUP BY doc_id
 ), links AS MATERIALIZED (
     SELECT a.doc_id, b.doc_id AS other
     FROM postings a JOIN postings b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
@@ -17,7 +21,7 @@ WITH RECURSIVE sets AS MATERIALIZED (
     UNION
     SELECT reachable.doc_id, links.other FROM reachable JOIN links ON links.doc_id = reached
 )
-SELECT doc_id, len(shingles) AS n_shingles,
+SELECT doc_id, n_shingles,
        (SELECT min(reached) FROM reachable WHERE reachable.doc_id = sets.doc_id) AS component_id,
        (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
 FROM sets

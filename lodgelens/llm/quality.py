@@ -60,9 +60,8 @@ class QualityModel:
         # Whole thousandths keep the table short in the plan, and make the sum independent of its order.
         thousandths = json.dumps([round(1000 * ratio) for ratio in self.log_ratios], separators=(",", ":"))
         table, buckets = F.from_json(F.lit(thousandths), "array<int>"), F.lit(len(self.log_ratios))
-        total = F.aggregate(
-            _ngram_hashes(word_hashes), F.lit(0).cast("long"), lambda so_far, gram: so_far + table[F.pmod(gram, buckets)]
-        )
+        ngrams, zero = _ngram_hashes(word_hashes), F.lit(0).cast("long")
+        total = F.aggregate(ngrams, zero, lambda so_far, ngram: so_far + table[F.pmod(ngram, buckets)])
         return total / 1000 / F.greatest(2 * F.size(word_hashes) - 1, F.lit(1))
 
 

@@ -1,15 +1,18 @@
 -- What is left of each document without the words of every 50-word window that an earlier document holds.
 WITH texts AS MATERIALIZED (
     SELECT doc_id, words FROM {{document_words}}
+), places AS MATERIALIZED (
+    SELECT doc_id, len(words) AS length, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
 ), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 48)) AS first,
-           unnest([array_to_string(words[i:i + 49], ' ') FOR i IN range(1, len(words) - 48)]) AS passage
-    FROM texts
+    SELECT doc_id, place AS first,
+           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+               AS passage
+    FROM places QUALIFY place + 50 <= length
 ), repeated AS (
     SELECT doc_id, first FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)
 ), kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS body
-    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    FROM places
     ANTI JOIN (SELECT doc_id, unnest(range(first, first + 50)) AS place FROM repeated) USING (doc_id, place)
     GROUP BY doc_id
 )

@@ -78,10 +78,12 @@ class ToxicityModel:
             return docs.withColumn(name, F.lit(self.base_rate))
         vector, votes, raw, calibrated = (unused_name(docs, f"_{each}") for each in ("vector", "votes", "raw", "score"))
         trees = self.trees.copy().setFeaturesCol(vector).setProbabilityCol(votes)
-        voted = trees.setPredictionCol("").setRawPredictionCol("").transform(_with_features(docs, [self.lexicons], vector))
+        trees.setPredictionCol("").setRawPredictionCol("")
         calibration = self.calibration.copy().setFeaturesCol(raw).setPredictionCol(calibrated)
+
+        voted = trees.transform(_with_features(docs, [self.lexicons], vector))
         scored = calibration.transform(voted.withColumn(raw, vector_to_array(votes)[1]))
-        return scored.select(*map(column, docs.columns), calibrated).withColumn(name, F.col(calibrated)).drop(calibrated)
+        return scored.select(*map(column, docs.drop(name).columns), F.col(calibrated).alias(name))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:

@@ -41,6 +41,9 @@ FEATURES = (
 _STEM_BYTES = range(3, 9)
 _PROXIMITY_WORDS = 5
 
+# Spaces, quotes and dashes beyond ASCII. Any other character beyond ASCII counts as a letter.
+_WIDE_PUNCTUATION = r"[\x{a0}-\x{bf}\x{2000}-\x{206f}]"
+
 # The letters that digits and symbols stand for inside a word.
 _UNDISGUISED = np.frombuffer(bytes.maketrans(b"013457@$!*", b"oieastasiu"), np.uint8)
 
@@ -82,7 +85,7 @@ def features(texts: pa.Array, lexicons: Lexicons) -> np.ndarray:
 
     abusive, addressing = bits & (_ADDRESS_BIT - 1) > 0, bits & _ADDRESS_BIT > 0
     counts = [*(word_count(bits & (1 << no)) for no in range(len(_ABUSIVE))), word_count(abusive)]
-    single = words.ends - words.starts == 1
+    before_lone_letter = (data[words.ends] == ord(" ")) & letter[words.ends + 1] & (data[words.ends + 2] == ord(" "))
     return np.column_stack(
         [
             *(measure for count in counts for measure in (count, count / n_words)),
@@ -93,8 +96,7 @@ def features(texts: pa.Array, lexicons: Lexicons) -> np.ndarray:
             byte_rate(np.flatnonzero(within(data, "!", "/") | within(data, ":", "@"))),
             byte_rate(disguised),
             byte_rate(np.flatnonzero(letter[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2]))),
-            word_count(single & (data[words.ends] == ord(" ")) & letter[words.ends + 1] & (data[words.ends + 2] == 32))
-            / n_words,
+            word_count((words.ends - words.starts == 1) & before_lone_letter) / n_words,
             words.counts,
         ]
     )
@@ -112,7 +114,7 @@ def terms_of(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
 
 def _plain_words(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     """Lower-case runs of letters with look-alikes undone, the texts' offsets, and where the look-alikes stood."""
-    data, offsets = text_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), r"[\x{a0}-\x{bf}\x{2000}-\x{206f}]", " "))
+    data, offsets = text_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "))
     letter, plain = within(data, "a", "z") | (data >= 0x80), _UNDISGUISED[data]
     lookalike = plain != data
     at = np.flatnonzero(lookalike)

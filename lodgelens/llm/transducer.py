@@ -19,10 +19,10 @@ _PIECE_LOOKAHEAD, _RESUMING_CHARS = 2, 3
 
 # Python and the tokenizers library know different Unicode versions. They agree on Latin, Greek, Cyrillic and
 # common punctuation; text with anything else is folded and cut with the library's slower tables.
-_VERSION_DEPENDENT = re.compile("[^\x00-ԯ -⁯]")
+_VERSION_DEPENDENT = re.compile("[^\x00-\u052f\u2000-\u206f]")
 
-# The last character that cannot combine with the one before it.
-_LAST_STARTER = regex.compile(r"(?r)[^\p{M}ᅠ-ᇿ]")
+# The last character that cannot combine with the one before it, or else the start of the text.
+_LAST_STARTER = regex.compile(r"(?r)[^\p{M}\u1160-\u11ff]|\A")
 
 
 class StreamEncoder:
@@ -70,7 +70,7 @@ class StreamEncoder:
 
     def _fold(self, text: str, final: bool) -> str:
         text = self._unfolded + text
-        ready = len(text) if final else starter.start() if (starter := _LAST_STARTER.search(text)) else 0
+        ready = len(text) if final else _LAST_STARTER.search(text).start()
         text, self._unfolded = text[:ready], text[ready:]
         if _VERSION_DEPENDENT.search(text):
             return self._folder.normalize_str(text)

@@ -17,8 +17,8 @@ from tests.llm.corpus import documents, odd_rows, sha256
 from tests.support.frames import assert_same_rows, table, values
 
 # Fragments that a cut between two chunks could tear apart.
-FRAGMENTS = ["<|endoftext|>", "<|end", "oftext|>", "'", "ll", "s", "!", " ", "\n", "\x85", "\x1c", "́", "̸"]
-FRAGMENTS += ["e", "E", "Σ", "İ", "ᄒ", "ᅡ", "ᆫ", "7", "½", "😀", "߽", "࢏", "Ɤ", "ab" * 170]
+FRAGMENTS = ["<|endoftext|>", "<|end", "oftext|>", "'", "ll", "s", "!", " ", "\n", "\x85", "\x1c", "\u0301", "\u0338"]
+FRAGMENTS += ["e", "E", "Σ", "İ", "\u1112", "\u1161", "\u11ab", "7", "½", "😀", "\u07fd", "\u088f", "\ua7cb", "ab" * 170]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=30).map("".join)
 
 
@@ -73,7 +73,7 @@ def test_merges_out_of_order_are_refused():
 def test_the_decoder_waits_for_whole_characters():
     decoder = StreamDecoder([b"a\xf0", b"\x9f\x98", b"\x80", b"\xff"])
     pieces = [decoder.feed(np.array([number]), final=False) for number in (0, 1, 99, 2, 3, 0)]
-    assert [*pieces, decoder.feed(np.array([]), final=True)] == ["a", "", "", "😀", "�", "a", "�"]
+    assert [*pieces, decoder.feed(np.array([]), final=True)] == ["a", "", "", "😀", "\ufffd", "a", "\ufffd"]
 
 
 def test_odd_rows_and_no_rows(spark, both):

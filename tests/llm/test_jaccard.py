@@ -42,7 +42,8 @@ def test_a_crowded_family_a_chain_the_threshold_itself_and_odd_rows(spark):
     texts += [road[start : start + 100] for start in range(0, 300, 9)]
     texts += [prose(104, 3)[:length] for length in (104, 84)] + [prose(104, 4)[:length] for length in (104, 83)]
     texts += [["A", "b", "c"], ["a", "B", "c"], ["a", "b", "b", "c"], ["É"], ["é"]]
-    check(spark, [(37 * no % 200, " ".join(text), "web") for no, text in enumerate(texts)] + odd_rows(), block_shingles=6000)
+    rows = [(37 * no % 200, " ".join(text), "web") for no, text in enumerate(texts)]
+    check(spark, rows + odd_rows(), block_shingles=6000)
 
 
 def test_small_sets_that_share_prefixes_and_buckets(spark, as_if_large):

@@ -42,7 +42,8 @@ def test_overlapping_places_are_all_found(spark):
     texts = ["".join(draw.choice(["a ", "A-", "b_", "c\n", "é"]) for _ in range(300)) for _ in range(10)]
     for text, notices in zip(texts, scan(spark, texts, *(Template(each, f"{{{each}}}") for each in phrases))):
         own = re.findall(LICENSE_WORD, text.lower())
-        places = [(at, each) for at in range(len(own)) for each in phrases if own[at:][: len(each.split())] == each.split()]
+        rests = [" ".join(own[at:]) + " " for at in range(len(own))]
+        places = [(at, each) for at, rest in enumerate(rests) for each in phrases if rest.startswith(each + " ")]
         assert [(notice.start, notice.label) for notice in notices] == places
 
 

@@ -43,8 +43,9 @@ def check(rows, planned):
 @pytest.fixture(scope="module")
 def rows():
     draw = random.Random(1)
-    sources = ["hot"] * 300 + ["Z"] * 100 + ["é"] * 2 + ["\U0001f600"] * 150 + ["～"] * 150
-    return [(no, "w " * draw.randint(1, 400), source) for no, source in enumerate(sources)] + odd_rows() + [(-1, "", "mute")]
+    sources = ["hot"] * 300 + ["Z"] * 100 + ["é"] * 2 + ["\U0001f600"] * 150 + ["\uff5e"] * 150
+    ordinary = [(no, "w " * draw.randint(1, 400), source) for no, source in enumerate(sources)]
+    return [*ordinary, *odd_rows(), (-1, "", "mute")]
 
 
 def test_targets_are_met_through_a_deep_tree_in_any_layout(spark, rows):
@@ -67,7 +68,8 @@ def test_rounding_keeps_the_total_and_every_expectation():
     draws, outcomes = np.random.default_rng(1), []
     for _ in range(3000):
         node = {"no": range(5), "size": sizes, "spare": sizes * chances, "draw": draws.random(5)}
-        node = mixing._settle_node(pa.table(node | {"n_rows": [1] * 5, "copies": [0] * 5, "nodes": [2] * 5})).sort_by("no")
+        node |= {"n_rows": [1] * 5, "copies": [0] * 5, "nodes": [2] * 5}
+        node = mixing._settle_node(pa.table(node)).sort_by("no")
         assert node["spare"].null_count == 4
         outcomes.append(node["copies"].to_numpy() + node["spare"].fill_null(0).to_numpy() / sizes)
     np.testing.assert_allclose(np.array(outcomes) @ sizes, chances @ sizes)

@@ -34,8 +34,8 @@ def test_recall_across_shards_with_unequal_lengths_and_many_copies(spark):
     draw = np.random.default_rng(1)
     matrix = draw.normal(size=(6000, 24)) * draw.lognormal(sigma=0.4, size=(6000, 1))
     matrix[1::3] = matrix[0]
-    vectors = dict(enumerate(matrix.tolist()))
-    found = nearest_by_inner_product(embeddings(spark, vectors.items()), F.expr("vec_id % 10 = 0"), 10, shard_values=10**5)
+    vectors, is_query = dict(enumerate(matrix.tolist())), F.expr("vec_id % 10 = 0")
+    found = nearest_by_inner_product(embeddings(spark, vectors.items()), is_query, k=10, shard_values=10**5)
     assert recall(found, vectors, every=10, k=10) >= 0.9
 
 

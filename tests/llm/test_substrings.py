@@ -43,8 +43,8 @@ def test_texts_of_two_words_where_most_first_occurrences_differ(spark, window, a
 
 
 def test_what_stays_keeps_its_layout_and_emptied_documents_go(spark):
-    rows = [(1, "a b c", "s"), (2, "x\ta  b c\ny\n\nz a b c ", "s"), (3, "a b\nc", "s"), (4, None, "s"), (5, " a b ", "s")]
-    docs = documents(spark, rows)
+    given = ["a b c", "x\ta  b c\ny\n\nz a b c ", "a b\nc", None, " a b "]
+    docs = documents(spark, [(doc_id, text, None) for doc_id, text in enumerate(given, start=1)])
     left = without_repeats(docs, window=3, anchor=2)
     assert left.dtypes == docs.dtypes
     texts = {doc_id: row.text for doc_id, row in by_key(left, "doc_id").items()}

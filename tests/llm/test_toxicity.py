@@ -37,8 +37,8 @@ def test_features():
     found = pd.DataFrame(features(pa.array(texts), nothing_learned), columns=FEATURES)
     assert found.insults_count.tolist() == [1, 0, 1, 0, 1, 0, 0]
     assert found.second_person_proximity.tolist() == pytest.approx([1 + 1 / 3, 0, 0, 0, 0, 0, 0])
-    leaders = found[["lookalike_rate", "capital_rate", "exclamation_rate", "stretched_letter_rate", "spaced_letter_rate"]]
-    assert leaders.idxmax().tolist() == [0, 2, 2, 3, 3]
+    rates = ["lookalike_rate", "capital_rate", "exclamation_rate", "stretched_letter_rate", "spaced_letter_rate"]
+    assert found[rates].idxmax().tolist() == [0, 2, 2, 3, 3]
     assert not found.loc[5].any()
 
 
