@@ -19,10 +19,11 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.llm.documents import text_of
+from lodgelens.llm.documents import sha256, text_of
 from lodgelens.llm.tasks import Columns, arrays_of, bounds_of, map_batches, map_partitions, prepare
 from lodgelens.operators.joins import join_lookup
 from lodgelens.operators.ranking import running_totals
+from lodgelens.schemas import ddl
 from lodgelens.sources.workspace import stage
 
 # Letters, digits, other marks and white space apart. Merging takes quadratic time, so endless runs are cut.
@@ -31,6 +32,16 @@ _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}{1,64}| ?\p{N}{1,64}| ?[^\s\p{L}\p{N}
 # Control strings of widely used chat templates.
 COMMON_CONTROLS = ("[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|im_start|>", "<|im_end|>", "<|endoftext|>")
 
+_PART = {"conv_id": "bigint", "part": "bigint", "is_cut": "boolean"}
+_DIGEST = {
+    "conv_id": "bigint",
+    "n_turns": "bigint",
+    "turns_sha256": "string",
+    "loss_chars": "bigint",
+    "loss_sha256": "string",
+    "formatted_chars": "bigint",
+}
+
 _TURN_OVERHEAD_BYTES = 32
 _DIGESTS_PER_BATCH = 4096
 
@@ -114,9 +125,9 @@ class ChatCodec:
 def format_conversations(rows: DataFrame, codec: ChatCodec, part_bytes: int = 2**20) -> DataFrame:
     """One sequence per ``conv_id``: ``input_ids``, ``loss_mask`` and the ``formatted`` string that the ids spell.
 
-    A conversation of more than ``part_bytes`` comes in several rows, cut between turns and ordered by ``part``, so
-    that no task has to hold it whole. Turns are ordered by ``turn`` with nulls last, then by role and text. A null
-    role or text is empty, every repeated row is a turn, and the rows with a null ``conv_id`` are one conversation.
+    A conversation of more than ``part_bytes`` ``is_cut`` between turns into rows ordered by ``part``, so that no
+    task has to hold it whole. Turns are ordered by ``turn`` with nulls last, then by role and text. A null role or
+    text is empty, every repeated row is a turn, and the rows with a null ``conv_id`` are one conversation.
     """
     prepare(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(codec)
@@ -124,12 +135,12 @@ def format_conversations(rows: DataFrame, codec: ChatCodec, part_bytes: int = 2*
     def assembled(batch: pa.RecordBatch) -> Columns:
         parts = zip(batch["turns"].to_pylist(), batch["part"].to_pylist(), strict=True)
         ids, masks, strings = zip(*(shared.value.assemble(turns, part == 0) for turns, part in parts))
-        keys = {"conv_id": batch["conv_id"], "part": batch["part"]}
+        keys = {name: batch[name] for name in _PART}
         return keys | {"input_ids": list(ids), "loss_mask": list(masks), "formatted": list(strings)}
 
     in_order = F.sort_array(F.collect_list(F.struct(F.expr("turn IS NULL AS unplaced"), "turn", "role", "text")))
-    parts = _in_parts(rows, part_bytes).groupBy("conv_id", "part").agg(in_order.alias("turns"))
-    schema = "conv_id long, part long, input_ids array<int>, loss_mask array<boolean>, formatted string"
+    parts = _in_parts(rows, part_bytes).groupBy(*_PART).agg(in_order.alias("turns"))
+    schema = f"{ddl(_PART)}, input_ids array<int>, loss_mask array<boolean>, formatted string"
     return map_batches(parts, assembled, schema)
 
 
@@ -140,36 +151,41 @@ def read_back(sequences: DataFrame, codec: ChatCodec) -> DataFrame:
 
     def read(batch: pa.RecordBatch) -> Columns:
         turns, texts = zip(*map(shared.value.read, arrays_of(batch["input_ids"]), arrays_of(batch["loss_mask"])))
-        carried = {name: batch[name] for name in ("conv_id", "part", "formatted_chars")}
+        carried = {name: batch[name] for name in (*_PART, "formatted_chars")}
         return carried | {"turns": list(turns), "loss_text": list(texts)}
 
     measured = sequences.withColumn("formatted_chars", F.length("formatted").cast("long")).drop("formatted")
     turns = "turns array<struct<role: string, text: string>>"
-    return map_batches(measured, read, f"conv_id long, part long, formatted_chars long, {turns}, loss_text string")
+    return map_batches(measured, read, f"{ddl(_PART)}, formatted_chars long, {turns}, loss_text string")
 
 
 def digests(parts: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests of each conversation that was read back, to compare with its source.
 
-    A digest has to see a conversation's parts in order, but they pass through it one by one.
+    A whole conversation is digested where it lies. Only the texts of a cut one are shuffled, since a digest has
+    to see them in order, and they pass through it one part at a time.
     """
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    texts = {"turns_sha256": F.concat_ws("", lines), "loss_sha256": F.col("loss_text")}
+    figures = {name: F.when(F.col("is_cut"), text).otherwise(sha256(text)) for name, text in texts.items()}
+    figures |= {"n_turns": F.size("turns"), "loss_chars": F.length("loss_text")}
 
     def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        results = (_digest(conv_id, own) for conv_id, own in groupby(rows, itemgetter("conv_id")))
+        results = (_digest(own) for _, own in groupby(rows, itemgetter("conv_id")))
         while batch := list(islice(results, _DIGESTS_PER_BATCH)):
-            yield {name: [result[name] for result in batch] for name in batch[0]}
+            yield {name: [result[name] for result in batch] for name in _DIGEST}
 
-    figures = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_partitions(in_order, digested, f"conv_id long, {figures}")
+    narrow = parts.withColumns(figures).select(*(_PART | _DIGEST))
+    return map_partitions(narrow.repartition("conv_id").sortWithinPartitions("conv_id", "part"), digested, ddl(_DIGEST))
 
 
 def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
     """Number the ``part`` in which each turn starts. Only long conversations need the bytes before each turn."""
     turns = rows.select(F.col("conv_id").cast("long"), "turn", text_of("role").alias("role"), text_of().alias("text"))
     size = F.octet_length("role") + F.octet_length("text") + _TURN_OVERHEAD_BYTES
-    turns = turns.withColumns({"bytes": size, "conversation": F.struct("conv_id"), "part": F.lit(0).cast("long")})
+    turns = turns.withColumn("bytes", size)
+    turns = turns.selectExpr("*", "struct(conv_id) AS conversation", "0L AS part", "false AS is_cut")
     sizes = turns.groupBy("conversation").agg(F.sum("bytes").alias("total"), F.count("*").alias("n_turns"))
     long = stage(sizes.where(F.col("total") > part_bytes))
     if long.rows == 0:
@@ -177,24 +193,19 @@ def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
     marked = join_lookup(turns, long, ["conversation"], fact_count="n_turns")
     told_apart = marked.where("total IS NOT NULL").withColumn("copy", F.monotonically_increasing_id())
     placed = running_totals(told_apart, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text", "copy"], ["bytes"])
-    cut = placed.withColumn("part", F.expr(f"bytes_before DIV {part_bytes}"))
+    cut = placed.withColumns({"part": F.expr(f"bytes_before DIV {part_bytes}"), "is_cut": F.lit(True)})
     return marked.where("total IS NULL").select(turns.columns).union(cut.select(turns.columns))
 
 
-def _digest(conv_id: int | None, parts: Iterator[dict]) -> dict:
-    turns, loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
+def _digest(parts: Iterator[dict]) -> dict:
+    """One conversation's figures. In the parts of a cut one, the digest columns still hold the texts."""
+    total = next(parts)
+    if not total["is_cut"]:
+        return total
+    hashes = {name: hashlib.sha256(total[name].encode()) for name in ("turns_sha256", "loss_sha256")}
     for part in parts:
-        turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in part["turns"]).encode())
-        loss.update(part["loss_text"].encode())
-        n_turns += len(part["turns"])
-        loss_chars += len(part["loss_text"])
-        formatted_chars += part["formatted_chars"]
-    return {
-        "conv_id": conv_id,
-        "n_turns": n_turns,
-        "turns_sha256": turns.hexdigest(),
-        "loss_chars": loss_chars,
-        "loss_sha256": loss.hexdigest(),
-        "formatted_chars": formatted_chars,
-    }
+        for name, running in hashes.items():
+            running.update(part[name].encode())
+        for name in ("n_turns", "loss_chars", "formatted_chars"):
+            total[name] += part[name]
+    return total | {name: running.hexdigest() for name, running in hashes.items()}
