@@ -4,68 +4,89 @@ Both directions are projections: nothing is shuffled, and a task holds one batch
 memo of short words.
 """
 
+import hashlib
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.llm.documents import sha256, text_of
-from lodgelens.llm.tasks import arrays_of, batch_function, bounds_of, list_column, prepare
+from lodgelens.llm.documents import sha256, text_of, with_fields
+from lodgelens.llm.tasks import arrays_of, batch_function, bounds_of, list_column
 from lodgelens.llm.transducer import StreamDecoder, StreamEncoder
 from lodgelens.llm.vocabulary import Vocabulary
 
+# How many characters or ids are fed to a machine at a time. This never changes a result.
+CHUNK = 2**16
+
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 2**16) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK) -> DataFrame:
     """Add ``token_ids``: what the ``tokenizers`` library gives for ``text`` without adding special tokens.
 
-    A special token's string in a text becomes its id. A null or blank text has no ids. Texts are fed to the
-    encoder ``chunk_chars`` characters at a time, which never changes the result.
+    A special token's string in a text becomes its id. A null or empty text has no ids.
     """
-    prepare(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encoded(texts: pa.Array) -> pa.Array:
-        encoder, packed = StreamEncoder(shared.value), []
-        for text in texts.to_pylist():
-            ends = range(chunk_chars, len(text) + chunk_chars, chunk_chars)
-            packed.append(b"".join(encoder.feed(text[end - chunk_chars : end], end >= len(text)) for end in ends))
-        return list_column(np.frombuffer(b"".join(packed), np.int32), bounds_of([len(ids) // 4 for ids in packed]))
-
-    return docs.withColumn("token_ids", batch_function(docs.sparkSession, encoded, "array<int>")(text_of()))
+    encoder = _encoder(docs.sparkSession, vocabulary, chunk_chars)
+    return docs.withColumn("token_ids", batch_function(docs.sparkSession, encoder, "array<int>")(text_of()))
 
 
-def decode(
-    docs: DataFrame, vocabulary: Vocabulary, name: str = "decoded", readable: bool = False, chunk_ids: int = 2**16
-) -> DataFrame:
-    """Add as column ``name`` what the ``tokenizers`` library gives for ``token_ids``, special tokens included.
+def decode(docs: DataFrame, vocabulary: Vocabulary, readable: bool = False, chunk_ids: int = CHUNK) -> DataFrame:
+    """Add ``decoded``: what the ``tokenizers`` library gives for ``token_ids``, special tokens included.
 
     For a vocabulary file without a decoder, that is the tokens as the file spells them, between spaces. Pass
     ``readable`` to get the text that they stand for instead. Null and unknown ids are skipped, and a null list
     gives the empty text.
     """
-    prepare(docs.sparkSession)
-    spelled = vocabulary.decodes_to_spellings and not readable
-    table = [token.encode() for token in vocabulary.spellings] if spelled else vocabulary.token_bytes()
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-
-    def decoded(id_lists: pa.Array) -> pa.Array:
-        decoder, texts = StreamDecoder(shared.value, b" " if spelled else b""), []
-        for ids in arrays_of(id_lists):
-            ends = range(chunk_ids, len(ids) + chunk_ids, chunk_ids)
-            texts.append("".join(decoder.feed(ids[end - chunk_ids : end], end >= len(ids)) for end in ends))
-        return pa.array(texts, pa.string())
-
-    return docs.withColumn(name, batch_function(docs.sparkSession, decoded, "string")(F.col("token_ids")))
+    decoder = _decoder(docs.sparkSession, vocabulary, readable, chunk_ids)
+    decoded = batch_function(docs.sparkSession, lambda ids: pa.array(decoder(ids), pa.string()), "string")
+    return docs.withColumn("decoded", decoded("token_ids"))
 
 
 def with_round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Encode and decode. Adds ``token_ids``, ``n_tokens``, and digests by which to compare with other tools.
+    """Encode and decode in one pass. Adds ``token_ids``, ``n_tokens``, and digests to compare with other tools.
 
     ``ids_sha256`` is that of the ids in decimal between spaces, and ``decoded_sha256`` that of the decoded text.
     """
+    spark = docs.sparkSession
+    encoder, decoder = _encoder(spark, vocabulary, CHUNK), _decoder(spark, vocabulary, False, CHUNK)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        digests = pa.array([hashlib.sha256(text.encode()).hexdigest() for text in decoder(ids)], pa.string())
+        return pa.StructArray.from_arrays([ids, digests], ["token_ids", "decoded_sha256"])
+
+    round_trip = batch_function(spark, there_and_back, "struct<token_ids: array<int>, decoded_sha256: string>")
     summary = {
         "n_tokens": F.size("token_ids").cast("long"),
         "ids_sha256": sha256(F.array_join(F.col("token_ids").cast("array<string>"), " ")),
-        "decoded_sha256": sha256(F.col("decoded_sha256")),
     }
-    return decode(encode(docs, vocabulary), vocabulary, "decoded_sha256").withColumns(summary)
+    return with_fields(docs, round_trip(text_of())).withColumns(summary)
+
+
+def _encoder(spark: SparkSession, vocabulary: Vocabulary, chunk: int) -> Callable[[pa.Array], pa.Array]:
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    def encoded(texts: pa.Array) -> pa.Array:
+        machine, packed = StreamEncoder(shared.value), []
+        for text in texts.to_pylist():
+            ends = range(chunk, len(text) + chunk, chunk)
+            packed.append(b"".join(machine.feed(text[end - chunk : end], end >= len(text)) for end in ends))
+        return list_column(np.frombuffer(b"".join(packed), np.int32), bounds_of([len(ids) // 4 for ids in packed]))
+
+    return encoded
+
+
+def _decoder(
+    spark: SparkSession, vocabulary: Vocabulary, readable: bool, chunk: int
+) -> Callable[[pa.Array], Iterator[str]]:
+    spelled = vocabulary.decodes_to_spellings and not readable
+    table = [token.encode() for token in vocabulary.spellings] if spelled else vocabulary.token_bytes()
+    shared = spark.sparkContext.broadcast(table)
+
+    def decoded(id_lists: pa.Array) -> Iterator[str]:
+        machine = StreamDecoder(shared.value, b" " if spelled else b"")
+        for ids in arrays_of(id_lists):
+            ends = range(chunk, len(ids) + chunk, chunk)
+            yield "".join(machine.feed(ids[end - chunk : end], end >= len(ids)) for end in ends)
+
+    return decoded
