@@ -15,7 +15,7 @@ from lodgelens.sources.workspace import ship_package
 Columns = dict[str, Any]
 
 # Kernels need some tens of bytes of working memory per byte of text, so batches are kept small.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
 
 _SLICE_VALUES = 2**14
 _TASKS_PER_SUM = 1000

@@ -35,4 +35,4 @@ def test_arrays_add_up_over_full_and_empty_partitions(spark):
 def test_batches_are_bounded_in_bytes(spark):
     texts = spark.range(0, 200, numPartitions=1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
     sizes = [row.size for row in map_batches(texts, lambda batch: {"size": [batch.nbytes]}, "size long").collect()]
-    assert sum(sizes) >= 20_000_000 and max(sizes) < 5_000_000
+    assert sum(sizes) >= 20_000_000 and max(sizes) < 2_500_000
