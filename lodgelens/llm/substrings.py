@@ -7,7 +7,7 @@
 3. The words around the first occurrence travel to the later document, where the seed is extended both ways.
    A match that is at least a window long is a repeat.
 4. A window that differs from the first occurrence of its anchor may still equal a later one. These few are
-   extended to their full length and matched by that, so nothing is missed.
+   extended to their full length, and each is a repeat in all but the first document that holds it.
 
 Words are compared by 64-bit hashes.
 """
@@ -82,16 +82,15 @@ def without_repeats(docs: DataFrame, window: int = 50, anchor: int = 16) -> Data
 
 def _with_cuts(docs: DataFrame, winnowing: _Winnowing) -> tuple[DataFrame, str]:
     """The documents with all results in one struct, and the name of that column."""
-    per_document = _matches(docs, winnowing).groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    matched, name = attach(docs, document_key(), per_document, "spans")
+    matched, name = attach(docs, document_key(), _repeats(docs, winnowing), "spans")
     kind = "struct<text: string, n_words: long, n_removed: long, repeats: array<struct<start: int, end: int>>>"
     text = F.when(F.col("text").isNotNull(), text_of())
     cut = batch_function(docs.sparkSession, _cut, kind)(text, F.col(name)["start"], F.col(name)["end"])
     return matched.withColumn(name, cut), name
 
 
-def _matches(docs: DataFrame, winnowing: _Winnowing) -> DataFrame:
-    """Spans from ``start`` to ``end`` that together cover the repeated words of each ``doc``. They may overlap."""
+def _repeats(docs: DataFrame, winnowing: _Winnowing) -> DataFrame:
+    """The maximal repeated ``spans`` of each ``doc`` that has a seed."""
     texts = docs.where(F.col("doc_id").isNotNull()).select(document_key().alias("doc"), text_of().alias("text"))
     seeds, texts = _seeds(texts, winnowing), texts.dropDuplicates(["doc"])
     excerpts = _excerpts(texts, seeds, winnowing)
@@ -99,16 +98,14 @@ def _matches(docs: DataFrame, winnowing: _Winnowing) -> DataFrame:
     extended = checkpoint(
         map_batches(texts.join(excerpts, "doc"), partial(_extend, winnowing), f"doc {DOCUMENT_KEY}, {lists}")
     )
-    matched = extended.select("doc", F.inline(F.arrays_zip("starts", "ends"))).toDF("doc", "start", "end")
 
-    content = ["anchors", "windows"]
-    open_windows = extended.select("doc", F.inline(F.arrays_zip("open", *content)))
-    holders = open_windows.groupBy(content).agg(
-        F.min("doc.id").alias("first_id"), F.max("doc.id").alias("last_id"), F.count("*").alias("holders")
-    )
-    shared = join_salted(open_windows, holders.where("first_id < last_id"), content, "inner", fact_count="holders")
-    later = shared.where("doc.id > first_id").select("doc", "open", F.col("open") + winnowing.window)
-    return matched.union(later)
+    # Each first holder is told which open windows are new in it. Its copies need no answer, however many they are.
+    open_windows = extended.select("doc.id", F.inline(F.arrays_zip("anchors", "windows")))
+    first_holders = open_windows.groupBy("anchors", "windows").agg(F.min("id").alias("holder"))
+    news = first_holders.groupBy("holder").agg(F.collect_list("windows").alias("new"))
+    told = extended.drop("anchors").withColumn("holder", F.col("doc.id")).join(news, "holder", "left")
+    schema = f"doc {DOCUMENT_KEY}, spans array<struct<start: int, end: int>>"
+    return map_batches(told, partial(_merge, winnowing), schema)
 
 
 def _seeds(texts: DataFrame, winnowing: _Winnowing) -> DataFrame:
@@ -200,8 +197,18 @@ def _extend_seeds(words: np.ndarray, excerpt: dict) -> Iterator[tuple[int, int]]
         yield from zip((stops[after - 1] + 1).tolist(), stops[after].tolist(), strict=True)
 
 
+def _merge(winnowing: _Winnowing, batch: pa.RecordBatch) -> Columns:
+    """Join each document's matches, and its open windows that are not new, into maximal repeats."""
+    spans, columns = [], (arrays_of(batch[name]) for name in ("starts", "ends", "open", "windows", "new"))
+    for starts, ends, open_starts, windows, new in zip(*columns, strict=True):
+        repeated = open_starts[~np.isin(windows, new)]
+        starts, ends = np.append(starts, repeated), np.append(ends, repeated + winnowing.window)
+        spans.append(list(zip(*runs(_covered(ends.max(initial=0), starts, ends)), strict=True)))
+    return {"doc": batch["doc"], "spans": pa.array(spans, _SPANS)}
+
+
 def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    """Merge each text's matches into maximal repeats and cut those out, each with the white space after it."""
+    """Cut the repeats out of each text, each with the white space after it."""
     words = Words.of(texts)
     counts, removed = words.counts, np.zeros(len(texts), np.int64)
     kept, repeats = texts.cast(pa.binary()).to_pylist(), [[] for _ in range(len(texts))]
