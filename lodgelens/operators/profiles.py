@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens import presets
-from lodgelens.functions.columns import column, quoted, text_literal
+from lodgelens.functions.columns import column, quoted, text_literal, unused_name
 from lodgelens.functions.numbers import random_bits
 from lodgelens.functions.text import comparable
 from lodgelens.operators.joins import join_lookup
@@ -16,9 +16,9 @@ from lodgelens.operators.tally import melt
 from lodgelens.sources.tables import conform, literal_table
 from lodgelens.sources.workspace import Staged, bounded, stage
 
-# 2**14 HyperLogLog registers give a standard error of 0.8%; the quantile sketch errs by 0.02% in rank.
+# 2**14 HyperLogLog registers give a standard error of 0.8%; a KLL sketch of this size errs by 0.04% in rank.
 _SKETCH_BITS = 14
-_SKETCH_ACCURACY = 5000
+_QUANTILE_SKETCH_SIZE = 8192
 
 _SKETCHES_PER_MERGE = 1000
 
@@ -152,42 +152,29 @@ def cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approx_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Estimated numbers of distinct values, from one scan that shuffles nothing but sketches.
-
-    The sketches are merged in two levels, so that no task has to merge one from every task of the scan.
-    """
-    sketches = ", ".join(
-        f"""struct({text_literal(name)} AS column_name, count({quoted(name)}) AS filled,
-                   hll_sketch_agg(nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL), {_SKETCH_BITS}) AS sketch)"""
-        for name in columns
-    )
-    teams = df.withColumn("_team", F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}")).groupBy("_team")
-    merged = (
-        teams.agg(F.expr(f"array({sketches}) AS sketches"))
-        .selectExpr("inline(sketches)")
-        .groupBy("column_name")
-        .agg(F.expr("sum(filled) AS filled"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS estimate"))
-    )
+    """Estimated numbers of distinct values, from one scan that shuffles nothing but sketches."""
+    hashes = {name: f"nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL)" for name in columns}
+    sketches = _column_sketches(df, hashes, "hll_sketch_agg", "hll_union_agg", _SKETCH_BITS)
+    merged = sketches.selectExpr("column_name", "value_count", "hll_sketch_estimate(sketch) AS estimate")
     names = literal_table(df.sparkSession, zip(columns), {"column_name": "string"})
     return join_lookup(names, bounded(merged, len(columns)), ["column_name"]).selectExpr(
-        "column_name", "coalesce(filled, 0) AS filled_rows", "least(estimate, filled_rows) AS distinct_estimate"
+        "column_name", "coalesce(value_count, 0) AS filled_rows", "least(estimate, filled_rows) AS distinct_estimate"
     )
 
 
 def approx_quantiles(
     df: DataFrame, columns: Sequence[str], percents: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
-    """Estimated percentiles of the columns that have a value, from one scan that shuffles only sketches."""
+    """Estimated percentiles of the columns that have a value, from one scan that shuffles only sketches.
+
+    NaN counts as null. The sketches are randomised, so two runs may differ within their rank error.
+    """
+    numbers = {name: f"nanvl(double({quoted(name)}), NULL)" for name in columns}
     levels = ", ".join(f"{percent / 100}D" for percent in percents)
-    sketches = ", ".join(
-        f"""struct({text_literal(name)} AS column_name, count({quoted(name)}) AS value_count,
-                   percentile_approx(double({quoted(name)}), array({levels}), {_SKETCH_ACCURACY}) AS estimates)"""
-        for name in columns
-    )
+    estimates = f"IF(value_count > 0, kll_sketch_get_quantile_double(sketch, array({levels})), NULL)"
     return (
-        df.selectExpr(f"array({sketches}) AS sketches")
-        .selectExpr("inline(sketches)")
-        .selectExpr("column_name", "value_count", "posexplode(estimates) AS (level, estimate)")
+        _column_sketches(df, numbers, "kll_sketch_agg_double", "kll_merge_agg_double", _QUANTILE_SKETCH_SIZE)
+        .selectExpr("column_name", "value_count", f"posexplode({estimates}) AS (level, estimate)")
         .select("column_name", F.lit(list(percents))[F.col("level")].alias("percent"), "value_count", "estimate")
     )
 
@@ -208,6 +195,27 @@ def surplus_rows(df: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     return groups.selectExpr("coalesce(sum(_level0), 0) AS all_rows", f"array({surplus}) AS duplicates")
 
 
+def _column_sketches(df: DataFrame, values: Mapping[str, str], build: str, merge: str, size: int) -> DataFrame:
+    """The ``value_count`` and ``sketch`` of each named SQL value, given the aggregates that build and merge sketches.
+
+    They are merged in two levels, so that no task has to merge one from every task of the scan.
+    """
+    sketches = ", ".join(
+        f"""struct({text_literal(name)} AS column_name, count({value}) AS value_count,
+                   {build}({value}, {size}) AS sketch)"""
+        for name, value in values.items()
+    )
+    team = unused_name(df, "_team")
+    return (
+        df.withColumn(team, F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}"))
+        .groupBy(team)
+        .agg(F.expr(f"array({sketches}) AS sketches"))
+        .selectExpr("inline(sketches)")
+        .groupBy("column_name")
+        .agg(F.expr("sum(value_count) AS value_count"), F.expr(f"{merge}(sketch) AS sketch"))
+    )
+
+
 def _with_column_totals(rows: DataFrame, counts: Staged) -> DataFrame:
     totals = counts.gathered().groupBy("column_name")
     totals = totals.agg(

@@ -139,3 +139,17 @@ def test_approximate_quantiles(spark, data_dir, numbers):
         assert row.value_count == len(data)
         assert (data < row.estimate).sum() <= (level + 0.001) * len(data) + 1
         assert (data <= row.estimate).sum() >= (level - 0.001) * len(data) - 1
+
+
+def test_quantile_sketches_keep_their_rank_error_through_both_merge_levels(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "_SKETCHES_PER_MERGE", 4)
+    rows = 1_000_000
+    columns = "id AS rising", "IF(id = 7, 1.5D, double('NaN')) AS lone", "double(NULL) AS empty"
+    numbers = spark.range(rows, numPartitions=16).selectExpr(*columns)
+    found = profiles.approx_quantiles(numbers, numbers.columns).collect()
+
+    assert {(row.column_name, row.value_count) for row in found} == {("rising", rows), ("lone", 1)}
+    assert [row.estimate for row in found if row.column_name == "lone"] == [1.5] * 5
+    ranks = {row.percent: row.estimate / rows for row in found if row.column_name == "rising"}
+    assert ranks == pytest.approx({percent: percent / 100 for percent in (1, 25, 50, 75, 99)}, abs=0.001)
+    assert profiles.approx_quantiles(numbers.limit(0), numbers.columns).count() == 0
