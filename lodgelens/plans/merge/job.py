@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens import schemas
-from lodgelens.concurrency import run_concurrently
 from lodgelens.operators import merging
 from lodgelens.operators.ranking import with_row_key
-from lodgelens.sources import files
-from lodgelens.sources.deliveries import read_deliveries
+from lodgelens.sources import deliveries, files
 from lodgelens.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -52,12 +50,11 @@ def merge_tables(
 
 
 def ingest_exports(spark: SparkSession, deliveries_path: str, output_dir: str) -> Intake:
-    """Turn delivered CSV files into the typed table ``records``, setting malformed ones aside in ``quarantine``."""
+    """Turn delivered CSV files into the typed table ``parsed``, parsing and writing each record once.
+
+    Well-formed records go to its folder ``status=accepted`` and malformed ones to ``status=quarantined``.
+    """
     delivered = read_table(spark, deliveries_path, schemas.EXPORT_FILES, required=("file_id", "content"))
-    typed, malformed = read_deliveries(delivered, schemas.BULK)
-    records, quarantine = run_concurrently(
-        spark,
-        lambda: write_table(typed, files.join(output_dir, "records")),
-        lambda: write_table(malformed, files.join(output_dir, "quarantine")),
-    )
-    return Intake(records, quarantine)
+    parsed = deliveries.parse_deliveries(delivered, schemas.BULK)
+    written = write_table(parsed, files.join(output_dir, "parsed"), partition_by=deliveries.STATUS)
+    return Intake(*deliveries.split_by_status(written))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.text import parse_number
 from lodgelens.schemas import Schema
-from lodgelens.sources.workspace import checkpoint, spread
+from lodgelens.sources.workspace import spread
+
+STATUS = "status"
 
 # A quote opens a field only as its first character; elsewhere it is ordinary text.
 _QUOTED = r'(?<![^,\n])"(?:[^"]++|"")*+"'
@@ -17,11 +19,11 @@ _RECORD = rf'(?:{_QUOTED}|[^"\r\n]++|"|\r(?!\n))++'
 _FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
 
 
-def read_deliveries(deliveries: DataFrame, schema: Schema) -> tuple[DataFrame, DataFrame]:
-    """The well-formed records of all files in the declared types, and the malformed ones as delivered.
+def parse_deliveries(deliveries: DataFrame, schema: Schema) -> DataFrame:
+    """The records of all files in the declared types, each with the ``status`` accepted or quarantined.
 
-    A record is well formed if it has as many fields as its file's header. Empty, unreadable and absent fields
-    are null. Each file is parsed once for both tables.
+    A record is accepted if it has as many fields as its file's header; any other has a ``fault`` that holds it as
+    delivered. Empty, unreadable and absent fields are null.
     """
     # Working on whole arrays keeps the generated code short enough for the JVM to compile.
     texts = F.transform("positions", lambda position: _unquote(F.get("fields", position)))
@@ -32,15 +34,21 @@ def read_deliveries(deliveries: DataFrame, schema: Schema) -> tuple[DataFrame, D
         for index, (name, kind) in enumerate(schema.items())
     ]
     fault = "struct(record_no, expected_fields, array_size(fields) AS found_fields, record)"
-    parsed = checkpoint(
+    status = f"IF(fault IS NULL, 'accepted', 'quarantined') AS {STATUS}"
+    return (
         spread(_records(deliveries, list(schema)))
         .withColumn("fields", _fields(F.col("record")))
-        .withColumn("texts", texts)
+        .withColumn("fault", F.expr(f"IF(array_size(fields) = expected_fields, NULL, {fault})"))
+        .withColumn("texts", F.when(F.isnull("fault"), texts))
         .withColumn("doubles", doubles)
-        .selectExpr("file_id", *typed, f"IF(array_size(fields) = expected_fields, NULL, {fault}) AS _fault")
+        .selectExpr("file_id", *typed, "fault", status)
     )
-    malformed = parsed.where("_fault IS NOT NULL").select("file_id", "_fault.*")
-    return parsed.where("_fault IS NULL").drop("_fault"), malformed
+
+
+def split_by_status(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted records, and the faults of the others. Store ``parsed`` first, or each side parses every file."""
+    is_accepted = F.col(STATUS) == "accepted"
+    return parsed.where(is_accepted).drop("fault", STATUS), parsed.where(~is_accepted).select("file_id", "fault.*")
 
 
 def _records(deliveries: DataFrame, names: list[str]) -> DataFrame:

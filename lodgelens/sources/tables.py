@@ -25,7 +25,7 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_TABLE_FILES = "{part-*,_SUCCESS,_temporary,_report.json,.*.crc}"
+_TABLE_FILES = "part-*,_SUCCESS,_temporary,_report.json,.*.crc"
 _FINISHED = "_FINISHED"
 
 
@@ -77,17 +77,20 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a table to ``path`` in place of an earlier one, and return it as read from there.
 
-    A path that holds anything else is refused, so that a mistyped argument cannot cost other data.
+    Each value of the column ``partition_by`` gets a folder of its own. A path that holds anything else is
+    refused, so that a mistyped argument cannot cost other data.
     """
     path, spark = str(path), df.sparkSession
-    if not files.holds_only(spark, path, _TABLE_FILES):
+    if not _holds_only_a_table(spark, path, partition_by):
         raise FileExistsError(f"{path} holds something other than a written table, so it is not replaced")
     if not _is_csv(path):
-        df.write.parquet(path, mode="overwrite")
+        df.write.parquet(path, mode="overwrite", partitionBy=partition_by)
         return spark.read.schema(df.schema).parquet(path)
+    if partition_by:
+        raise ValueError("only Parquet tables can be partitioned")
     writer = without_nan(df).write.options(**_CSV_DIALECT)
     writer.csv(path, mode="overwrite", emptyValue="", lineSep="\n")
     return spark.read.options(**_CSV_DIALECT).csv(path, schema=df.schema, multiLine=True, lineSep="\n")
@@ -133,6 +136,14 @@ def _converted(name: str, found: str, wanted: str) -> Column:
     return F.expr(f"{value} AS {quoted(name)}")
 
 
+def _holds_only_a_table(spark: SparkSession, path: str, partition_by: str | None = None) -> bool:
+    if not partition_by:
+        return files.holds_only(spark, path, f"{{{_TABLE_FILES}}}")
+    folders = [files.join(path, name) for name in files.list_names(spark, path) if name.startswith(f"{partition_by}=")]
+    is_table = files.holds_only(spark, path, f"{{{_TABLE_FILES},{partition_by}=*}}")
+    return is_table and all(_holds_only_a_table(spark, folder) for folder in folders)
+
+
 def _is_csv(path: str) -> bool:
     return path.rstrip("/").endswith(".csv")
 

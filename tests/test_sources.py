@@ -10,7 +10,7 @@ import pytest
 
 from lodgelens import schemas
 from lodgelens.plans.merge import queries
-from lodgelens.plans.merge.job import merge_tables
+from lodgelens.plans.merge.job import ingest_exports, merge_tables
 from lodgelens.sources import deliveries, files, workspace
 from lodgelens.sources.tables import read_table, table_path, write_table
 from tests.support.frames import assert_same_rows, size_limits, stored_rows, table
@@ -86,7 +86,7 @@ def test_delivered_files_with_awkward_text_and_odd_layouts(spark):
     contents = [written.getvalue(), odd, None, "", "id,name"]
     delivered = table(spark, "file_id bigint, content string", enumerate(contents))
     schema = {"id": "bigint", "name": "string", "price": "double"}
-    records, malformed = deliveries.read_deliveries(delivered, schema)
+    records, malformed = deliveries.split_by_status(deliveries.parse_deliveries(delivered, schema))
 
     expected = [(0, no, text, None) for no, text in enumerate(AWKWARD)]
     expected += [(1, 1, '5" nail', None), (1, None, None, 100.0), (1, None, " a ", None)]
@@ -109,6 +109,25 @@ def test_stored_deliveries_read_as_the_csv_module_reads_them(spark, data_dir):
     assert_same_rows(queries.export_csv_rejects(spark, data_dir).drop("record"), rejected)
 
 
+def test_accepted_deliveries_feed_the_merge_and_a_rerun_replaces_them(spark, tiny_dir, tmp_path):
+    delivered, accepted = table_path(tiny_dir, "export_files"), tmp_path / "parsed" / "status=accepted"
+    rows = ingest_exports(spark, delivered, tmp_path).records.count()
+    merged = merge_tables(spark, accepted, table_path(tiny_dir, "scraped_listings"), tmp_path / "merged")
+    assert merged.bulk_rows == rows > 0
+
+    write_table(read_table(spark, delivered).limit(0), tmp_path / "nothing")
+    rerun = ingest_exports(spark, tmp_path / "nothing", tmp_path)
+    assert (rerun.records.count(), rerun.quarantine.count()) == (0, 0)
+
+
+def test_a_partition_that_holds_other_files_is_not_replaced(spark, tmp_path):
+    rows = table(spark, "id bigint, side string", [(1, "left"), (2, "right")])
+    assert_same_rows(write_table(rows, tmp_path, partition_by="side"), rows)
+    (tmp_path / "side=left" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_table(rows, tmp_path, partition_by="side")
+
+
 def test_a_table_is_small_only_by_both_rows_and_bytes(spark):
     def staged(rows, length):
         return workspace.stage(spark.range(rows).selectExpr(f"array(struct(repeat('x', {length} + int(id)))) AS text"))
