@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgelens.functions.columns import column
+from lodgelens.functions.columns import column, unused_name
 from lodgelens.operators.joins import join_groups
 from lodgelens.session import task_count
 from lodgelens.sources.workspace import Staged, checkpoint, stage
@@ -74,13 +74,14 @@ def with_row_key(df: DataFrame, name: str) -> DataFrame:
     """Put a unique key in front of a table that has none. The same rows give the same table in any layout.
 
     Rows are numbered in the order of their content. Only copies are told apart by where they happen to
-    lie, and it makes no difference which copy gets which number.
+    lie, and it makes no difference which copy gets which number. The table is stored once, and only a digest
+    of each row takes part in the global sort.
     """
-    content = [column(each) for each in df.columns]
-    tagged = df.withColumns(
-        {"_digest": F.md5(F.to_json(F.struct(*content))), "_copy": F.monotonically_increasing_id()}
-    )
-    return numbered(tagged, [], ["_digest", "_copy"], name).select(name, *content)
+    content, copy = [column(each) for each in df.columns], unused_name(df, "_copy")
+    tagged = stage(df.withColumn(copy, F.monotonically_increasing_id()))
+    digests = tagged.frame.select(F.unhex(F.md5(F.to_json(F.struct(*content)))).alias("_digest"), copy)
+    keys = numbered(tagged.reduced_to(digests), [], ["_digest", copy], name).drop("_digest")
+    return tagged.frame.join(keys, copy).select(name, *content)
 
 
 def _in_ranges(table: Staged, groups: Sequence[str], order: Order) -> DataFrame:
