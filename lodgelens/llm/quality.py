@@ -61,8 +61,12 @@ class QualityModel:
         thousandths = json.dumps([round(1000 * ratio) for ratio in self.log_ratios], separators=(",", ":"))
         table, buckets = F.from_json(F.lit(thousandths), "array<int>"), F.lit(len(self.log_ratios))
         ngrams, zero = _ngram_hashes(word_hashes), F.lit(0).cast("long")
-        total = F.aggregate(ngrams, zero, lambda so_far, ngram: so_far + table[F.pmod(ngram, buckets)])
-        return total / 1000 / F.greatest(2 * F.size(word_hashes) - 1, F.lit(1))
+
+        def total(ratios: Column) -> Column:
+            return F.aggregate(ngrams, zero, lambda so_far, ngram: so_far + ratios[F.pmod(ngram, buckets)])
+
+        # Over in-memory rows Spark does not fold the table into a constant, and would parse it for every n-gram.
+        return let(table, total) / 1000 / F.greatest(2 * F.size(word_hashes) - 1, F.lit(1))
 
 
 def judge_quality(
