@@ -10,14 +10,14 @@ each block moves up a tree to meet those of other blocks.
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens import presets
 from lodgelens.functions.numbers import random_bits, random_fraction
 from lodgelens.llm.documents import WORD, attach, document_key, text_of
 from lodgelens.llm.tasks import prepare
-from lodgelens.operators.joins import join_groups
+from lodgelens.operators.joins import join_groups, join_salted
 from lodgelens.operators.ranking import numbered, running_totals
 from lodgelens.sources.tables import literal_table
 from lodgelens.sources.workspace import Staged, checkpoint, stage
@@ -50,7 +50,7 @@ def plan_mix(
         raise ValueError("a block must hold at least two documents")
     source = F.col("source").cast("string")
     size = F.regexp_count(text_of(), F.lit(WORD)).cast("long")
-    sized = docs.select(document_key(source).alias("doc"), source.alias("source"), size.alias("size"))
+    sized = docs.select(_key().alias("doc"), source.alias("source"), size.alias("size"))
     units = checkpoint(sized.groupBy("doc", "source", "size").agg(F.count("*").alias("n_rows")))
 
     totals = [F.expr("sum(size * n_rows) AS source_size"), F.ceil(F.count("*") / block).alias("nodes")]
@@ -68,13 +68,27 @@ def plan_mix(
     return decided.selectExpr("doc", "doc.id AS doc_id", "source", "n_rows", "size", "source_size", "target", "copies")
 
 
+def plan_per_row(docs: DataFrame, weights: Weights, **options) -> DataFrame:
+    """``plan_mix`` with one row for each input row, repeated or not, and the words ``taken`` from that row."""
+    plan = plan_mix(docs, weights, **options).withColumn("taken", F.expr("size * copies"))
+    repeated = stage(plan.where("n_rows > 1"))
+    if repeated.rows == 0:
+        return plan
+    each_row = join_salted(docs.select(_key().alias("doc")), repeated, ["doc"], "inner", fact_count="n_rows")
+    return plan.where("n_rows = 1").unionByName(each_row)
+
+
 def mix(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     """The mixed corpus: each row as often as ``plan_mix`` decides, with its columns and its id unchanged."""
     plan = plan_mix(docs, weights, **options).where("copies > 0")
-    planned, copies = attach(docs, document_key(F.col("source").cast("string")), plan, "copies")
+    planned, copies = attach(docs, _key(), plan, "copies")
     return planned.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).drop(copies)
 
 
+def _key() -> Column:
+    return document_key(F.col("source").cast("string"))
+
+
 def _with_weights(sources: Staged, weights: Weights) -> DataFrame:
     values = [float(weight) for weight in (weights.values() if isinstance(weights, Mapping) else weights)]
     if not values or min(values) < 0:

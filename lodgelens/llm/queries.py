@@ -71,8 +71,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes of each document, with at most three copies of any."""
-    plan = mixing.plan_mix(_documents(spark, data_dir), settings.SOURCE_WEIGHTS)
-    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies * n_rows AS taken", "copies")
+    plan = mixing.plan_per_row(_documents(spark, data_dir), settings.SOURCE_WEIGHTS)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from lodgelens.llm import mixing, queries
-from tests.llm.corpus import documents, odd_rows, words
+from tests.llm.corpus import documents, odd_rows, prose, words
 from tests.support.frames import assert_same_rows, stored_rows
 
 
@@ -85,3 +85,13 @@ def test_stored_documents(spark, data_dir):
     found = queries.source_mix(spark, data_dir).collect()
     assert {row.doc_id: row.size for row in found} == {doc_id: len(words(text)) for doc_id, text, _ in stored.values()}
     check(stored.values(), [(stored[row.doc_id][2], row.size, row.target, row.copies, row.taken) for row in found])
+
+
+def test_the_report_has_a_row_for_each_repeated_row_and_none_above_three_copies(spark, tmp_path, either_size):
+    rows = [(no, " ".join(prose(20, no)), "large") for no in range(200)]
+    rows += [(500, "said again", "small")] * 90 + [(None, "no id", None)] * 2 + [(501, None, "small")] * 2
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.source_mix(spark, str(tmp_path)).collect()
+    assert Counter(row.doc_id for row in report) == Counter(row[0] for row in rows)
+    assert all(row.taken <= 3 * row.size for row in report)
+    assert {(row.source_size, row.target, row.taken) for row in report if row.doc_id == 500} == {(180, 540.0, 6)}
