@@ -18,6 +18,9 @@ _WINDOWS_PER_BATCH = 256
 # Exponents within this bound can neither overflow nor vanish in single precision.
 _MAX_EXPONENT = 30.0
 
+# The bits of 1 in single precision, and by how much they grow when the number grows by a factor of e.
+_BITS_OF_ONE, _BITS_PER_UNIT = 127 << 23, np.float32(2**23 / np.log(2))
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -74,9 +77,9 @@ class AttentionModel:
         matrices, scores = self.matrices(self.weights), self.log_share[ids]
         rows, classes = self.row[np.roll(ids, 1)], self.class_of[ids]
         for places, counted in self._windows(bounds, self.architecture.overlap):
-            odds = _forward(matrices, rows[places])[-1]
-            chance = odds[classes[places].ravel(), np.arange(places.size)] / odds.sum(axis=0)
-            scores[places[counted]] += np.log(chance[counted.ravel()])
+            hidden, scored = _attend(matrices, rows[places])[-1], places[counted]
+            odds = _class_odds(matrices, hidden.compress(counted.ravel(), axis=0))
+            scores[scored] += np.log(odds[classes[scored], np.arange(len(scored))] / odds.sum(axis=0))
         return scores
 
     def trained(self, texts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> tuple[np.ndarray, int]:
@@ -121,7 +124,8 @@ def fill_gradients(
 ) -> None:
     """Back-propagate the cross-entropy of the counted classes, divided by the size of the batch."""
     _, _, to_query, to_key, to_value, output, _ = matrices
-    inputs, queries, keys, values, attention, hidden, by_logit = _forward(matrices, rows)
+    inputs, to_probe, probes, values, attention, hidden = _attend(matrices, rows)
+    by_logit = _class_odds(matrices, hidden)
     width, share = inputs.shape[1], (counted.ravel() / rows.size).astype(hidden.dtype)
 
     by_logit *= share / by_logit.sum(axis=0)
@@ -131,11 +135,14 @@ def fill_gradients(
 
     by_score = (by_mixture @ values.mT) * attention
     by_score -= attention * _row_sums(by_score)
-    by_score *= _score_scale(width)
-    by_value, by_query, by_key = attention.mT @ by_mixture, by_score @ keys, by_score.mT @ queries
-    for no, (projection, by_projected) in enumerate(((to_query, by_query), (to_key, by_key), (to_value, by_value)), 2):
-        gradients[no][:] = inputs.T @ by_projected.reshape(-1, width)
-        by_input += by_projected.reshape(-1, width) @ projection.T
+    by_value = (attention.mT @ by_mixture).reshape(inputs.shape)
+    by_probe = (by_score @ inputs.reshape(values.shape)).reshape(inputs.shape)
+    by_product = inputs.T @ by_probe * _score_scale(width)
+    gradients[2][:], gradients[3][:] = by_product @ to_key, by_product.T @ to_query
+    gradients[4][:] = inputs.T @ by_value
+    by_input += by_probe @ to_probe.T
+    by_input += by_value @ to_value.T
+    by_input += (by_score.mT @ probes).reshape(inputs.shape)
 
     for axis, by_axis in enumerate(by_input.T):
         gradients[0][:, axis] = np.bincount(rows.ravel(), by_axis, len(gradients[0]))
@@ -143,27 +150,44 @@ def fill_gradients(
     gradients[5][:], gradients[6][:, 0] = by_logit @ hidden, by_logit.sum(axis=1)
 
 
-def _forward(matrices: list[np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The activations for a batch of windows. The last holds the odds of the classes, a column per position."""
-    embeddings, positions, to_query, to_key, to_value, output, bias = matrices
-    inputs = (embeddings.take(rows, axis=0) + positions).reshape(rows.size, -1)
-    queries, keys, values = ((inputs @ matrix).reshape(*rows.shape, -1) for matrix in (to_query, to_key, to_value))
+def _attend(matrices: list[np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The activations for a batch of windows. The last holds the hidden state, a row per position.
+
+    The query and key matrices are multiplied first, so one projection, the probes, meets the inputs themselves.
+    """
+    embeddings, positions, to_query, to_key, to_value, *_ = matrices
+    windows = embeddings.take(rows, axis=0) + positions
+    inputs = windows.reshape(rows.size, -1)
+    to_probe = to_query @ to_key.T * _score_scale(inputs.shape[1])
+    probes, values = ((inputs @ matrix).reshape(windows.shape) for matrix in (to_probe, to_value))
 
-    attention = queries @ keys.mT
-    attention *= _score_scale(inputs.shape[1])
-    _exponentiate(attention)
+    attention = _exponential(probes @ windows.mT)
     attention *= np.tri(rows.shape[1], dtype=attention.dtype)
     attention /= _row_sums(attention)
+    return inputs, to_probe, probes, values, attention, inputs + (attention @ values).reshape(inputs.shape)
 
-    hidden = inputs + (attention @ values).reshape(inputs.shape)
-    odds = output @ hidden.T
-    odds += bias
-    _exponentiate(odds)
-    return inputs, queries, keys, values, attention, hidden, odds
 
+def _class_odds(matrices: list[np.ndarray], hidden: np.ndarray) -> np.ndarray:
+    """The odds of the classes, a column per hidden state."""
+    *_, output, bias = matrices
+    logits = output @ hidden.T
+    logits += bias
+    return _exponential(logits)
 
-def _exponentiate(values: np.ndarray) -> None:
-    np.exp(np.clip(values, -_MAX_EXPONENT, _MAX_EXPONENT, out=values), out=values)
+
+def _exponential(exponents: np.ndarray) -> np.ndarray:
+    """The exponential function, for values that are normalised afterwards. It overwrites its argument.
+
+    Where NumPy has no vector code for it, it costs more than the rest of the model. So in single precision it
+    is interpolated between powers of two by writing the result's bits (Schraudolph 1999). That is up to 6.2%
+    too high, in training and scoring alike, and probabilities still sum to one.
+    """
+    np.clip(exponents, -_MAX_EXPONENT, _MAX_EXPONENT, out=exponents)
+    if exponents.dtype != np.float32:
+        return np.exp(exponents, out=exponents)
+    exponents *= _BITS_PER_UNIT
+    bits = exponents.astype(np.int32)
+    return np.add(bits, _BITS_OF_ONE, out=exponents.view(np.int32)).view(np.float32)
 
 
 def _score_scale(width: int) -> float:

@@ -64,6 +64,15 @@ def test_each_token_is_scored_once_with_the_context_of_its_window(model):
     assert np.flatnonzero(~np.isclose(changed, alone, rtol=1e-12)).tolist() == [4, 5, 6, 7, 8, 9]
 
 
+def test_single_precision_gives_a_distribution_close_to_that_of_double_precision(model):
+    single, start = replace(model, weights=model.weights.astype(np.float32)), [3, 1, 4, 1, 5, 2, 6]
+    following = [scores_of(single, [*start, token, END])[len(start)] for token in range(10)]
+    assert np.exp(following).sum() == pytest.approx(1, abs=1e-5)
+    text = [*np.random.default_rng(1).integers(END, size=2000), END]
+    errors = scores_of(single, text) - scores_of(model, text)
+    assert np.abs(errors).max() < 0.15 and abs(errors.mean()) < 0.01
+
+
 def test_gradients_match_finite_differences(model):
     text, gradient = np.array([3, 1, 4, 1, END]), np.zeros_like(model.weights)
     rows, classes = model.row[np.array([[END, *text]])], model.class_of[np.array([[*text, 0]])]
