@@ -8,7 +8,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.linalg import Vectors
 
 from lodgelens import schemas
-from lodgelens.models import boosting, classifiers, families, trees, tuning
+from lodgelens.models import boosting, classifiers, families, forest, trees, tuning
 from lodgelens.models.classifiers import SparkClassifier, TreeClassifier
 from lodgelens.models.encoding import TrainingSet
 from lodgelens.models.trained import ModelStore, TrainedModel
@@ -86,3 +86,36 @@ def test_bitmaps_and_walking_reach_the_same_leaves(monkeypatch):
     assert trees.Router(bins, binned).predict(tree).tolist() == [3, 4, 5, 7, 8]
     monkeypatch.setattr(trees, "_BITMAP_NODES", 0)
     assert trees.Router(bins, binned).predict(tree).tolist() == [3, 4, 5, 7, 8]
+
+
+def test_a_forest_tree_is_the_gini_tree_of_its_bootstrap_sample(spark):
+    """The vector has two entries, and a node tries the root of that, rounded up, so both."""
+    draw, weights = np.random.default_rng(2), [1.0, 2.7, 0.6]
+    number, code = draw.integers(0, 9, (ROWS, 1)), draw.integers(-1, 1, (ROWS, 1))
+    labels = ((number + 3 * code).ravel() // 3 + (draw.random(ROWS) < 0.3)) % 3
+    bins = trees.Bins([1], [np.arange(8) + 0.5])
+    blocks = [
+        trees.Block(no, bins.of(number[rows], code[rows]), labels[rows], rows < 0)
+        for no, rows in enumerate(np.array_split(np.arange(ROWS), 2))
+    ]
+    ship_package(spark)
+    _, tree = forest.Forest(bins, weights, 3, 40, "sqrt").fit(spark.sparkContext.parallelize(blocks, 2), 2)
+
+    rows = [(Vectors.dense(c + 1, n), label, weights[label]) for c, n, label in np.c_[code, number, labels].tolist()]
+    bag = np.arange(ROWS).repeat(np.concatenate([forest._copies(block, 1) for block in blocks]))
+    drawn = spark.createDataFrame([rows[no] for no in bag], ["features", "label", "weight"])
+    expected = DecisionTreeClassifier(maxDepth=3, minInstancesPerNode=40, weightCol="weight").fit(drawn)
+    found = trees.Router(bins, bins.of(number, code)).predict(tree).argmax(axis=1)
+    assert found[:100].tolist() == [expected.predict(row[0]) for row in rows[:100]]
+    leaf = trees.Router(bins, bins.of(number, code)).predict(replace(tree, value=np.arange(len(tree.split))))
+    for node in np.unique(leaf):
+        sizes = np.bincount(labels[bag][leaf[bag] == node], minlength=3)
+        assert sizes.sum() >= 40
+        np.testing.assert_allclose(tree.value[node], sizes * weights / (sizes @ weights), rtol=1e-6)
+
+
+@pytest.mark.parametrize(("split_features", "count"), [("sqrt", 10), ("log2", 7)])
+def test_forest_nodes_try_different_entries_with_equal_chances(split_features, count):
+    entries, _ = forest.Forest(trees.Bins([90], [[0.0]] * 10), [1.0, 1.0], 1, 1, split_features)._tried(0, 0, 20_000)
+    assert entries.shape == (20_000, count) and np.diff(np.sort(entries)).all()
+    np.testing.assert_allclose(np.bincount(entries.ravel()), 200 * count, rtol=0.12)
