@@ -119,3 +119,12 @@ def test_forest_nodes_try_different_entries_with_equal_chances(split_features, c
     entries, _ = forest.Forest(trees.Bins([90], [[0.0]] * 10), [1.0, 1.0], 1, 1, split_features)._tried(0, 0, 20_000)
     assert entries.shape == (20_000, count) and np.diff(np.sort(entries)).all()
     np.testing.assert_allclose(np.bincount(entries.ravel()), 200 * count, rtol=0.12)
+
+
+def test_a_search_fits_forests_and_boosters_side_by_side_without_dense_vectors(examples, monkeypatch):
+    monkeypatch.delattr(TrainingSet, "model_rows")
+    folds = tuning.make_folds(examples, 2)
+    for family, size in ((families.RANDOM_FOREST, {"trees": 20}), (families.EARLY_STOPPED_BOOSTING, {"rounds": 2})):
+        candidates = [size | {"max_depth": depth, "min_leaf": 20} for depth in (5, 30)]
+        trials = tuning.cross_validate(family, candidates, folds)
+        assert [min(trial.fold_f1) > 0.45 for trial in trials] == [True, True]
