@@ -128,3 +128,8 @@ def test_a_search_fits_forests_and_boosters_side_by_side_without_dense_vectors(e
         candidates = [size | {"max_depth": depth, "min_leaf": 20} for depth in (5, 30)]
         trials = tuning.cross_validate(family, candidates, folds)
         assert [min(trial.fold_f1) > 0.45 for trial in trials] == [True, True]
+
+
+def test_class_weights_and_split_points_act_as_in_spark_ml(like_spark_ml):
+    sparse, _ = like_spark_ml(families.CLASS_WEIGHTED_BOOSTING, rounds=3, max_depth=3, min_leaf=20, split_points=64)
+    assert max(map(len, sparse.bins.thresholds)) == 64
