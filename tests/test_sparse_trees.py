@@ -133,3 +133,10 @@ def test_a_search_fits_forests_and_boosters_side_by_side_without_dense_vectors(e
 def test_class_weights_and_split_points_act_as_in_spark_ml(like_spark_ml):
     sparse, _ = like_spark_ml(families.CLASS_WEIGHTED_BOOSTING, rounds=3, max_depth=3, min_leaf=20, split_points=64)
     assert max(map(len, sparse.bins.thresholds)) == 64
+
+
+def test_each_class_stops_at_the_round_at_which_spark_ml_stops(like_spark_ml):
+    family = families.EARLY_STOPPED_BOOSTING
+    sparse, dense = like_spark_ml(family, rounds=30, max_depth=2, learning_rate=1.0, min_leaf=20)
+    assert [len(each) for each in sparse.ensembles] == [booster.getNumTrees for booster in dense.models.stages]
+    assert 1 < sparse.rounds == dense.rounds < 30
