@@ -4,10 +4,13 @@ This is the one pass over the markup. It runs where the pages are scanned, so th
 shuffled, and it decides nothing: the rules are native expressions in ``search_pages`` and ``listing_pages``.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import chain
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -28,6 +31,9 @@ AMENITY_ID_SUFFIX = "-row-title"
 HEADING_LENGTH = 80
 FIGURE_LENGTH = 5
 
+# Outlines take many times the room of their markup as Python objects, so only this much is read at a time.
+_SLICE_BYTES = 2**20
+
 
 def outline(pages: DataFrame, keep: Sequence[str], parts: Sequence[str]) -> DataFrame:
     """The ``keep`` columns of each row and the named parts of its ``html``. Null reads as an empty page."""
@@ -36,17 +42,29 @@ def outline(pages: DataFrame, keep: Sequence[str], parts: Sequence[str]) -> Data
     schema = pages.select(keep).schema
     for name in parts:
         schema.add(name, DataType.fromDDL(_PARTS[name][0]))
-    kinds = [to_arrow_type(schema[name].dataType) for name in parts]
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        readers = [_PARTS[name][1] for name in parts]
-        for batch in batches:
-            parsed = (Page(html or "") for html in batch["html"].to_pylist())
-            rows = [[reader(page) for reader in readers] for page in parsed]
-            found = [pa.array([row[index] for row in rows], kind) for index, kind in enumerate(kinds)]
-            yield pa.record_batch([*batch.select(keep).columns, *found], names=[*keep, *parts])
-
-    return spread(pages.select(*keep, "html")).mapInArrow(read, schema)
+    kinds = {name: to_arrow_type(schema[name].dataType) for name in parts}
+    return spread(pages.select(*keep, "html")).mapInArrow(partial(_read_batches, keep, kinds), schema)
+
+
+def _read_batches(
+    keep: Sequence[str], kinds: Mapping[str, pa.DataType], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    readers = [_PARTS[name][1] for name in kinds]
+    for pages in chain.from_iterable(map(_slices, batches)):
+        parsed = (Page(html or "") for html in pages["html"].to_pylist())
+        rows = [[reader(page) for reader in readers] for page in parsed]
+        found = [pa.array([row[index] for row in rows], kind) for index, kind in enumerate(kinds.values())]
+        yield pa.record_batch([*pages.select(keep).columns, *found], names=[*keep, *kinds])
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of whole pages, each ending with the page that takes its markup to ``_SLICE_BYTES``."""
+    start = filled = 0
+    for end, size in enumerate(pc.binary_length(batch["html"]).to_pylist(), start=1):
+        filled += size or 0
+        if filled >= _SLICE_BYTES or end == len(batch):
+            yield batch[start:end]
+            start, filled = end, 0
 
 
 def _cards(page: Page) -> list[dict[str, list[str]]]:

@@ -4,12 +4,13 @@ import itertools
 from collections import defaultdict
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 
 from lodgelens import schemas
 from lodgelens.concurrency import map_concurrently
 from lodgelens.functions.markup import Page
-from lodgelens.operators import listing_pages, search_pages
+from lodgelens.operators import listing_pages, outlines, search_pages
 from lodgelens.plans.crawl import job, queries
 from lodgelens.sources import files
 from lodgelens.sources.tables import read_table, table_path
@@ -287,3 +288,12 @@ def test_extracting_again_takes_in_newer_and_late_pages_and_other_settings(spark
     deliver(3, 2, "Shared room")
     assert room_types() == ["Entire home", "Shared room"]
     assert room_types(listings_per_crawl=1) == ["Entire home"]
+
+
+def test_a_large_batch_of_pages_is_outlined_a_megabyte_at_a_time():
+    texts = [f"{no} {'x' * 100_000}" for no in range(50)] + ["y" * 2**21, "", "last"]
+    html = [f"<p>{text}</p>" if text else None for text in texts]
+    batch = pa.record_batch({"no": range(len(texts)), "html": html})
+    found = list(outlines._read_batches(["no"], {"page_text": pa.string()}, iter([batch, batch[:0]])))
+    assert pa.Table.from_batches(found).to_pydict() == {"no": list(range(len(texts))), "page_text": texts}
+    assert [len(part) for part in found] == [11, 11, 11, 11, 7, 2]
