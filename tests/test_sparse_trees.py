@@ -140,3 +140,19 @@ def test_each_class_stops_at_the_round_at_which_spark_ml_stops(like_spark_ml):
     sparse, dense = like_spark_ml(family, rounds=30, max_depth=2, learning_rate=1.0, min_leaf=20)
     assert [len(each) for each in sparse.ensembles] == [booster.getNumTrees for booster in dense.models.stages]
     assert 1 < sparse.rounds == dense.rounds < 30
+
+
+@pytest.mark.parametrize(
+    ("family", "settings"), [(families.RANDOM_FOREST, {"trees": 20}), (families.GRADIENT_BOOSTING, {"rounds": 2})]
+)
+def test_sparse_ensembles_predict_the_same_after_reloading(spark, training, examples, tmp_path, family, settings):
+    model = TrainedModel.fit(family, training, settings | {"max_depth": 4})
+    unseen = examples.replace("neighbourhood 2", "unseen")
+    rows = model.predict(unseen).collect()
+    assert macro_f1([row.rating_category for row in rows], [row.predicted for row in rows]) > 0.45
+    np.testing.assert_allclose([sum(row.probabilities) for row in rows], 1)
+    store = ModelStore(spark, str(tmp_path))
+    store.save(model)
+    reloaded = store.load(family.name)
+    assert isinstance(reloaded.classifier, TreeClassifier)
+    assert_same_rows(reloaded.predict(unseen), rows)
