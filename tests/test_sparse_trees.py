@@ -156,3 +156,14 @@ def test_sparse_ensembles_predict_the_same_after_reloading(spark, training, exam
     reloaded = store.load(family.name)
     assert isinstance(reloaded.classifier, TreeClassifier)
     assert_same_rows(reloaded.predict(unseen), rows)
+
+
+def test_each_round_counts_its_own_share_of_the_rows_in_one_bin_per_feature():
+    rows, bins = 20_000, trees.Bins([50_000], [[0.0]])
+    binned = bins.of(np.zeros((rows, 1)), np.arange(rows)[:, None])
+    scored = trees.Block(0, binned, np.arange(rows) % 2, np.zeros(rows, bool)), np.zeros((2, rows))
+    settings = boosting.Boosting(bins, [1.0, 1.0], 5, 0.05, min_leaf=1, row_share=0.9, feature_share=1.0)
+    root = {0: (np.array([trees.LEAF]), np.array([0]))}
+    (first, sums), (second, _) = (settings._histograms(root, round_no, scored)[0] for round_no in (0, 1))
+    assert binned.shape == (2, rows) and sums[-1].sum() == pytest.approx(2 * 0.9 * rows, rel=0.01)
+    assert len(np.intersect1d(first, second)) == pytest.approx(0.81 * rows, rel=0.02)
