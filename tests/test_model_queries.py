@@ -4,15 +4,19 @@ from functools import partial
 
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.sql import functions as F
 
 from lodgelens import schemas
 from lodgelens.models import classifiers, families
+from lodgelens.models.encoding import TrainingSet
+from lodgelens.models.importance import permutation_importance
+from lodgelens.models.trained import TrainedModel
 from lodgelens.plans.scoring.queries import score_request_batch
 from lodgelens.plans.training import queries
 from lodgelens.sources.tables import load, table_path, write_table
 from lodgelens.streaming.queries import stream_request_scoring
 from tests.support.examples import CLASSES, made_up_examples
-from tests.support.frames import assert_same_rows, by_key, records
+from tests.support.frames import assert_same_rows, by_key, records, size_limits
 
 TRAIN_ROWS, TEST_ROWS = 200, 60
 FEW_TREES = {GBTClassifier: {"maxIter": 3}, RandomForestClassifier: {"numTrees": 20}}
@@ -70,6 +74,20 @@ def test_only_the_feature_that_decides_the_class_is_important(spark, plain_dir):
     ]
 
 
+def test_shuffled_examples_are_scored_in_tasks_of_a_bounded_size(spark, plain_dir, monkeypatch):
+    examples = load(spark, plain_dir, "train_examples")
+    model, predict, loads = TrainedModel.fit(families.BASELINE, TrainingSet.of(examples)), TrainedModel.predict, []
+
+    def counting_rows(model, variants):
+        loads.extend(rows for _, rows in variants.groupBy(F.spark_partition_id()).count().collect())
+        return predict(model, variants)
+
+    monkeypatch.setattr(TrainedModel, "predict", counting_rows)
+    with size_limits(spark, small_table_rows=50, rows_per_task=500):
+        permutation_importance(model, examples)
+    assert sum(loads) == 15 * TRAIN_ROWS and max(loads) <= 250
+
+
 def test_forest_random_search(spark, plain_dir):
     rows = sorted(queries.forest_random_search(spark, plain_dir).collect())
     assert [row[1:5] for row in rows] == [tuple(each.values()) for each in families.RANDOM_FOREST.candidates("random")]
