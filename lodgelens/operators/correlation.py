@@ -99,13 +99,12 @@ def kendall(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     ship_package(spark)
     layout = _Layout.of(pairs)
     row_count = df.count()
-    tasks = task_count(spark, row_count)
-    stripes = min(max(tasks, _MIN_STRIPES), _MAX_STRIPES)
+    stripes = min(max(task_count(spark, row_count), _MIN_STRIPES), _MAX_STRIPES)
     striped = checkpoint(_with_stripes(layout.values(df), row_count, stripes))
 
     grid = layout.per_pair(striped.selectExpr(f"{layout.array('s')} AS s"), "s[i]", "s[j]")
     grid = grid.groupBy("pair", "x", "y").agg(F.expr("double(count(*)) AS weight"))
-    scores = _within_stripes(striped, layout, tasks).unionByName(_across_stripes(grid, 2 * stripes))
+    scores = _within_stripes(striped, layout, row_count, stripes).unionByName(_across_stripes(grid, 2 * stripes))
     scores = scores.groupBy("pair").agg(F.expr("sum(score) AS score"))
 
     sums = ", ".join(
@@ -218,12 +217,12 @@ def _with_stripes(values: DataFrame, row_count: int, stripes: int) -> DataFrame:
     return values.mapInArrow(add_stripes, f"{values.schema.toNullable().toDDL()}, {added}")
 
 
-def _within_stripes(striped: DataFrame, layout: _Layout, tasks: int) -> DataFrame:
+def _within_stripes(striped: DataFrame, layout: _Layout, row_count: int, stripes: int) -> DataFrame:
     """Scores of the rows that share a stripe. Those that share both count with the pair's first column."""
     slots = layout.slots
 
     def score(key: tuple[pa.Scalar, ...], stripe: pa.Table) -> pa.Table:
-        axis, ones = key[0].as_py(), np.ones(len(stripe))
+        axis, ones = key[0].as_py() // stripes, np.ones(len(stripe))
         scores = {
             pair: concordance(stripe[f"v{i}" if i == axis else f"s{i}"].to_numpy(), stripe[f"v{j}"].to_numpy(), ones)
             for pair, (i, j) in enumerate(slots)
@@ -232,7 +231,10 @@ def _within_stripes(striped: DataFrame, layout: _Layout, tasks: int) -> DataFram
         return pa.table({"pair": list(scores), "score": list(scores.values())})
 
     members = striped.selectExpr("*", f"posexplode({layout.array('s')}) AS (axis, stripe)").where("stripe % 2 = 0")
-    return members.repartition(tasks, "axis", "stripe").groupBy("axis", "stripe").applyInArrow(score, _SCORES)
+    members = members.selectExpr(*striped.columns, f"int(axis * {stripes} + stripe DIV 2) AS stripe_no")
+    # A row travels once per column. Stripes are dealt out in turn, since hashing would pile several on one task.
+    tasks = task_count(striped.sparkSession, row_count * len(layout.axes))
+    return members.repartitionById(tasks, "stripe_no").groupBy("stripe_no").applyInArrow(score, _SCORES)
 
 
 def _across_stripes(grid: DataFrame, side: int) -> DataFrame:

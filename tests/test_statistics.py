@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lodgelens.operators import charts, findings, ranking
+from lodgelens.operators import charts, correlation, findings, ranking
 from lodgelens.operators.correlation import correlation_matrix
 from lodgelens.operators.joins import join_lookup
 from tests.support.frames import assert_same_rows, by_key, size_limits, table, values
@@ -99,6 +99,23 @@ def test_correlations(skewed, skewed_table, method, either_size):
     assert_same_rows(found, expected)
 
 
+def test_kendall_tasks_are_sized_for_every_column_that_a_row_travels_with(spark, monkeypatch):
+    tasks, within_stripes = [], correlation._within_stripes
+
+    def counting_tasks(*arguments):
+        scores = within_stripes(*arguments)
+        tasks.extend(scores.groupBy(F.spark_partition_id()).count().collect())
+        return scores
+
+    monkeypatch.setattr(correlation, "_within_stripes", counting_tasks)
+    with size_limits(spark, small_table_rows=1000, rows_per_task=1024):
+        rising = spark.range(0, 8192, 1, 2).selectExpr(*(f"id * {no + 1} AS c{no}" for no in range(4)))
+        assert [row.r for row in correlation_matrix(rising, method="kendall").collect()] == [1.0] * 6
+    assert len(tasks) >= 4 * 8192 / 1024
+    # Each of the 64 stripes gives a score for its three partner columns.
+    assert max(task["count"] for task in tasks) <= 2 * 3
+
+
 def test_unknown_correlation_method(skewed_table):
     with pytest.raises(ValueError, match="unknown correlation method"):
         correlation_matrix(skewed_table, method="distance")
