@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.linalg import Vectors
 
@@ -64,6 +65,19 @@ def nodes(model):
     return [(tree.split.tolist(), tree.value.tolist()) for each in model.classifier.ensembles for tree in each]
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """The number of tasks of each pass that is made over blocks of examples."""
+    tasks, collect = [], RDD.collect
+
+    def counting_tasks(rdd):
+        tasks.append(rdd.getNumPartitions())
+        return collect(rdd)
+
+    monkeypatch.setattr(RDD, "collect", counting_tasks)
+    return tasks
+
+
 def test_boosting_gives_the_probabilities_of_spark_ml(like_spark_ml):
     sparse, _ = like_spark_ml(families.COLUMN_SAMPLED_BOOSTING, rounds=3, max_depth=4, min_leaf=20)
     splits = np.concatenate([tree.split for each in sparse.ensembles for tree in each])
@@ -167,3 +181,15 @@ def test_each_round_counts_its_own_share_of_the_rows_in_one_bin_per_feature():
     (first, sums), (second, _) = (settings._histograms(root, round_no, scored)[0] for round_no in (0, 1))
     assert binned.shape == (2, rows) and sums[-1].sum() == pytest.approx(2 * 0.9 * rows, rel=0.01)
     assert len(np.intersect1d(first, second)) == pytest.approx(0.81 * rows, rel=0.02)
+
+
+def test_the_boosters_of_a_search_share_their_passes_and_keep_their_scores(training, examples, passes):
+    family, folds = families.EARLY_STOPPED_BOOSTING, [tuning.Fold(training, examples)]
+    candidates = [
+        {"rounds": 2, "max_depth": 4, "learning_rate": 0.1, "min_leaf": 5},
+        {"rounds": 4, "max_depth": 1, "learning_rate": 0.5, "min_leaf": 50},
+        {"rounds": 4, "max_depth": 2, "learning_rate": 1.0, "min_leaf": 20},
+    ]
+    together, shared = tuning.cross_validate(family, candidates, folds), len(passes)
+    assert together == [tuning.cross_validate(family, [each], folds)[0] for each in candidates]
+    assert shared < 0.7 * (len(passes) - shared)
