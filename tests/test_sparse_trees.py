@@ -193,3 +193,28 @@ def test_the_boosters_of_a_search_share_their_passes_and_keep_their_scores(train
     together, shared = tuning.cross_validate(family, candidates, folds), len(passes)
     assert together == [tuning.cross_validate(family, [each], folds)[0] for each in candidates]
     assert shared < 0.7 * (len(passes) - shared)
+
+
+def test_trees_are_fitted_to_every_row_unless_a_limit_is_set(training):
+    huge = replace(training, table=replace(training.table, rows=10**9))
+    assert huge.bounded is huge
+
+
+def test_weighted_boosting_takes_one_task_per_core_however_many_blocks(spark, like_spark_ml, passes):
+    cores = spark.sparkContext.defaultParallelism
+    with session_settings(spark, {ROWS_PER_TASK: 12 * ROWS // cores}):
+        like_spark_ml(families.CLASS_WEIGHTED_BOOSTING, rounds=2, max_depth=2, split_points=64)
+    assert max(passes) <= cores
+
+
+def test_weights_alone_keep_leaves_from_being_empty(training, monkeypatch):
+    family, settings = families.CLASS_WEIGHTED_BOOSTING, {"rounds": 2, "max_depth": 7}
+    by_weight = nodes(TrainedModel.fit(family, training, settings))
+
+    def counting_rows(*given, **named):
+        model = boosting.Boosting(*given, **named)
+        vars(model).update(_counts_rows=True, _least_leaf=1)
+        return model
+
+    monkeypatch.setattr(classifiers, "Boosting", counting_rows)
+    assert by_weight == nodes(TrainedModel.fit(family, training, settings))
