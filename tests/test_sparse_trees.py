@@ -218,3 +218,21 @@ def test_weights_alone_keep_leaves_from_being_empty(training, monkeypatch):
 
     monkeypatch.setattr(classifiers, "Boosting", counting_rows)
     assert by_weight == nodes(TrainedModel.fit(family, training, settings))
+
+
+def test_the_held_out_loss_takes_a_pass_of_its_own_only_after_the_last_round(training, passes):
+    model = TrainedModel.fit(families.EARLY_STOPPED_BOOSTING, training, {"rounds": 4, "max_depth": 1})
+    assert model.classifier.rounds == 4 and len(passes) == 4 + 1
+
+
+def test_nodes_that_cannot_fill_two_leaves_are_not_counted(training, passes):
+    settings = {"rounds": 1, "max_depth": 10, "min_leaf": ROWS // 3 + 1}
+    model = TrainedModel.fit(families.GRADIENT_BOOSTING, training, settings)
+    assert [len(split) for split, _ in nodes(model)] == [3, 3, 3] and len(passes) == 1
+
+
+def test_paths_lead_the_drawn_rows_to_the_wanted_nodes_only():
+    bins, split = trees.Bins([2], [[0.5, 1.5]]), np.array([2, 1, 3, -1, -1, -1, -1])
+    router = trees.Router(bins, bins.of(np.c_[[0.0, 0.5, 1.0, 2.0, 2.0]], np.c_[[1, 0, -1, 1, -1]]))
+    rows, place = router.locate(trees.paths_to(split, np.array([3, 6])), np.arange(5) != 3)
+    assert (rows.tolist(), place.tolist()) == ([0, 4], [0, 1])
