@@ -1,6 +1,7 @@
 """Forests and boosters grown from the sparse encoding, against Spark ML's on the same made-up examples."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -236,3 +237,21 @@ def test_paths_lead_the_drawn_rows_to_the_wanted_nodes_only():
     router = trees.Router(bins, bins.of(np.c_[[0.0, 0.5, 1.0, 2.0, 2.0]], np.c_[[1, 0, -1, 1, -1]]))
     rows, place = router.locate(trees.paths_to(split, np.array([3, 6])), np.arange(5) != 3)
     assert (rows.tolist(), place.tolist()) == ([0, 4], [0, 1])
+
+
+def test_a_forest_task_sends_one_count_per_tree_however_many_blocks_it_has():
+    bins, rows = trees.Bins([1], [[0.5]]), np.arange(100)
+    blocks = [trees.Block(no, bins.of(np.c_[rows % 2], np.c_[rows % 3 // 2 - 1]), rows % 2, rows < 0) for no in (0, 1)]
+    placed = [(block, {7: trees.compact(forest._copies(block, 7) > 0)}) for block in blocks]
+    count = partial(forest.Forest(bins, [1.0, 1.0], 3, 1, "sqrt")._count, {7: 1}, 0)
+    [(tree, together)] = count(placed)
+    apart = sum(np.bincount(*cells, minlength=8) for each in placed for _, cells in count([each]))
+    assert tree == 7 and apart.any() and np.bincount(*together, minlength=8).tolist() == apart.tolist()
+
+
+def test_a_forest_with_too_many_positions_grows_the_same_trees_in_groups(training, monkeypatch, passes):
+    settings = {"trees": 4, "max_depth": 2}
+    at_once, jobs = nodes(TrainedModel.fit(families.RANDOM_FOREST, training, settings)), len(passes)
+    monkeypatch.setattr(classifiers, "_TASK_POSITIONS", 0)
+    assert nodes(TrainedModel.fit(families.RANDOM_FOREST, training, settings)) == at_once
+    assert len(passes) - jobs > 2 * jobs
