@@ -1,5 +1,6 @@
 """Forests and boosters grown from the sparse encoding, against Spark ML's on the same made-up examples."""
 
+import pickle
 from dataclasses import replace
 from functools import partial
 
@@ -255,3 +256,15 @@ def test_a_forest_with_too_many_positions_grows_the_same_trees_in_groups(trainin
     monkeypatch.setattr(classifiers, "_TASK_POSITIONS", 0)
     assert nodes(TrainedModel.fit(families.RANDOM_FOREST, training, settings)) == at_once
     assert len(passes) - jobs > 2 * jobs
+
+
+def test_stored_blocks_take_a_byte_per_narrow_feature_and_come_back_unchanged():
+    rows, draw = 20_000, np.random.default_rng(3)
+    bins = trees.Bins([3, 0, 600], [np.linspace(-2, 2, 31)] * 10)
+    codes = np.c_[draw.integers(-1, 3, rows), np.full(rows, -1), draw.choice([-1, *range(3, 603)], rows)]
+    labels, held_out = trees.compact(draw.integers(0, 3, rows)), draw.random(rows) < 0.1
+    block = trees.Block(5, bins.of(draw.normal(size=(rows, 10)), codes), labels, held_out)
+    stored = pickle.dumps(pickle.loads(pickle.dumps(block)))
+    assert len(stored) < 16 * rows
+    for name in ("number", "binned", "labels", "held_out"):
+        np.testing.assert_array_equal(getattr(pickle.loads(stored), name), getattr(block, name), strict=True)
